@@ -1,0 +1,38 @@
+"""Any MLlib regressor as a salary model, for trying out learners beyond the built-in ones."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import DataFrame
+
+from skillharbor.functions.vocabulary import Vocabulary
+from skillharbor.sources.store import Store
+
+_FOLDER = "estimator"
+
+
+@dataclass(frozen=True)
+class EstimatorModel:
+    """A fitted MLlib pipeline from ``seniority`` and ``skills`` to a salary."""
+
+    stages: PipelineModel
+
+    @classmethod
+    def fit(cls, offers: DataFrame, vocabulary: Vocabulary, regressor: Estimator) -> EstimatorModel:
+        flags = CountVectorizerModel.from_vocabulary(vocabulary.skills, "skills", "skill_flags", binary=True)
+        features = VectorAssembler(inputCols=["seniority", "skill_flags"], outputCol=regressor.getFeaturesCol())
+        learner = regressor.copy().setLabelCol("salary_mean").setPredictionCol("predicted")
+        return cls(Pipeline(stages=[flags, features, learner]).fit(offers))
+
+    @classmethod
+    def load(cls, store: Store) -> EstimatorModel:
+        return cls(PipelineModel.load(store.location(_FOLDER)))
+
+    def save(self, store: Store) -> None:
+        self.stages.save(store.location(_FOLDER))
+
+    def predict(self, frame: DataFrame) -> DataFrame:
+        return self.stages.transform(frame).select(*frame.columns, "predicted")
