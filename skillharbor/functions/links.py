@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillharbor.functions.literals import constant
 from skillharbor.functions.markup import ATTRIBUTES, COMMENT
-from skillharbor.functions.text import non_empty, replace_all
+from skillharbor.functions.text import non_empty
 
 BOARD_ROOT = "https://board.example"
 OFFER_PATH = "pl/job/"
@@ -23,13 +27,28 @@ _ANCHOR = (
     rf"|[a-z]{ATTRIBUTES}>)"
 )
 _HREF_VALUE = r"""(?is)^href\s*=?\s*(["']?)(.*)\1\z"""
+_ENTITY = "^&((?:#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,8}|[a-zA-Z][a-zA-Z0-9]*);?)"
+_SURROGATES = (0xD800, 0xDFFF)
+
+
+def _character(entity: Column) -> Column:
+    """The text that an entity, given without its ampersand, stands for; null for an unknown name."""
+    digits = F.regexp_extract(entity, "[0-9a-fA-F]+", 0)
+    code = F.when(entity.ilike("#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+    is_character = code.between(1, sys.maxunicode) & ~code.between(*_SURROGATES)
+    numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    named = F.try_element_at(constant(html5, "map<string,string>"), entity)
+    return F.when(entity.startswith("#"), numbered.otherwise("\N{REPLACEMENT CHARACTER}")).otherwise(named)
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric and named character entities with the decoder that ships with Spark."""
-    decoder = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
-    decoded = F.try_reflect(*decoder, replace_all(text, {"&apos;": "&#39;"}))
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
+    """Decode numeric and named character entities."""
+
+    def decode_start(part: Column) -> Column:
+        entity = F.regexp_extract(part, _ENTITY, 1)
+        return F.coalesce(F.concat(_character(entity), F.substr(part, F.length(entity) + 2)), part)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")).otherwise(text)
 
 
 def anchor_hrefs(html: Column) -> Column:

@@ -16,10 +16,13 @@ ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 # HTML elements that never have content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is plain text, whatever it looks like.
+CODE_ELEMENTS = ("script", "style")
 MAX_REMEMBERED_TAGS = 50_000
 
-_CODE = "|".join(rf"{name}(?=[\s>])(?:.*?</{name}\s*>|.*+)" for name in ("script", "style"))
+_CODE = "|".join(rf"{name}(?=[\s>])(?:.*?(?=</{name}\s*>)|.*+)" for name in CODE_ELEMENTS)
 _MARKUP = re.compile(rf"(<(?:/[^>]*+>|{_CODE}|[a-z]{ATTRIBUTES}>?|{COMMENT}|[!?][^>]*+>))", re.I | re.S | re.A)
+_CODE_START = re.compile(rf"<(?:{'|'.join(CODE_ELEMENTS)})(?=[\s>]){ATTRIBUTES}>", re.I)
 _NAME = re.compile(r"<(/?)([^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
@@ -45,18 +48,25 @@ class Selectors:
         """For each selector, the text of its matches in document order."""
         parts = _MARKUP.split(page or "")
         texts = [html.unescape(text) if "&" in text else text for text in parts[::2]]
-        matches = self._matches(parts[1::2])
+        matches = self._matches(parts[1::2], texts)
         return [
             [html.escape("".join(texts[start:end]), quote=False) for steps, start, end in matches if steps & last]
             for last in self._last_steps
         ]
 
-    def _matches(self, tags: list[str]) -> list[list]:
-        """The steps matched by each matching element, and the span of text runs that it covers."""
+    def _matches(self, tags: list[str], texts: list[str]) -> list[list]:
+        """The steps matched by each matching element, and the span of ``texts`` that it covers.
+
+        Code comes in one piece with its start tag, and is moved to ``texts`` on the way.
+        """
         matches, open_names, outer_states = [], [], []
         awaited = self._first_steps
         for position, tag in enumerate(tags, 1):
-            name, opens, closes, steps = self._tags.get(tag) or self._describe(tag)
+            described = self._tags.get(tag)
+            if not described and (start := _CODE_START.match(tag)):
+                texts[position] = tag[start.end() :]
+                continue
+            name, opens, closes, steps = described or self._describe(tag)
             if opens:
                 match = [steps & awaited, position, None] if steps & awaited else None
                 open_names.append(name)
@@ -77,12 +87,11 @@ class Selectors:
         """A tag's name, whether it opens and closes an element, and the steps that it satisfies."""
         head = _NAME.match(tag)
         name, is_end = head[2].lower(), bool(head[1])
-        if not name[:1].isalpha() or name in ("script", "style"):
-            return name, False, False, 0
         values = {key.lower(): html.unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(tag, head.end())}
         traits = {name, "#" + values.get("id", ""), *("." + item for item in values.get("class", "").split())}
         steps = sum(1 << bit for bit, step in enumerate(self._steps) if step in traits)
         if len(self._tags) >= MAX_REMEMBERED_TAGS:
             self._tags.clear()
-        self._tags[tag] = name, not is_end, is_end or name in VOID_ELEMENTS or tag.endswith("/>"), steps
+        opens = name[:1].isalpha() and not is_end
+        self._tags[tag] = name, opens, is_end or name in VOID_ELEMENTS or tag.endswith("/>"), steps
         return self._tags[tag]

@@ -125,9 +125,9 @@ class TreeModel:
         sliced = placed.join(crowded, "region", "left").withColumn("slice", F.pmod(F.xxhash64("row"), slices))
         copied = self.branches.drop("gains").join(crowded, "region", "left")
         copied = copied.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        pairs = sliced.groupBy("region", "slice").cogroup(copied.groupBy("region", "slice"))
-        scores = pairs.applyInArrow(score, "row bigint, score bigint").groupBy("row").agg(F.sum("score").alias("score"))
-        return numbered.join(scores, "row")
+        parts, branches = (side.drop("_slices").groupBy("region", "slice") for side in (sliced, copied))
+        partial = parts.cogroup(branches).applyInArrow(score, "row bigint, score bigint")
+        return numbered.join(partial.groupBy("row").agg(F.sum("score").alias("score")), "row")
 
 
 def _by_region(branches: pa.Table) -> dict[int, list[list[np.ndarray]]]:

@@ -59,11 +59,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join possibly skewed ``rows`` to a table with few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise hot keys are salted, unless ``rows`` is so
-    small that no key can overload a task.
+    small, or comes in such bounded batches, that no key can overload a task.
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    if estimated_bytes(rows) <= BROADCAST_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) <= BROADCAST_BYTES:
         return rows.join(lookup, key, how)
     return salted_join(rows, lookup, [key], how, HOT_KEY_ROWS)
 

@@ -26,7 +26,7 @@ KEY_VIOLATIONS = " UNION ALL ".join(
     f"""
     SELECT '{table}.{column}' AS key_name, {value}::VARCHAR AS key_value,
         if({value} IS NULL, 'null', 'repeated') AS problem, count(*) AS n_rows
-    FROM {table} GROUP BY ALL HAVING n_rows > 1 OR key_value IS NULL"""
+    FROM {table} GROUP BY {value} HAVING n_rows > 1 OR key_value IS NULL"""
     for table, column, value in (
         ("job_links", "job_link", "job_link"),
         ("raw_offers", "job_link", "job_link"),

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from skillharbor.operators import collection, listings, quality
 from skillharbor.runtime import concurrently, materialize
 from skillharbor.sources.database import Database
+from skillharbor.sources.page_files import read_offer_pages
 from skillharbor.sources.store import Store
 
 EQUIPMENT_TABLE_SCHEMA = "equipment string, job_link string, job_id string"
 
 
+def import_offer_pages(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Add the HTML files below ``folder`` that are not there yet to the table ``offer_pages``, and return them."""
+    table = Store(spark, target).loads("offer_pages")
+    return table.write(table.next_load(), read_offer_pages(spark, folder).join(table.read(), "fetch_id", "left_anti"))
+
+
 def collect_links(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the offer ids that the listing pages show for the first time to the link store, and return them."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)

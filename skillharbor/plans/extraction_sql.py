@@ -2,13 +2,13 @@
 
 from skillharbor.operators.listings import BOARD_CATEGORIES
 
-# Covers quoted hrefs and the entity for an ampersand; the jobs accept more.
+# Covers hrefs without spaces and the entity for an ampersand; the jobs accept more.
 ANCHOR_TABLES = r"""
 anchored_pages AS (
     SELECT DISTINCT fetch_id, crawl_id, category, page, url, fetched_at, list_transform(
         regexp_extract_all(
             regexp_replace(coalesce(html, ''), '<!--.*?-->|<script.*?</script>', '', 'gis'),
-            '(?i)<a\s(?:[^>]*\s)?href=["'']([^"'']*)["'']', 1),
+            '(?i)<a(?:\s(?:[^>"]|"[^"]*")*)?\shref\s*=\s*["'']?([^"''\s>]*)', 1),
         lambda href: replace(href, '&amp;', '&')) AS hrefs
     FROM listing_pages
 )"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillharbor.operators import features, flags, outliers, quality, splits, star, tokens
+from skillharbor.operators import features, flags, outliers, quality, segments, splits, star, tokens
 from skillharbor.operators.features import FeatureSet
 from skillharbor.operators.market import ModellingSets, trimmed
 from skillharbor.operators.outliers import SalaryBounds
@@ -42,13 +42,19 @@ def sorted_token_page(spark: SparkSession, source: str, offset: int = 90, size:
     return tokens.page_of(star.offer_tokens(inputs.star(spark, source)), ["job_id", "kind", "token"], offset, size)
 
 
+def category_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Count each category's offers, and show its standard segment beside the one that the star gives it."""
+    return segments.segment_overview(market_offers(spark, source))
+
+
 def segment_flags(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each offer's segment as one-hot columns, and return the flags with the name that they decode to."""
     tables = inputs.star(spark, source)
     named = tables.dim_categories.select("segment").dropna().distinct()
-    segments = sorted(row.segment for row in collect_bounded(named, "segments"))
-    encoded = star.market_offers(tables).select("job_id", "category", flags.one_hot(F.col("segment"), segments).alias("flags"))
-    return flags.decode(Store.for_output(spark, target).replace("segment_flags", flags.widen(encoded, segments)))
+    names = sorted(row.segment for row in collect_bounded(named, "segments"))
+    encoded = star.market_offers(tables).withColumn("flags", flags.one_hot(F.col("segment"), names))
+    wide = flags.widen(encoded.select("job_id", "category", "flags"), names)
+    return flags.decode(Store.for_output(spark, target).replace("segment_flags", wide))
 
 
 def widen_skill_flags(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

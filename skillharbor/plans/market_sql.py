@@ -1,6 +1,7 @@
 """What the market jobs return, in DuckDB SQL. Features are spelled out as dense 0/1 values here."""
 
 from skillharbor.operators.features import FORCED_SKILLS
+from skillharbor.operators.segments import STANDARD_SEGMENTS
 
 OFFER_TABLES = """
 facts AS (
@@ -94,6 +95,14 @@ SORTED_TOKEN_PAGE = f"""
 WITH {TOKEN_TABLES}
 SELECT row_number() OVER (ORDER BY job_id, kind, token) AS row_no, * FROM tokens QUALIFY row_no BETWEEN 91 AND 110"""
 
+CATEGORY_SEGMENTS = f"""
+WITH {OFFER_TABLES},
+standard(standard_segment, category) AS (
+    VALUES {", ".join(str((segment, name)) for segment, names in STANDARD_SEGMENTS.items() for name in names)}
+)
+SELECT category, segment, standard_segment, count(*) AS n_offers FROM market LEFT JOIN standard USING (category)
+GROUP BY ALL"""
+
 SEGMENT_FLAGS = f"""
 WITH {OFFER_TABLES}
 SELECT job_id, category, list_transform(names, lambda name: (name IS NOT DISTINCT FROM segment)::INT) AS flags,
@@ -148,10 +157,13 @@ FROM (SELECT *, (FROM vocabulary) AS names FROM market)"""
 
 SCALED_FEATURES = f"""
 WITH {SERVING_TABLES},
+served_values AS (
+    SELECT job_id, feature, if(feature = 'seniority', seniority, list_contains(skills, feature)::INT) AS value
+    FROM (SELECT *, unnest((FROM vocabulary) || ['seniority']) AS feature FROM serving)
+),
 scaled_values AS (
     SELECT job_id, feature, coalesce((value - avg(value) OVER own) / nullif(stddev_pop(value) OVER own, 0), 0) AS scaled
-    FROM feature_values WHERE feature = 'seniority' OR list_contains((FROM vocabulary), feature)
-    WINDOW own AS (PARTITION BY feature)
+    FROM served_values WINDOW own AS (PARTITION BY feature)
 )
 SELECT job_id, list(scaled ORDER BY feature <> 'seniority', feature) AS scaled FROM scaled_values GROUP BY job_id"""
 

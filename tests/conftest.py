@@ -6,7 +6,12 @@ import os
 
 import pytest
 
+from skillharbor.advice import overlap, paths
+from skillharbor.models import trees
+from skillharbor.operators import skew
 from skillharbor.session import build_session
+from tests import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +36,20 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Lower every size limit, so that small tables take the routes meant for large and skewed ones."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(overlap, "BROADCAST_POSTINGS", -1)
+    monkeypatch.setattr(overlap, "POSTINGS_PER_SLICE", 5)
+    monkeypatch.setattr(paths, "BROADCAST_ENTRIES", -1)
+    monkeypatch.setattr(trees, "BROADCAST_MODEL_BYTES", -1)
+    monkeypatch.setattr(trees, "SCORED_ROWS_PER_TASK", 100)

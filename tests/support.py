@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from skillharbor.sources.schemas import SCHEMAS
 
@@ -55,6 +59,37 @@ def records(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def pick(rows: Iterable[dict], *columns: str) -> list[dict]:
+    return [{name: row[name] for name in columns} for row in rows]
+
+
+def grouped(rows: Iterable[dict], column: str) -> dict[object, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[column]].append(row)
+    return groups
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, condition: Callable[..., bool], after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just ``after``, the first call of a method that meets a condition."""
+    original = getattr(owner, method)
+
+    def interrupted(*arguments, **options):
+        if not condition(*arguments):
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return (1, [_sort_key(item) for item in value])
@@ -74,10 +109,10 @@ def _same(actual, expected, tolerance: float) -> bool:
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
     """The same columns and the same rows, each as often, in any order."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not actual:
         return
-    assert set(actual[0]) == set(expected[0])
+    assert set(actual[0]) == set(expected[0]), f"columns {list(actual[0])} instead of {list(expected[0])}"
     columns = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
     ordered = (sorted(([row[name] for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(*ordered, strict=True):
