@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.profiles import CHOICE, per_choice
+from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice
 from skillharbor.advice.reach import fitting_offers, share, skill_gains
-from skillharbor.advice.salaries import LEVEL_AND_SKILLS, single_skill_salaries, with_salary
+from skillharbor.advice.salaries import single_skill_salaries, with_salary
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillharbor.advice.overlap import OverlapJoin
+from skillharbor.advice.overlap import BROADCAST_POSTINGS, OverlapJoin, count_entries
 from skillharbor.advice.profiles import Segments, is_valid, sort_skills
 from skillharbor.functions.literals import constant
 from skillharbor.functions.sampling import uniform_draw
@@ -26,7 +26,7 @@ SAMPLED_OFFERS = 8_000
 
 @dataclass(frozen=True)
 class MarketIndex:
-    """A market's kinds of offer. ``entries`` counts the kinds and their skills, and decides what is broadcast."""
+    """A market's kinds of offer. ``entries`` bounds the kinds plus their skills, and decides what is broadcast."""
 
     vocabulary: Vocabulary
     segments: Segments
@@ -55,8 +55,12 @@ class MarketIndex:
             F.col("seniority").alias("offer_level"),
             vocabulary.ids(F.col("skills")).alias("offer_ids"),
         )
-        kinds = materialize(alike.agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("salary_mean")).alias("pay")))
-        entries = kinds.selectExpr("sum(size(offer_ids) + 1)").first()[0] or 0
+        kinds = alike.agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("salary_mean")).alias("pay"))
+        entries = segments.entries
+        if entries > BROADCAST_POSTINGS:
+            # Collapsing may have made even a large market small enough, which is worth a pass to find out.
+            kinds = materialize(kinds)
+            entries = count_entries(kinds)
         return cls(vocabulary, segments, OverlapJoin(market.features.rarity), kinds, entries)
 
     def candidates(self, profiles: DataFrame) -> DataFrame:

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.functions.literals import constant
-from skillharbor.operators.skew import salted_join
+from skillharbor.operators.skew import tiled_join
 
 # The key of offers that need no overlap at all. Every search holds it.
 ANY_SKILL = -1
 WORD_BITS = 64
 BROADCAST_POSTINGS = 1_000_000
-POSTINGS_PER_SLICE = 2_000
+TILE_ROWS = 10_000
+
+
+def count_entries(offers: DataFrame) -> int:
+    """The number of offers plus the number of their skills, which no list of postings can exceed."""
+    return offers.selectExpr("sum(size(offer_ids) + 1)").first()[0] or 0
 
 
 class OverlapJoin:
@@ -48,13 +53,13 @@ class OverlapJoin:
         """Each search with each offer, once, that is listed under one of its skills and agrees in ``on``.
 
         The postings are broadcast if ``most_postings``, an upper bound of their number, allows. Otherwise
-        the long lists are cut into slices, so that a popular skill is shared among many tasks.
+        both sides are cut into slices, so that a popular skill is shared among many tasks.
         """
         probes = self._with_bits(searches, "skill").withColumn("key", F.explode(F.array_append("skill_ids", ANY_SKILL)))
         if most_postings <= BROADCAST_POSTINGS:
             met = probes.join(F.broadcast(postings), [*on, "key"])
         else:
-            met = salted_join(postings, probes, [*on, "key"], "inner", POSTINGS_PER_SLICE)
+            met = tiled_join(postings, probes, [*on, "key"], TILE_ROWS)
         return met.where(self._count("offer", "skill", "rarer") == 0)
 
     def rarer_skills(self) -> Column:

@@ -15,26 +15,33 @@ from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import collect_bounded, estimated_bytes
 
-CHOICE = ("seniority", "skill_ids", "segment_ids")
+LEVEL_AND_SKILLS = ("seniority", "skill_ids")
+CHOICE = (*LEVEL_AND_SKILLS, "segment_ids")
 # A profile is tiny but costly to answer, so tasks get far less input than Spark would give them.
 PROFILE_BYTES_PER_TASK = 2**16
+MAX_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
 class Segments:
-    """The market's segments, null included, and their numbers of offers by level. An id is a place in ``names``."""
+    """The market's segments, null last, and their numbers of offers by level. An id is a place in ``names``.
+
+    ``entries`` is the number of all offers plus the number of their skills.
+    """
 
     names: list[str | None]
     sizes: np.ndarray
+    entries: int
 
     @classmethod
     def of(cls, offers: DataFrame) -> Segments:
-        cells = collect_bounded(offers.groupBy("segment", "seniority").count(), "segments and levels")
+        counted = offers.groupBy("segment", "seniority").agg(F.count("*"), F.expr("sum(size(skills) + 1) as entries"))
+        cells = collect_bounded(counted, "segments and levels")
         names = sorted({cell.segment for cell in cells}, key=lambda name: (name is None, name))
         sizes = np.zeros((len(names), len(LEVELS)), np.int64)
-        for segment, level, count in cells:
+        for segment, level, count, _ in cells:
             sizes[names.index(segment), level - LEVELS[0]] = count
-        return cls(names, sizes)
+        return cls(names, sizes, sum(cell.entries for cell in cells))
 
     def id_of(self, segment: Column) -> Column:
         """The id of an offer's segment."""
@@ -73,9 +80,9 @@ def rejected(profiles: DataFrame) -> DataFrame:
 
 def sort_skills(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Limit ``skills`` to the distinct, sorted ones in the vocabulary; add their ids and the ``unknown_skills``."""
-    typed = "sort_array(array_distinct(filter(transform(coalesce(skills, array()), s -> upper(trim(s))), s -> s != '')))"
+    typed = F.expr("filter(transform(coalesce(skills, array()), skill -> upper(trim(skill))), skill -> skill != '')")
     skills = F.col("skills")
-    return profiles.withColumn("skills", F.expr(typed)).withColumns(
+    return profiles.withColumn("skills", F.sort_array(F.array_distinct(typed))).withColumns(
         {
             "skills": vocabulary.known(skills),
             "skill_ids": vocabulary.ids(skills),
@@ -93,6 +100,7 @@ def per_choice(
     """
     keyed = candidates.withColumn("choice", F.concat(*(F.col(name).cast("string") for name in by)))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, estimated_bytes(candidates.select("profile_id")) // PROFILE_BYTES_PER_TASK)
+    wanted = estimated_bytes(candidates.select("profile_id")) // PROFILE_BYTES_PER_TASK
+    tasks = min(max(wanted, cores), MAX_TASKS_PER_CORE * cores)
     choices = keyed.select("choice", *by).distinct().repartition(tasks, "choice")
     return lookup_join(keyed, answer(choices), "choice", how)

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.overlap import OverlapJoin
-from skillharbor.advice.profiles import per_choice
+from skillharbor.advice.profiles import LEVEL_AND_SKILLS, per_choice
 from skillharbor.advice.reach import share, skill_gains
-from skillharbor.functions.literals import constant
-from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models.evaluation import SalaryModel
-from skillharbor.models.neighbours import NEIGHBOURS
-from skillharbor.operators.market import ServingMarket
-from skillharbor.runtime import collect_bounded, materialize
 
-LEVEL_AND_SKILLS = ("seniority", "skill_ids")
 SALARY_DECIMALS = 2
-DISTANCE_DECIMALS = 6
 
 
 def with_salary(frame: DataFrame, model: SalaryModel, vocabulary: Vocabulary, skill_ids: Column) -> DataFrame:
@@ -40,18 +32,20 @@ def expected_salaries(candidates: DataFrame, model: SalaryModel, vocabulary: Voc
 def single_skill_salaries(candidates: DataFrame, model: SalaryModel, vocabulary: Vocabulary) -> DataFrame:
     """The whole salary, not an uplift, of holding just one skill, at each level that a candidate has."""
     grid = candidates.select("seniority").distinct().withColumn("skill_id", F.explode(vocabulary.all_ids()))
-    return with_salary(grid, model, vocabulary, F.array("skill_id")).withColumn("skill", vocabulary.name(F.col("skill_id")))
+    named = grid.withColumn("skill", vocabulary.name(F.col("skill_id")))
+    return with_salary(named, model, vocabulary, F.array("skill_id"))
 
 
 def recommendations(index: MarketIndex, candidates: DataFrame, model: SalaryModel) -> DataFrame:
     """Each candidate's reach and salary today as rank 0, then with each skill that would win further offers."""
 
     def answer(choices: DataFrame) -> DataFrame:
+        # The null put before the gains is the option of learning nothing.
         options = choices.join(skill_gains(index, choices), "choice", "left").selectExpr(
             "choice",
             *LEVEL_AND_SKILLS,
             "coalesce(fitting, 0) as fitting",
-            "posexplode(array_prepend(coalesce(gains, array()), get(gains, -1))) as (skill_rank, won)",
+            "posexplode(array(null) || coalesce(gains, array())) as (skill_rank, won)",
         )
         held = F.expr("array_compact(array_append(skill_ids, won.skill_id))")
         return with_salary(options, model, index.vocabulary, held).drop(*LEVEL_AND_SKILLS)
@@ -65,49 +59,3 @@ def recommendations(index: MarketIndex, candidates: DataFrame, model: SalaryMode
         F.coalesce(share(gained), F.lit(0.0)).alias("gain"),
         "salary",
     )
-
-
-def _first(frame: DataFrame, k: int, keys: list[str], order: list[str]) -> DataFrame:
-    """The first ``k`` rows per key. Spark applies such a limit in every task ahead of the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= k)
-
-
-def nearest_offer_salaries(market: ServingMarket, candidates: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each candidate's ``k`` exactly nearest offers in standardised features, and their mean salary.
-
-    Give each skill the weight 1 / variance. Within a level, offers rank by their own weight less twice
-    the weight that they share with the candidate. So an offer can only beat its level's ``k`` lightest
-    by sharing half of its excess weight, and the overlap join finds all that do.
-    """
-    features = market.features
-    level_weight, *skill_weights = (features.scales**2).tolist()
-    weights, rarity = constant(skill_weights, "array<double>"), constant(features.rarity.tolist(), "array<int>")
-
-    def weight_of(ids: Column | str) -> Column:
-        return F.aggregate(ids, F.lit(0.0), lambda total, skill: total + weights[skill])
-
-    encoded = market.offers.select(
-        "job_id", "salary_mean", F.col("seniority").alias("offer_level"), features.vocabulary.ids(F.col("skills")).alias("offer_ids")
-    )
-    offers = materialize(_first(encoded, k, ["offer_level", "offer_ids"], ["job_id"]).withColumn("weight", weight_of("offer_ids")))
-    entries = offers.selectExpr("sum(size(offer_ids) + 1)").first()[0] or 0
-    lightest = _first(offers, k, ["offer_level"], ["weight"]).groupBy("offer_level").agg(F.max("weight"))
-    bars = dict(collect_bounded(lightest, "levels", len(LEVELS)))
-    bar = F.element_at(constant([bars.get(level) for level in LEVELS], "array<double>"), F.col("offer_level"))
-
-    overlap = OverlapJoin(features.rarity)
-    needed = (F.col("weight") - bar) / 2 - 10**-DISTANCE_DECIMALS
-    from_key_on = F.filter("offer_ids", lambda skill: rarity[skill] >= rarity[F.col("key")])
-    postings = overlap.postings(offers.drop("place"), needed <= 0, weight_of(from_key_on) >= needed)
-
-    def answer(choices: DataFrame) -> DataFrame:
-        pairs = overlap.pairs(choices.withColumn("own_weight", weight_of("skill_ids")), postings, entries)
-        unshared = F.col("own_weight") + F.col("weight") - 2 * weight_of(F.array_intersect("offer_ids", "skill_ids"))
-        distance = F.round(level_weight * (F.col("seniority") - F.col("offer_level")) ** 2 + unshared, DISTANCE_DECIMALS)
-        nearest = _first(pairs.select("choice", "job_id", "salary_mean", distance.alias("distance")), k, ["choice"], ["distance", "job_id"])
-        return nearest.groupBy("choice").agg(
-            F.expr("sort_array(collect_list(struct(place, job_id))).job_id as neighbours"), F.avg("salary_mean").alias("salary")
-        )
-
-    return per_choice(candidates, answer, LEVEL_AND_SKILLS).select("profile_id", "neighbours", "salary")

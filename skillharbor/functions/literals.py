@@ -1,9 +1,8 @@
-"""Values that a plan should work out once: per query for constants, per row for bound columns."""
+"""Fitted parameters as constants inside a plan."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -13,8 +12,3 @@ from pyspark.sql import functions as F
 def constant(value: Any, data_type: str) -> Column:
     """An array, map or struct literal, sent as one JSON text that the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it for every item of an array."""
-    return F.transform(F.array(value), body)[0]

@@ -125,7 +125,7 @@ def training_rows(offers: DataFrame, questions: Questions, part: Column | None =
 def regions_of(trunk: np.ndarray, answers: np.ndarray) -> Iterator[np.ndarray]:
     """For each fit in turn, the trunk leaf of every row of answers. A fit's root has the fit's number."""
     for root in np.flatnonzero(trunk["depth"] == 0):
-        yield leaves(trunk["question"], trunk["child"], answers, root)
+        yield leaves(trunk["question"], trunk["child"], answers, [root])[0]
 
 
 def place(rows: DataFrame, trunk: np.ndarray, width: int, wanted: np.ndarray | None = None) -> DataFrame:

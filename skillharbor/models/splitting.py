@@ -42,16 +42,16 @@ class Tree(NamedTuple):
     values: np.ndarray
 
 
-def leaves(questions: np.ndarray, children: np.ndarray, answers: np.ndarray, root: int = 0) -> np.ndarray:
-    """The leaf that each row of a matrix of answers ends in."""
-    reached = np.full(len(answers), root)
-    moving = np.arange(len(answers) if children[root] else 0)
-    node, cells = reached[moving], answers.ravel()
+def leaves(questions: np.ndarray, children: np.ndarray, answers: np.ndarray, roots: Sequence[int]) -> np.ndarray:
+    """For each root, the leaf that each row of a matrix of answers ends in."""
+    reached, cells = np.repeat(roots, len(answers)), answers.ravel()
+    moving = np.flatnonzero(children[reached])
+    node, row_start = reached[moving], moving % max(len(answers), 1) * answers.shape[1]
     while len(moving):
-        reached[moving] = node = children[node] + cells[moving * answers.shape[1] + questions[node]]
-        inner = np.flatnonzero(children[node])
-        moving, node = moving[inner], node[inner]
-    return reached
+        reached[moving] = node = children[node] + cells[row_start + questions[node]]
+        inner = np.flatnonzero(children[node] > 0)
+        moving, node, row_start = moving[inner], node[inner], row_start[inner]
+    return reached.reshape(len(roots), len(answers))
 
 
 class Splitter:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models import regions
 from skillharbor.models.regions import Fit, Questions, Region
 from skillharbor.models.splitting import Tree, TreeSettings, leaves
-from skillharbor.operators.skew import hot_keys
+from skillharbor.operators.skew import hot_keys, salt_both
 from skillharbor.runtime import concurrently, estimated_bytes, local_table, materialize
 from skillharbor.sources.store import Store
 
@@ -34,8 +34,10 @@ BOOSTING_REGION_ROWS = 8_000
 PATIENCE = 30
 BROADCAST_MODEL_BYTES = 32 * 2**20
 SCORED_ROWS_PER_TASK = 100_000
-# Partial predictions are added as whole numbers of this fraction, so equal rows get equal sums.
-SCORE_STEPS = 2**20
+# Walks of a row down a tree that are taken together; their arrays should stay in the processor's cache.
+WALKS_AT_ONCE = 16_000
+# Leaf values are added as whole numbers of this fraction, so the order of adding cannot change a sum.
+SCORE_STEPS = 2**30
 
 _BRANCHES = (
     "region int, fit int, tree int, questions array<int>, children array<int>, values array<double>, "
@@ -114,35 +116,35 @@ class TreeModel:
 
     def _score_by_region(self, rows: DataFrame, width: int) -> DataFrame:
         def score(part: pa.Table, branches: pa.Table) -> pa.Table:
-            trees = [tree for grown in _by_region(branches).values() for tree in grown]
-            scores = _sum_of_leaves(trees, IdLists(part["yes"], width).dense())
-            return pa.table({"row": part["row"], "score": scores})
+            (trees,) = _by_region(branches).values()
+            return pa.table({"row": part["row"], "score": _sum_of_leaves(trees, IdLists(part["yes"], width).dense())})
 
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         placed = regions.place(numbered.select("row", "yes"), self.trunk, width)
-        crowded = F.broadcast(materialize(hot_keys(placed, ["region"], SCORED_ROWS_PER_TASK)))
-        slices = F.coalesce("_slices", F.lit(1))
-        sliced = placed.join(crowded, "region", "left").withColumn("slice", F.pmod(F.xxhash64("row"), slices))
-        copied = self.branches.drop("gains").join(crowded, "region", "left")
-        copied = copied.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        parts, branches = (side.drop("_slices").groupBy("region", "slice") for side in (sliced, copied))
+        crowded = materialize(hot_keys(placed, ["region"], SCORED_ROWS_PER_TASK))
+        sides = salt_both(placed, self.branches.drop("gains"), crowded, "slice")
+        parts, branches = (side.groupBy("region", "slice") for side in sides)
         partial = parts.cogroup(branches).applyInArrow(score, "row bigint, score bigint")
         return numbered.join(partial.groupBy("row").agg(F.sum("score").alias("score")), "row")
 
 
-def _by_region(branches: pa.Table) -> dict[int, list[list[np.ndarray]]]:
-    """The arrays of each region's trees, in the order of the trees."""
-    ordered, trees = branches.sort_by("tree"), defaultdict(list)
-    for region, *arrays in zip(ordered["region"].to_pylist(), *(ordered[name] for name in Tree._fields), strict=True):
-        trees[region].append([array.values.to_numpy() for array in arrays])
-    return trees
+def _by_region(branches: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+    """Each region's trees laid end to end: their roots, then questions, children and whole-numbered values."""
+    regions_held, laid_out = branches["region"].to_numpy(), {}
+    for region in np.unique(regions_held).tolist():
+        own = branches.filter(regions_held == region)
+        questions, children, values = (pc.list_flatten(own[name]).to_numpy() for name in Tree._fields)
+        sizes = pc.list_value_length(own["values"]).to_numpy()
+        roots = np.cumsum(sizes) - sizes
+        children = np.where(children > 0, children + np.repeat(roots, sizes), 0)
+        laid_out[region] = roots, questions, children, np.rint(values * SCORE_STEPS).astype(np.int64)
+    return laid_out
 
 
-def _sum_of_leaves(trees: Iterable[list[np.ndarray]], answers: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(answers))
-    for questions, children, values in trees:
-        total += values[leaves(questions.astype(np.intp), children.astype(np.intp), answers)]
-    return np.rint(total * SCORE_STEPS).astype(np.int64)
+def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.ndarray:
+    roots, questions, children, values = trees
+    groups = np.array_split(roots, min(len(roots), len(roots) * len(answers) // WALKS_AT_ONCE + 1))
+    return sum(values[leaves(questions, children, answers, group)].sum(axis=0) for group in groups)
 
 
 def _fit(

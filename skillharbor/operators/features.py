@@ -1,21 +1,22 @@
 """The model features (the level and one 0/1 flag per skill): their link to salary, selection and scaling.
 
-All figures come from sums over the skills that offers have, so no wide matrix is ever built. The
-tables here have one row per skill, and the hand-made dictionary bounds their size.
+All figures come from one aggregation over the skills that offers have, so no wide matrix is ever
+built. It leaves one row per skill of the hand-made dictionary, however many offers there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skillharbor.functions.batches import feature_matrix
-from skillharbor.functions.literals import constant
 from skillharbor.functions.vocabulary import LEVEL_FEATURE, Vocabulary
 from skillharbor.runtime import collect_bounded, local_table
 from skillharbor.sources.store import Store
@@ -29,64 +30,64 @@ PERFECT_FIT = 1 - 1e-12
 
 _TABLE = "features"
 _SCHEMA = "feature string, mean double, deviation double"
+_STATISTICS_SCHEMA = f"{_SCHEMA}, n_offers bigint, r double, f_score double, f_rank int, r_rank int"
 
 
-def feature_statistics(offers: DataFrame) -> DataFrame:
-    """One row per feature: ``n_offers``, ``mean``, population ``deviation``, and ``r`` with salary.
-
-    ``r_rank`` orders the features by ``r``, and ``f_rank`` by the univariate F test's ``f_score``.
-    """
-    is_level, salary = F.col("feature") == LEVEL_FEATURE, F.col("salary_mean")
-    value = F.when(is_level, F.col("seniority")).otherwise(1)
-    present = offers.withColumn("feature", F.explode(F.array_append("skills", LEVEL_FEATURE)))
-    sums = present.groupBy("feature").agg(
-        F.count("*").alias("n_offers"),
-        F.struct(
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.var_pop(value).alias("variance"),
-            F.avg(salary).alias("salary"),
-            F.var_pop(salary).alias("salary_variance"),
-            F.covar_pop(value, salary).alias("covariance"),
-        ).alias("own"),
-    )
-    # Every offer has a level, so the level's row holds the figures of the whole market.
-    sums = sums.withColumn("market", F.max(F.when(is_level, F.col("own"))).over(Window.partitionBy()))
-    own, market = F.col("own"), F.col("market")
-    share = own["n"] / market["n"]
-    variance = F.when(is_level, own["variance"]).otherwise(share * (1 - share))
-    covariance = F.when(is_level, own["covariance"]).otherwise(share * (own["salary"] - market["salary"]))
-    described = sums.select(
-        "feature",
-        "n_offers",
-        (share * own["mean"]).alias("mean"),
-        F.sqrt(variance).alias("deviation"),
-        correlation(covariance, variance, market["salary_variance"]).alias("r"),
-        (market["n"] - 2).alias("freedom"),
-    )
-    r_squared = F.col("r") * F.col("r")
-    return described.withColumns(
-        {
-            "r_rank": _rank_by(F.col("r")),
-            "f_score": F.when(r_squared < PERFECT_FIT, r_squared * F.col("freedom") / (1 - r_squared)),
-            "f_rank": _rank_by(r_squared),
-        }
-    ).drop("freedom")
+class FeatureStatistics(NamedTuple):
+    """A feature's mean, population deviation, Pearson ``r`` with salary and univariate F score."""
 
+    feature: str
+    mean: float
+    deviation: float
+    n_offers: int
+    r: float | None
+    f_score: float | None
 
-def correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
-    """Pearson's r, held within [-1, 1]; null if either side never varies."""
-    r = F.try_divide(covariance, F.sqrt(variance_a * variance_b))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    @classmethod
+    def of(cls, own: Row, market: Row) -> FeatureStatistics:
+        """From the figures of the offers that have the feature, and of all offers. The others count as 0."""
+        share = own.n / market.n
+        variance = share * (own.variance + (1 - share) * own.mean**2)
+        covariance = share * (own.covariance + own.mean * (own.salary - market.salary))
+        spread = math.sqrt(variance * market.salary_variance)
+        r = max(-1.0, min(1.0, covariance / spread)) if spread else None
+        f_score = r * r * (market.n - 2) / (1 - r * r) if spread and r * r < PERFECT_FIT else None
+        return cls(own.feature, share * own.mean, math.sqrt(variance), own.n, r, f_score)
+
+
+def _ranked(statistics: Sequence[FeatureStatistics], power: int) -> list[FeatureStatistics]:
+    """Sorted by a power of ``r``, greatest first, with undefined ones last and ties by name."""
+    return sorted(statistics, key=lambda row: (row.r is None, -round((row.r or 0) ** power, RANK_DECIMALS), row))
+
+
+def ranked_features(offers: DataFrame) -> list[FeatureStatistics]:
+    """The statistics of the level and of every skill that occurs, best F score first."""
+    present = offers.selectExpr("*", f"explode(array_append(skills, '{LEVEL_FEATURE}')) as feature")
+    valued = present.selectExpr("feature", f"if(feature = '{LEVEL_FEATURE}', seniority, 1) as value", "salary_mean")
+    figures = valued.groupBy("feature").agg(
+        F.expr("count(*) as n"),
+        F.expr("avg(value) as mean"),
+        F.expr("var_pop(value) as variance"),
+        F.expr("avg(salary_mean) as salary"),
+        F.expr("var_pop(salary_mean) as salary_variance"),
+        F.expr("covar_pop(value, salary_mean) as covariance"),
+    )
+    rows = {row.feature: row for row in collect_bounded(figures, "features")}
+    # Every offer has a level, so the level's row holds the figures of the whole market.
+    return _ranked([FeatureStatistics.of(row, rows[LEVEL_FEATURE]) for row in rows.values()], power=2)
 
 
-def _rank_by(score: Column) -> Column:
-    return F.row_number().over(Window.orderBy(F.round(score, RANK_DECIMALS).desc_nulls_last(), "feature"))
+def feature_statistics(offers: DataFrame) -> DataFrame:
+    """``ranked_features`` as a table, with each feature's ``f_rank`` and its ``r_rank`` by signed correlation."""
+    ranked = ranked_features(offers)
+    r_ranks = {row.feature: rank for rank, row in enumerate(_ranked(ranked, power=1), 1)}
+    rows = [(*row, f_rank, r_ranks[row.feature]) for f_rank, row in enumerate(ranked, 1)]
+    return local_table(offers.sparkSession, rows, _STATISTICS_SCHEMA)
 
 
 def selection(statistics: DataFrame, k: int = SELECTED_FEATURES, forced: Sequence[str] = FORCED_SKILLS) -> DataFrame:
     """The ``k`` features with the highest F score, and the forced skills even if no offer has them."""
-    always = local_table(statistics.sparkSession, [(skill, True) for skill in set(forced)], "feature string, forced boolean")
+    always = local_table(statistics.sparkSession, dict.fromkeys(forced, True).items(), "feature string, forced boolean")
     candidates = statistics.join(always, "feature", "full").fillna({"forced": False})
     return candidates.where((F.col("f_rank") <= k) | F.col("forced")).select("feature", "f_score", "f_rank", "forced")
 
@@ -100,11 +101,6 @@ def popularity(statistics: DataFrame, k: int = SELECTED_FEATURES, left_out: int
     return skills.withColumn("demand_rank", demand_rank).where(F.col("selected") | (F.col("demand_rank") <= left_out))
 
 
-def ranked_features(offers: DataFrame) -> list[Row]:
-    """The rows of ``feature_statistics``, best F score first."""
-    return sorted(collect_bounded(feature_statistics(offers), "features"), key=lambda row: row.f_rank)
-
-
 @dataclass(frozen=True)
 class FeatureSet:
     """A vocabulary with the mean and the population deviation of each of its features."""
@@ -120,7 +116,7 @@ class FeatureSet:
         return cls.of(ranked, [*(row.feature for row in ranked[:k]), *forced])
 
     @classmethod
-    def of(cls, statistics: Sequence[Row], features: Sequence[str] | None = None) -> FeatureSet:
+    def of(cls, statistics: Sequence[FeatureStatistics | Row], features: Sequence[str] | None = None) -> FeatureSet:
         """The named features, or all described ones. A skill without statistics counts as never present."""
         figures = {row.feature: (row.mean, row.deviation) for row in statistics}
         vocabulary = Vocabulary(set(figures if features is None else features) - {LEVEL_FEATURE})
@@ -153,12 +149,14 @@ class FeatureSet:
         """Limit each offer's ``skills`` to the vocabulary."""
         return offers.withColumn("skills", self.vocabulary.known(F.col("skills")))
 
-    def scaled(self) -> Column:
-        """The standardised features of a row's ``seniority`` and ``skills``, as an array."""
-        values = F.concat(F.array("seniority"), self.vocabulary.flags(F.col("skills")))
-        figures = constant(np.column_stack([self.means, self.scales]).tolist(), "array<array<double>>")
-        return F.zip_with(values, figures, lambda value, figure: (value - figure[0]) * figure[1])
+    def with_scaled(self, offers: DataFrame) -> DataFrame:
+        """Add the array ``scaled``: the standardised features of each row's ``seniority`` and ``skills``."""
+        values = ["seniority", *(f"int(array_contains(_ids, {skill}))" for skill in range(len(self.vocabulary)))]
+        figures = zip(values, self.means.tolist(), self.scales.tolist(), strict=True)
+        scaled = ", ".join(f"({value} - {mean}D) * {scale}D" for value, mean, scale in figures)
+        encoded = offers.withColumn("_ids", self.vocabulary.ids(F.col("skills")))
+        return encoded.selectExpr(*offers.columns, f"array({scaled}) as scaled")
 
     def scaled_matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Inside a task: ``scaled`` for a batch of rows."""
+        """Inside a task: the standardised features of a batch of rows."""
         return (feature_matrix(rows, self.vocabulary) - self.means) * self.scales

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillharbor.functions.literals import constant
 from skillharbor.functions.text import FLAG_PREFIX, flag_column, flagged_name
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.runtime import collect_bounded
@@ -15,71 +12,53 @@ from skillharbor.runtime import collect_bounded
 FREQUENT_SHARE = 0.05
 
 
-def one_hot(value: Column, names: Sequence[str]) -> Column:
-    """One 0/1 entry per name; all zeros for a null or unlisted value."""
-    return F.transform(constant(list(names), "array<string>"), lambda name: name.eqNullSafe(value).cast("int"))
-
-
-def widen(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the array ``flags`` by one tinyint column per name."""
-    others = [column for column in frame.columns if column != "flags"]
-    columns = (f"cast(flags[{place}] as tinyint) as {flag_column(name)}" for place, name in enumerate(names))
-    # Unpacking the array from a generator computes it once per row instead of once per column.
-    once = frame.select(*others, F.explode(F.array("flags")).alias("flags"))
-    return once.selectExpr(*others, *columns)
+def widen(frame: DataFrame, names: str, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the array column ``names`` by one tinyint flag per vocabulary entry; other names are ignored."""
+    others = [column for column in frame.columns if column != names]
+    flags = (
+        f"tinyint(array_contains(_ids, {place})) as {flag_column(name)}" for place, name in enumerate(vocabulary.skills)
+    )
+    return frame.withColumn("_ids", vocabulary.ids(F.col(names))).selectExpr(*others, *flags)
 
 
-def flag_names(wide: DataFrame) -> list[str]:
-    """The names behind a wide table's flag columns, in code point order."""
-    return sorted(flagged_name(column) for column in wide.columns if column.startswith(FLAG_PREFIX))
+def flag_vocabulary(wide: DataFrame) -> Vocabulary:
+    """The names behind a wide table's flag columns."""
+    return Vocabulary(flagged_name(column) for column in wide.columns if column.startswith(FLAG_PREFIX))
 
 
 def narrow(wide: DataFrame) -> DataFrame:
-    """Undo ``widen``: gather the flag columns into ``flags``, in the order of ``flag_names``."""
-    columns = [flag_column(name) for name in flag_names(wide)]
+    """Gather the flag columns into the array ``flags``, in code point order of their names."""
+    columns = [flag_column(name) for name in flag_vocabulary(wide).skills]
     others = [column for column in wide.columns if column not in columns]
     return wide.selectExpr(*others, f"cast(array({', '.join(columns)}) as array<int>) as flags")
 
 
 def decode(wide: DataFrame) -> DataFrame:
     """``narrow``, plus ``decoded``: the first name whose flag is 1, or null."""
-    place = F.array_position("flags", 1).cast("int") - 1
-    return narrow(wide).withColumn("decoded", F.get(constant(flag_names(wide), "array<string>"), place))
+    return narrow(wide).withColumn("decoded", flag_vocabulary(wide).name(F.expr("int(array_position(flags, 1)) - 1")))
 
 
 def flag_counts(wide: DataFrame) -> DataFrame:
     """How many rows hold 1, 0 and null in each skill's column."""
-    flag = F.col("flag")
-    counts = (
-        narrow(wide)
-        .select(F.posexplode("flags").alias("place", "flag"))
-        .groupBy("place")
-        .agg(
-            F.count_if(flag == 1).alias("n_ones"),
-            F.count_if(flag == 0).alias("n_zeros"),
-            F.count_if(flag.isNull()).alias("n_nulls"),
-        )
+    vocabulary = flag_vocabulary(wide)
+    sums = ", ".join(f"array(sum({column}), count({column}))" for column in map(flag_column, vocabulary.skills))
+    totals = wide.selectExpr("count(*) as n_rows", f"cast(array({sums}) as array<array<bigint>>) as columns")
+    return totals.selectExpr("n_rows", "posexplode(columns) as (place, sums)").select(
+        vocabulary.name(F.col("place")).alias("skill"),
+        F.expr("sums[0] as n_ones"),
+        F.expr("sums[1] - sums[0] as n_zeros"),
+        F.expr("n_rows - sums[1] as n_nulls"),
     )
-    skill = Vocabulary(flag_names(wide)).name(F.col("place")).alias("skill")
-    return counts.select(skill, "n_ones", "n_zeros", "n_nulls")
-
-
-def frequent_skills(offers: DataFrame, by: Column, cutoff: float = FREQUENT_SHARE) -> dict[object, Vocabulary]:
-    """For each value of ``by``, the skills that at least the share ``cutoff`` of its offers have."""
-    # The appended null stands for the offer itself, so one pass counts both skills and offers.
-    skill = F.explode(F.array_append("skills", F.lit(None).cast("string"))).alias("skill")
-    counts = offers.select(by.alias("group"), skill).groupBy("group", "skill").count()
-    shares = counts.withColumn("share", F.col("count") / F.max("count").over(Window.partitionBy("group")))
-    frequent = shares.groupBy("group").agg(F.collect_list(F.when(F.col("share") >= cutoff, F.col("skill"))))
-    return {group: Vocabulary(skills) for group, skills in collect_bounded(frequent, "groups")}
 
 
 def segment_batches(offers: DataFrame, cutoff: float = FREQUENT_SHARE) -> list[DataFrame]:
-    """One wide frame per segment, each with columns for that segment's frequent skills only."""
-    vocabularies = frequent_skills(offers, F.col("segment"), cutoff)
-    batches = []
-    for segment in sorted(vocabularies, key=lambda name: (name is None, name)):
-        vocabulary = vocabularies[segment]
-        members = offers.where(F.col("segment").eqNullSafe(segment))
-        batches.append(widen(members.select("job_id", vocabulary.flags(F.col("skills")).alias("flags")), vocabulary.skills))
-    return batches
+    """One wide frame per segment, with a column for each skill that the share ``cutoff`` of its offers have."""
+    # The appended null stands for the offer itself, so one pass counts both skills and offers.
+    present = offers.selectExpr("segment", "explode(array_append(skills, string(null))) as skill")
+    share = F.col("count") / F.max("count").over(Window.partitionBy("segment"))
+    shares = present.groupBy("segment", "skill").count().withColumn("share", share)
+    frequent = shares.groupBy("segment").agg(F.collect_list(F.when(F.col("share") >= cutoff, F.col("skill"))))
+    return [
+        widen(offers.where(F.col("segment").eqNullSafe(name)).select("job_id", "skills"), "skills", Vocabulary(skills))
+        for name, skills in collect_bounded(frequent, "segments")
+    ]

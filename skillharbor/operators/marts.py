@@ -14,6 +14,7 @@ from skillharbor.operators.skew import last_per_key, lookup_join, number_within
 from skillharbor.sources.schemas import columns_of
 
 CATEGORY_PREFIX = "Kategoria:"
+REMOVED = "removed"
 OFFER_DETAILS = ("category", "seniority_label", "salary_low", "salary_high", "salary_mean")
 
 
@@ -50,20 +51,23 @@ def offer_mart(raw_offers: DataFrame) -> DataFrame:
     return _cleaned(raw_offers.where(_has_salary()))
 
 
-def merge_pages(mart: DataFrame, offer_pages: DataFrame) -> DataFrame:
-    """Apply each link's latest titled page to the offer mart, unless the mart's row is newer.
+def page_changes(mart: DataFrame, offer_pages: DataFrame) -> DataFrame:
+    """Each link's latest titled page as a mart row, unless the mart's own row is newer.
 
-    A page without a salary removes its link. ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    ``outcome`` is ``inserted``, ``updated``, or ``removed`` for a page that states no salary.
     """
     parsed = pages.parse(pages.identify(offer_pages), [*pages.HEADER_FIELDS, *pages.SALARY_FIELDS])
     latest = _cleaned(last_per_key(parsed.where(F.isnotnull("title")), ["job_link"], FETCH_ORDER))
-    fetched = latest.select("job_link", F.struct("*").alias("new"), _has_salary().alias("has_salary"))
-    paired = mart.select("job_link", F.struct("*").alias("old")).join(fetched, "job_link", "full")
-    stays = F.isnull("new") | (F.col("old.collect_date") > F.col("new.collect_date"))
-    outcome = F.when(stays, "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    row = F.when(stays, F.col("old")).otherwise(F.col("new"))
-    merged = paired.where(stays | F.col("has_salary")).select(row.alias("row"), outcome.alias("outcome"))
-    return merged.select("row.*", "outcome")
+    dated = latest.join(mart.selectExpr("job_link", "collect_date as stored_date"), "job_link", "left")
+    outcome = F.when(_has_salary(), F.expr("if(stored_date is null, 'inserted', 'updated')")).otherwise(REMOVED)
+    current = dated.where("stored_date is null or stored_date <= collect_date")
+    return current.withColumn("outcome", outcome).drop("stored_date")
+
+
+def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
+    """The offer mart after ``page_changes``. A small set of changes is broadcast, and the mart never shuffles."""
+    untouched = lookup_join(mart, changes.select("job_link"), "job_link", "left_anti")
+    return untouched.unionByName(changes.where(F.col("outcome") != REMOVED).drop("outcome"))
 
 
 def describe_tags(distinct_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:

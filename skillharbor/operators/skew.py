@@ -38,21 +38,34 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     return sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *keys).limit(MAX_HOT_KEYS)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_rows: int) -> DataFrame:
-    """An inner, left, semi or anti shuffle join that slices the hot keys of ``rows``.
+def salt_both(rows: DataFrame, other: DataFrame, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``rows`` of ``hot_keys`` to slices, and copy the ``other`` side's rows to each slice of their key.
 
-    Only the lookup rows of hot keys are copied, once per slice. The salt is a hash of the row, so a
-    retried task sends every row to the same place. Exact repeats share a slice, which adaptive
-    execution can split because both sides are freshly shuffled.
+    The salt is a hash of the row, so a retried task sends every row to the same place. Exact repeats
+    share a slice, which adaptive execution can split because both sides are freshly shuffled.
     """
-    hot = F.broadcast(hot_keys(rows, keys, hot_rows))
-    slices = F.coalesce("_slices", F.lit(1))
+    keys, slices = hot.drop("_slices").columns, F.coalesce("_slices", F.lit(1))
     row_hash = F.xxhash64(*rows.columns)
     matches_nothing = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-    salt = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, slices))
-    sliced = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
-    copied = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    own_slice = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, slices))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    sliced = rows.join(F.broadcast(hot), keys, "left").withColumn(salt, own_slice)
+    copied = other.join(F.broadcast(hot), keys, "left").withColumn(salt, every_slice)
+    return sliced.drop("_slices"), copied.drop("_slices")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_rows: int) -> DataFrame:
+    """An inner, left, semi or anti shuffle join that spreads each hot key of ``rows`` over many tasks."""
+    sliced, copied = salt_both(rows, lookup, hot_keys(rows, [key], hot_rows), "_salt")
+    return sliced.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """An inner join for keys that are hot on both sides. A tile holds about ``tile_rows`` rows of each."""
+    hot_left, hot_right = hot_keys(left, keys, tile_rows), hot_keys(right, keys, tile_rows)
+    left, right = salt_both(left, right, hot_left, "_left_salt")
+    right, left = salt_both(right, left, hot_right, "_right_salt")
+    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -17,6 +17,7 @@ from skillharbor.sources.star import Star
 NOISE_TOKENS = ("SPEC", "OTHER", "NONE")
 NOISE_SKILLS = (*NOISE_TOKENS, "FRENCH")
 LANGUAGE_PREFIX = "LANG"
+JOB_DETAILS = ("salary_low", "salary_high", "seniority_label", "category", "segment")
 OFFER_COLUMNS = ("job_id", "category", "segment", "seniority", "salary_mean", "skills")
 
 
@@ -56,6 +57,14 @@ def unresolved_keys(star: Star) -> list[DataFrame]:
     ]
 
 
+def resolved_facts(star: Star) -> DataFrame:
+    """Every fact of a sound star with the values that its keys lead to, and nothing cleaned away."""
+    facts = lookup_join(star.fact_skills, star.dim_jobs, "job_id")
+    for dimension in (star.dim_skills, star.dim_seniority, star.dim_categories):
+        facts = lookup_join(facts, dimension, dimension.columns[0], "left")
+    return facts.select("job_id", F.col("tag").alias("tag_key"), "skill", *JOB_DETAILS)
+
+
 def is_language(token: Column) -> Column:
     return token.startswith(LANGUAGE_PREFIX)
 
@@ -92,9 +101,8 @@ def _skill_sets(star: Star) -> DataFrame:
 
 def skill_facts(star: Star) -> DataFrame:
     """The facts, repeats included, whose skill is no noise and whose job is complete and plausible."""
-    details = ("salary_low", "salary_high", "seniority_label", "category", "segment")
-    facts = lookup_join(_named_facts(star), _sound_jobs(star).select("job_id", *details), "job_id")
-    return facts.select("job_id", "skill", *details)
+    facts = lookup_join(_named_facts(star), _sound_jobs(star).select("job_id", *JOB_DETAILS), "job_id")
+    return facts.select("job_id", "skill", *JOB_DETAILS)
 
 
 def market_offers(star: Star) -> DataFrame:

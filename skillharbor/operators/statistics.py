@@ -1,15 +1,15 @@
-"""Exploratory statistics over offers: histograms, category profiles and correlations between skills."""
+"""Exploratory statistics over offers: histograms, quantiles, category profiles and skill correlations."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.functions.batches import feature_matrix
 from skillharbor.functions.literals import constant
 from skillharbor.functions.vocabulary import LEVEL_FEATURE, Vocabulary
-from skillharbor.operators.features import correlation
-from skillharbor.operators.flags import FREQUENT_SHARE, frequent_skills
+from skillharbor.operators.features import ranked_features
+from skillharbor.operators.flags import FREQUENT_SHARE
 from skillharbor.operators.moments import cross_products
 from skillharbor.runtime import collect_bounded
 
@@ -51,8 +51,9 @@ def salary_histogram(offers: DataFrame, bins: int, by: str | None = None) -> Dat
 def salary_quantiles(offers: DataFrame) -> DataFrame:
     """Sketched salary percentiles per skill and level. The sketches merge map-side, so no group is gathered."""
     sketch = F.percentile_approx("salary_mean", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    percentiles = (sketch[place].alias(name) for place, name in enumerate(QUANTILES))
     groups = offers.withColumn("skill", F.explode("skills")).groupBy("skill", "seniority")
-    return groups.agg(F.count("*").alias("n_offers"), *(sketch[place].alias(name) for place, name in enumerate(QUANTILES)))
+    return groups.agg(F.count("*").alias("n_offers"), *percentiles)
 
 
 def category_profile(offers: DataFrame, min_share: float = PROFILE_MIN_SHARE) -> DataFrame:
@@ -60,23 +61,18 @@ def category_profile(offers: DataFrame, min_share: float = PROFILE_MIN_SHARE) ->
 
     A measure is kept if it reaches ``min_share`` somewhere, and then has a row for every category.
     """
-
-    def measure(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("measure"), value.cast("double").alias("value"))
-
-    sizes = collect_bounded(offers.groupBy("category").count(), "categories")
-    measures = F.concat(
-        F.array(*(measure(F.lit(column), F.col(column)) for column in ("salary_mean", LEVEL_FEATURE))),
-        F.transform("skills", lambda skill: measure(skill, F.lit(1))),
+    sizes = dict(collect_bounded(offers.groupBy("category").count(), "categories"))
+    totals = (
+        offers.selectExpr("*", "explode(skills || array('salary_mean', 'seniority')) as measure")
+        .groupBy("category", "measure")
+        .agg(F.expr("sum(decode(measure, 'salary_mean', salary_mean, 'seniority', seniority, 1)) as total"))
     )
-    totals = offers.select("category", F.inline(measures)).groupBy("category", "measure").agg(F.sum("value").alias("total"))
-    by_measure = totals.groupBy("measure").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "total"))).alias("totals")
+    values = (
+        totals.groupBy("measure")
+        .agg(F.expr("map_from_entries(collect_list(struct(category, total))) as totals"))
+        .select("*", F.explode(constant(sizes, "map<string,bigint>")).alias("category", "size"))
+        .selectExpr("category", "measure", "coalesce(try_element_at(totals, category), 0) / size as measure_value")
     )
-    grid = by_measure.select("*", F.explode(constant(dict(sizes), "map<string,bigint>")).alias("category", "size"))
-    total = F.coalesce(F.try_element_at("totals", F.col("category")), F.lit(0))
-    values = grid.select("category", "measure", (total / F.col("size")).alias("measure_value"))
-
     value, across = F.col("measure_value"), Window.partitionBy("measure")
     greatest = F.max(value).over(across)
     varies = greatest - F.min(value).over(across) > SAME_VALUE * greatest
@@ -93,23 +89,19 @@ def category_profile(offers: DataFrame, min_share: float = PROFILE_MIN_SHARE) ->
 
 def skill_correlation(offers: DataFrame, cutoff: float = FREQUENT_SHARE) -> DataFrame:
     """Joint counts and Pearson correlations of the frequent skills' flags, as a full square in long form."""
-    vocabulary = frequent_skills(offers, F.lit("all"), cutoff).get("all", Vocabulary([]))
-    triangle = cross_products(offers, lambda rows: feature_matrix(rows, vocabulary)[:, 1:])
-    mirrored = F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))
-    square = triangle.where(F.col("j") <= len(vocabulary)).select(F.explode(mirrored).alias("cell"), "total")
-    # Position 0 is the column of ones, so the greatest total of a row is the number of offers with its skill.
-    a, b, greatest = F.col("cell")[0], F.col("cell")[1], F.max("total")
-    counted = square.withColumns(
-        {
-            "n": greatest.over(Window.partitionBy()),
-            "n_a": greatest.over(Window.partitionBy(a)),
-            "n_b": greatest.over(Window.partitionBy(b)),
-        }
+    demand = {row.feature: row.n_offers for row in ranked_features(offers)}
+    n = demand.pop(LEVEL_FEATURE, 0)
+    frequent = Vocabulary(skill for skill, count in demand.items() if count / n >= cutoff)
+    triangle = cross_products(offers, lambda rows: feature_matrix(rows, frequent)[:, 1:])
+    square = triangle.where(f"i > 0 and j <= {len(frequent)}").selectExpr(
+        "explode(array_distinct(array(array(i - 1, j - 1), array(j - 1, i - 1)))) as cell", "total"
     )
-    both, n, n_a, n_b = (F.col(name) for name in ("total", "n", "n_a", "n_b"))
-    return counted.where((a > 0) & (b > 0)).select(
-        vocabulary.name(a - 1).alias("skill_a"),
-        vocabulary.name(b - 1).alias("skill_b"),
+    a, b, both = F.col("cell")[0], F.col("cell")[1], F.col("total")
+    counts = constant([demand[skill] for skill in frequent.skills], "array<double>")
+    n_a, n_b = counts[a], counts[b]
+    return square.select(
+        frequent.name(a).alias("skill_a"),
+        frequent.name(b).alias("skill_b"),
         both.cast("bigint").alias("n_both"),
-        correlation(n * both - n_a * n_b, n_a * (n - n_a), n_b * (n - n_b)).alias("r"),
+        F.try_divide(n * both - n_a * n_b, F.sqrt((n_a * (n - n_a)) * (n_b * (n - n_b)))).alias("r"),
     )

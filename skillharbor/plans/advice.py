@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillharbor.advice import bundles, paths, profiles, reach, salaries
+from skillharbor.advice import bundles, nearest, paths, profiles, reach, salaries
 from skillharbor.advice.index import MarketIndex
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models.trees import TreeModel, fit_forest
@@ -97,7 +97,7 @@ def career_path(spark: SparkSession, source: str, steps: int = paths.PATH_STEPS)
 def nearest_offer_salary(spark: SparkSession, source: str) -> DataFrame:
     """Name the five offers most like each candidate, and their mean salary."""
     market = inputs.serving_market(spark, source)
-    return salaries.nearest_offer_salaries(market, _valid_profiles(spark, source, market.features.vocabulary))
+    return nearest.nearest_offers(market, _valid_profiles(spark, source, market.features.vocabulary))
 
 
 def expected_salary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -58,6 +58,7 @@ def build_link_worklist(spark: SparkSession, source: str, target: str | None = N
 def collect_offers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Parse the pages of the pending links into the offer, tag and equipment stores, and report on each link.
 
+    A work list that is published in the target folder is used; otherwise it is derived from the stores.
     All tables of a run get the same load number, and the offers are written last. Until they are, a
     restart finds the same links pending and writes the same load over the unfinished one.
     """
@@ -67,7 +68,10 @@ def collect_offers(spark: SparkSession, source: str, target: str | None = None)
     offers, skills, equipment = stores.values()
     load = offers.next_load()
 
-    worklist = collection.pending_links(outputs.grown("job_links", inputs), offers.read())
+    if outputs.has("link_worklist"):
+        worklist = outputs.read("link_worklist")
+    else:
+        worklist = materialize(collection.pending_links(outputs.grown("job_links", inputs), offers.read()))
     attempts = materialize(collection.collect(worklist, inputs.read("offer_pages"), offers.read()))
     succeeded = F.col("status") == collection.STORED
     new, failed = attempts.where(succeeded), attempts.where(~succeeded)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.operators import features, flags, outliers, quality, segments, splits, star, tokens
 from skillharbor.operators.features import FeatureSet
 from skillharbor.operators.market import ModellingSets, trimmed
@@ -51,16 +52,18 @@ def segment_flags(spark: SparkSession, source: str, target: str | None = None) -
     """Write each offer's segment as one-hot columns, and return the flags with the name that they decode to."""
     tables = inputs.star(spark, source)
     named = tables.dim_categories.select("segment").dropna().distinct()
-    names = sorted(row.segment for row in collect_bounded(named, "segments"))
-    encoded = star.market_offers(tables).withColumn("flags", flags.one_hot(F.col("segment"), names))
-    wide = flags.widen(encoded.select("job_id", "category", "flags"), names)
-    return flags.decode(Store.for_output(spark, target).replace("segment_flags", wide))
+    names = Vocabulary(row.segment for row in collect_bounded(named, "segments"))
+    offers = star.market_offers(tables).selectExpr("job_id", "category", "array_compact(array(segment)) as segments")
+    return flags.decode(Store.for_output(spark, target).replace("segment_flags", flags.widen(offers, "segments", names)))
 
 
 def widen_skill_flags(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load each segment's frequent skills into one table that gains columns as needed, and count its flags."""
+    """Append new offers, segment by segment, to a table that gains a column per frequent skill; count its flags."""
     table = Store.for_output(spark, target).loads("skill_flags")
-    offers = inputs.offers(spark, source)
+    offers = market_offers(spark, source)
+    if table.complete_loads():
+        offers = offers.join(table.read(), "job_id", "left_anti")
+    offers = materialize(offers)
     table.write_all(flags.segment_batches(offers) or [offers.select("job_id")])
     return flags.flag_counts(table.read())
 
@@ -127,16 +130,15 @@ def incidence_matrix(spark: SparkSession, source: str, target: str | None = None
     """Write all offers with one 0/1 column per vocabulary skill, and return the flags as arrays."""
     offers = inputs.offers(spark, source)
     vocabulary = FeatureSet.select(trimmed(offers)).vocabulary
-    matrix = offers.select("job_id", "seniority", "salary_mean", vocabulary.flags(F.col("skills")).alias("flags"))
-    Store.for_output(spark, target).replace("incidence_matrix", flags.widen(matrix, vocabulary.skills))
-    return matrix
+    wide = flags.widen(offers.select("job_id", "seniority", "salary_mean", "skills"), "skills", vocabulary)
+    return flags.narrow(Store.for_output(spark, target).replace("incidence_matrix", wide))
 
 
 def scaled_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each served offer's standardised features, and save the figures that standardise other offers."""
     market = inputs.serving_market(spark, source)
     market.features.save(Store.for_output(spark, target))
-    return market.offers.select("job_id", market.features.scaled().alias("scaled"))
+    return market.features.with_scaled(market.offers).select("job_id", "scaled")
 
 
 def prepare_training_data(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -146,7 +148,7 @@ def prepare_training_data(spark: SparkSession, source: str, target: str | None =
     offers = outputs.replace("split_offers", split, partition_by="split")
     sets = ModellingSets.fit(offers).save_state(outputs)
     cleaned = {
-        f"{name}_set": sets.features.restrict(sets.kept(name)).withColumn("scaled", sets.features.scaled())
+        f"{name}_set": sets.features.with_scaled(sets.features.restrict(sets.kept(name)))
         for name in (splits.TRAIN, splits.VALIDATION, splits.TEST)
     }
     reunited = quality.union_all(cleaned.values()).drop("scaled")

@@ -68,10 +68,11 @@ def upsert_offer_mart(spark: SparkSession, source: str, target: str | None = Non
     """Apply the fetched pages to the published offer mart, and return it with each row's outcome."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     published = outputs.create("offer_mart", _offer_mart(inputs))
-    merged = materialize(marts.merge_pages(published, inputs.read("offer_pages")))
+    changes = outputs.replace("offer_mart_changes", marts.page_changes(published, inputs.read("offer_pages")))
+    merged = marts.apply_changes(published, changes)
     quality.require_none(quality.key_violations(merged, "job_link", "offer_mart.job_link"))
-    outputs.rewrite("offer_mart", merged.drop("outcome"))
-    return merged
+    written = outputs.rewrite("offer_mart", merged)
+    return lookup_join(written, changes.select("job_link", "outcome"), "job_link", "left").fillna({"outcome": "kept"})
 
 
 def load_new_tags(spark: SparkSession, source: str, target: str, up_to: int | None = None) -> DataFrame:
@@ -151,9 +152,4 @@ def export_star_csv(spark: SparkSession, source: str, target: str | None = None)
         offer_mart, skill_mart = _offer_mart(inputs), materialize(_described_tags(inputs).select("job_link", "tag", "skill"))
     exported = star.build_star(offer_mart, skill_mart, inputs.read("dim_categories")).write_csv(outputs)
     quality.require_none(*star.unresolved_keys(exported))
-
-    jobs = lookup_join(exported.dim_jobs, exported.dim_seniority, "seniority_key", "left")
-    jobs = lookup_join(jobs, exported.dim_categories, "category_key", "left")
-    facts = lookup_join(lookup_join(exported.fact_skills, exported.dim_skills, "skill_key"), jobs, "job_id")
-    details = ("salary_low", "salary_high", "seniority_label", "category", "segment")
-    return facts.select("job_id", F.col("tag").alias("tag_key"), "skill", *details)
+    return star.resolved_facts(exported)

@@ -86,7 +86,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a summary whose size follows a dimension table; fail rather than cut it short."""
-    rows = frame.coalesce(1).limit(limit + 1).collect()
+    rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} {what}")
     return rows

@@ -49,7 +49,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(overlap, "BROADCAST_POSTINGS", -1)
-    monkeypatch.setattr(overlap, "POSTINGS_PER_SLICE", 5)
+    monkeypatch.setattr(overlap, "TILE_ROWS", 5)
     monkeypatch.setattr(paths, "BROADCAST_ENTRIES", -1)
     monkeypatch.setattr(trees, "BROADCAST_MODEL_BYTES", -1)
     monkeypatch.setattr(trees, "SCORED_ROWS_PER_TASK", 100)

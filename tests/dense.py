@@ -40,5 +40,22 @@ def elastic_net(x: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float, sta
     return weights
 
 
+def tree(x: np.ndarray, y: np.ndarray, fitted: np.ndarray, depth: int, min_leaf: int, gains: np.ndarray) -> np.ndarray:
+    """Predictions for all rows from an exhaustive search on the ``fitted`` ones; adds each split to ``gains``."""
+
+    def error(rows: np.ndarray) -> float:
+        return y[rows & fitted].var() * (rows & fitted).sum()
+
+    cuts = [(feature, values > value) for feature, values in enumerate(x.T) for value in np.unique(values)]
+    allowed = [cut for cut in cuts if min_leaf <= cut[1][fitted].sum() <= fitted.sum() - min_leaf]
+    predicted = np.full(len(y), y[fitted].mean())
+    if depth and allowed:
+        feature, side = min(allowed, key=lambda cut: error(cut[1]) + error(~cut[1]))
+        gains[feature] += error(fitted) - error(side) - error(~side)
+        for rows in (side, ~side):
+            predicted[rows] = tree(x[rows], y[rows], fitted[rows], depth - 1, min_leaf, gains)
+    return predicted
+
+
 def rmse(rows: list[dict], predict) -> float:
     return float(np.sqrt(np.mean([(predict(row) - row["salary_mean"]) ** 2 for row in rows])))

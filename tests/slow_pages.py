@@ -19,7 +19,9 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        element = {"tag": tag, "attributes": dict(attrs), "ancestors": list(self.open), "text": ""}
+        values = dict(attrs)
+        steps = {tag, f"#{values.get('id')}", *(f".{name}" for name in (values.get("class") or "").split())}
+        element = {"tag": tag, "attributes": values, "steps": steps, "ancestors": list(self.open), "text": ""}
         self.elements.append(element)
         if tag not in ("br", "img", "meta", "link", "hr", "input"):
             self.open.append(element)
@@ -38,17 +40,12 @@ class Page(HTMLParser):
         return [anchor["href"] or "" for anchor in anchors if "href" in anchor]
 
     def texts(self, selector: str) -> list[str]:
-        def satisfies(element: dict, step: str) -> bool:
-            values = element["attributes"]
-            classes = (f".{name}" for name in (values.get("class") or "").split())
-            return step in (element["tag"], f"#{values.get('id')}", *classes)
-
         def matches(element: dict, steps: list[str]) -> bool:
-            inside = len(steps) == 1 or any(matches(outer, steps[:-1]) for outer in element["ancestors"])
-            return satisfies(element, steps[-1]) and inside
+            if steps[-1] not in element["steps"]:
+                return False
+            return len(steps) == 1 or any(matches(outer, steps[:-1]) for outer in element["ancestors"])
 
-        steps = selector.split()
-        return [found["text"] for found in self.elements if satisfies(found, steps[-1]) and matches(found, steps)]
+        return [found["text"] for found in self.elements if matches(found, selector.split())]
 
     def pieces(self, selector: str) -> list[str]:
         return [clean(piece) for text in self.texts(selector) for piece in text.split(",") if clean(piece)]

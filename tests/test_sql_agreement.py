@@ -1,6 +1,7 @@
 """Every job whose result SQL can state agrees with that SQL in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,14 +31,19 @@ def check(spark, name: str, folder: str) -> None:
     assert_same_rows(records(result), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_board_data(spark, data, name):
-    check(spark, name, data)
+@pytest.fixture(scope="module", params=["data", "odd_data"])
+def checks(spark, request):
+    """The comparisons of all selected jobs on one folder. Small jobs leave cores idle, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job_agrees_with_sql]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_data, name):
-    check(spark, name, odd_data)
+def test_job_agrees_with_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -37,23 +37,6 @@ def sets(spark, data):
     return inputs.modelling_sets(spark, data)
 
 
-def slow_tree(x: np.ndarray, y: np.ndarray, fitted: np.ndarray, depth: int, min_leaf: int, gains: np.ndarray) -> np.ndarray:
-    """Predictions for all rows from an exhaustive search on the ``fitted`` ones; adds each split to ``gains``."""
-
-    def error(rows: np.ndarray) -> float:
-        return y[rows & fitted].var() * (rows & fitted).sum()
-
-    cuts = [(feature, x[:, feature] > value) for feature in range(x.shape[1]) for value in range(9)]
-    allowed = [(feature, side) for feature, side in cuts if min((side & fitted).sum(), (~side & fitted).sum()) >= min_leaf]
-    predicted = np.full(len(y), y[fitted].mean())
-    if depth and allowed:
-        feature, side = min(allowed, key=lambda cut: error(cut[1]) + error(~cut[1]))
-        gains[feature] += error(fitted) - error(side) - error(~side)
-        for rows in (side, ~side):
-            predicted[rows] = slow_tree(x[rows], y[rows], fitted[rows], depth - 1, min_leaf, gains)
-    return predicted
-
-
 def predictions(model, frame) -> np.ndarray:
     found = dict(model.predict(frame).select("job_id", "predicted").collect())
     return np.array([found[row.job_id] for row in frame.collect()])
@@ -69,7 +52,7 @@ def test_a_tree_equals_exhaustive_search_wherever_its_trunk_ends(toy, region_row
     (x, y, folds), gains = arrays(toy), np.zeros(7)
     model = trees.fit_forest(toy, VOCABULARY, TreeSettings(trees=2, max_depth=4, min_leaf=8), region_rows=region_rows)
     assert (len(model.trunk) > 2) == (region_rows < 10_000)
-    assert predictions(model, toy) == pytest.approx(slow_tree(x, y, folds > 0, 4, 8, gains))
+    assert predictions(model, toy) == pytest.approx(dense.tree(x, y, folds > 0, 4, 8, gains))
     assert dict(model.importances().collect()) == pytest.approx(dict(zip(VOCABULARY.features, gains / gains.sum())))
 
 
@@ -77,7 +60,7 @@ def test_boosting_fits_each_tree_to_what_is_left(toy):
     x, y, folds = arrays(toy)
     expected = np.full(len(y), y[folds != 1].mean())
     for _ in range(5):
-        expected += 0.3 * slow_tree(x, y - expected, folds != 1, 2, 20, np.zeros(7))
+        expected += 0.3 * dense.tree(x, y - expected, folds != 1, 2, 20, np.zeros(7))
     settings = TreeSettings(trees=5, max_depth=2, min_leaf=20, learning_rate=0.3)
     assert predictions(trees.fit_boosted(toy, VOCABULARY, F.col("fold") == 1, settings), toy) == pytest.approx(expected)
 
@@ -90,7 +73,7 @@ def test_held_out_scores_use_only_the_other_folds_and_the_allowed_features(toy,
     scores = trees.held_out_scores(training_rows(toy, questions, F.col("fold")), questions.owners, fits, [1], region_rows)
     for fit, row in zip(fits, sorted(scores.collect()), strict=True):
         held = folds == fit.held_out
-        mse = np.mean((slow_tree(x[:, fit.features], y, ~held, 3, 15, np.zeros(7)) - y)[held] ** 2)
+        mse = np.mean((dense.tree(x[:, fit.features], y, ~held, 3, 15, np.zeros(7)) - y)[held] ** 2)
         assert (row.mse, row.r2) == pytest.approx((mse, 1 - mse / y[held].var()))
 
 

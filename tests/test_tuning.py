@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from skillharbor.models import tuning
 from skillharbor.models.regions import Questions
-from skillharbor.plans import modelling
+from skillharbor.plans import inputs, modelling
+from tests import dense
 from tests.support import grouped, records
 
 
@@ -24,21 +25,28 @@ def test_each_stage_tries_its_grid_from_the_winner_before(spark, data, job, sear
         assert winner["mean_r2"] == max(row["mean_r2"] for row in rows) > 0.6
 
 
-def test_the_boosted_sweep_follows_the_linear_one(spark, odd_data):
-    boosted, linear = (sorted(job(spark, odd_data).collect()) for job in (modelling.boosted_feature_sweep, modelling.feature_count_sweep))
-    assert [(row.k, row.new_feature) for row in boosted] == [(row.k, row.new_feature) for row in linear]
-    # The odd board pays for the level and for SQL.
-    assert [row.new_feature for row in boosted[:2]] == ["seniority", "SQL"]
-    assert boosted[0].delta_mse is None and boosted[1].delta_mse == boosted[1].mse - boosted[0].mse < 0
-    assert boosted[1].mse < 1.2 * linear[1].mse
+def test_the_boosted_sweep_equals_plain_boosting_on_the_leading_features(spark, data):
+    sweep = sorted(modelling.boosted_feature_sweep(spark, data).collect())
+    ranked = [row.new_feature for row in sweep]
+    assert ranked == [row.new_feature for row in sorted(modelling.feature_count_sweep(spark, data).collect())]
+    assert [row.delta_mse for row in sweep] == [None, *np.diff([row.mse for row in sweep])]
 
+    offers = records(inputs.kept_offers(spark, data).where("split != 'test'"))
+    y, is_train = dense.salaries(offers), np.array([offer["split"] == "train" for offer in offers])
+    for k in (1, 2, 4):
+        x, predicted = dense.design(offers, ranked[:k]), np.full(len(y), y[is_train].mean())
+        for _ in range(100):
+            predicted += 0.1 * dense.tree(x, y - predicted, is_train, 3, 1, np.zeros(k))
+        assert sweep[k - 1].mse == pytest.approx(np.mean((predicted - y)[~is_train] ** 2))
 
-def test_screening_scores_eight_models_on_three_feature_sets(spark, odd_data):
-    by_set = grouped(records(modelling.model_screening(spark, odd_data)), "feature_set")
+
+def test_screening_scores_eight_models_on_three_feature_sets(spark, data):
+    by_set = grouped(records(modelling.model_screening(spark, data)), "feature_set")
     assert [sorted(row["model_rank"] for row in rows) for rows in by_set.values()] == [list(range(1, 9))] * 3
     assert all(row["mean_r2"] < 1 for rows in by_set.values() for row in rows)
     selected = {row["model"]: row["mean_r2"] for row in by_set["selected"]}
-    assert selected["ols"] == pytest.approx(modelling.linear_model_tuning(spark, odd_data).where("model = 'ols'").first().mean_r2)
+    tuned = modelling.linear_model_tuning(spark, data).where("model = 'ols'").first()
+    assert selected["ols"] == pytest.approx(tuned.mean_r2)
     assert min(selected["random_forest"], selected["gradient_boosting"], selected["kernel"]) > 0.4
 
 
