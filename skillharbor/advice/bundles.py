@@ -92,7 +92,8 @@ def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel,
     """Score each candidate's skills plus each of their ``drawn_bundles``, with the exact reach."""
 
     def answer(choices: DataFrame) -> DataFrame:
-        options = choices.withColumn("bundle", F.explode(bundles)).withColumn("skill_ids", F.concat("skill_ids", "bundle"))
+        drawn = choices.withColumn("bundle", F.explode(bundles))
+        options = drawn.withColumn("skill_ids", F.concat("skill_ids", "bundle"))
         priced = with_salary(options, model, index.vocabulary, F.col("skill_ids"))
         reached = priced.join(fitting_offers(index, options, "choice", "bundle"), ["choice", "bundle"], "left")
         return _ranked_by_value(reached.fillna({"fitting": 0}), "bundle")
@@ -119,7 +120,8 @@ def rank_single_skills(index: MarketIndex, candidates: DataFrame, model: SalaryM
             .withColumn("fitting", F.expr(f"coalesce(fitting, 0) + coalesce({gained}, 0)"))
             .drop("gains")
         )
-        return _ranked_by_value(with_salary(options, model, index.vocabulary, F.expr("array_append(skill_ids, skill_id)")), "skill_id")
+        priced = with_salary(options, model, index.vocabulary, F.expr("array_append(skill_ids, skill_id)"))
+        return _ranked_by_value(priced, "skill_id")
 
     return per_choice(candidates.where("population > 0"), answer, (*CHOICE, "population")).select(
         "profile_id",

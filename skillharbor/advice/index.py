@@ -7,7 +7,7 @@ Offers that agree in segment, level and skills are collapsed into one weighted *
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ class MarketIndex:
 
     @classmethod
     def of(cls, market: ServingMarket) -> MarketIndex:
-        return cls._build(market, Segments.of(market.offers), market.offers, F.lit(1))
+        index = cls._collapsing(market, Segments.of(market.offers), F.lit(1))
+        return index if index.entries <= BROADCAST_POSTINGS else index._stored()
 
     @classmethod
     def sampled(cls, market: ServingMarket, seed: int, per_segment: int = SAMPLED_OFFERS) -> MarketIndex:
@@ -45,23 +46,23 @@ class MarketIndex:
         strides = (segments.sizes.sum(axis=1) // per_segment).clip(min=1)
         stride = constant(strides.tolist(), "array<bigint>")[segments.id_of(F.col("segment"))]
         drawn = market.offers.where(uniform_draw(F.col("job_id"), "sample", seed) * stride < 1)
-        return cls._build(market, segments, drawn, stride)
+        return cls._collapsing(replace(market, offers=drawn), segments, stride)._stored()
 
     @classmethod
-    def _build(cls, market: ServingMarket, segments: Segments, offers: DataFrame, weight: Column) -> MarketIndex:
+    def _collapsing(cls, market: ServingMarket, segments: Segments, weight: Column) -> MarketIndex:
         vocabulary = market.features.vocabulary
-        alike = offers.groupBy(
+        alike = market.offers.groupBy(
             segments.id_of(F.col("segment")).alias("segment_id"),
             F.col("seniority").alias("offer_level"),
             vocabulary.ids(F.col("skills")).alias("offer_ids"),
         )
         kinds = alike.agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("salary_mean")).alias("pay"))
-        entries = segments.entries
-        if entries > BROADCAST_POSTINGS:
-            # Collapsing may have made even a large market small enough, which is worth a pass to find out.
-            kinds = materialize(kinds)
-            entries = count_entries(kinds)
-        return cls(vocabulary, segments, OverlapJoin(market.features.rarity), kinds, entries)
+        return cls(vocabulary, segments, OverlapJoin(market.features.rarity), kinds, segments.entries)
+
+    def _stored(self) -> MarketIndex:
+        """Work the kinds out once and count them exactly; collapsing can make even a large market small."""
+        kinds = materialize(self.kinds)
+        return replace(self, kinds=kinds, entries=count_entries(kinds))
 
     def candidates(self, profiles: DataFrame) -> DataFrame:
         """The valid profiles, with their known skills and their part of the market."""

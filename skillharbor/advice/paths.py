@@ -83,7 +83,8 @@ def _walk_in_tasks(index: MarketIndex, choices: DataFrame, steps: int) -> DataFr
                 counts.append(counts[-1] + int(gains[skill]))
                 closer = asking_for[skill]
                 short[closer] -= 1
-                gains += asked.totals(weight, closer[short[closer] == 1]) - asked.totals(weight, closer[short[closer] == 0])
+                gains += asked.totals(weight, closer[short[closer] == 1])
+                gains -= asked.totals(weight, closer[short[closer] == 0])
                 gains[skill] = -np.inf
             return learned, counts
 

@@ -33,10 +33,12 @@ def skill_gains(index: MarketIndex, choices: DataFrame) -> DataFrame:
     """
     near = index.near_offers(choices, slack=1)
     won = near.withColumn("skill_id", F.expr(f"explode(if(short > 0, offer_ids, array({ANY_SKILL})))"))
-    counts = won.where("not array_contains(skill_ids, skill_id)").groupBy("choice", "skill_id").agg(F.sum("weight").alias("offers"))
+    lacking = won.where("not array_contains(skill_ids, skill_id)")
+    counts = lacking.groupBy("choice", "skill_id").agg(F.sum("weight").alias("offers"))
+    gain = f"if(skill_id = {ANY_SKILL}, null, struct(-offers as order, skill_id, offers))"
     return counts.groupBy("choice").agg(
         F.expr(f"sum(if(skill_id = {ANY_SKILL}, offers, 0)) as fitting"),
-        F.expr(f"sort_array(collect_list(struct(-offers as order, skill_id, offers)) filter (where skill_id != {ANY_SKILL})) as gains"),
+        F.expr(f"sort_array(collect_list({gain})) as gains"),
     )
 
 
@@ -54,10 +56,14 @@ def reach_by_level(index: MarketIndex, candidates: DataFrame) -> DataFrame:
     def by_offer_level(choices: DataFrame) -> DataFrame:
         matches = index.near_offers(choices.withColumn("seniority", F.lit(LEVELS[-1])), slack=0)
         cells = matches.groupBy("choice", "offer_level").agg(F.sum("weight").alias("offers"), F.sum("pay").alias("pay"))
-        return cells.groupBy("choice").agg(F.expr("sort_array(collect_list(struct(offer_level, offers, pay))) as cells"))
+        in_order = F.expr("sort_array(collect_list(struct(offer_level, offers, pay))) as cells")
+        return cells.groupBy("choice").agg(in_order)
 
     levelled = per_choice(candidates, by_offer_level, ("skill_ids", "segment_ids"), "left").select(
-        "profile_id", "population", F.expr("coalesce(cells, array()) as cells"), F.explode(all_levels()).alias("seniority")
+        "profile_id",
+        "population",
+        F.expr("coalesce(cells, array()) as cells"),
+        F.explode(all_levels()).alias("seniority"),
     )
 
     def added(figure: str, start: str, comparison: str) -> Column:
@@ -120,7 +126,8 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
     @F.arrow_udf("array<struct<a:int,b:int,offers:bigint>>")
     def leading_pairs(skill_ids: pa.Array, grids: pa.Array) -> pa.Array:
         pair = pa.struct({"a": pa.int32(), "b": pa.int32(), "offers": pa.int64()})
-        ranked = [rank_pairs(owned.values.to_numpy(), cells.values) for owned, cells in zip(skill_ids, grids, strict=True)]
+        rows = zip(skill_ids, grids, strict=True)
+        ranked = [rank_pairs(owned.values.to_numpy(), cells.values) for owned, cells in rows]
         return pa.array(ranked, pa.list_(pair))
 
     def answer(choices: DataFrame) -> DataFrame:
@@ -137,7 +144,8 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
             F.expr(f"sum(if(a = {ANY_SKILL}, offers, 0)) as fitting"),
             F.expr(f"collect_list(struct(a, b, offers)) filter (where a != {ANY_SKILL}) as grid"),
         )
-        return grids.join(choices, "choice").select("choice", "fitting", leading_pairs("skill_ids", "grid").alias("pairs"))
+        ranked = grids.join(choices, "choice").withColumn("pairs", leading_pairs("skill_ids", "grid"))
+        return ranked.select("choice", "fitting", "pairs")
 
     return per_choice(candidates, answer).select("*", F.posexplode("pairs").alias("place", "pair")).select(
         "profile_id",

@@ -48,7 +48,8 @@ def decode_entities(text: Column) -> Column:
         entity = F.regexp_extract(part, _ENTITY, 1)
         return F.coalesce(F.concat(_character(entity), F.substr(part, F.length(entity) + 2)), part)
 
-    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")).otherwise(text)
+    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def anchor_hrefs(html: Column) -> Column:

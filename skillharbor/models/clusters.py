@@ -9,7 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skillharbor.runtime import collect_bounded, local_table
 
@@ -26,7 +26,7 @@ class Grid(NamedTuple):
     vectors: np.ndarray
 
     @classmethod
-    def collect(cls, cells: DataFrame, name: str, coordinate: str, value: str) -> Grid:
+    def of(cls, cells: DataFrame, name: str, coordinate: str, value: str) -> Grid:
         """Read a full grid in long form, with null as 0."""
         rows = sorted(collect_bounded(cells.select(name, coordinate, value), "grid cells", MAX_GRID_CELLS))
         names = list(dict.fromkeys(row[name] for row in rows))
@@ -42,46 +42,55 @@ class Merge(NamedTuple):
     size: int
 
 
-def ward_merges(grid: Grid) -> list[Merge]:
-    """Merge the closest two clusters until one is left; ties go to the first pair of names."""
-    centres, sizes = grid.vectors.copy(), np.ones(len(grid.names))
-    distances = np.empty((len(sizes), len(sizes)))
-
-    def measure(cluster: int) -> None:
-        weights = np.sqrt(2 * sizes * sizes[cluster] / (sizes + sizes[cluster]))
-        to_others = np.where(sizes > 0, weights * np.linalg.norm(centres - centres[cluster], axis=1), np.inf)
-        to_others[cluster] = np.inf
-        distances[cluster] = distances[:, cluster] = to_others
-
-    for cluster in range(len(sizes)):
-        measure(cluster)
-    merges = []
-    for _ in grid.names[1:]:
-        a, b = np.argwhere(distances <= distances.min() + TIED_DISTANCES)[0]
-        merges.append(Merge(grid.names[a], grid.names[b], float(distances[a, b]), int(sizes[a] + sizes[b])))
-        centres[a] = np.average(centres[[a, b]], axis=0, weights=sizes[[a, b]])
-        sizes[a], sizes[b] = merges[-1].size, 0
-        distances[b] = distances[:, b] = np.inf
-        measure(a)
-    return merges
-
-
-def ward_clusters(cells: DataFrame, name: str, coordinate: str, value: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Cluster a long-form grid. Returns each name's cluster at ``threshold``, and the full merge table."""
-    grid = Grid.collect(cells, name, coordinate, value)
-    merges = ward_merges(grid)
-    members, first_merge = {member: [member] for member in grid.names}, {}
-    for merge in merges:
-        for cluster in (merge.first, merge.second):
-            first_merge.setdefault(cluster, merge.distance)
-        if merge.distance <= threshold:
-            members[merge.first] += members.pop(merge.second)
-    labels = [(member, cluster, len(group), first_merge.get(member)) for cluster, group in members.items() for member in group]
-    steps = [(step, *merge) for step, merge in enumerate(merges, 1)]
-    return (
-        local_table(cells.sparkSession, labels, f"{name} string, cluster_name string, cluster_size int, first_merge double"),
-        local_table(cells.sparkSession, steps, "step int, first string, second string, distance double, size int"),
-    )
+class WardTree(NamedTuple):
+    """The merges that lead from one cluster per name to a single one."""
+
+    names: list[str]
+    merges: list[Merge]
+
+    @classmethod
+    def fit(cls, grid: Grid) -> WardTree:
+        """Merge the closest two clusters until one is left; ties go to the first pair of names."""
+        centres, sizes = grid.vectors.copy(), np.ones(len(grid.names))
+        distances = np.empty((len(sizes), len(sizes)))
+
+        def measure(cluster: int) -> None:
+            weights = np.sqrt(2 * sizes * sizes[cluster] / (sizes + sizes[cluster]))
+            to_others = np.where(sizes > 0, weights * np.linalg.norm(centres - centres[cluster], axis=1), np.inf)
+            to_others[cluster] = np.inf
+            distances[cluster] = distances[:, cluster] = to_others
+
+        for cluster in range(len(sizes)):
+            measure(cluster)
+        merges = []
+        for _ in grid.names[1:]:
+            a, b = np.argwhere(distances <= distances.min() + TIED_DISTANCES)[0]
+            merges.append(Merge(grid.names[a], grid.names[b], float(distances[a, b]), int(sizes[a] + sizes[b])))
+            centres[a] = np.average(centres[[a, b]], axis=0, weights=sizes[[a, b]])
+            sizes[a], sizes[b] = merges[-1].size, 0
+            distances[b] = distances[:, b] = np.inf
+            measure(a)
+        return cls(grid.names, merges)
+
+    def merge_table(self, spark: SparkSession) -> DataFrame:
+        """The whole tree, from which a dendrogram can be drawn."""
+        steps = [(step, *merge) for step, merge in enumerate(self.merges, 1)]
+        return local_table(spark, steps, "step int, first string, second string, distance double, size int")
+
+    def cut(self, spark: SparkSession, threshold: float, column: str) -> DataFrame:
+        """Each name's cluster after the merges up to ``threshold``, and the distance at which it first merges."""
+        clusters, first_merge = {name: [name] for name in self.names}, {}
+        for merge in self.merges:
+            for name in (merge.first, merge.second):
+                first_merge.setdefault(name, merge.distance)
+            if merge.distance <= threshold:
+                clusters[merge.first] += clusters.pop(merge.second)
+        rows = [
+            (name, cluster, len(members), first_merge.get(name))
+            for cluster, members in clusters.items()
+            for name in members
+        ]
+        return local_table(spark, rows, f"{column} string, cluster_name string, cluster_size int, first_merge double")
 
 
 def _distances(points: np.ndarray) -> np.ndarray:
@@ -104,9 +113,9 @@ def layout(dissimilarities: np.ndarray, seed: int) -> tuple[np.ndarray, float]:
     def improve(points: np.ndarray) -> np.ndarray:
         for _ in range(LAYOUT_STEPS):
             distances = _distances(points)
-            pull = np.divide(dissimilarities, distances, out=np.zeros_like(distances), where=distances > TIED_DISTANCES)
-            points = (pull.sum(axis=1, keepdims=True) * points - pull @ points) / count
-        return points - points.mean(axis=0)
+            pull = np.divide(dissimilarities, distances, out=np.zeros_like(distances), where=distances > 0)
+            points = (pull[:, :, None] * (points[:, None] - points)).mean(axis=1)
+        return points
 
     centring = np.eye(count) - 1 / count
     variances, axes = np.linalg.eigh(-centring @ dissimilarities**2 @ centring / 2)
@@ -116,9 +125,8 @@ def layout(dissimilarities: np.ndarray, seed: int) -> tuple[np.ndarray, float]:
     return best, stress(best)
 
 
-def correlation_map(correlations: DataFrame, seed: int) -> DataFrame:
-    """Place the skills of a correlation table so that their distances approach 1 - r."""
-    grid = Grid.collect(correlations, "skill_a", "skill_b", "r")
-    points, stress = layout((1 - grid.vectors) * (1 - np.eye(len(grid.names))), seed)
-    rows = [(skill, x, y, stress) for skill, (x, y) in zip(grid.names, points.tolist(), strict=True)]
-    return local_table(correlations.sparkSession, rows, "skill string, x double, y double, stress double")
+def correlation_map(spark: SparkSession, correlations: Grid, seed: int) -> DataFrame:
+    """Place the skills of a square of correlations so that their distances approach 1 - r."""
+    points, stress = layout((1 - correlations.vectors) * (1 - np.eye(len(correlations.names))), seed)
+    rows = [(skill, x, y, stress) for skill, (x, y) in zip(correlations.names, points.tolist(), strict=True)]
+    return local_table(spark, rows, "skill string, x double, y double, stress double")

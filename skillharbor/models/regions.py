@@ -151,7 +151,7 @@ def grow_trunk(rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], region_
         if not splittable:
             return trunk
         if len(trunk) + 2 * len(splittable) > MAX_TRUNK_NODES:
-            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; allow more than {region_rows} rows per region")
+            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; raise region_rows above {region_rows}")
         settled = len(trunk)
         splits = _best_splits(rows, trunk, splittable, owners, fits).toArrow().sort_by("region")
         parents, questions, gains, yes_rows = (column.to_numpy() for column in splits.columns)
@@ -184,16 +184,19 @@ def _best_splits(
                 )
                 sums = (np.bincount(cell, (values * (part != fit.held_out))[source]) for values in (weight, total))
                 if len(cells):
-                    yield pa.record_batch([*divmod(cells, width + 1), counts, *sums], names=["region", "question", *_SUMS])
+                    columns = [*divmod(cells, width + 1), counts, *sums]
+                    yield pa.record_batch(columns, names=["region", "question", *_SUMS])
 
     def choose(key: tuple, cells: pa.Table) -> pa.Table:
         number, sums = key[0].as_py(), np.zeros((3, 1, width + 1))
         sums[:, 0, cells["question"].to_numpy()] = [cells[name].to_numpy() for name in ("weight", "total", "rows")]
         splitter = fits[trunk["fit"][number]].for_trunk().splitter(owners, trunk[number])
         question, gain = splitter.choose(sums[:2, :, width], sums[:2, :, :width])
-        return pa.table({"region": [number], "question": question, "gain": gain, "rows": sums[2, 0, question].astype(int)})
+        yes_rows = sums[2, 0, question].astype(int)
+        return pa.table({"region": [number], "question": question, "gain": gain, "rows": yes_rows})
 
-    partial = spread(rows, "yes").mapInArrow(add_up, "region bigint, question bigint, rows bigint, weight double, total double")
+    cell_schema = "region bigint, question bigint, rows bigint, weight double, total double"
+    partial = spread(rows, "yes").mapInArrow(add_up, cell_schema)
     cells = partial.groupBy("region", "question").agg(*(F.sum(name).alias(name) for name in _SUMS))
     splits = cells.groupBy("region").applyInArrow(choose, "region bigint, question bigint, gain double, rows bigint")
     return splits.where("gain > 0")

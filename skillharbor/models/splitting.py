@@ -145,8 +145,9 @@ def grow_ensemble(
             predicted = predicted + steps[leaf]
             tree = tree._replace(values=steps if number else steps + start)
         else:
-            repeats = splitter.random.poisson(weight) if settings.bootstrap else weight
-            row_sums = np.array([repeats, total * (repeats / np.maximum(weight, 1))] if repeats.any() else [weight, total])
+            drawn = splitter.random.poisson(weight) if settings.bootstrap else weight
+            repeats = drawn if drawn.any() else weight
+            row_sums = np.array([repeats, total * (repeats / np.maximum(weight, 1))])
             tree, leaf, gains = grow_tree(yes, answers, row_sums, splitter, depth)
             predicted = predicted + (tree.values[leaf] - predicted) / (number + 1)
         yield tree, gains, predicted

@@ -69,7 +69,8 @@ class TreeModel:
         """Write the model, and return it as loaded from what was written."""
         nodes = ((number, *node) for number, node in enumerate(self.trunk.tolist()))
         summary = local_table(store.spark, [(self.vocabulary.skills, *self.salary_range)], _SUMMARY)
-        store.replace_all({"branches": self.branches, "trunk": local_table(store.spark, nodes, _TRUNK), "summary": summary})
+        trunk = local_table(store.spark, nodes, _TRUNK)
+        store.replace_all({"branches": self.branches, "trunk": trunk, "summary": summary})
         return self.load(store)
 
     def predict(self, frame: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ class TreeModel:
         A small model is broadcast. A large one stays distributed, and rows are shuffled to their regions.
         """
         questions = Questions.about_skills(self.vocabulary)
-        score = self._score_in_place if estimated_bytes(self.branches) <= BROADCAST_MODEL_BYTES else self._score_by_region
+        is_small = estimated_bytes(self.branches) <= BROADCAST_MODEL_BYTES
+        score = self._score_in_place if is_small else self._score_by_region
         scored = score(frame.withColumn("yes", questions.yes), len(questions.owners))
         lowest, highest = (F.lit(end).cast("double") for end in self.salary_range)
         predicted = F.least(F.greatest(F.col("score") / SCORE_STEPS, lowest), highest)
@@ -93,7 +95,8 @@ class TreeModel:
         gains = self.branches.select("fit", "tree", F.posexplode("gains").alias("place", "gain"))
         per_tree = gains.groupBy("fit", "tree", "place").agg(gain.alias("gain"))
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("fit", "tree")))
-        shares = per_tree.select(constant(names, "array<string>")[F.col("place")].alias("feature"), share.alias("share"))
+        feature = constant(names, "array<string>")[F.col("place")]
+        shares = per_tree.select(feature.alias("feature"), share.alias("share"))
         return shares.groupBy("feature").agg(F.coalesce(F.avg("share"), F.lit(0.0)).alias("importance"))
 
     @cached_property
@@ -148,7 +151,12 @@ def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.nda
 
 
 def _fit(
-    offers: DataFrame, vocabulary: Vocabulary, fits: Sequence[Fit], stops_on: Column, tree_weight: float, region_rows: int
+    offers: DataFrame,
+    vocabulary: Vocabulary,
+    fits: Sequence[Fit],
+    stops_on: Column,
+    tree_weight: float,
+    region_rows: int,
 ) -> TreeModel:
     """Grow the fits and keep their branches. Offers marked by ``stops_on`` only say when to stop."""
     questions = Questions.about_skills(vocabulary)
@@ -203,7 +211,11 @@ def fit_boosted(
 
 
 def held_out_scores(
-    rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], sizes: Iterable[int], region_rows: int = regions.REGION_ROWS
+    rows: DataFrame,
+    owners: np.ndarray,
+    fits: Sequence[Fit],
+    sizes: Iterable[int],
+    region_rows: int = regions.REGION_ROWS,
 ) -> DataFrame:
     """``mse`` and ``r2`` of each ``fit`` on its held-out part, whenever its ``trees`` reach one of ``sizes``.
 

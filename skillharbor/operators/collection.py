@@ -49,7 +49,8 @@ def collection_report(attempts: DataFrame) -> DataFrame:
         "n_equipment": F.size("equipment").cast("bigint"),
     }
     written = F.col("status") == STORED
-    return attempts.select("job_link", "status", *(F.when(written, value).alias(name) for name, value in figures.items()))
+    reported = (F.when(written, value).alias(name) for name, value in figures.items())
+    return attempts.select("job_link", "status", *reported)
 
 
 def offer_rows(offers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillharbor.functions.batches import feature_matrix
@@ -128,8 +128,11 @@ class FeatureSet:
         return cls.of(collect_bounded(store.read(_TABLE, _SCHEMA), "features"))
 
     def save(self, store: Store) -> None:
-        rows = zip(self.names, self.means, self.deviations, strict=True)
-        store.replace(_TABLE, local_table(store.spark, rows, _SCHEMA))
+        store.replace_all(self.tables(store.spark))
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """What ``load`` reads, for models that save their features along with tables of their own."""
+        return {_TABLE: local_table(spark, zip(self.names, self.means, self.deviations, strict=True), _SCHEMA)}
 
     @property
     def names(self) -> list[str]:

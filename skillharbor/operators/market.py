@@ -46,7 +46,7 @@ class ServingMarket:
 
     def save(self, store: Store) -> DataFrame:
         """Write the offers with their vocabulary beside them, and return the written offers."""
-        return concurrently(store.spark, lambda: store.replace(_TABLE, self.offers), lambda: self.features.save(store))[0]
+        return store.replace_all({_TABLE: self.offers, **self.features.tables(store.spark)})[_TABLE]
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named frame."""
-    return union_all(frame.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows")) for name, frame in frames.items())
+    n_rows = F.count("*").alias("n_rows")
+    return union_all(frame.agg(F.lit(name).alias("name"), n_rows) for name, frame in frames.items())
 
 
 def column_profile(frame: DataFrame, table_name: str) -> DataFrame:

@@ -78,7 +78,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming or estimated_bytes(rows) <= BROADCAST_BYTES:
         return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, [key], how, HOT_KEY_ROWS)
+    return salted_join(rows, lookup, key, how, HOT_KEY_ROWS)
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

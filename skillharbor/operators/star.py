@@ -37,7 +37,8 @@ def build_star(offer_mart: DataFrame, skill_mart: DataFrame, dim_categories: Dat
     )
     name = F.upper("category").alias("name")
     segments = dim_categories.groupBy(name).agg(F.min_by("segment", "category_key").alias("segment"))
-    facts = lookup_join(lookup_join(tagged, skills.drop("skill"), "tag"), offer_mart.select("job_link", "job_id"), "job_link")
+    keyed = lookup_join(tagged, skills.drop("skill"), "tag")
+    facts = lookup_join(keyed, offer_mart.select("job_link", "job_id"), "job_link")
     return Star(
         fact_skills=facts.select("job_id", "skill_key").distinct(),
         dim_jobs=lookup_join(lookup_join(jobs, levels, "seniority_label", "left"), categories, "category", "left"),

@@ -44,8 +44,10 @@ def _matching_with_forest(spark: SparkSession, source: str) -> tuple[MarketIndex
 
 
 def _draws(candidates: DataFrame, forest: TreeModel, weighted: bool, size: int, count: int, seed: int) -> Column:
-    vocabulary = forest.vocabulary
-    weights = bundles.salary_weights(candidates, forest, vocabulary) if weighted else bundles.uniform_weights(vocabulary)
+    if weighted:
+        weights = bundles.salary_weights(candidates, forest, forest.vocabulary)
+    else:
+        weights = bundles.uniform_weights(forest.vocabulary)
     return bundles.drawn_bundles(weights, size, count, seed)
 
 
@@ -69,7 +71,7 @@ def profile_reach(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_profile_reach(spark: SparkSession, source: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Estimate ``profile_reach`` on a sample of each segment, at a cost per profile that the market's size cannot raise."""
+    """Estimate ``profile_reach`` on a sample of each segment, so a profile costs the same in any market."""
     index = MarketIndex.sampled(inputs.serving_market(spark, source), seed)
     return reach.reach(index, index.candidates(_profiles(spark, source))).drop("fitting")
 
@@ -109,7 +111,8 @@ def expected_salary(spark: SparkSession, source: str, target: str | None = None)
 def skill_salary_impact(spark: SparkSession, source: str) -> DataFrame:
     """Predict what each skill earns on its own at the candidates' levels."""
     forest = _forest(inputs.serving_market(spark, source))
-    impact = salaries.single_skill_salaries(_valid_profiles(spark, source, forest.vocabulary), forest, forest.vocabulary)
+    candidates = _valid_profiles(spark, source, forest.vocabulary)
+    impact = salaries.single_skill_salaries(candidates, forest, forest.vocabulary)
     return impact.select("seniority", "skill", "salary")
 
 
@@ -165,8 +168,13 @@ def recommend_for_profiles(
         concurrently(spark, lambda: market.save(saved), lambda: _forest(market).save(saved))
         saved.mark("_COMPLETE")
 
-    index, forest = concurrently(spark, lambda: MarketIndex.of(ServingMarket.load(saved)), lambda: TreeModel.load(saved))
+    loads = lambda: MarketIndex.of(ServingMarket.load(saved)), lambda: TreeModel.load(saved)
+    index, forest = concurrently(spark, *loads)
     asking = _profiles(spark, requests or source)
-    unknown = profiles.sort_skills(asking, index.vocabulary).select("profile_id", F.explode("unknown_skills").alias("skill"))
-    advice = salaries.recommendations(index, index.candidates(asking), forest)
-    return outputs.replace_all({"advice": advice, "rejected_profiles": profiles.rejected(asking), "unknown_skills": unknown})["advice"]
+    sorted_skills = profiles.sort_skills(asking, index.vocabulary)
+    tables = {
+        "advice": salaries.recommendations(index, index.candidates(asking), forest),
+        "rejected_profiles": profiles.rejected(asking),
+        "unknown_skills": sorted_skills.select("profile_id", F.explode("unknown_skills").alias("skill")),
+    }
+    return outputs.replace_all(tables)["advice"]

@@ -49,9 +49,8 @@ def build_link_worklist(spark: SparkSession, source: str, target: str | None = N
         quality.key_violations(pending, "job_link", "link_worklist.job_link"),
         quality.orphan_keys(pending, links, "job_link", "link_worklist.job_link"),
     )
-    sizes = quality.row_counts(
-        {"stored_links": links, "distinct_links": links.select("job_link").dropna().distinct(), "pending_links": pending}
-    )
+    distinct = links.select("job_link").dropna().distinct()
+    sizes = quality.row_counts({"stored_links": links, "distinct_links": distinct, "pending_links": pending})
     return outputs.replace_all({"link_worklist": pending, "link_audit": sizes})["link_worklist"]
 
 
@@ -93,7 +92,8 @@ def append_with_rejects(spark: SparkSession, source: str, target: str | None = N
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     table = outputs.loads("equipment", EQUIPMENT_TABLE_SCHEMA)
     load = table.next_load()
-    checked = materialize(quality.with_append_outcome(inputs.read("raw_equipment"), inputs.read("raw_offers"), ["equipment"]))
+    rows, offers = inputs.read("raw_equipment"), inputs.read("raw_offers")
+    checked = materialize(quality.with_append_outcome(rows, offers, required=["equipment"]))
     passes = F.col("outcome") == quality.APPENDED
     rejected, _ = concurrently(
         spark,

@@ -42,6 +42,7 @@ def pages_to_advice(spark: SparkSession, source: str, target: str | None = None)
             progress.mark(stage.__name__)
 
     index = MarketIndex.of(ServingMarket.fit(materialize(market_offers(Star.read_csv(outputs)))))
-    advice = outputs.replace("next_skills", next_skills(index, index.candidates(Store(spark, source).read("user_profiles"))))
+    candidates = index.candidates(Store(spark, source).read("user_profiles"))
+    advice = outputs.replace("next_skills", next_skills(index, candidates))
     progress.mark(FINISHED)
     return advice

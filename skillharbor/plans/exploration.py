@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillharbor.models import clusters
+from skillharbor.models.clusters import Grid, WardTree, correlation_map
 from skillharbor.models.components import LEADING_COMPONENTS, Components
 from skillharbor.operators import statistics
 from skillharbor.operators.features import feature_statistics
 from skillharbor.operators.outliers import levelled_in_range
 from skillharbor.operators.skew import spread
 from skillharbor.plans import inputs
-from skillharbor.runtime import materialize
 from skillharbor.sources.store import Store
 
 # The Ward distances up to which categories and skills are merged.
@@ -28,7 +27,8 @@ def salary_histogram(spark: SparkSession, source: str, bins: int = 40) -> DataFr
 
 def salary_histogram_by_level(spark: SparkSession, source: str, bins: int = 20) -> DataFrame:
     """Count each level's plausible salaries in bins that span that level's own range."""
-    return statistics.salary_histogram(levelled_in_range(inputs.offers(spark, source)), bins, "seniority").drop("density")
+    plausible = levelled_in_range(inputs.offers(spark, source))
+    return statistics.salary_histogram(plausible, bins, by="seniority").drop("density")
 
 
 def approx_salary_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -55,29 +55,29 @@ def category_clusters(
     spark: SparkSession, source: str, target: str | None = None, threshold: float = CATEGORY_CLUSTER_DISTANCE
 ) -> DataFrame:
     """Group categories with similar profiles, as a basis for market segments, and write the merge tree."""
-    labels, merges = clusters.ward_clusters(category_profile(spark, source), "category", "measure", "z_population", threshold)
-    Store.for_output(spark, target).replace("category_merges", merges)
-    return labels
+    tree = WardTree.fit(Grid.of(category_profile(spark, source), "category", "measure", "z_population"))
+    Store.for_output(spark, target).replace("category_merges", tree.merge_table(spark))
+    return tree.cut(spark, threshold, "category")
 
 
-def _skill_families(correlations: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    return clusters.ward_clusters(correlations.withColumnRenamed("skill_a", "skill"), "skill", "skill_b", "r", threshold)
+def _correlation_grid(spark: SparkSession, source: str) -> Grid:
+    return Grid.of(skill_correlation(spark, source), "skill_a", "skill_b", "r")
 
 
 def skill_clusters(
     spark: SparkSession, source: str, target: str | None = None, threshold: float = SKILL_CLUSTER_DISTANCE
 ) -> DataFrame:
     """Group the frequent skills into families by their rows of correlations, and write the merge tree."""
-    labels, merges = _skill_families(skill_correlation(spark, source), threshold)
-    Store.for_output(spark, target).replace("skill_merges", merges)
-    return labels
+    tree = WardTree.fit(_correlation_grid(spark, source))
+    Store.for_output(spark, target).replace("skill_merges", tree.merge_table(spark))
+    return tree.cut(spark, threshold, "skill")
 
 
 def skill_map(spark: SparkSession, source: str, seed: int = MAP_SEED) -> DataFrame:
     """Give the frequent skills map coordinates, close for those demanded together, and their family."""
-    correlations = materialize(skill_correlation(spark, source))
-    labels, _ = _skill_families(correlations, SKILL_CLUSTER_DISTANCE)
-    return labels.select("skill", "cluster_name").join(clusters.correlation_map(correlations, seed), "skill")
+    correlations = _correlation_grid(spark, source)
+    families = WardTree.fit(correlations).cut(spark, SKILL_CLUSTER_DISTANCE, "skill")
+    return families.select("skill", "cluster_name").join(correlation_map(spark, correlations, seed), "skill")
 
 
 def pca_variance(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +91,9 @@ def pca_loadings(spark: SparkSession, source: str, target: str | None = None) ->
     return components.named_loadings(components.save(Store.for_output(spark, target)).where("kaiser"))
 
 
-def pca_scores(spark: SparkSession, source: str, target: str | None = None, leading: int = LEADING_COMPONENTS) -> DataFrame:
+def pca_scores(
+    spark: SparkSession, source: str, target: str | None = None, leading: int = LEADING_COMPONENTS
+) -> DataFrame:
     """Save the projection, write every offer's scores on the Kaiser components, and return the leading ones."""
     offers, outputs = inputs.trimmed_offers(spark, source), Store.for_output(spark, target)
     components = Components.fit(offers)

@@ -54,7 +54,8 @@ def segment_flags(spark: SparkSession, source: str, target: str | None = None) -
     named = tables.dim_categories.select("segment").dropna().distinct()
     names = Vocabulary(row.segment for row in collect_bounded(named, "segments"))
     offers = star.market_offers(tables).selectExpr("job_id", "category", "array_compact(array(segment)) as segments")
-    return flags.decode(Store.for_output(spark, target).replace("segment_flags", flags.widen(offers, "segments", names)))
+    wide = Store.for_output(spark, target).replace("segment_flags", flags.widen(offers, "segments", names))
+    return flags.decode(wide)
 
 
 def widen_skill_flags(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

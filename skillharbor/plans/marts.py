@@ -22,7 +22,8 @@ def _offer_mart(inputs: Store) -> DataFrame:
 
 def _described_tags(inputs: Store) -> DataFrame:
     """The skill mart without its row numbers, which summaries and exports do not need."""
-    return marts.describe_tags(tags.deduplicate(inputs.read("raw_skills")), _offer_mart(inputs), inputs.read("dim_skills"))
+    distinct_tags = tags.deduplicate(inputs.read("raw_skills"))
+    return marts.describe_tags(distinct_tags, _offer_mart(inputs), inputs.read("dim_skills"))
 
 
 def _publish(outputs: Store, table: str, frame: DataFrame, key: str) -> DataFrame:
@@ -40,7 +41,8 @@ def build_seniority_dimension(spark: SparkSession, source: str, target: str | No
 def build_offer_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the offers that state a salary, with clean company, category, level and type of employment."""
     outputs = Store.for_output(spark, target)
-    return _publish(outputs, "offer_mart", marts.offer_mart(outputs.grown("raw_offers", Store(spark, source))), "job_link")
+    mart = marts.offer_mart(outputs.grown("raw_offers", Store(spark, source)))
+    return _publish(outputs, "offer_mart", mart, "job_link")
 
 
 def build_skill_dictionary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -55,11 +57,12 @@ def build_skill_mart(spark: SparkSession, source: str, target: str | None = None
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     raw_skills, dictionary = outputs.grown("raw_skills", inputs), inputs.read("dim_skills")
     offers = marts.offer_mart(outputs.grown("raw_offers", inputs))
+    lookup = tags.skill_lookup(raw_skills, dictionary)
     with cached(marts.skill_mart(raw_skills, offers, dictionary)) as mart:
         quality.require_none(
             quality.key_violations(mart, "skill_id", "skill_mart.skill_id"),
             quality.orphan_keys(mart, offers, "job_link", "skill_mart.job_link"),
-            quality.orphan_keys(tags.keyed(mart), tags.skill_lookup(raw_skills, dictionary), "tag_key", "skill_mart.tag"),
+            quality.orphan_keys(tags.keyed(mart), lookup, "tag_key", "skill_mart.tag"),
         )
         return outputs.replace("skill_mart", mart)
 
@@ -149,7 +152,8 @@ def export_star_csv(spark: SparkSession, source: str, target: str | None = None)
     if outputs.has("offer_mart") and outputs.has("skill_mart"):
         offer_mart, skill_mart = outputs.read("offer_mart"), outputs.read("skill_mart")
     else:
-        offer_mart, skill_mart = _offer_mart(inputs), materialize(_described_tags(inputs).select("job_link", "tag", "skill"))
+        offer_mart = _offer_mart(inputs)
+        skill_mart = materialize(_described_tags(inputs).select("job_link", "tag", "skill"))
     exported = star.build_star(offer_mart, skill_mart, inputs.read("dim_categories")).write_csv(outputs)
     quality.require_none(*star.unresolved_keys(exported))
     return star.resolved_facts(exported)

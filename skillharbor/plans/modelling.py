@@ -69,7 +69,7 @@ def penalized_salary_models(spark: SparkSession, source: str, target: str | None
     plain = weights.where("alpha = 0").select("feature", F.col("coefficient").alias("ols_coefficient"))
     comparisons = {
         "coefficient_comparison": penalized.join(plain, "feature"),
-        "coefficient_correlations": linear.coefficient_correlations(weights),
+        "coefficient_correlations": linear.coefficient_correlations(spark, models),
     }
     Store.for_output(spark, target).replace_all(comparisons)
     return penalized.drop("model")
@@ -123,7 +123,8 @@ def model_validation(spark: SparkSession, source: str, target: str | None = None
     }
     models = zip(fits, concurrently(spark, *fits.values()), strict=True)
     predictions = union_all(_predictions(model, sets).withColumn("model", F.lit(name)) for name, model in models)
-    return regression_metrics(Store.for_output(spark, target).replace("model_predictions", predictions), "model", "split")
+    written = Store.for_output(spark, target).replace("model_predictions", predictions)
+    return regression_metrics(written, "model", "split")
 
 
 def feature_importance(spark: SparkSession, source: str, top: int = 30) -> DataFrame:

@@ -17,41 +17,54 @@ from skillharbor.streaming import files, tables
 LANDED_FILES_PER_BATCH = 1000
 
 
-def _open(spark: SparkSession, source: str, target: str | None, landing: str | None, table: str) -> tuple[DataFrame, Store]:
+def _open(
+    spark: SparkSession, source: str, target: str | None, landing: str | None, table: str
+) -> tuple[DataFrame, Store]:
     outputs = Store.for_output(spark, target)
     if landing:
         return files.landing_stream(spark, landing, table, LANDED_FILES_PER_BATCH), outputs
     return files.replayed_stream(Store(spark, source), table, outputs.within("replay")), outputs
 
 
-def stream_offer_ingest(spark: SparkSession, source: str, target: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_offer_ingest(
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Parse arriving offer pages into offer, tag and equipment tables, and summarise each written offer."""
     written = tables.ingest_offers(*_open(spark, source, target, landing, "offer_pages"))
-    summary = written["offers"].select("job_link", "job_id", "fetch_id", "collect_date", "title", "salary_low", "salary_high")
+    fields = ("job_link", "job_id", "fetch_id", "collect_date", "title", "salary_low", "salary_high")
+    summary = written["offers"].select(*fields)
     for table in ("tags", "equipment"):
         counts = written[table].groupBy("job_link").agg(F.count("*").alias(f"n_{table}"))
         summary = summary.join(counts, "job_link", "left").fillna({f"n_{table}": 0})
     return summary
 
 
-def stream_link_discovery(spark: SparkSession, source: str, target: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_link_discovery(
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Track the offers that arriving listing pages show and the link store lacks."""
     listings, outputs = _open(spark, source, target, landing, "listing_pages")
     return tables.discover_links(listings, Store(spark, source).read("job_links"), outputs)
 
 
-def stream_skill_demand(spark: SparkSession, source: str, target: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_skill_demand(
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep exact running counts of the offers and tag rows behind each canonical skill."""
     raw_skills, outputs = _open(spark, source, target, landing, "raw_skills")
     return tables.count_skill_demand(raw_skills, Store(spark, source).read("dim_skills"), outputs)
 
 
-def stream_weekly_salaries(spark: SparkSession, source: str, target: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_weekly_salaries(
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep offer counts and mean pay per week and category, correcting old weeks when late offers come."""
     return tables.summarize_weeks(*_open(spark, source, target, landing, "raw_offers"))
 
 
-def stream_profile_advice(spark: SparkSession, source: str, target: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_profile_advice(
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Give each arriving profile its reach and its best next skill, once."""
     arriving, outputs = _open(spark, source, target, landing, "user_profiles")
     return tables.answer_profiles(arriving, MarketIndex.of(inputs.serving_market(spark, source)), outputs)

@@ -69,31 +69,43 @@ def discover_links(listing_pages: DataFrame, job_links: DataFrame, outputs: Stor
     """
     hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
     fetches = listing_pages.select("fetch_id", F.to_date("fetched_at").alias("day"), hrefs).dropDuplicates(["fetch_id"])
-    sightings = fetches.withColumn("ids", F.transform("hrefs", links.job_id)).select("*", F.posexplode("ids").alias("place", "job_id"))
+    # Sorted by id and link, each id's first entry is its one sighting on the page.
+    listed = F.transform("hrefs", lambda href: F.struct(links.job_id(href).alias("job_id"), href.alias("job_link")))
+    sightings = fetches.withColumn("listed", F.sort_array(listed)).selectExpr(
+        "day", "inline(filter(listed, (entry, place) -> not entry.job_id <=> get(listed, place - 1).job_id))"
+    )
     seen = sightings.groupBy("job_id").agg(
-        F.expr("min(hrefs[place]) as job_link"),
+        F.min("job_link").alias("job_link"),
         F.min("day").alias("first_seen"),
         F.max("day").alias("last_seen"),
-        F.expr("count_if(array_position(ids, job_id) = place + 1) as n_pages"),
+        F.count("*").alias("n_pages"),
     )
     log = outputs.loads("link_sightings", f"{seen.schema.toDDL()}, batch bigint")
-    drain(seen, _checkpoint(outputs, "links"), lambda changed, number: log.write(number, changed.withColumn("batch", F.lit(number))), "update")
+
+    def write(changed: DataFrame, number: int) -> None:
+        log.write(number, changed.withColumn("batch", F.lit(number)))
+
+    drain(seen, _checkpoint(outputs, "links"), write, "update")
     latest = last_per_key(log.read(), ["job_id"], ["batch"]).drop("batch")
-    return outputs.replace("discovered_offers", latest.join(job_links.select("job_id").distinct(), "job_id", "left_anti"))
+    unknown = latest.join(job_links.select("job_id").distinct(), "job_id", "left_anti")
+    return outputs.replace("discovered_offers", unknown)
 
 
 def count_skill_demand(raw_skills: DataFrame, dim_skills: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``skill_demand``: per skill, all tag rows and the exact number of distinct offers."""
     rows = tags.with_skill(tags.keyed(tags.filled(raw_skills)), dim_skills).select("skill", "job_id")
     marked = rows.withColumn("is_first", F.lit(False)).unionByName(rows.distinct().withColumn("is_first", F.lit(True)))
-    demand = marked.groupBy("skill").agg(F.expr("count_if(is_first) as n_offers"), F.expr("count_if(not is_first) as n_rows"))
+    demand = marked.groupBy("skill").agg(
+        F.expr("count_if(is_first) as n_offers"), F.expr("count_if(not is_first) as n_rows")
+    )
     return _keep_summary(demand, outputs, "skill_demand")
 
 
 def summarize_weeks(raw_offers: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``weekly_salaries``: cleaned offers and their mean pay per category and week from Monday."""
     weeks = marts.offer_mart(raw_offers).groupBy(F.trunc("collect_date", "week").alias("week_start"), "category")
-    return _keep_summary(weeks.agg(F.count("*").alias("n_offers"), F.avg("salary_mean").alias("avg_salary")), outputs, "weekly_salaries")
+    summary = weeks.agg(F.count("*").alias("n_offers"), F.avg("salary_mean").alias("avg_salary"))
+    return _keep_summary(summary, outputs, "weekly_salaries")
 
 
 def answer_profiles(user_profiles: DataFrame, index: MarketIndex, outputs: Store) -> DataFrame:
@@ -103,7 +115,8 @@ def answer_profiles(user_profiles: DataFrame, index: MarketIndex, outputs: Store
 
     def write(batch: DataFrame, number: int) -> None:
         arrived = batch.dropDuplicates(["profile_id"])
-        unanswered, unrejected = (arrived.join(table.read(before=number), "profile_id", "left_anti") for table in (answers, rejects))
+        unanswered = arrived.join(answers.read(before=number), "profile_id", "left_anti")
+        unrejected = arrived.join(rejects.read(before=number), "profile_id", "left_anti")
         concurrently(
             outputs.spark,
             lambda: answers.write(number, best_next_skill(index, index.candidates(unanswered))),

@@ -106,13 +106,14 @@ def build(seed: int = 7) -> dict[str, list]:
     dim_categories = [(key, *row) for key, row in enumerate([*categories, ("Languages", ""), (None, "UNUSED")])]
     dim_jobs, fact_skills = [], [(None, 0), ("1", None), ("missing", 0), ("2", 555)]
     for number in range(420):
-        level, keys = pick([*range(5)] * 4 + [5, 6, 7, 8, 77, None]), draw.sample(range(26), pick([0, 1, 2, 3, 4, 5, 9]))
+        level = pick([*range(5)] * 4 + [5, 6, 7, 8, 77, None])
+        keys = draw.sample(range(26), pick([0, 1, 2, 3, 4, 5, 9]))
         low = 4000 + 2500 * min(level or 0, 5) + 3000 * (0 in keys) + draw.randrange(3000) + 0.1
         salaries = pick([(low, low + 2000)] * 40 + [(low, 80000.0), (-1.0, -1.0), (low, 2.0), (NAN, NAN), (low, None)])
         dim_jobs.append((f"{number:03}", *salaries, level, pick([*range(6)] * 4 + [6, 88, None])))
         fact_skills += [(f"{number:03}", key) for key in keys]
     # One level has a single offer, and one has equal salaries only.
-    dim_jobs += [("lone", 30000.0, 30000.0, 20, 0), ("twin a", 25000.0, 25001.0, 21, 0), (" b ", 25000.0, 25001.0, 21, 0)]
+    dim_jobs += [("lone", 30000.0, 30000.0, 20, 0), *((twin, 25000.0, 25001.0, 21, 0) for twin in ("twin a", " b "))]
     fact_skills += [("lone", 0), ("twin a", 24), *[(" b ", 1)] * 600]
 
     user_profiles = [(-5, 9, SKILLS, None), (-4, 9, SKILLS[2:], []), (-3, 9, None, [None]), (-2, 7, [], None)]

@@ -6,7 +6,6 @@ from math import comb
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from skillharbor.advice import bundles, paths, reach
 from skillharbor.advice.index import MarketIndex
@@ -29,12 +28,14 @@ class Board:
         self.profiles = {}
         for row in read_table(folder, "user_profiles"):
             if row["seniority"] in range(1, 10):
-                known = {skill.strip(" ").upper() for skill in row["skills"] or [] if skill} & set(self.vocabulary.skills)
+                typed = {skill.strip(" ").upper() for skill in row["skills"] or [] if skill}
+                known = typed & set(self.vocabulary.skills)
                 chosen = set(row["segments"] or []) - {None}
                 population = [offer for offer in self.offers if not row["segments"] or offer["segment"] in chosen]
                 asked = [set(offer["skills"]) for offer in population if offer["seniority"] <= row["seniority"]]
                 lacking = [skill for skill in self.vocabulary.skills if skill not in known]
-                self.profiles[row["profile_id"]] = {**row, "known": known, "lacking": lacking, "asked": asked, "size": len(population)}
+                prepared = {"known": known, "lacking": lacking, "asked": asked, "size": len(population)}
+                self.profiles[row["profile_id"]] = row | prepared
 
     def salaries(self, wishes: list[tuple[dict, set[str]]]) -> list[float]:
         rows = [(profile["seniority"], sorted(skills)) for profile, skills in wishes]
@@ -57,8 +58,9 @@ def board(spark, request, odd_board):
 
 
 def index_of(spark, offers: list[tuple]) -> tuple[ServingMarket, MarketIndex]:
-    rows = [(str(number), segment, level, sorted(skills), 9000.0 + number) for number, (segment, level, skills) in enumerate(offers)]
-    frame = local_table(spark, rows, "job_id string, segment string, seniority int, skills array<string>, salary_mean double")
+    rows = [(str(n), segment, level, sorted(skills), 9000.0 + n) for n, (segment, level, skills) in enumerate(offers)]
+    schema = "job_id string, segment string, seniority int, skills array<string>, salary_mean double"
+    frame = local_table(spark, rows, schema)
     market = ServingMarket(frame, FeatureSet.select(frame, forced=[]))
     return market, MarketIndex.of(market)
 
@@ -81,7 +83,8 @@ def test_hand_checked_market(spark):
     next_skills = reach.next_skills(index, candidates).orderBy("skill_rank").select("skill", "reach")
     assert next_skills.collect() == [("SPARK", 0.5), ("AWS", 0.375), ("JAVA", 0.375)]
     path = paths.career_paths(index, candidates).orderBy("step", "skill").select("skill", "reach")
-    assert path.collect() == [("PYTHON", 0.25), ("SQL", 0.25), ("SPARK", 0.5), ("AWS", 0.75), ("JAVA", 0.75), ("SCALA", 0.75)]
+    learned = [("SPARK", 0.5), ("AWS", 0.75), ("JAVA", 0.75), ("SCALA", 0.75)]
+    assert path.collect() == [("PYTHON", 0.25), ("SQL", 0.25), *learned]
 
 
 def test_best_pairs(spark, odd_board):
@@ -90,7 +93,8 @@ def test_best_pairs(spark, odd_board):
         own = fitting(profile, profile["known"])
         counts = {pair: fitting(profile, profile["known"] | set(pair)) for pair in combinations(profile["lacking"], 2)}
         best = sorted((pair for pair in counts if counts[pair] > own), key=lambda pair: -counts[pair])[:10]
-        expected += [(profile_id, rank, *pair, counts[pair] - own, counts[pair] / profile["size"]) for rank, pair in enumerate(best, 1)]
+        for rank, pair in enumerate(best, 1):
+            expected.append((profile_id, rank, *pair, counts[pair] - own, counts[pair] / profile["size"]))
     assert sorted(advice.best_skill_pair(spark, odd_board.folder).collect()) == sorted(expected)
 
 
@@ -173,7 +177,8 @@ def test_bundles_are_drawn_and_ranked(spark, board):
     ranked = records(advice.best_bundles(spark, board.folder))
     with_market = (row for row in drawn if board.profiles[row["profile_id"]]["size"])
     assert_same_rows(pick(ranked, "profile_id", "bundle"), pick(with_market, "profile_id", "bundle"))
-    assert_ranked_by_value(board, ranked, "bundle", lambda row: board.profiles[row["profile_id"]]["known"] | set(row["bundle"]))
+    known = {profile_id: profile["known"] for profile_id, profile in board.profiles.items()}
+    assert_ranked_by_value(board, ranked, "bundle", lambda row: known[row["profile_id"]] | set(row["bundle"]))
 
 
 def test_must_haves_replace_the_own_skills(spark, odd_board):
@@ -186,8 +191,10 @@ def test_must_haves_replace_the_own_skills(spark, odd_board):
 def test_skills_are_drawn_in_proportion_to_their_weight(spark):
     weights = np.tile([1.0, 3.0, 6.0, *[1e-9] * 9], (9, 1))
     owned = [[skill for skill in range(3, 12) if pattern >> (skill - 3) & 1] for pattern in range(512)]
-    choices = local_table(spark, [(level, ids) for level in range(1, 10) for ids in owned], "seniority int, skill_ids array<int>")
-    first, second = (sorted(frame.select("*", bundles.drawn_bundles(weights, 1, 1)).collect()) for frame in (choices, choices.repartition(5)))
+    rows = [(level, ids) for level in range(1, 10) for ids in owned]
+    choices = local_table(spark, rows, "seniority int, skill_ids array<int>")
+    one_skill = bundles.drawn_bundles(weights, size=1, count=1)
+    first, second = (sorted(frame.select("*", one_skill).collect()) for frame in (choices, choices.repartition(5)))
     assert first == second
     counts = Counter(row[-1][0][0] for row in first)
     assert [counts[skill] / len(first) for skill in range(3)] == pytest.approx([0.1, 0.3, 0.6], abs=0.025)

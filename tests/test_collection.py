@@ -68,7 +68,7 @@ def test_offers_are_collected(spark, request, tables, tmp_path):
 
 @pytest.mark.parametrize("stopped_at", ["raw_equipment", "raw_offers"])
 def test_a_restart_between_the_writes_neither_loses_nor_repeats_rows(spark, odd_data, tmp_path, stopped_at):
-    with stopping_at(LoadedTable, "write", lambda table, load, _: load and table.path.endswith(f"{stopped_at}.parquet")):
+    with stopping_at(LoadedTable, "write", lambda table, load, _: load and f"{stopped_at}.parquet" in table.path):
         collection.collect_offers(spark, odd_data, str(tmp_path))
     collection.collect_offers(spark, odd_data, str(tmp_path))
     assert collection.collect_offers(spark, odd_data, str(tmp_path)).where("status = 'stored'").isEmpty()

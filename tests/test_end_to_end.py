@@ -20,13 +20,14 @@ def test_pages_become_advice_despite_a_stop_and_a_rerun(spark, odd_data, tmp_pat
     grown = write_tables(tmp_path / "grown", **stores, dim_skills=read_table(odd_data, "dim_skills"))
     assert_same_rows(read_table(target, "skill_mart"), run_sql(grown, marts_sql.BUILD_SKILL_MART))
     star = {table: records(frame) for table, frame in Star.read_csv(Store(spark, target))._asdict().items()}
-    assert {job["job_id"] for job in star["dim_jobs"]} == {row["job_id"] for row in run_sql(grown, marts_sql.BUILD_OFFER_MART)}
+    offers = run_sql(grown, marts_sql.BUILD_OFFER_MART)
+    assert {job["job_id"] for job in star["dim_jobs"]} == {offer["job_id"] for offer in offers}
     exported = write_tables(tmp_path / "exported", **star, user_profiles=read_table(odd_data, "user_profiles"))
     assert advice
     assert_same_rows(advice, run_sql(exported, advice_sql.NEXT_SKILL))
 
     assert_same_rows(records(end_to_end.pages_to_advice(spark, odd_data, target)), advice)
-    assert {table: len(read_table(target, table)) for table in STORES} == {table: len(stores[table]) for table in STORES}
+    assert all(len(read_table(target, table)) == len(stores[table]) for table in STORES)
 
 
 def test_job_parameters_become_options():

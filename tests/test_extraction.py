@@ -110,5 +110,7 @@ def test_positions_count_all_anchors_and_a_walk_ends_at_its_first_empty_page(spa
     markups = {1: ("/x", "/pl/job/a-1", "/y"), 2: ("/pl/job/b-2",), 5: ("/x",), 6: ("/pl/job/c-3",)}
     rows = [(page, 1, "hr", page, "url", listing_html(*hrefs), START) for page, hrefs in markups.items()]
     folder = write_tables(tmp_path, listing_pages=rows)
-    assert dict(extraction.listing_links(spark, folder).select("job_id", "link_position").collect()) == {"1": 1002, "2": 2004}
-    assert sorted(row.page for row in extraction.listing_frontier(spark, folder).where("category = 'hr'").collect()) == [3, 4]
+    positions = extraction.listing_links(spark, folder).select("job_id", "link_position")
+    assert dict(positions.collect()) == {"1": 1002, "2": 2004}
+    unfetched = extraction.listing_frontier(spark, folder).where("category = 'hr'")
+    assert sorted(row.page for row in unfetched.collect()) == [3, 4]

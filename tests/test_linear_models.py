@@ -21,7 +21,8 @@ def served(spark, request):
 
 def test_least_squares_and_its_saved_form(spark, served, tmp_path):
     folder, market, x, y = served
-    coefficients, weights = dict(modelling.linear_salary_model(spark, folder, str(tmp_path)).collect()), dense.least_squares(x, y)
+    coefficients = dict(modelling.linear_salary_model(spark, folder, str(tmp_path)).collect())
+    weights = dense.least_squares(x, y)
     assert coefficients == pytest.approx({"intercept": y.mean(), **dict(zip(market.features.names, weights))}, abs=1e-5)
     predicted = records(LinearModel.load(Store(spark, str(tmp_path))).predict(market.offers))
     assert dense.salaries(predicted, "predicted") == pytest.approx(y.mean() + x @ weights)
@@ -59,11 +60,12 @@ def test_cross_validation(spark, odd_data, tmp_path):
         return 1 - np.mean((predicted - y[held]) ** 2) / y[held].var()
 
     rows = records(modelling.linear_model_tuning(spark, odd_data, str(tmp_path)))
-    assert {model: len(group) for model, group in grouped(rows, "model").items()} == {"ols": 1, "lasso": 3, "elastic_net": 9}
+    by_model = grouped(rows, "model")
+    assert {model: len(group) for model, group in by_model.items()} == {"ols": 1, "lasso": 3, "elastic_net": 9}
     for row in rows:
         scores = [r2(folds == fold, row["alpha"], row["l1_ratio"]) for fold in range(1, 6)]
         assert row["mean_r2"] == pytest.approx(np.mean(scores), abs=1e-5)
-        assert row["best"] == (row["mean_r2"] == max(other["mean_r2"] for other in grouped(rows, "model")[row["model"]]))
+        assert row["best"] == (row["mean_r2"] == max(other["mean_r2"] for other in by_model[row["model"]]))
     assert set(grouped(read_table(tmp_path, "tuned_coefficients"), "model")) == {"ols", "lasso", "elastic_net"}
 
 
@@ -76,9 +78,8 @@ def test_feature_count_sweep(spark, request, tables):
     ranked = sorted(names, key=lambda name: (-round(r[names.index(name)] ** 2, 10), name))[:199]
     train, validation = (dense.design(sets[name], ranked) for name in ("train", "validation"))
     train, validation = dense.standardised(train), dense.standardised(validation, train)
-    errors = [
-        np.mean((y.mean() + validation[:, :k] @ dense.least_squares(train[:, :k], y) - dense.salaries(sets["validation"])) ** 2)
-        for k in range(1, len(ranked) + 1)
+    fitted = (validation[:, :k] @ dense.least_squares(train[:, :k], y) for k in range(1, len(ranked) + 1))
+    errors = [np.mean((y.mean() + part - dense.salaries(sets["validation"])) ** 2) for part in fitted]
     ]
     sweep = sorted(modelling.feature_count_sweep(spark, folder).collect())
     assert [row.new_feature for row in sweep] == ranked

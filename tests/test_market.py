@@ -47,7 +47,8 @@ def test_a_salary_that_never_varies(spark):
 def test_sets_and_folds_have_their_shares_whatever_the_partitioning(spark):
     total = 40_000
     ids = spark.range(total).select(F.col("id").cast("string").alias("job_id"))
-    rows, shuffled = (sorted(splits.with_fold(splits.with_split(frame)).collect()) for frame in (ids, ids.repartition(3)))
+    rows = sorted(splits.with_fold(splits.with_split(ids)).collect())
+    shuffled = sorted(splits.with_fold(splits.with_split(ids.repartition(3))).collect())
     assert rows == shuffled
     shares = {("test", None): 0.2, ("validation", None): 0.16, **{("train", fold): 0.128 for fold in splits.FOLDS}}
     sizes = Counter((row.split, row.fold) for row in rows)
@@ -69,7 +70,8 @@ def test_test_offers_influence_nothing_that_is_fitted(spark, data):
 
 
 def test_the_written_sets_are_the_kept_offers(spark, odd_data, tmp_path):
-    overview, columns = records(market.prepare_training_data(spark, odd_data, str(tmp_path))), ("job_id", "split", "skills")
+    overview = records(market.prepare_training_data(spark, odd_data, str(tmp_path)))
+    columns = ("job_id", "split", "skills")
     kept = pick((row for row in overview if row["kept"]), *columns)
     apart = [row for name in ("train", "validation", "test") for row in read_table(tmp_path, f"{name}_set")]
     assert_same_rows(pick(apart, *columns), kept)

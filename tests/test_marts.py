@@ -54,7 +54,8 @@ def test_rebuilding_the_skill_mart_leaves_just_the_same_mart(spark, odd_data, tm
 
 def merge_slowly(folder: str, scratch) -> list[dict]:
     mart = {row["job_link"]: {**row, "outcome": "kept"} for row in run_sql(folder, marts_sql.BUILD_OFFER_MART)}
-    latest = {page["job_link"]: page for page in slow_pages.parse_all(read_table(folder, "offer_pages")) if page["title"]}
+    pages = slow_pages.parse_all(read_table(folder, "offer_pages"))
+    latest = {page["job_link"]: page for page in pages if page["title"]}
     cleaned = run_sql(write_tables(scratch, raw_offers=latest.values()), marts_sql.BUILD_OFFER_MART)
     paid = {row["job_link"]: row for row in cleaned}
     for link, page in latest.items():
@@ -84,7 +85,8 @@ def test_after_each_load_the_skill_mart_equals_a_full_build(spark, odd_data, tmp
     target = str(tmp_path)
 
     def assert_built_up_to(last_id: int) -> None:
-        sql = marts_sql.BUILD_SKILL_MART.replace("FROM raw_skills", f"FROM (FROM raw_skills WHERE skill_id <= {last_id})")
+        so_far = f"FROM (FROM raw_skills WHERE skill_id <= {last_id})"
+        sql = marts_sql.BUILD_SKILL_MART.replace("FROM raw_skills", so_far)
         assert_same_rows(records(marts.load_new_tags(spark, odd_data, target, last_id)), run_sql(odd_data, sql))
 
     for last_id in (-100, 90, 90):
@@ -102,14 +104,18 @@ def test_delta_loads_number_hot_links_alike(spark, odd_data, as_if_huge):
 def test_the_export_has_unique_keys_and_keeps_jobs_without_tags(spark, tmp_path):
     folder = write_tables(
         tmp_path / "source",
-        raw_offers=[offer("tagged", category="Kategoria: ai", seniority="Mid"), offer("bare", category="Kategoria: AI")],
+        raw_offers=[
+            offer("tagged", category="Kategoria: ai", seniority="Mid"),
+            offer("bare", category="Kategoria: AI"),
+        ],
         raw_skills=[(1, "tagged", "tagged", "x"), (2, "tagged", "tagged", "y")],
         dim_skills=[],
         dim_categories=[(2, "AI", "later"), (1, "Ai", "DATA")],
     )
     marts.export_star_csv(spark, folder, str(tmp_path))
     star = Star.read_csv(Store(spark, str(tmp_path)))
-    assert sorted(star.dim_jobs.select("job_id", "seniority_key", "category_key").collect()) == [("bare", None, 1), ("tagged", 1, 2)]
+    keys = star.dim_jobs.select("job_id", "seniority_key", "category_key")
+    assert sorted(keys.collect()) == [("bare", None, 1), ("tagged", 1, 2)]
     assert sorted(star.dim_categories.collect()) == [(1, "AI", "DATA"), (2, "ai", "DATA")]
     assert sorted(star.dim_skills.collect()) == [(1, "x", "OTHER"), (2, "y", "OTHER")]
 

@@ -64,6 +64,7 @@ def test_the_banded_median_is_exact(spark):
     draw = random.Random(1)
     choices = [-5000, 0, 1, 4095, 4096, 4097, 9000, 9000, 10**12]
     groups = {group: [float(draw.choice(choices)) for _ in range(draw.randint(1, 12))] for group in [None, *range(200)]}
-    frame = local_table(spark, [(group, value) for group in groups for value in [None, *groups[group]]], "g int, v double")
+    rows = [(group, value) for group, values in groups.items() for value in [None, *values]]
+    frame = local_table(spark, rows, "g int, v double")
     medians = dict(whole_number_median(frame, ["g"], "v", "median").collect())
     assert medians == {group: statistics.median(values) for group, values in groups.items()}

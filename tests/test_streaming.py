@@ -9,7 +9,7 @@ from tests import slow_pages
 from tests.support import assert_same_rows, pick, read_table, records, run_sql, stopping_at, write_rows
 
 
-def feed(spark, job, folder: str, table: str, deliveries: list[list[dict]], scratch, sink: tuple[type, str]) -> list[dict]:
+def feed(spark, job, folder: str, table: str, deliveries: list, scratch, sink: tuple[type, str]) -> list[dict]:
     """Deliver three files. The run that takes the second dies after writing but before committing its batch."""
     target, landing = str(scratch / "target"), scratch / "landing"
 
@@ -40,21 +40,24 @@ def test_a_restart_counts_nothing_twice(spark, odd_data, tmp_path, job, table, r
 
 
 def summaries(offers: list[dict], columns) -> list[dict]:
-    return pick(({**page, "n_tags": len(page["tags"]), "n_equipment": len(page["equipment"])} for page in offers), *columns)
+    counted = ({**page, "n_tags": len(page["tags"]), "n_equipment": len(page["equipment"])} for page in offers)
+    return pick(counted, *columns)
 
 
 def test_the_earliest_page_wins_even_if_it_arrives_last(spark, odd_data, tmp_path):
     fetches = sorted(read_table(odd_data, "offer_pages"), key=lambda fetch: fetch["fetched_at"], reverse=True)
     deliveries = [fetches[:60], fetches[50:120], fetches[120:] + fetches[:10]]
-    result = feed(spark, streams.stream_offer_ingest, odd_data, "offer_pages", deliveries, tmp_path, (LoadedTable, "write"))
+    sink = LoadedTable, "write"
+    result = feed(spark, streams.stream_offer_ingest, odd_data, "offer_pages", deliveries, tmp_path, sink)
 
     pages, target = slow_pages.parse_all(fetches), tmp_path / "target"
     offers = list(slow_pages.earliest_titled(pages).values())
     assert_same_rows(result, summaries(offers, result[0]))
+    equipment = [{**page, "equipment": item} for page in offers for item in page["equipment"]]
     written = {
         "offers": (offers, columns_of("raw_offers")),
         "tags": ([{**page, "tag": tag} for page in offers for tag in page["tags"]], ["job_link", "tag"]),
-        "equipment": ([{**page, "equipment": item} for page in offers for item in page["equipment"]], ["job_link", "equipment"]),
+        "equipment": (equipment, ["job_link", "equipment"]),
         "rejected_pages": ([page for page in pages if not page["title"]], ["fetch_id"]),
     }
     for table, (rows, columns) in written.items():

@@ -41,14 +41,16 @@ def test_principal_components(spark, folder, offers, tmp_path):
     assert [row.eigenvalue for row in scree] == pytest.approx(eigenvalues, abs=1e-9)
     assert [row.cumulative_ratio for row in scree] == pytest.approx(eigenvalues.cumsum() / eigenvalues.sum())
     assert sum(row.kaiser for row in scree) == len(loadings)
-    assert [row.loading for row in sorted(exploration.pca_loadings(spark, folder).collect())] == pytest.approx(loadings.ravel(), abs=1e-7)
+    found = [row.loading for row in sorted(exploration.pca_loadings(spark, folder).collect())]
+    assert found == pytest.approx(loadings.ravel(), abs=1e-7)
     scores = dict(exploration.pca_scores(spark, folder, str(tmp_path)).collect())
     assert np.allclose([scores[offer["job_id"]] for offer in offers], x @ loadings[:20].T, atol=1e-7)
     assert len(read_table(tmp_path, "component_scores")[0]["scores"]) == len(loadings)
 
     unseen = spark.createDataFrame([(4, ["SQL", "NEVER SEEN"])], "seniority int, skills array<string>")
     projected = unseen.select(Components.load(Store(spark, str(tmp_path))).kaiser().scores()).first()[0]
-    assert np.allclose(projected, dense.standardised(dense.design(records(unseen), names), dense.design(offers, names)) @ loadings.T)
+    scaled = dense.standardised(dense.design(records(unseen), names), dense.design(offers, names))
+    assert np.allclose(projected, scaled @ loadings.T)
 
 
 def cluster_slowly(vectors: dict[str, np.ndarray], column: str, threshold: float) -> list[dict]:
@@ -73,7 +75,8 @@ def cluster_slowly(vectors: dict[str, np.ndarray], column: str, threshold: float
 def test_category_clusters(spark, folder, tmp_path):
     profile = grouped(records(exploration.category_profile(spark, folder).orderBy("measure")), "category")
     vectors = {category: np.array([row["z_population"] or 0 for row in rows]) for category, rows in profile.items()}
-    assert_same_rows(records(exploration.category_clusters(spark, folder, str(tmp_path))), cluster_slowly(vectors, "category", 15))
+    labels = records(exploration.category_clusters(spark, folder, str(tmp_path)))
+    assert_same_rows(labels, cluster_slowly(vectors, "category", 15))
     assert len(read_table(tmp_path, "category_merges")) == len(vectors) - 1
 
 
@@ -82,8 +85,8 @@ def test_skill_clusters(spark, folder, correlations):
 
 
 def test_tied_merges_go_to_the_first_names():
-    merges = clusters.ward_merges(clusters.Grid(list("abcd"), np.array([[0.3], [0.2], [0.1], [0.0]])))
-    assert [(merge.first, merge.second, merge.size) for merge in merges] == [("a", "b", 2), ("c", "d", 2), ("a", "c", 4)]
+    merges = clusters.WardTree.fit(clusters.Grid(list("abcd"), np.array([[0.3], [0.2], [0.1], [0.0]]))).merges
+    assert [(merge.first + merge.second, merge.size) for merge in merges] == [("ab", 2), ("cd", 2), ("ac", 4)]
 
 
 def test_the_skill_map_beats_classical_scaling(spark, folder, correlations):
@@ -91,10 +94,12 @@ def test_the_skill_map_beats_classical_scaling(spark, folder, correlations):
     wanted, points = 1 - np.array(list(correlations.values())), np.array([(row.x, row.y) for row in rows])
 
     def stress(places: np.ndarray) -> float:
-        return sum((np.linalg.norm(places[a] - places[b]) - wanted[a, b]) ** 2 for a, b in combinations(range(len(places)), 2))
+        pairs = combinations(range(len(places)), 2)
+        return sum((np.linalg.norm(places[a] - places[b]) - wanted[a, b]) ** 2 for a, b in pairs)
 
     squares = wanted**2
-    variances, axes = np.linalg.eigh((squares.mean(axis=0) + squares.mean(axis=1)[:, None] - squares - squares.mean()) / 2)
+    centred = squares - squares.mean(axis=0) - squares.mean(axis=1, keepdims=True) + squares.mean()
+    variances, axes = np.linalg.eigh(-centred / 2)
     assert [row.skill for row in rows] == list(correlations)
     assert rows[0].stress == pytest.approx(stress(points))
     assert stress(points) <= stress(axes[:, -2:] * np.sqrt(variances[-2:]))
@@ -107,14 +112,16 @@ def test_tiny_maps_are_exact(dissimilarities):
 
 
 def test_quantiles_are_salaries_near_their_rank(spark, folder, offers):
-    groups = grouped(({**offer, "key": (skill, offer["seniority"])} for offer in offers for skill in offer["skills"]), "key")
+    by_skill = ({**offer, "key": (skill, offer["seniority"])} for offer in offers for skill in offer["skills"])
+    groups = grouped(by_skill, "key")
     rows = exploration.approx_salary_quantiles(spark, folder).collect()
     assert len(rows) == len(groups)
     for row in rows:
         ordered = np.sort(dense.salaries(groups[row.skill, row.seniority]))
         assert row.n_offers == len(ordered)
         for quantile, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
-            assert np.abs(np.flatnonzero(ordered == value) + 1 - quantile * len(ordered)).min() <= 0.01 * len(ordered) + 1
+            places = np.flatnonzero(ordered == value) + 1
+            assert np.abs(places - quantile * len(ordered)).min() <= 0.01 * len(ordered) + 1
 
 
 @pytest.mark.parametrize("block_rows", [200, neighbours.BLOCK_ROWS])
@@ -128,7 +135,8 @@ def test_similar_offers_are_nearly_the_nearest(spark, folder, block_rows):
     assert sorted(row.job_id for row in rows) == sorted(places)
     close_enough = 0
     for row in rows:
-        distances, chosen = np.linalg.norm(x - x[places[row.job_id]], axis=1), [places[other] for other in row.neighbours]
+        distances = np.linalg.norm(x - x[places[row.job_id]], axis=1)
+        chosen = [places[other] for other in row.neighbours]
         assert len(set(row.neighbours) - {row.job_id}) == 5
         assert (np.diff(distances[chosen]) > -1e-9).all()
         assert row.farthest == pytest.approx(distances[chosen[-1]], abs=1e-9)

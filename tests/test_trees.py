@@ -42,6 +42,10 @@ def predictions(model, frame) -> np.ndarray:
     return np.array([found[row.job_id] for row in frame.collect()])
 
 
+def error_of(model, frame) -> float:
+    return dense.rmse(records(model.predict(frame)), lambda row: row["predicted"])
+
+
 def arrays(frame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = records(frame)
     return dense.design(rows, VOCABULARY.features), dense.salaries(rows), np.array([row["fold"] for row in rows])
@@ -70,7 +74,8 @@ def test_held_out_scores_use_only_the_other_folds_and_the_allowed_features(toy,
     (x, y, folds), questions = arrays(toy), Questions.about_skills(VOCABULARY)
     settings = TreeSettings(trees=1, max_depth=3, min_leaf=15)
     fits = [Fit(settings, held_out=2, features=(0, 1, 2)), Fit(settings, held_out=4, features=(1, 3))]
-    scores = trees.held_out_scores(training_rows(toy, questions, F.col("fold")), questions.owners, fits, [1], region_rows)
+    rows = training_rows(toy, questions, F.col("fold"))
+    scores = trees.held_out_scores(rows, questions.owners, fits, [1], region_rows)
     for fit, row in zip(fits, sorted(scores.collect()), strict=True):
         held = folds == fit.held_out
         mse = np.mean((dense.tree(x[:, fit.features], y, ~held, 3, 15, np.zeros(7)) - y)[held] ** 2)
@@ -90,20 +95,21 @@ def test_a_forest_survives_repartitioning_saving_and_scoring_by_shuffle(spark, t
 def test_a_forest_is_as_accurate_as_mllib_with_the_same_settings(spark, sets, tmp_path):
     train, test, vocabulary = sets.kept("train"), sets.kept("test"), sets.features.vocabulary
     ours = trees.fit_forest(train, vocabulary, TreeSettings(trees=40, max_depth=8, split_features=60, min_leaf=2))
-    regressor = RandomForestRegressor(numTrees=40, maxDepth=8, featureSubsetStrategy="60", minInstancesPerNode=2, bootstrap=False, seed=1)
+    regressor = RandomForestRegressor(
+        numTrees=40, maxDepth=8, featureSubsetStrategy="60", minInstancesPerNode=2, bootstrap=False, seed=1
+    )
     EstimatorModel.fit(train, vocabulary, regressor).save(Store(spark, str(tmp_path)))
-    models = ours, EstimatorModel.load(Store(spark, str(tmp_path)))
-    our_error, their_error = (dense.rmse(records(model.predict(test)), lambda row: row["predicted"]) for model in models)
-    assert our_error == pytest.approx(their_error, rel=0.03)
+    theirs = EstimatorModel.load(Store(spark, str(tmp_path)))
+    assert error_of(ours, test) == pytest.approx(error_of(theirs, test), rel=0.03)
 
 
 def test_boosting_by_region_stays_accurate(sets):
     offers, is_validation = sets.kept("train", "validation"), F.col("split") == "validation"
-    whole, regional = (trees.fit_boosted(offers, sets.features.vocabulary, is_validation, region_rows=rows) for rows in (10_000, 900))
+    whole = trees.fit_boosted(offers, sets.features.vocabulary, is_validation, region_rows=10_000)
+    regional = trees.fit_boosted(offers, sets.features.vocabulary, is_validation, region_rows=900)
     assert len(whole.trunk) == 1 < len(regional.trunk)
     assert whole.branches.count() < trees.BOOSTED_RIVAL.trees
-    errors = [dense.rmse(records(model.predict(sets.kept("test"))), lambda row: row["predicted"]) for model in (whole, regional)]
-    assert errors[1] < 1.1 * errors[0]
+    assert error_of(regional, sets.kept("test")) < 1.1 * error_of(whole, sets.kept("test"))
 
 
 @pytest.mark.parametrize(
@@ -119,18 +125,21 @@ def test_models_beat_group_means_on_the_test_set(spark, data, sets, job, baselin
     by_split, predicted = grouped(kept, "split"), dict(job(spark, data).select("job_id", "predicted").collect())
     means = {key: dense.salaries(rows).mean() for key, rows in grouped(by_split["train"], baseline).items()}
     assert set(predicted) == {row["job_id"] for row in kept}
-    assert dense.rmse(by_split["test"], lambda row: predicted[row["job_id"]]) < dense.rmse(by_split["test"], lambda row: means[row[baseline]])
+    error = dense.rmse(by_split["test"], lambda row: predicted[row["job_id"]])
+    assert error < dense.rmse(by_split["test"], lambda row: means[row[baseline]])
     features = [(row["seniority"], *row["skills"]) for row in kept]
     assert len(set(features)) == len({(key, predicted[row["job_id"]]) for key, row in zip(features, kept)})
 
 
 def test_validation_figures_follow_from_the_written_predictions(spark, odd_data, tmp_path):
-    rows, written = modelling.model_validation(spark, odd_data, str(tmp_path)).collect(), read_table(tmp_path, "model_predictions")
+    rows = modelling.model_validation(spark, odd_data, str(tmp_path)).collect()
+    written = read_table(tmp_path, "model_predictions")
     assert len(rows) == 9
     for row in rows:
         own = [offer for offer in written if (offer["model"], offer["split"]) == (row.model, row.split)]
         rmse = dense.rmse(own, lambda offer: offer["predicted"])
-        assert (row.n_offers, row.rmse, row.r2) == pytest.approx((len(own), rmse, 1 - rmse**2 / dense.salaries(own).var()))
+        r2 = 1 - rmse**2 / dense.salaries(own).var()
+        assert (row.n_offers, row.rmse, row.r2) == pytest.approx((len(own), rmse, r2))
         assert row.r2 > 0
 
 

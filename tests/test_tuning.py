@@ -1,5 +1,7 @@
 """Staged searches, the boosted feature sweep and model screening."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +14,14 @@ from tests.support import grouped, records
 
 
 @pytest.mark.parametrize(
-    "job, search", [(modelling.forest_tuning, tuning.FOREST_SEARCH), (modelling.boosting_tuning, tuning.BOOSTING_SEARCH)]
+    "job, search",
+    [(modelling.forest_tuning, tuning.FOREST_SEARCH), (modelling.boosting_tuning, tuning.BOOSTING_SEARCH)],
 )
 def test_each_stage_tries_its_grid_from_the_winner_before(spark, data, job, search):
     stages, winner = grouped(records(job(spark, data)), "stage"), vars(search.start)
     for number, grid in enumerate(search.stages, 1):
         rows = stages[number]
-        assert len({tuple(row[name] for name in grid) for row in rows}) == np.prod([len(values) for values in grid.values()])
+        assert [tuple(row[name] for name in grid) for row in rows] == list(product(*grid.values()))
         carried = (vars(search.start).keys() & rows[0].keys()) - grid.keys()
         assert all(row[name] == winner[name] for row in rows for name in carried)
         [winner] = [row for row in rows if row["best"]]
