@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.operators import dashboards, marts, quality, star, tags
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import cached, local_table, materialize
+from skillharbor.runtime import local_table, materialize, scratch_table
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
 
@@ -58,7 +58,7 @@ def build_skill_mart(spark: SparkSession, source: str, target: str | None = None
     raw_skills, dictionary = outputs.grown("raw_skills", inputs), inputs.read("dim_skills")
     offers = marts.offer_mart(outputs.grown("raw_offers", inputs))
     lookup = tags.skill_lookup(raw_skills, dictionary)
-    with cached(marts.skill_mart(raw_skills, offers, dictionary)) as mart:
+    with scratch_table(marts.skill_mart(raw_skills, offers, dictionary)) as mart:
         quality.require_none(
             quality.key_violations(mart, "skill_id", "skill_mart.skill_id"),
             quality.orphan_keys(mart, offers, "job_link", "skill_mart.job_link"),

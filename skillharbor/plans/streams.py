@@ -1,7 +1,8 @@
 """Streaming jobs. Each catches up with the files in the folder ``landing`` and then stops.
 
-Run again with the same target, a job goes on from its checkpoint. Without a landing folder it replays
-the stored table of ``source``, which fills its tables from history.
+Run again with the same target, a job goes on from its checkpoint. Without a landing folder it fills its
+tables from history: the stored table of ``source`` is copied to ``landing/<table>.parquet`` in the
+target, where later files may be added.
 """
 
 from __future__ import annotations
@@ -12,18 +13,15 @@ from pyspark.sql import functions as F
 from skillharbor.advice.index import MarketIndex
 from skillharbor.plans import inputs
 from skillharbor.sources.store import Store
-from skillharbor.streaming import files, tables
+from skillharbor.streaming import tables
+from skillharbor.streaming.files import Feed
 
-LANDED_FILES_PER_BATCH = 1000
 
-
-def _open(
-    spark: SparkSession, source: str, target: str | None, landing: str | None, table: str
-) -> tuple[DataFrame, Store]:
+def _open(spark: SparkSession, source: str, target: str | None, landing: str | None, table: str) -> tuple[Feed, Store]:
     outputs = Store.for_output(spark, target)
     if landing:
-        return files.landing_stream(spark, landing, table, LANDED_FILES_PER_BATCH), outputs
-    return files.replayed_stream(Store(spark, source), table, outputs.within("replay")), outputs
+        return Feed.landing(spark, landing, table), outputs
+    return Feed.replay(Store(spark, source), table, outputs.within("landing")), outputs
 
 
 def stream_offer_ingest(

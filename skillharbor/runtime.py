@@ -56,27 +56,29 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _write_scratch(frame: DataFrame, location: str) -> DataFrame:
+    frame.write.parquet(location)
+    files, path = hadoop_path(frame.sparkSession, location)
+    files.deleteOnExit(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table in the shared folder, where it survives lost executors.
+    """Compute a frame once into a new scratch table in the shared folder, where it survives lost executors.
 
     Unlike a row checkpoint, Parquet lets later passes prune columns and gives joins a true size to
     plan with. The table is removed when the application ends.
     """
-    spark, location = frame.sparkSession, fresh_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(location)
-    files, path = hadoop_path(spark, location)
-    files.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(location)
+    return _write_scratch(frame, fresh_folder(frame.sparkSession, "scratch"))
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached for the actions inside the block and leave nothing behind."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the actions inside the block only, after which the new table is removed."""
+    location = fresh_folder(frame.sparkSession, "scratch")
+    yield _write_scratch(frame, location)
+    files, path = hadoop_path(frame.sparkSession, location)
+    files.delete(path, True)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,32 +13,57 @@ from skillharbor.runtime import estimated_bytes
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
 
+LANDED_FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 32 * 2**20
+REPLAY_FILE_BYTES = 4 * 2**20
+REPLAY_FILES_PER_CORE = 4
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
-def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream of rows. ``most_partitions`` lowers the session's shuffle partitions for a small one.
 
-def replayed_stream(source: Store, table: str, staging: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for filling a streaming job's tables from history.
-
-    A file stream cannot split a file between batches, so the rows are first dealt into files of even
-    size. That happens once; a restart finds the same files.
+    Adaptive execution cannot merge the partitions of a stream's state, and each costs files per batch.
     """
-    rows = source.read(table)
-    files_per_batch = ceil(estimated_bytes(rows) / (batches * REPLAY_FILE_BYTES)) or 1
-    staging.create(table, rows.repartition(batches * files_per_batch))
-    return landing_stream(source.spark, staging.path(table), table, files_per_batch)
 
+    rows: DataFrame
+    most_partitions: int | None = None
 
-def drain(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-    """Pass every batch that has arrived since the checkpoint to ``write``, then stop.
+    @classmethod
+    def landing(cls, spark: SparkSession, folder: str, table: str, batch_files: int = LANDED_FILES_PER_BATCH) -> Feed:
+        """The Parquet files that arrive in a folder, read with the declared schema of ``table``."""
+        return cls(spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", batch_files).parquet(folder))
 
-    After a failure the last batch comes again with the same number, so ``write`` must be idempotent.
-    """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(write).start().awaitTermination()
+    @classmethod
+    def replay(cls, source: Store, table: str, staging: Store, batches: int = REPLAY_BATCHES) -> Feed:
+        """A stored table in about ``batches`` batches, for filling a streaming job's tables from history.
+
+        A file stream cannot split a file between batches, so the rows are first dealt into files of
+        even size. That happens once; a restart finds the same files.
+        """
+        rows, cores = source.read(table), source.spark.sparkContext.defaultParallelism
+        wanted = ceil(estimated_bytes(rows) / REPLAY_FILE_BYTES) or 1
+        batch_files = min(wanted, REPLAY_FILES_PER_CORE * cores)
+        staging.create(table, rows.repartition(batches * batch_files))
+        feed = cls.landing(source.spark, staging.path(table), table, batch_files)
+        return replace(feed, most_partitions=max(wanted, cores))
+
+    def drain(self, result: DataFrame, mode: str, checkpoint: str, write: Callable[[DataFrame, int], object]) -> None:
+        """Pass each batch of ``result``, a query over the rows, to ``write`` until it has caught up.
+
+        After a failure the last batch comes again with the same number, so ``write`` must be idempotent.
+        """
+        settings = result.sparkSession.conf
+        writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+        # A query copies the session's settings as it starts, so they can be restored right away.
+        with _STARTING:
+            configured = int(settings.get(_PARTITIONS))
+            settings.set(_PARTITIONS, min(configured, self.most_partitions or configured))
+            try:
+                query = writer.trigger(availableNow=True).start()
+            finally:
+                settings.set(_PARTITIONS, configured)
+        query.awaitTermination()

@@ -16,10 +16,10 @@ from skillharbor.functions import links
 from skillharbor.operators import collection, marts, pages, tags
 from skillharbor.operators.listings import FETCH_ORDER
 from skillharbor.operators.skew import first_per_key, last_per_key
-from skillharbor.runtime import cached, concurrently
+from skillharbor.runtime import concurrently, scratch_table
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
-from skillharbor.streaming.files import drain
+from skillharbor.streaming.files import Feed
 
 ANSWERS_SCHEMA = "profile_id bigint, reach double, best_skill string, best_reach double"
 
@@ -28,13 +28,13 @@ def _checkpoint(outputs: Store, name: str) -> str:
     return outputs.location(f"_checkpoints/{name}")
 
 
-def _keep_summary(summary: DataFrame, outputs: Store, table: str) -> DataFrame:
+def _keep_summary(feed: Feed, summary: DataFrame, outputs: Store, table: str) -> DataFrame:
     """Replace a small table by the complete state of a streaming aggregation after every batch."""
-    drain(summary, _checkpoint(outputs, table), lambda state, _: outputs.replace(table, state), "complete")
+    feed.drain(summary, "complete", _checkpoint(outputs, table), lambda state, _: outputs.replace(table, state))
     return outputs.create(table, outputs.spark.createDataFrame([], summary.schema))
 
 
-def ingest_offers(offer_pages: DataFrame, outputs: Store) -> dict[str, DataFrame]:
+def ingest_offers(offer_pages: Feed, outputs: Store) -> dict[str, DataFrame]:
     """Keep ``offers``, ``tags``, ``equipment`` and ``rejected_pages``; a link's earliest titled page counts.
 
     A batch is parsed once into a log that holds its best page per link and its rejects. The tables are
@@ -45,11 +45,15 @@ def ingest_offers(offer_pages: DataFrame, outputs: Store) -> dict[str, DataFrame
         return pages.parse(pages.identify(batch))
 
     def reduced(rows: DataFrame) -> DataFrame:
+        """Each link's earliest titled page, and each untitled page once."""
         return first_per_key(rows, ["job_link", F.when(F.isnull("title"), F.col("fetch_id"))], FETCH_ORDER)
 
-    log = outputs.loads("parsed_pages", parsed(offer_pages).schema.toDDL())
-    drain(offer_pages, _checkpoint(outputs, "offers"), lambda batch, number: log.write(number, reduced(parsed(batch))))
-    with cached(reduced(log.read())) as current:
+    def write(batch: DataFrame, number: int) -> None:
+        log.write(number, reduced(parsed(batch)))
+
+    log = outputs.loads("parsed_pages", parsed(offer_pages.rows).schema.toDDL())
+    offer_pages.drain(offer_pages.rows, "append", _checkpoint(outputs, "offers"), write)
+    with scratch_table(reduced(log.read())) as current:
         offers, untitled = current.where(F.isnotnull("title")), current.where(F.isnull("title"))
         return outputs.replace_all(
             {
@@ -61,14 +65,15 @@ def ingest_offers(offer_pages: DataFrame, outputs: Store) -> dict[str, DataFrame
         )
 
 
-def discover_links(listing_pages: DataFrame, job_links: DataFrame, outputs: Store) -> DataFrame:
+def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``discovered_offers``: the ids that the link store lacks, with when and how often they were listed.
 
     The stream's state holds the fetches seen and the figures per id. A batch logs only the ids that it
     changed, and the table is published from each id's latest entry.
     """
     hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
-    fetches = listing_pages.select("fetch_id", F.to_date("fetched_at").alias("day"), hrefs).dropDuplicates(["fetch_id"])
+    day = F.to_date("fetched_at").alias("day")
+    fetches = listing_pages.rows.select("fetch_id", day, hrefs).dropDuplicates(["fetch_id"])
     # Sorted by id and link, each id's first entry is its one sighting on the page.
     listed = F.transform("hrefs", lambda href: F.struct(links.job_id(href).alias("job_id"), href.alias("job_link")))
     sightings = fetches.withColumn("listed", F.sort_array(listed)).selectExpr(
@@ -85,30 +90,30 @@ def discover_links(listing_pages: DataFrame, job_links: DataFrame, outputs: Stor
     def write(changed: DataFrame, number: int) -> None:
         log.write(number, changed.withColumn("batch", F.lit(number)))
 
-    drain(seen, _checkpoint(outputs, "links"), write, "update")
+    listing_pages.drain(seen, "update", _checkpoint(outputs, "links"), write)
     latest = last_per_key(log.read(), ["job_id"], ["batch"]).drop("batch")
     unknown = latest.join(job_links.select("job_id").distinct(), "job_id", "left_anti")
     return outputs.replace("discovered_offers", unknown)
 
 
-def count_skill_demand(raw_skills: DataFrame, dim_skills: DataFrame, outputs: Store) -> DataFrame:
+def count_skill_demand(raw_skills: Feed, dim_skills: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``skill_demand``: per skill, all tag rows and the exact number of distinct offers."""
-    rows = tags.with_skill(tags.keyed(tags.filled(raw_skills)), dim_skills).select("skill", "job_id")
+    rows = tags.with_skill(tags.keyed(tags.filled(raw_skills.rows)), dim_skills).select("skill", "job_id")
     marked = rows.withColumn("is_first", F.lit(False)).unionByName(rows.distinct().withColumn("is_first", F.lit(True)))
     demand = marked.groupBy("skill").agg(
         F.expr("count_if(is_first) as n_offers"), F.expr("count_if(not is_first) as n_rows")
     )
-    return _keep_summary(demand, outputs, "skill_demand")
+    return _keep_summary(raw_skills, demand, outputs, "skill_demand")
 
 
-def summarize_weeks(raw_offers: DataFrame, outputs: Store) -> DataFrame:
+def summarize_weeks(raw_offers: Feed, outputs: Store) -> DataFrame:
     """Keep ``weekly_salaries``: cleaned offers and their mean pay per category and week from Monday."""
-    weeks = marts.offer_mart(raw_offers).groupBy(F.trunc("collect_date", "week").alias("week_start"), "category")
+    weeks = marts.offer_mart(raw_offers.rows).groupBy(F.trunc("collect_date", "week").alias("week_start"), "category")
     summary = weeks.agg(F.count("*").alias("n_offers"), F.avg("salary_mean").alias("avg_salary"))
-    return _keep_summary(summary, outputs, "weekly_salaries")
+    return _keep_summary(raw_offers, summary, outputs, "weekly_salaries")
 
 
-def answer_profiles(user_profiles: DataFrame, index: MarketIndex, outputs: Store) -> DataFrame:
+def answer_profiles(user_profiles: Feed, index: MarketIndex, outputs: Store) -> DataFrame:
     """Keep ``answers`` and ``rejected_profiles``. A profile that is sent again gets no second row."""
     answers = outputs.loads("answers", ANSWERS_SCHEMA)
     rejects = outputs.loads("rejected_profiles", f"{SCHEMAS['user_profiles']}, reason string")
@@ -123,5 +128,5 @@ def answer_profiles(user_profiles: DataFrame, index: MarketIndex, outputs: Store
             lambda: rejects.write(number, profiles.rejected(unrejected)),
         )
 
-    drain(user_profiles, _checkpoint(outputs, "answers"), write)
+    user_profiles.drain(user_profiles.rows, "append", _checkpoint(outputs, "answers"), write)
     return answers.read()

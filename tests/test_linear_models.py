@@ -80,7 +80,6 @@ def test_feature_count_sweep(spark, request, tables):
     train, validation = dense.standardised(train), dense.standardised(validation, train)
     fitted = (validation[:, :k] @ dense.least_squares(train[:, :k], y) for k in range(1, len(ranked) + 1))
     errors = [np.mean((y.mean() + part - dense.salaries(sets["validation"])) ** 2) for part in fitted]
-    ]
     sweep = sorted(modelling.feature_count_sweep(spark, folder).collect())
     assert [row.new_feature for row in sweep] == ranked
     assert [row.mse for row in sweep] == pytest.approx(errors, abs=0.5)
