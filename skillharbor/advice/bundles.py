@@ -92,11 +92,15 @@ def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel,
     """Score each candidate's skills plus each of their ``drawn_bundles``, with the exact reach."""
 
     def answer(choices: DataFrame) -> DataFrame:
-        drawn = choices.withColumn("bundle", F.explode(bundles))
-        options = drawn.withColumn("skill_ids", F.concat("skill_ids", "bundle"))
-        priced = with_salary(options, model, index.vocabulary, F.col("skill_ids"))
-        reached = priced.join(fitting_offers(index, options, "choice", "bundle"), ["choice", "bundle"], "left")
-        return _ranked_by_value(reached.fillna({"fitting": 0}), "bundle")
+        options = choices.withColumn("bundle", F.explode(bundles))
+        won = index.won_offers(options, "bundle").groupBy("choice", "bundle").agg(F.sum("weight").alias("won"))
+        reached = (
+            with_salary(options, model, index.vocabulary, F.concat("skill_ids", "bundle"))
+            .join(won, ["choice", "bundle"], "left")
+            .join(fitting_offers(index, choices), "choice", "left")
+            .withColumn("fitting", F.expr("coalesce(fitting, 0) + coalesce(won, 0)"))
+        )
+        return _ranked_by_value(reached, "bundle")
 
     return per_choice(candidates.where("population > 0"), answer, (*CHOICE, "population")).select(
         "profile_id",

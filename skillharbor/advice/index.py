@@ -75,10 +75,22 @@ class MarketIndex:
         A search has ``seniority``, ``skill_ids`` and ``segment_ids``. ``short`` is the number of skills
         that it still lacks for the kind, and is 0 or less where the kind fits already.
         """
-        majority, skills = F.expr("size(offer_ids) div 2 + 1"), F.size("offer_ids")
-        in_prefix = skills - self.overlap.rarer_skills() >= majority - slack
-        postings = self.overlap.postings(self.kinds.withColumn("majority", majority), majority <= slack, in_prefix)
+        needed = F.col("majority") - slack
+        pairs = self._pairs(searches, needed <= 0, F.size("offer_ids") - self.overlap.rarer_skills() >= needed)
+        return pairs.withColumn("short", F.col("majority") - self.overlap.shared_skills()).where(f"short <= {slack}")
+
+    def won_offers(self, searches: DataFrame, added: str) -> DataFrame:
+        """Pair searches with the kinds that fit only once the ids in the column ``added`` are learned as well.
+
+        Such a kind asks for one of the added skills, so those few are all that is looked up.
+        """
+        holding = self.overlap.with_bits(searches.withColumnRenamed("skill_ids", "held_ids"), "held")
+        pairs = self._pairs(holding.withColumn("skill_ids", F.col(added)), F.lit(False), F.lit(True))
+        short = F.col("majority") - self.overlap.shared_skills("held")
+        return pairs.where(short.between(1, self.overlap.shared_skills()))
+
+    def _pairs(self, searches: DataFrame, needs_none: Column, in_prefix: Column) -> DataFrame:
+        kinds = self.kinds.withColumn("majority", F.expr("size(offer_ids) div 2 + 1"))
+        postings = self.overlap.postings(kinds, needs_none, in_prefix)
         by_segment = searches.withColumn("segment_id", F.explode("segment_ids"))
-        pairs = self.overlap.pairs(by_segment, postings, self.entries, on=["segment_id"])
-        short = F.col("majority") - self.overlap.shared_skills()
-        return pairs.withColumn("short", short).where(f"offer_level <= seniority and short <= {slack}")
+        return self.overlap.pairs(by_segment, postings, self.entries, ["segment_id"]).where("offer_level <= seniority")

@@ -67,7 +67,7 @@ def nearest_offers(market: ServingMarket, candidates: DataFrame, k: int = NEIGHB
 
     def answer(choices: DataFrame) -> DataFrame:
         pairs = overlap.pairs(choices.withColumn("own_weight", weight_of("skill_ids")), postings, entries)
-        unshared = F.col("own_weight") + weight - 2 * weight_of(F.array_intersect("offer_ids", "skill_ids"))
+        unshared = F.col("own_weight") + weight - 2 * overlap.shared_weight(np.array(skill_weights))
         distance = F.rint((level_weight * F.expr("pow(seniority - offer_level, 2)") + unshared) / DISTANCE_STEP)
         contenders = pairs.where(F.col("is_light") | (overlap.shared_skills() > 1)).withColumn("distance", distance)
         return (

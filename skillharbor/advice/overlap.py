@@ -46,7 +46,7 @@ class OverlapJoin:
             f"rarer_{word}": constant(bits, "array<bigint>")[F.col("key") - ANY_SKILL]
             for word, bits in enumerate(self._rarer_bits)
         }
-        listed = self._with_bits(offers, "offer").withColumn("key", F.explode(keys)).withColumns(rarer)
+        listed = self.with_bits(offers, "offer").withColumn("key", F.explode(keys)).withColumns(rarer)
         return listed.where(F.when(F.col("key") == ANY_SKILL, True).otherwise(in_prefix))
 
     def pairs(self, searches: DataFrame, postings: DataFrame, most_postings: int, on: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +55,7 @@ class OverlapJoin:
         The postings are broadcast if ``most_postings``, an upper bound of their number, allows. Otherwise
         both sides are cut into slices, so that a popular skill is shared among many tasks.
         """
-        probes = self._with_bits(searches, "skill").withColumn("key", F.explode(F.array_append("skill_ids", ANY_SKILL)))
+        probes = self.with_bits(searches, "skill").withColumn("key", F.explode(F.array_append("skill_ids", ANY_SKILL)))
         if most_postings <= BROADCAST_POSTINGS:
             met = probes.join(F.broadcast(postings), [*on, "key"])
         else:
@@ -66,18 +66,32 @@ class OverlapJoin:
         """In ``postings``: how many of the offer's skills are rarer than the key."""
         return self._count("offer", "rarer")
 
-    def shared_skills(self) -> Column:
-        """In ``pairs``: how many of the offer's skills the search holds."""
-        return self._count("offer", "skill")
-
-    def _count(self, *sets: str) -> Column:
-        common = (" & ".join(f"{name}_{word}" for name in sets) for word in self._words)
-        return F.expr(" + ".join(f"bit_count({bits})" for bits in common))
-
-    def _with_bits(self, frame: DataFrame, name: str) -> DataFrame:
+    def shared_skills(self, name: str = "skill") -> Column:
+        """In ``pairs``: how many of the offer's skills the search holds, or its other set of that name."""
+        return self._count("offer", name)
+
+    def shared_weight(self, weights: np.ndarray) -> Column:
+        """In ``pairs``: the summed weight of the shared skills, looked up for eight of them at a time."""
+        by_byte = np.pad(weights, (0, -len(weights) % 8)).reshape(-1, 8)
+        patterns = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+        total = F.lit(0.0)
+        for byte, sums in enumerate(by_byte @ patterns.T):
+            word, shift = divmod(8 * byte, WORD_BITS)
+            pattern = F.expr(f"int(shiftright(offer_{word} & skill_{word}, {shift}) & 255)")
+            total += F.get(constant(sums.tolist(), "array<double>"), pattern)
+        return total
+
+    def with_bits(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add the bit words ``<name>_0``, ``<name>_1`` and so on for the ids in ``<name>_ids``."""
+        bit = "if(id div {bits} = {word}, shiftleft(1L, id), 0L)"
+        # Unless the words are known to be filled, the optimizer works them out again in a null check.
         words = (
-            f"aggregate({name}_ids, 0L, (bits, id) -> bits | if(id div {WORD_BITS} = {word}, shiftleft(1L, id), 0L))"
+            f"coalesce(aggregate({name}_ids, 0L, (bits, id) -> bits | {bit.format(bits=WORD_BITS, word=word)}), 0L)"
             f" as {name}_{word}"
             for word in self._words
         )
         return frame.selectExpr("*", *words)
+
+    def _count(self, *sets: str) -> Column:
+        common = (" & ".join(f"{name}_{word}" for name in sets) for word in self._words)
+        return F.expr(" + ".join(f"bit_count({bits})" for bits in common))

@@ -41,7 +41,7 @@ def career_paths(index: MarketIndex, candidates: DataFrame, steps: int = PATH_ST
 def _walk_by_joins(index: MarketIndex, choices: DataFrame, steps: int) -> DataFrame:
     """Per choice, the ids ``learned`` in order, and the ``counts`` of fitting offers before and after each."""
     tasks = choices.rdd.getNumPartitions()
-    paths = choices.join(fitting_offers(index, choices, "choice"), "choice", "left").selectExpr(
+    paths = choices.join(fitting_offers(index, choices), "choice", "left").selectExpr(
         *choices.columns, "cast(array() as array<int>) as learned", "array(coalesce(fitting, 0)) as counts"
     )
     first_lacking = F.array_min(F.array_except(index.vocabulary.all_ids(), "skill_ids"))

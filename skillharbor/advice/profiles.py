@@ -98,7 +98,7 @@ def per_choice(
 
     ``answer`` gets those columns and a ``choice`` key, and returns any number of rows per key.
     """
-    keyed = candidates.withColumn("choice", F.concat(*(F.col(name).cast("string") for name in by)))
+    keyed = candidates.withColumn("choice", F.concat_ws(" ", *(F.col(name).cast("string") for name in by)))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     wanted = estimated_bytes(candidates.select("profile_id")) // PROFILE_BYTES_PER_TASK
     tasks = min(max(wanted, cores), MAX_TASKS_PER_CORE * cores)

@@ -20,9 +20,9 @@ def share(offers: Column | str) -> Column:
     return F.try_divide(offers, "population")
 
 
-def fitting_offers(index: MarketIndex, searches: DataFrame, *keys: str) -> DataFrame:
-    """The number of ``fitting`` offers for each search that has any."""
-    return index.near_offers(searches, slack=0).groupBy(*keys).agg(F.sum("weight").alias("fitting"))
+def fitting_offers(index: MarketIndex, choices: DataFrame) -> DataFrame:
+    """The number of ``fitting`` offers for each choice that has any."""
+    return index.near_offers(choices, slack=0).groupBy("choice").agg(F.sum("weight").alias("fitting"))
 
 
 def skill_gains(index: MarketIndex, choices: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def skill_gains(index: MarketIndex, choices: DataFrame) -> DataFrame:
 
 def reach(index: MarketIndex, candidates: DataFrame) -> DataFrame:
     """Each candidate's population, fitting offers and reach."""
-    counted = per_choice(candidates, lambda choices: fitting_offers(index, choices, "choice"), how="left")
+    counted = per_choice(candidates, lambda choices: fitting_offers(index, choices), how="left")
     # In a sampled index the weights may add up to slightly more than the population.
     fitting = F.expr("least(coalesce(fitting, 0), population)")
     return counted.select("profile_id", "population", fitting.alias("fitting"), share(fitting).alias("reach"))

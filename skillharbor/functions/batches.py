@@ -1,15 +1,20 @@
-"""Conversions between Arrow batches and NumPy arrays, for use inside tasks."""
+"""Conversions between Arrow batches and NumPy arrays, for work that runs inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from skillharbor.functions.vocabulary import Vocabulary
 
+# Turns a batch of rows with ``seniority`` and ``skills`` into a matrix with one row for each.
+Featurizer = Callable[[pa.RecordBatch], np.ndarray]
+
 
 class IdLists:
     """An Arrow column of lists of small integers, read as the rows of a sparse 0/1 matrix."""
@@ -56,10 +61,19 @@ def feature_matrix(rows: pa.RecordBatch | pa.Table, vocabulary: Vocabulary) -> n
     return matrix
 
 
-def list_column(arrays: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
-    """The rows of a matrix, or several arrays of one type, as an Arrow column of lists."""
-    if isinstance(arrays, np.ndarray):
-        return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * arrays.shape[1], arrays.ravel())
+def vector_column(featurize: Featurizer) -> Column:
+    """The result of ``featurize`` for each row's ``seniority`` and ``skills``, as an array."""
+
+    @F.arrow_udf("array<double>")
+    def vectors(rows: pa.Array) -> pa.Array:
+        matrix = featurize(pa.RecordBatch.from_struct_array(rows))
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+    return vectors(F.struct("seniority", "skills"))
+
+
+def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """Arrays of one type as an Arrow column of lists."""
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), np.concatenate(arrays))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillharbor.functions.batches import feature_matrix
+from skillharbor.functions.batches import feature_matrix, vector_column
 from skillharbor.functions.vocabulary import LEVEL_FEATURE, Vocabulary
 from skillharbor.runtime import collect_bounded, local_table
 from skillharbor.sources.store import Store
@@ -154,11 +154,7 @@ class FeatureSet:
 
     def with_scaled(self, offers: DataFrame) -> DataFrame:
         """Add the array ``scaled``: the standardised features of each row's ``seniority`` and ``skills``."""
-        values = ["seniority", *(f"int(array_contains(_ids, {skill}))" for skill in range(len(self.vocabulary)))]
-        figures = zip(values, self.means.tolist(), self.scales.tolist(), strict=True)
-        scaled = ", ".join(f"({value} - {mean}D) * {scale}D" for value, mean, scale in figures)
-        encoded = offers.withColumn("_ids", self.vocabulary.ids(F.col("skills")))
-        return encoded.selectExpr(*offers.columns, f"array({scaled}) as scaled")
+        return offers.withColumn("scaled", vector_column(self.scaled_matrix))
 
     def scaled_matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Inside a task: the standardised features of a batch of rows."""
