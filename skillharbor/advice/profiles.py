@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
-from skillharbor.operators.skew import lookup_join
+from skillharbor.operators.skew import fan_out_join
 from skillharbor.runtime import collect_bounded, estimated_bytes
 
 LEVEL_AND_SKILLS = ("seniority", "skill_ids")
@@ -103,4 +103,4 @@ def per_choice(
     wanted = estimated_bytes(candidates.select("profile_id")) // PROFILE_BYTES_PER_TASK
     tasks = min(max(wanted, cores), MAX_TASKS_PER_CORE * cores)
     choices = keyed.select("choice", *by).distinct().repartition(tasks, "choice")
-    return lookup_join(keyed, answer(choices), "choice", how)
+    return fan_out_join(keyed, answer(choices), "choice", how)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -72,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output, show, master = (options.pop(name) for name in ("job", "output", "show", "master"))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("skillharbor").setLevel(logging.INFO)
     result = jobs()[job](build_session(master), **options)
     if output:
         result.write.parquet(output)

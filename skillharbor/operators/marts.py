@@ -94,9 +94,9 @@ def first_seen_tags(arrived: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def merge_tags(mart: DataFrame, new_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """Add ``first_seen_tags`` to the skill mart. Only the links that gain a tag are numbered anew."""
+    """Add ``first_seen_tags`` to the skill mart. Only the links that gain a tag are shuffled and numbered anew."""
     gaining = new_tags.select("job_link").distinct()
     earlier = lookup_join(mart, gaining, "job_link", "left_semi").drop("job_skill_num")
     changed = earlier.unionByName(describe_tags(new_tags, offers, dim_skills))
-    renumbered = _numbered(changed, mart.select("job_link").union(new_tags.select("job_link")))
+    renumbered = _numbered(changed, earlier.select("job_link").union(new_tags.select("job_link")))
     return renumbered.unionByName(lookup_join(mart, gaining, "job_link", "left_anti"))

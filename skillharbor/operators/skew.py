@@ -14,6 +14,8 @@ from skillharbor.runtime import collect_bounded, estimated_bytes, materialize
 BROADCAST_BYTES = 10 * 2**20
 SPREAD_BYTES_PER_CORE = 32 * 2**20
 HOT_KEY_ROWS = 100_000
+# A row that is about to be multiplied counts as this many.
+FAN_OUT = 10
 MAX_HOT_KEYS = 10_000
 MAX_PARTITIONS = 1_000_000
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
@@ -81,6 +83,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted_join(rows, lookup, key, how, HOT_KEY_ROWS)
 
 
+def fan_out_join(rows: DataFrame, results: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Hand each of the possibly skewed ``rows`` the ``results`` that were worked out for its key.
+
+    The optimizer cannot foresee how much arrays and generated rows add, so results are never
+    broadcast on its estimate.
+    """
+    if estimated_bytes(rows) > BROADCAST_BYTES / FAN_OUT:
+        return salted_join(rows, results, key, how, HOT_KEY_ROWS // FAN_OUT)
+    return F.broadcast(rows).join(results, key) if how == "inner" else rows.join(results.hint("merge"), key, how)
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order without sending them through one task.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ def pages_to_advice(spark: SparkSession, source: str, target: str | None = None)
     progress = next(run for run in runs if not run.is_marked(FINISHED))
     for stage in STAGES:
         if not progress.is_marked(stage.__name__):
+            logging.getLogger(__name__).info("Running %s", stage.__name__)
             stage(spark, source, outputs.folder)
             progress.mark(stage.__name__)
 

@@ -6,7 +6,7 @@ that collection has grown in the target folder are read from there, and otherwis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.operators import dashboards, marts, quality, star, tags
@@ -81,28 +81,45 @@ def upsert_offer_mart(spark: SparkSession, source: str, target: str | None = Non
 def load_new_tags(spark: SparkSession, source: str, target: str, up_to: int | None = None) -> DataFrame:
     """Merge the tag rows added since the last run, up to the skill id ``up_to``, into the skill mart.
 
-    Progress is recorded last. A restart therefore repeats the load, and first takes that load's rows
-    out of the mart in case they got there.
+    A load's range of ids is recorded before it starts, and marked when it is done. A restart first
+    repeats an unfinished load with that same range.
     """
     inputs, outputs = Store(spark, source), Store(spark, target)
-    progress = outputs.loads("skill_mart_progress", "loaded_up_to bigint")
-    seen = outputs.loads("seen_tags", SCHEMAS["raw_skills"])
-    load = progress.next_load()
-    loaded_up_to = progress.read().agg(F.max("loaded_up_to")).first()[0] if load else None
-
-    arrived, mart = outputs.grown("raw_skills", inputs), local_table(spark, [], SCHEMAS["skill_mart"])
+    progress = outputs.loads("skill_mart_loads", "load_no int, first_id bigint, last_id bigint")
+    last = progress.read().orderBy(F.desc("load_no")).first()
+    if last and not outputs.is_marked(_done_marker(last)):
+        _merge_tag_load(inputs, outputs, last)
+
+    arrived = outputs.grown("raw_skills", inputs)
+    if last:
+        arrived = arrived.where(F.col("skill_id") > last.last_id)
     if up_to is not None:
         arrived = arrived.where(F.col("skill_id") <= up_to)
-    if loaded_up_to is not None:
-        outputs.recover("skill_mart")
-        arrived = arrived.where(F.col("skill_id") > loaded_up_to)
-        mart = outputs.read("skill_mart").where(F.col("skill_id") <= loaded_up_to)
+    first_id, last_id = arrived.agg(F.min("skill_id"), F.max("skill_id")).first()
+    if first_id is not None:
+        load = Row(load_no=progress.next_load(), first_id=first_id, last_id=last_id)
+        progress.write(load.load_no, local_table(spark, [load], progress.schema))
+        _merge_tag_load(inputs, outputs, load)
+    return outputs.create("skill_mart", local_table(spark, [], SCHEMAS["skill_mart"]))
 
-    new_tags = seen.write(load, marts.first_seen_tags(arrived, seen.read(before=load)))
-    offers = marts.offer_mart(outputs.grown("raw_offers", inputs))
-    merged = outputs.rewrite("skill_mart", marts.merge_tags(mart, new_tags, offers, inputs.read("dim_skills")))
-    progress.write(load, arrived.agg(F.max("skill_id").alias("loaded_up_to")))
-    return merged
+
+def _done_marker(load: Row) -> str:
+    return f"_skill_mart_loads_done/{load.load_no}"
+
+
+def _merge_tag_load(inputs: Store, outputs: Store, load: Row) -> None:
+    """Merge one range of tag ids. Rows that an earlier attempt at it left in the mart are replaced."""
+    seen = outputs.loads("seen_tags", SCHEMAS["raw_skills"])
+    arrived = outputs.grown("raw_skills", inputs).where(F.col("skill_id").between(load.first_id, load.last_id))
+    new_tags = seen.write(load.load_no, marts.first_seen_tags(arrived, seen.read(before=load.load_no)))
+    offers, dictionary = marts.offer_mart(outputs.grown("raw_offers", inputs)), inputs.read("dim_skills")
+    if load.load_no == 0:
+        outputs.replace("skill_mart", marts.skill_mart(new_tags, offers, dictionary))
+    else:
+        outputs.recover("skill_mart")
+        earlier = outputs.read("skill_mart").where(F.col("skill_id") < load.first_id)
+        outputs.rewrite("skill_mart", marts.merge_tags(earlier, new_tags, offers, dictionary))
+    outputs.mark(_done_marker(load))
 
 
 def skill_mart_delta(spark: SparkSession, source: str, target: str | None = None, loads: int = 3) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -34,7 +35,10 @@ class Store:
     @classmethod
     def for_output(cls, spark: SparkSession, target: str | None) -> Store:
         """The store at ``target``, or a new one in the shared folder."""
-        return cls(spark, target or fresh_folder(spark, "output"))
+        if not target:
+            target = fresh_folder(spark, "output")
+            logging.getLogger(__name__).info("No target was given; writing to %s", target)
+        return cls(spark, target)
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -134,8 +138,13 @@ class LoadedTable:
 
     def seed(self, frame: DataFrame) -> None:
         """Start the table as a copy of ``frame`` unless it has been started."""
-        if not self.complete_loads():
-            self.write(0, frame)
+        if self.complete_loads():
+            return
+        files, path = hadoop_path(self.spark, self.path)
+        entries = (entry.getPath().getName() for entry in (files.listStatus(path) if files.exists(path) else []))
+        if any(not name.startswith(f"{LOAD}=") for name in entries):
+            raise ValueError(f"{self.path} holds a table that was not written in loads; choose another target")
+        self.write(0, frame)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete loads, or of those numbered below ``before``."""

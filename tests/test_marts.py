@@ -8,7 +8,7 @@ from skillharbor.operators.quality import ConstraintError
 from skillharbor.plans import marts, marts_sql
 from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.star import Star
-from skillharbor.sources.store import LoadedTable, Store
+from skillharbor.sources.store import Store
 from tests import slow_pages
 from tests.support import assert_same_rows, pick, read_table, records, run_sql, stopping_at, write_tables
 
@@ -91,7 +91,7 @@ def test_after_each_load_the_skill_mart_equals_a_full_build(spark, odd_data, tmp
 
     for last_id in (-100, 90, 90):
         assert_built_up_to(last_id)
-    with stopping_at(LoadedTable, "write", lambda table, *_: "progress" in table.path):
+    with stopping_at(Store, "mark", lambda *_: True):
         marts.load_new_tags(spark, odd_data, target, 1500)
     assert_built_up_to(5000)
 

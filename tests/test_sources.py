@@ -13,7 +13,7 @@ from skillharbor.sources.csv_files import read_csv, write_csv
 from skillharbor.sources.database import Database
 from skillharbor.sources.store import Store
 from tests.odd_tables import INFINITY, NAN, offer_html
-from tests.support import assert_same_rows, read_table, records
+from tests.support import assert_same_rows, read_table, records, write_tables
 
 # Texts that are made up to trip writers and readers.
 AWKWARD_TEXTS = [
@@ -68,6 +68,13 @@ def test_a_table_without_a_schema_gains_columns_as_nulls(spark, tmp_path):
     assert sorted(table.read().select("id", "a", "b").collect()) == [(1, 1, None), (2, None, 0)]
 
 
+def test_a_plain_table_is_not_taken_over_as_a_loaded_one(spark, tmp_path):
+    folder = write_tables(tmp_path, job_links=[("1", "/a-1", "hr", 1, "url", 1001)], listing_pages=[])
+    with pytest.raises(ValueError, match="choose another target"):
+        collection.collect_links(spark, folder, target=folder)
+    assert len(read_table(folder, "job_links")) == 1
+
+
 def test_previews_hold_ten_rows(spark, odd_data, tmp_path):
     audits.table_profile(spark, odd_data, str(tmp_path))
     assert [len(read_table(tmp_path, f"{table}_preview")) for table in audits.RAW_STORES] == [10] * 4
