@@ -53,19 +53,19 @@ def collection_report(attempts: DataFrame) -> DataFrame:
     return attempts.select("job_link", "status", *reported)
 
 
-def offer_rows(offers: DataFrame) -> DataFrame:
-    """Parsed pages as rows of the offer store."""
-    return offers.select(*columns_of("raw_offers"))
+def offer_rows(offers: DataFrame, *carried: str) -> DataFrame:
+    """Parsed pages as rows of the offer store, after any ``carried`` columns."""
+    return offers.select(*carried, *columns_of("raw_offers"))
 
 
-def tag_rows(offers: DataFrame) -> DataFrame:
+def tag_rows(offers: DataFrame, *carried: str) -> DataFrame:
     """One row per tag of each parsed page, with its ``tag_no`` on the page."""
-    return pages.numbered_items(offers.select("job_id", "job_link", "tags"), "tags", "tag_no", "tag")
+    return pages.numbered_items(offers.select(*carried, "job_id", "job_link", "tags"), "tags", "tag_no", "tag")
 
 
-def equipment_rows(offers: DataFrame) -> DataFrame:
+def equipment_rows(offers: DataFrame, *carried: str) -> DataFrame:
     """Parsed pages as rows of the equipment store."""
-    return offers.select("job_id", "job_link", F.explode("equipment").alias("equipment"))
+    return offers.select(*carried, "job_id", "job_link", F.explode("equipment").alias("equipment"))
 
 
 def with_new_skill_ids(tags: DataFrame, raw_skills: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from skillharbor.sources.schemas import columns_of
 
 CATEGORY_PREFIX = "Kategoria:"
 REMOVED = "removed"
-OFFER_DETAILS = ("category", "seniority_label", "salary_low", "salary_high", "salary_mean")
+OFFER_DETAILS = ("collect_date", "category", "seniority_label", "salary_low", "salary_high", "salary_mean")
 
 
 def _has_salary() -> Column:
@@ -64,25 +64,20 @@ def page_changes(mart: DataFrame, offer_pages: DataFrame) -> DataFrame:
     return current.withColumn("outcome", outcome).drop("stored_date")
 
 
-def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
-    """The offer mart after ``page_changes``. A small set of changes is broadcast, and the mart never shuffles."""
-    untouched = lookup_join(mart, changes.select("job_link"), "job_link", "left_anti")
-    return untouched.unionByName(changes.where(F.col("outcome") != REMOVED).drop("outcome"))
-
-
 def describe_tags(distinct_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """The tags of offers in the mart ``offers``, with canonical skill, category, level and salary."""
+    """The tags of offers in the mart ``offers``, with canonical skill, date, category, level and salary."""
     with_skill = tags.with_skill(tags.keyed(distinct_tags), dim_skills).drop("tag_key", "listed")
     return lookup_join(with_skill, offers.select("job_link", *OFFER_DETAILS), "job_link")
 
 
 def _numbered(described: DataFrame, key_source: DataFrame) -> DataFrame:
     numbered = number_within(described, "job_link", ["skill", "skill_id"], "number", key_source)
-    return numbered.withColumn("job_skill_num", F.concat_ws("_", "job_id", "number")).select(*columns_of("skill_mart"))
+    labelled = numbered.withColumn("job_skill_num", F.concat_ws("_", "job_id", "number"))
+    return labelled.select(*columns_of("skill_mart"), "collect_date")
 
 
 def skill_mart(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """Each offer's distinct tags, described and numbered within their link."""
+    """Each offer's distinct tags, described and numbered within their link, with the offer's ``collect_date``."""
     return _numbered(describe_tags(tags.deduplicate(raw_skills), offers, dim_skills), raw_skills)
 
 
@@ -93,10 +88,8 @@ def first_seen_tags(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     return distinct.join(earlier, ["job_id", "lower_tag"], "left_anti").select(*arrived.columns)
 
 
-def merge_tags(mart: DataFrame, new_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """Add ``first_seen_tags`` to the skill mart. Only the links that gain a tag are shuffled and numbered anew."""
+def renumbered_links(mart: DataFrame, new_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
+    """The ``skill_mart`` rows, old and new, of just the links that gain one of the ``first_seen_tags``."""
     gaining = new_tags.select("job_link").distinct()
-    earlier = lookup_join(mart, gaining, "job_link", "left_semi").drop("job_skill_num")
-    changed = earlier.unionByName(describe_tags(new_tags, offers, dim_skills))
-    renumbered = _numbered(changed, earlier.select("job_link").union(new_tags.select("job_link")))
-    return renumbered.unionByName(lookup_join(mart, gaining, "job_link", "left_anti"))
+    own_tags = new_tags.unionByName(lookup_join(mart.select(*new_tags.columns), gaining, "job_link", "left_semi"))
+    return _numbered(describe_tags(own_tags, offers, dim_skills), own_tags)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skillharbor.operators import dashboards, marts, quality, star, tags
 from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import local_table, materialize, scratch_table
+from skillharbor.sources.monthly import MONTH, MonthlyTable, with_month
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
 
@@ -26,30 +27,41 @@ def _described_tags(inputs: Store) -> DataFrame:
     return marts.describe_tags(distinct_tags, _offer_mart(inputs), inputs.read("dim_skills"))
 
 
-def _publish(outputs: Store, table: str, frame: DataFrame, key: str) -> DataFrame:
+def _published(outputs: Store, mart: str) -> MonthlyTable:
+    """A mart, partitioned by the month in which its offers were collected."""
+    return MonthlyTable(outputs, mart, SCHEMAS[mart])
+
+
+def _skill_rows(skill_mart: DataFrame) -> DataFrame:
+    return with_month(skill_mart, "collect_date").drop("collect_date")
+
+
+def _keyed_by(frame: DataFrame, table: str, key: str) -> DataFrame:
+    """The frame, once ``key`` has proved to be filled and unique in it."""
     quality.require_none(quality.key_violations(frame, key, f"{table}.{key}"))
-    return outputs.replace(table, frame)
+    return frame
 
 
 def build_seniority_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the table that gives each scraped seniority text one of nine ordered labels."""
     outputs = Store.for_output(spark, target)
     dimension = marts.seniority_dimension(outputs.grown("raw_offers", Store(spark, source)))
-    return _publish(outputs, "seniority_dimension", dimension, "seniority")
+    return outputs.replace("seniority_dimension", _keyed_by(dimension, "seniority_dimension", "seniority"))
 
 
 def build_offer_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the offers that state a salary, with clean company, category, level and type of employment."""
     outputs = Store.for_output(spark, target)
     mart = marts.offer_mart(outputs.grown("raw_offers", Store(spark, source)))
-    return _publish(outputs, "offer_mart", mart, "job_link")
+    checked = _keyed_by(mart, "offer_mart", "job_link")
+    return _published(outputs, "offer_mart").replace(with_month(checked, "collect_date"))
 
 
 def build_skill_dictionary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the canonical skill of every tag that was ever collected."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     lookup = tags.skill_lookup(outputs.grown("raw_skills", inputs), inputs.read("dim_skills"))
-    return _publish(outputs, "skill_lookup", materialize(lookup), "tag_key")
+    return outputs.replace("skill_lookup", _keyed_by(materialize(lookup), "skill_lookup", "tag_key"))
 
 
 def build_skill_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -64,18 +76,20 @@ def build_skill_mart(spark: SparkSession, source: str, target: str | None = None
             quality.orphan_keys(mart, offers, "job_link", "skill_mart.job_link"),
             quality.orphan_keys(tags.keyed(mart), lookup, "tag_key", "skill_mart.tag"),
         )
-        return outputs.replace("skill_mart", mart)
+        return _published(outputs, "skill_mart").replace(_skill_rows(mart))
 
 
 def upsert_offer_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the fetched pages to the published offer mart, and return it with each row's outcome."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
-    published = outputs.create("offer_mart", _offer_mart(inputs))
-    changes = outputs.replace("offer_mart_changes", marts.page_changes(published, inputs.read("offer_pages")))
-    merged = marts.apply_changes(published, changes)
-    quality.require_none(quality.key_violations(merged, "job_link", "offer_mart.job_link"))
-    written = outputs.rewrite("offer_mart", merged)
-    return lookup_join(written, changes.select("job_link", "outcome"), "job_link", "left").fillna({"outcome": "kept"})
+    table = _published(outputs, "offer_mart")
+    if not table.exists():
+        build_offer_mart(spark, source, outputs.folder)
+    changes = outputs.replace("offer_mart_changes", marts.page_changes(table.read(), inputs.read("offer_pages")))
+    # The changes replace every stored row of their links, so the key stays unique if it is unique among them.
+    rows = _keyed_by(changes, "offer_mart", "job_link").where(F.col("outcome") != marts.REMOVED).drop("outcome")
+    merged = table.upsert(with_month(rows, "collect_date"), "job_link", dropped=changes)
+    return lookup_join(merged, changes.select("job_link", "outcome"), "job_link", "left").fillna({"outcome": "kept"})
 
 
 def load_new_tags(spark: SparkSession, source: str, target: str, up_to: int | None = None) -> DataFrame:
@@ -100,7 +114,8 @@ def load_new_tags(spark: SparkSession, source: str, target: str, up_to: int | No
         load = Row(load_no=progress.next_load(), first_id=first_id, last_id=last_id)
         progress.write(load.load_no, local_table(spark, [load], progress.schema))
         _merge_tag_load(inputs, outputs, load)
-    return outputs.create("skill_mart", local_table(spark, [], SCHEMAS["skill_mart"]))
+    table = _published(outputs, "skill_mart")
+    return table.read().drop(MONTH) if table.exists() else local_table(spark, [], table.schema)
 
 
 def _done_marker(load: Row) -> str:
@@ -113,12 +128,12 @@ def _merge_tag_load(inputs: Store, outputs: Store, load: Row) -> None:
     arrived = outputs.grown("raw_skills", inputs).where(F.col("skill_id").between(load.first_id, load.last_id))
     new_tags = seen.write(load.load_no, marts.first_seen_tags(arrived, seen.read(before=load.load_no)))
     offers, dictionary = marts.offer_mart(outputs.grown("raw_offers", inputs)), inputs.read("dim_skills")
+    table = _published(outputs, "skill_mart")
     if load.load_no == 0:
-        outputs.replace("skill_mart", marts.skill_mart(new_tags, offers, dictionary))
+        table.replace(_skill_rows(marts.skill_mart(new_tags, offers, dictionary)))
     else:
-        outputs.recover("skill_mart")
-        earlier = outputs.read("skill_mart").where(F.col("skill_id") < load.first_id)
-        outputs.rewrite("skill_mart", marts.merge_tags(earlier, new_tags, offers, dictionary))
+        earlier = table.read().where(F.col("skill_id") < load.first_id)
+        table.upsert(_skill_rows(marts.renumbered_links(earlier, new_tags, offers, dictionary)), "job_link")
     outputs.mark(_done_marker(load))
 
 
@@ -166,8 +181,9 @@ def export_star_csv(spark: SparkSession, source: str, target: str | None = None)
     Marts that are published in the target folder are used; otherwise they are derived from the source.
     """
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
-    if outputs.has("offer_mart") and outputs.has("skill_mart"):
-        offer_mart, skill_mart = outputs.read("offer_mart"), outputs.read("skill_mart")
+    published = [_published(outputs, mart) for mart in ("offer_mart", "skill_mart")]
+    if all(table.exists() for table in published):
+        offer_mart, skill_mart = (table.read() for table in published)
     else:
         offer_mart = _offer_mart(inputs)
         skill_mart = materialize(_described_tags(inputs).select("job_link", "tag", "skill"))

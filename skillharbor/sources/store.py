@@ -16,7 +16,7 @@ from skillharbor.sources.schemas import SCHEMAS, columns_of
 LOAD = "load"
 
 
-def _overwriting(frame: DataFrame) -> DataFrameWriter:
+def overwriting(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole folder and marks it complete, whatever the cluster's defaults."""
     return (
         frame.write.mode("overwrite")
@@ -25,6 +25,13 @@ def _overwriting(frame: DataFrame) -> DataFrameWriter:
     )
 
 
+def marked_partitions(spark: SparkSession, folder: str, column: str, marker: str) -> list[int]:
+    """The values, in order, of the partitions ``column=value`` of a folder that hold a marker file."""
+    files, pattern = hadoop_path(spark, f"{folder}/{column}=*/{marker}")
+    partitions = (found.getPath().getParent().getName() for found in files.globStatus(pattern) or [])
+    return sorted(int(partition.removeprefix(f"{column}=")) for partition in partitions)
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder in which the table ``name`` is the Parquet file or directory ``name.parquet``."""
@@ -69,7 +76,7 @@ class Store:
 
     def replace(self, table: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table in place of an earlier one and return the written rows."""
-        _overwriting(frame).parquet(self.path(table), partitionBy=partition_by)
+        overwriting(frame).parquet(self.path(table), partitionBy=partition_by)
         return self.read(table, frame.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> dict[str, DataFrame]:
@@ -79,21 +86,7 @@ class Store:
 
     def create(self, table: str, frame: DataFrame) -> DataFrame:
         """Write a table unless a complete one exists, and return the stored rows."""
-        return self.read(table, frame.schema) if self.recover(table) else self.replace(table, frame)
-
-    def rewrite(self, table: str, frame: DataFrame) -> DataFrame:
-        """Replace a table by rows that were derived from it.
-
-        The rows are staged beside the table first, so one complete copy exists at every moment.
-        """
-        return self.replace(table, self.replace(f"{table}.staged", frame))
-
-    def recover(self, table: str) -> bool:
-        """Finish a ``rewrite`` that was stopped half-way, and tell whether the table is complete."""
-        staged = f"{table}.staged"
-        if not self.has(table) and self.has(staged):
-            self.replace(table, self.spark.read.parquet(self.path(staged)))
-        return self.has(table)
+        return self.read(table, frame.schema) if self.has(table) else self.replace(table, frame)
 
     def loads(self, table: str, schema: str | None = None) -> LoadedTable:
         """A table of this store that grows by numbered loads."""
@@ -117,10 +110,14 @@ class LoadedTable:
     path: str
     schema: str | None = None
 
+    def mark(self, load: int, marker: str) -> None:
+        Store(self.spark, self._folder(load)).mark(marker)
+
+    def marked_loads(self, marker: str) -> list[int]:
+        return marked_partitions(self.spark, self.path, LOAD, marker)
+
     def complete_loads(self) -> list[int]:
-        files, pattern = hadoop_path(self.spark, f"{self.path}/{LOAD}=*/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or [])
-        return sorted(int(folder.removeprefix(f"{LOAD}=")) for folder in folders)
+        return self.marked_loads("_SUCCESS")
 
     def next_load(self) -> int:
         return max(self.complete_loads(), default=-1) + 1
@@ -128,7 +125,7 @@ class LoadedTable:
     def write(self, load: int, frame: DataFrame) -> DataFrame:
         """Store a load, matching its columns by name, and return the written rows."""
         aligned = frame.to(StructType.fromDDL(self.schema).toNullable()) if self.schema else frame
-        _overwriting(aligned).parquet(self._folder(load))
+        overwriting(aligned).parquet(self._folder(load))
         return self.spark.read.schema(aligned.schema).parquet(self._folder(load))
 
     def write_all(self, frames: Sequence[DataFrame]) -> None:
@@ -148,7 +145,10 @@ class LoadedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete loads, or of those numbered below ``before``."""
-        folders = [self._folder(load) for load in self.complete_loads() if before is None or load < before]
+        return self.read_loads([load for load in self.complete_loads() if before is None or load < before])
+
+    def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        folders = [self._folder(load) for load in loads]
         if not self.schema:
             return self.spark.read.parquet(*folders, mergeSchema=True)
         if not folders:

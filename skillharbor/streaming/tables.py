@@ -6,6 +6,9 @@ later files. No watermark is set, because a row must count however late it comes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,19 @@ from skillharbor.functions import links
 from skillharbor.operators import collection, marts, pages, tags
 from skillharbor.operators.listings import FETCH_ORDER
 from skillharbor.operators.skew import first_per_key, last_per_key
-from skillharbor.runtime import concurrently, scratch_table
+from skillharbor.runtime import concurrently, local_table, scratch_table
+from skillharbor.sources.monthly import MONTH, MonthlyTable, with_month
 from skillharbor.sources.schemas import SCHEMAS
-from skillharbor.sources.store import Store
+from skillharbor.sources.store import LoadedTable, Store
 from skillharbor.streaming.files import Feed
 
+INGESTED_SCHEMAS = {
+    "offers": f"fetched_at timestamp_ntz, fetch_id bigint, {SCHEMAS['raw_offers']}",
+    "tags": "job_id string, job_link string, tag_no int, tag string",
+    "equipment": SCHEMAS["raw_equipment"],
+    "rejected_pages": "fetched_at timestamp_ntz, fetch_id bigint, job_link string, reason string",
+}
+DISCOVERED_SCHEMA = "job_id string, job_link string, first_seen date, last_seen date, n_pages bigint"
 ANSWERS_SCHEMA = "profile_id bigint, reach double, best_skill string, best_reach double"
 
 
@@ -28,48 +39,69 @@ def _checkpoint(outputs: Store, name: str) -> str:
     return outputs.location(f"_checkpoints/{name}")
 
 
+@contextmanager
+def _unpublished(log: LoadedTable) -> Iterator[DataFrame]:
+    """The logged batches that have not been published; they count as published once the block ends."""
+    loads = sorted(set(log.complete_loads()) - set(log.marked_loads("_PUBLISHED")))
+    yield log.read_loads(loads)
+    for load in loads:
+        log.mark(load, "_PUBLISHED")
+
+
 def _keep_summary(feed: Feed, summary: DataFrame, outputs: Store, table: str) -> DataFrame:
     """Replace a small table by the complete state of a streaming aggregation after every batch."""
     feed.drain(summary, "complete", _checkpoint(outputs, table), lambda state, _: outputs.replace(table, state))
-    return outputs.create(table, outputs.spark.createDataFrame([], summary.schema))
+    return outputs.create(table, local_table(outputs.spark, [], summary.schema.toDDL()))
+
+
+def _decisive_pages(parsed: DataFrame) -> DataFrame:
+    """Each link's earliest titled page, and each untitled page once."""
+    return first_per_key(parsed, ["job_link", F.when(F.isnull("title"), F.col("fetch_id"))], FETCH_ORDER)
 
 
 def ingest_offers(offer_pages: Feed, outputs: Store) -> dict[str, DataFrame]:
     """Keep ``offers``, ``tags``, ``equipment`` and ``rejected_pages``; a link's earliest titled page counts.
 
-    A batch is parsed once into a log that holds its best page per link and its rejects. The tables are
-    published from that log, so an early page that arrives late replaces the one taken before.
+    A batch is parsed once into a log. The new batches are then merged into the four tables together,
+    so an early page that arrives late replaces the offer, tags and equipment taken before.
     """
 
     def parsed(batch: DataFrame) -> DataFrame:
         return pages.parse(pages.identify(batch))
 
-    def reduced(rows: DataFrame) -> DataFrame:
-        """Each link's earliest titled page, and each untitled page once."""
-        return first_per_key(rows, ["job_link", F.when(F.isnull("title"), F.col("fetch_id"))], FETCH_ORDER)
-
     def write(batch: DataFrame, number: int) -> None:
-        log.write(number, reduced(parsed(batch)))
+        log.write(number, _decisive_pages(parsed(batch)))
 
     log = outputs.loads("parsed_pages", parsed(offer_pages.rows).schema.toDDL())
     offer_pages.drain(offer_pages.rows, "append", _checkpoint(outputs, "offers"), write)
-    with scratch_table(reduced(log.read())) as current:
-        offers, untitled = current.where(F.isnotnull("title")), current.where(F.isnull("title"))
-        return outputs.replace_all(
-            {
-                "offers": offers.drop("tags", "equipment"),
-                "tags": collection.tag_rows(offers),
-                "equipment": collection.equipment_rows(offers),
-                "rejected_pages": untitled.select(*FETCH_ORDER, "job_link", F.lit("no_title").alias("reason")),
-            }
-        )
+    with _unpublished(log) as logged, scratch_table(with_month(_decisive_pages(logged), "collect_date")) as arrived:
+        return _publish_pages(arrived, outputs)
+
+
+def _publish_pages(arrived: DataFrame, outputs: Store) -> dict[str, DataFrame]:
+    """Merge pages into the tables. The offers, which decide what a page replaces, are written last."""
+    tables = {name: MonthlyTable(outputs, name, schema) for name, schema in INGESTED_SCHEMAS.items()}
+    winners, untitled = arrived.where("title is not null"), arrived.where("title is null")
+    if tables["offers"].exists():
+        taken = tables["offers"].read().select("job_link", F.struct(*FETCH_ORDER).alias("taken"))
+        is_earliest = F.isnull("taken") | (F.struct(*FETCH_ORDER) <= F.col("taken"))
+        winners = winners.join(taken, "job_link", "left").where(is_earliest)
+    rejects = untitled.select(*FETCH_ORDER, "job_link", F.lit("no_title").alias("reason"), MONTH)
+    others = concurrently(
+        outputs.spark,
+        lambda: tables["tags"].upsert(collection.tag_rows(winners, MONTH), "job_link", dropped=winners),
+        lambda: tables["equipment"].upsert(collection.equipment_rows(winners, MONTH), "job_link", dropped=winners),
+        lambda: tables["rejected_pages"].upsert(rejects, "fetch_id"),
+    )
+    offers = tables["offers"].upsert(collection.offer_rows(winners, *FETCH_ORDER, MONTH), "job_link")
+    return dict(zip(tables, [offers, *others], strict=True))
 
 
 def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``discovered_offers``: the ids that the link store lacks, with when and how often they were listed.
 
     The stream's state holds the fetches seen and the figures per id. A batch logs only the ids that it
-    changed, and the table is published from each id's latest entry.
+    changed, and each id's latest entry is merged into the table.
     """
     hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
     day = F.to_date("fetched_at").alias("day")
@@ -85,15 +117,18 @@ def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) ->
         F.max("day").alias("last_seen"),
         F.count("*").alias("n_pages"),
     )
-    log = outputs.loads("link_sightings", f"{seen.schema.toDDL()}, batch bigint")
+    log = outputs.loads("link_sightings", f"{DISCOVERED_SCHEMA}, batch bigint")
 
     def write(changed: DataFrame, number: int) -> None:
         log.write(number, changed.withColumn("batch", F.lit(number)))
 
     listing_pages.drain(seen, "update", _checkpoint(outputs, "links"), write)
-    latest = last_per_key(log.read(), ["job_id"], ["batch"]).drop("batch")
-    unknown = latest.join(job_links.select("job_id").distinct(), "job_id", "left_anti")
-    return outputs.replace("discovered_offers", unknown)
+    table = MonthlyTable(outputs, "discovered_offers", DISCOVERED_SCHEMA)
+    stored_ids = job_links.select("job_id").distinct()
+    stored_since = table.read().join(stored_ids, "job_id", "left_semi") if table.exists() else None
+    with _unpublished(log) as logged:
+        unknown = last_per_key(logged, ["job_id"], ["batch"]).drop("batch").join(stored_ids, "job_id", "left_anti")
+        return table.upsert(with_month(unknown, "first_seen"), "job_id", dropped=stored_since)
 
 
 def count_skill_demand(raw_skills: Feed, dim_skills: DataFrame, outputs: Store) -> DataFrame:
@@ -114,9 +149,9 @@ def summarize_weeks(raw_offers: Feed, outputs: Store) -> DataFrame:
 
 
 def answer_profiles(user_profiles: Feed, index: MarketIndex, outputs: Store) -> DataFrame:
-    """Keep ``answers`` and ``rejected_profiles``. A profile that is sent again gets no second row."""
+    """Keep ``answers`` and ``unanswerable_profiles``. A profile that is sent again gets no second row."""
     answers = outputs.loads("answers", ANSWERS_SCHEMA)
-    rejects = outputs.loads("rejected_profiles", f"{SCHEMAS['user_profiles']}, reason string")
+    rejects = outputs.loads("unanswerable_profiles", f"{SCHEMAS['user_profiles']}, reason string")
 
     def write(batch: DataFrame, number: int) -> None:
         arrived = batch.dropDuplicates(["profile_id"])

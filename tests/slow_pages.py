@@ -21,7 +21,7 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         values = dict(attrs)
         steps = {tag, f"#{values.get('id')}", *(f".{name}" for name in (values.get("class") or "").split())}
-        element = {"tag": tag, "attributes": values, "steps": steps, "ancestors": list(self.open), "text": ""}
+        element = {"tag": tag, "attributes": values, "steps": steps, "ancestors": list(self.open), "text": []}
         self.elements.append(element)
         if tag not in ("br", "img", "meta", "link", "hr", "input"):
             self.open.append(element)
@@ -32,8 +32,9 @@ class Page(HTMLParser):
             del self.open[places[-1] :]
 
     def handle_data(self, data):
+        escaped = html.escape(data, quote=False)
         for element in self.open:
-            element["text"] += html.escape(data, quote=False)
+            element["text"].append(escaped)
 
     def hrefs(self) -> list[str]:
         anchors = (element["attributes"] for element in self.elements if element["tag"] == "a")
@@ -45,7 +46,7 @@ class Page(HTMLParser):
                 return False
             return len(steps) == 1 or any(matches(outer, steps[:-1]) for outer in element["ancestors"])
 
-        return [found["text"] for found in self.elements if matches(found, selector.split())]
+        return ["".join(found["text"]) for found in self.elements if matches(found, selector.split())]
 
     def pieces(self, selector: str) -> list[str]:
         return [clean(piece) for text in self.texts(selector) for piece in text.split(",") if clean(piece)]

@@ -42,8 +42,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 
 def read_table(folder: str | Path, table: str) -> list[dict]:
-    """A table's rows as any Parquet reader sees them."""
-    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+    """A table's rows as any Parquet reader sees them, without the columns that name its partitions."""
+    return pq.read_table(Path(folder) / f"{table}.parquet", partitioning=None).to_pylist()
 
 
 def run_sql(folder: str, sql: str) -> list[dict]:

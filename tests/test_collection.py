@@ -11,15 +11,11 @@ from tests.support import assert_same_rows, grouped, pick, read_table, records,
 STORES = ("raw_offers", "raw_skills", "raw_equipment")
 
 
-def stored(folder, table: str) -> list[dict]:
-    return pick(read_table(folder, table), *columns_of(table))
-
-
 def collect_slowly(folder: str) -> tuple[list[dict], dict[str, list[dict]]]:
     """The report and the three grown stores, link by link."""
     pages = slow_pages.parse_all(read_table(folder, "offer_pages"))
     titled, fetched = slow_pages.earliest_titled(pages), grouped(pages, "job_link")
-    tables = {table: stored(folder, table) for table in STORES}
+    tables = {table: read_table(folder, table) for table in STORES}
     held, skill_id = grouped(tables["raw_offers"], "job_link"), max(row["skill_id"] for row in tables["raw_skills"])
     report = []
     for link in sorted(row["job_link"] for row in run_sql(folder, collection_sql.BUILD_LINK_WORKLIST)):
@@ -44,7 +40,7 @@ def test_links_are_appended_once_despite_a_stop_and_a_rerun(spark, odd_data, tmp
     appended = records(collection.collect_links(spark, odd_data, str(tmp_path)))
     assert appended
     assert collection.collect_links(spark, odd_data, str(tmp_path)).isEmpty()
-    assert_same_rows(stored(tmp_path, "job_links"), stored(odd_data, "job_links") + appended)
+    assert_same_rows(read_table(tmp_path, "job_links"), read_table(odd_data, "job_links") + appended)
 
 
 def test_the_worklist_comes_with_its_audit(spark, odd_data, tmp_path):
@@ -61,7 +57,7 @@ def test_offers_are_collected(spark, request, tables, tmp_path):
     report, grown = collect_slowly(folder)
     assert_same_rows(records(collection.collect_offers(spark, folder, str(tmp_path))), report)
     for table in STORES:
-        assert_same_rows(stored(tmp_path, table), grown[table])
+        assert_same_rows(read_table(tmp_path, table), grown[table])
     failed = [{"job_link": row["job_link"], "reason": row["status"]} for row in report if row["status"] != "stored"]
     assert_same_rows(pick(read_table(tmp_path, "failed_links"), "job_link", "reason"), failed)
 
@@ -73,7 +69,7 @@ def test_a_restart_between_the_writes_neither_loses_nor_repeats_rows(spark, odd_
     collection.collect_offers(spark, odd_data, str(tmp_path))
     assert collection.collect_offers(spark, odd_data, str(tmp_path)).where("status = 'stored'").isEmpty()
     for table, rows in collect_slowly(odd_data)[1].items():
-        assert_same_rows(stored(tmp_path, table), rows)
+        assert_same_rows(read_table(tmp_path, table), rows)
 
 
 def test_rows_are_appended_by_column_name(spark, odd_data, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 
 from skillharbor.operators.quality import ConstraintError
 from skillharbor.plans import marts, marts_sql
+from skillharbor.sources.monthly import MonthlyTable
 from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.star import Star
 from skillharbor.sources.store import Store
@@ -74,7 +75,7 @@ def test_pages_are_merged_into_the_offer_mart(spark, request, tables, tmp_path):
 
 def test_a_stopped_or_replayed_merge_leaves_the_same_mart(spark, odd_data, tmp_path):
     target, expected = str(tmp_path / "target"), pick(merge_slowly(odd_data, tmp_path), *columns_of("offer_mart"))
-    with stopping_at(Store, "replace", lambda store, table, *_: table.endswith("staged"), after=True):
+    with stopping_at(MonthlyTable, "_copy_in", lambda table, month: month == 202401):
         marts.upsert_offer_mart(spark, odd_data, target)
     for _ in range(2):
         marts.upsert_offer_mart(spark, odd_data, target)

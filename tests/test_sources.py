@@ -11,9 +11,10 @@ from skillharbor.functions.text import flag_column, flagged_name
 from skillharbor.plans import audits, collection, extraction
 from skillharbor.sources.csv_files import read_csv, write_csv
 from skillharbor.sources.database import Database
+from skillharbor.sources.monthly import MonthlyTable
 from skillharbor.sources.store import Store
 from tests.odd_tables import INFINITY, NAN, offer_html
-from tests.support import assert_same_rows, read_table, records, write_tables
+from tests.support import assert_same_rows, read_table, records, stopping_at, write_tables
 
 # Texts that are made up to trip writers and readers.
 AWKWARD_TEXTS = [
@@ -53,13 +54,36 @@ def test_page_files_are_imported_once(spark, tmp_path):
     assert headers.collect() == [("/pl/job/dev-ab12", "ab12", "Inżynier")]
 
 
-def test_a_rewrite_that_died_while_replacing_the_table_is_recovered(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    store.rewrite("numbers", store.replace("numbers", spark.range(3)).where("id > 0"))
-    with pytest.raises(Exception, match="lost executor"):
-        store.replace("numbers", spark.range(1).selectExpr("cast(raise_error('lost executor') as bigint) as id"))
-    assert not store.has("numbers")
-    assert sorted(store.create("numbers", spark.range(9)).collect()) == [(1,), (2,)]
+@pytest.fixture
+def monthly(spark, tmp_path):
+    table = MonthlyTable(Store(spark, str(tmp_path)), "letters", "key string, value int")
+    table.replace(letters(spark, ("old", 1, 1), ("moves", 1, 2), ("moves", 2, 2), ("goes", 1, 3), ("stays", 1, 3)))
+    return table
+
+
+def letters(spark, *rows: tuple):
+    return runtime.local_table(spark, rows, "key string, value int, month int")
+
+
+def test_an_upsert_writes_only_the_months_that_it_touches(spark, monthly, tmp_path):
+    untouched = [path for path in monthly.read().inputFiles() if "month=1" in path]
+    monthly.upsert(letters(spark, ("moves", 3, 4)), "key", dropped=letters(spark, ("goes", 0, 0)))
+    assert sorted(monthly.read().collect()) == [("moves", 3, 4), ("old", 1, 1), ("stays", 1, 3)]
+    assert set(untouched) <= set(monthly.read().inputFiles())
+    assert len(read_table(tmp_path, "letters")) == 3
+
+
+def test_an_upsert_that_died_while_copying_is_finished_by_the_next_read(spark, monthly):
+    with stopping_at(MonthlyTable, "_copy_in", lambda table, month: month == 4):
+        monthly.upsert(letters(spark, ("moves", 3, 4)), "key")
+    assert monthly.read().where("key = 'moves'").collect() == [("moves", 3, 4)]
+
+
+def test_an_unfinished_upsert_does_not_outlive_a_replacement(spark, monthly):
+    with stopping_at(MonthlyTable, "_copy_in", lambda *_: True):
+        monthly.upsert(letters(spark, ("moves", 3, 4)), "key")
+    monthly.replace(letters(spark, ("new", 1, 2)))
+    assert monthly.read().collect() == [("new", 1, 2)]
 
 
 def test_a_table_without_a_schema_gains_columns_as_nulls(spark, tmp_path):
