@@ -10,69 +10,26 @@ number of fits advance in the same jobs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.functions.batches import IdLists
-from skillharbor.functions.literals import constant
-from skillharbor.functions.seniority import LEVELS
-from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models.splitting import Splitter, Tree, TreeSettings, grow_ensemble, leaves
 from skillharbor.operators.skew import spread
-from skillharbor.runtime import materialize
 
 REGION_ROWS = 50_000
 MAX_TRUNK_NODES = 4_000_000
 REGIONS_PER_TASK = 4
-# Salaries are summed in multiples of 1/1024, which add up exactly in any order.
-SALARY_STEPS = 1024
 SEED = 10
 
-NODE = np.dtype(
-    [("fit", "i4"), ("depth", "i4"), ("rows", "i8"), ("question", "i4"), ("child", "i4"), ("gain", "f8")]
-)
-_SUMS = ("rows", "weight", "total")
-
-
-class Questions(NamedTuple):
-    """The yes/no questions that trees may ask: a row's ``yes`` answers, and each question's feature."""
-
-    yes: Column
-    owners: np.ndarray
-
-    @classmethod
-    def about_skills(cls, vocabulary: Vocabulary) -> Questions:
-        """One question per skill and per cut between two levels, with features as in ``vocabulary.features``."""
-        cuts, middle = LEVELS[:-1], LEVELS[len(LEVELS) // 2]
-        # A cut asks whether the level lies on its far side from the middle, which keeps "yes" rare.
-        by_level = [
-            [number for number, cut in enumerate(cuts, len(vocabulary)) if (level > cut) != (middle > cut)]
-            for level in LEVELS
-        ]
-        level_answers = F.get(constant(by_level, "array<array<int>>"), F.col("seniority") - LEVELS[0])
-        owners = np.array([*range(1, len(vocabulary) + 1), *(0 for _ in cuts)])
-        return cls(F.concat(vocabulary.ids(F.col("skills")), level_answers), owners)
-
-    @classmethod
-    def about_numbers(cls, values: Column, cuts: np.ndarray) -> Questions:
-        """Whether each of the centred ``values`` lies beyond each cut in its row of ``cuts``, seen from 0."""
-        numbered = np.arange(cuts.size).reshape(cuts.shape)
-        # The cuts ascend, so the number of them below a value fixes all its answers.
-        answers = [
-            [ids[(np.arange(len(row)) < below) == (row >= 0)].tolist() for below in range(len(row) + 1)]
-            for row, ids in zip(cuts, numbered, strict=True)
-        ]
-
-        def yes(value: Column, feature: Column) -> Column:
-            below = F.size(F.filter(constant(cuts.tolist(), "array<array<double>>")[feature], lambda cut: cut < value))
-            return constant(answers, "array<array<array<int>>>")[feature][below]
-
-        return cls(F.flatten(F.transform(values, yes)), np.repeat(np.arange(len(cuts)), cuts.shape[1]))
+# The trunks of all fits are one array of these nodes, with fit number n rooted at node n. ``child`` is
+# the "no" child, which the "yes" child follows, and is 0 for a region.
+NODE = np.dtype([("fit", "i4"), ("depth", "i4"), ("rows", "i8"), ("question", "i4"), ("child", "i4"), ("gain", "f8")])
 
 
 @dataclass(frozen=True)
@@ -85,18 +42,17 @@ class Fit:
     seed: int = SEED
 
     def splitter(self, owners: np.ndarray, node: np.void) -> Splitter:
+        """A splitter whose random draws follow from the seed and the node, not from the task that runs it."""
         features = np.unique(owners) if self.features is None else list(self.features)
         return Splitter(self.settings, owners, features, (self.seed, node["depth"], node["rows"]))
 
     def depth_below(self, node: np.void) -> int:
         """A forest's depth limit includes its trunk. Boosting treats each region as a market of its own."""
-        return self.settings.max_depth - (0 if self.settings.learning_rate else int(node["depth"]))
+        return self.settings.max_depth - (0 if self.settings.is_boosted else int(node["depth"]))
 
     def for_trunk(self) -> Fit:
         """All stages of a boosted model live with one trunk, so its splits consider every feature."""
-        if not self.settings.learning_rate:
-            return self
-        return Fit(TreeSettings(1, self.settings.max_depth, min_leaf=self.settings.min_leaf), features=self.features)
+        return replace(self, settings=replace(self.settings, split_features=None)) if self.settings.is_boosted else self
 
 
 class Region(NamedTuple):
@@ -114,16 +70,8 @@ class Region(NamedTuple):
         return self.held_squares.sum() + predicted @ (self.held_weight * predicted - 2 * self.held_total)
 
 
-def training_rows(offers: DataFrame, questions: Questions, part: Column | None = None) -> DataFrame:
-    """Collapse the offers of each integer ``part`` that give the same answers, however many they are."""
-    salary = F.rint(F.col("salary_mean") * SALARY_STEPS) / SALARY_STEPS
-    alike = offers.groupBy((F.lit(0) if part is None else part).alias("part"), questions.yes.alias("yes"))
-    sums = F.sum(F.lit(1.0)).alias("weight"), F.sum(salary).alias("total"), F.sum(salary * salary).alias("squares")
-    return materialize(alike.agg(*sums))
-
-
 def regions_of(trunk: np.ndarray, answers: np.ndarray) -> Iterator[np.ndarray]:
-    """For each fit in turn, the trunk leaf of every row of answers. A fit's root has the fit's number."""
+    """For each fit in turn, the region of every row of answers."""
     for root in np.flatnonzero(trunk["depth"] == 0):
         yield leaves(trunk["question"], trunk["child"], answers, [root])[0]
 
@@ -140,66 +88,81 @@ def place(rows: DataFrame, trunk: np.ndarray, width: int, wanted: np.ndarray | N
     return rows.mapInArrow(route, rows.withColumn("region", F.lit(None).cast("int")).schema)
 
 
-def grow_trunk(rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], region_rows: int) -> np.ndarray:
-    """Split every node that has more than ``region_rows`` rows, as far as the fits' settings allow."""
-    trunk = np.zeros(len(fits), NODE)
-    trunk["fit"], trunk["rows"] = range(len(fits)), rows.count()
-    settled = 0
-    while True:
-        crowded = settled + np.flatnonzero(trunk["rows"][settled:] > region_rows)
-        splittable = [number for number in crowded if fits[trunk["fit"][number]].depth_below(trunk[number]) > 0]
-        if not splittable:
-            return trunk
-        if len(trunk) + 2 * len(splittable) > MAX_TRUNK_NODES:
-            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; raise region_rows above {region_rows}")
-        settled = len(trunk)
-        splits = _best_splits(rows, trunk, splittable, owners, fits).toArrow().sort_by("region")
-        parents, questions, gains, yes_rows = (column.to_numpy() for column in splits.columns)
-        children = np.repeat(trunk[parents], 2)
-        children["depth"] += 1
-        children["rows"][::2] -= yes_rows
-        children["rows"][1::2] = yes_rows
-        trunk["question"][parents], trunk["gain"][parents] = questions, gains
-        trunk["child"][parents] = settled + 2 * np.arange(len(parents))
-        trunk = np.concatenate([trunk, children])
-
-
-def _best_splits(
-    rows: DataFrame, trunk: np.ndarray, nodes: Sequence[int], owners: np.ndarray, fits: Sequence[Fit]
-) -> DataFrame:
-    """One row for each of the nodes that can be split: its question, the gain, and the rows that say yes."""
-    width, wanted = len(owners), np.isin(np.arange(len(trunk)), nodes)
+def _summed(frame: DataFrame, *keys: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.columns if name not in keys))
+
+
+def _yes_sums(rows: DataFrame, trunk: np.ndarray, nodes: Sequence[int], width: int, fits: Sequence[Fit]) -> DataFrame:
+    """Per node and question: the rows that say yes, and the weight and total of those that are not held out.
+
+    The extra question number ``width``, to which every row says yes, holds the sums of the whole node.
+    """
+    is_wanted = np.isin(np.arange(len(trunk)), nodes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per node and question within a batch. The extra last question stands for the whole node."""
         for batch in batches:
             yes = IdLists(batch["yes"], width)
             part, weight, total = (batch[name].to_numpy() for name in ("part", "weight", "total"))
-            for fit, regions in zip(fits, regions_of(trunk, yes.dense()), strict=True):
-                inside = np.flatnonzero(wanted[regions])
-                ids, positions = yes.entries(inside)
-                source, question = np.r_[inside[positions], inside], np.r_[ids, np.full(len(inside), width)]
-                cells, cell, counts = np.unique(
-                    regions[source] * (width + 1) + question, return_inverse=True, return_counts=True
-                )
-                sums = (np.bincount(cell, (values * (part != fit.held_out))[source]) for values in (weight, total))
-                if len(cells):
-                    columns = [*divmod(cells, width + 1), counts, *sums]
-                    yield pa.record_batch(columns, names=["region", "question", *_SUMS])
+            for fit, node in zip(fits, regions_of(trunk, yes.dense()), strict=True):
+                inside = np.flatnonzero(is_wanted[node])
+                questions, positions = yes.entries(inside)
+                row = np.concatenate([inside[positions], inside])
+                fitted = part[row] != fit.held_out
+                answers = {
+                    "node": node[row],
+                    "question": np.concatenate([questions, np.full_like(inside, width)]),
+                    "weight": weight[row] * fitted,
+                    "total": total[row] * fitted,
+                    "rows": np.ones_like(row),
+                }
+                cells = pa.table(answers).group_by(["node", "question"], use_threads=False)
+                sums = cells.aggregate([("weight", "sum"), ("total", "sum"), ("rows", "sum")])
+                yield from sums.rename_columns(list(answers)).to_batches()
+
+    schema = "node bigint, question bigint, weight double, total double, rows bigint"
+    return _summed(spread(rows).mapInArrow(add_up, schema), "node", "question")
+
+
+def _best_splits(yes_sums: DataFrame, trunk: np.ndarray, owners: np.ndarray, fits: Sequence[Fit]) -> DataFrame:
+    """One row for each node that can be split: its question, the gain, and the rows that say yes."""
 
     def choose(key: tuple, cells: pa.Table) -> pa.Table:
-        number, sums = key[0].as_py(), np.zeros((3, 1, width + 1))
+        node, sums = key[0].as_py(), np.zeros((3, 1, len(owners) + 1))
         sums[:, 0, cells["question"].to_numpy()] = [cells[name].to_numpy() for name in ("weight", "total", "rows")]
-        splitter = fits[trunk["fit"][number]].for_trunk().splitter(owners, trunk[number])
-        question, gain = splitter.choose(sums[:2, :, width], sums[:2, :, :width])
-        yes_rows = sums[2, 0, question].astype(int)
-        return pa.table({"region": [number], "question": question, "gain": gain, "rows": yes_rows})
+        splitter = fits[trunk["fit"][node]].for_trunk().splitter(owners, trunk[node])
+        question, gain = splitter.choose(sums[:2, :, -1], sums[:2, :, :-1])
+        return pa.table({"node": [node], "question": question, "gain": gain, "rows": sums[2, 0, question].astype(int)})
+
+    schema = "node bigint, question bigint, gain double, rows bigint"
+    return yes_sums.groupBy("node").applyInArrow(choose, schema).where("gain > 0")
 
-    cell_schema = "region bigint, question bigint, rows bigint, weight double, total double"
-    partial = spread(rows, "yes").mapInArrow(add_up, cell_schema)
-    cells = partial.groupBy("region", "question").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    splits = cells.groupBy("region").applyInArrow(choose, "region bigint, question bigint, gain double, rows bigint")
-    return splits.where("gain > 0")
+
+def _with_children(trunk: np.ndarray, splits: pa.Table) -> np.ndarray:
+    parents, questions, gains, yes_rows = (column.to_numpy() for column in splits.sort_by("node").columns)
+    children = np.repeat(trunk[parents], 2)
+    children["depth"] += 1
+    children["rows"][::2] -= yes_rows
+    children["rows"][1::2] = yes_rows
+    grown = np.concatenate([trunk, children])
+    grown["question"][parents], grown["gain"][parents] = questions, gains
+    grown["child"][parents] = len(trunk) + 2 * np.arange(len(parents))
+    return grown
+
+
+def grow_trunk(rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], region_rows: int) -> np.ndarray:
+    """Split every node that has more than ``region_rows`` rows, as far as the fits' settings allow."""
+    trunk = np.zeros(len(fits), NODE)
+    trunk["fit"], trunk["rows"] = range(len(fits)), rows.count()
+    settled = 0
+    while True:
+        crowded = settled + np.flatnonzero(trunk["rows"][settled:] > region_rows)
+        nodes = [node for node in crowded if fits[trunk["fit"][node]].depth_below(trunk[node]) > 0]
+        if not nodes:
+            return trunk
+        if len(trunk) + 2 * len(nodes) > MAX_TRUNK_NODES:
+            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; raise region_rows above {region_rows}")
+        splits = _best_splits(_yes_sums(rows, trunk, nodes, len(owners), fits), trunk, owners, fits)
+        settled, trunk = len(trunk), _with_children(trunk, splits.toArrow())
 
 
 def grow_regions(
@@ -225,12 +188,11 @@ def grow_regions(
         stages = grow_ensemble(yes, weight * ~held, total * ~held, fit.splitter(owners, node), fit.depth_below(node))
         return harvest(Region(number, int(node["fit"]), weight * held, total * held, squares * held, stages))
 
-    placed = place(spread(rows, "yes"), trunk, len(owners), fits_in_task)
+    placed = place(spread(rows), trunk, len(owners), fits_in_task)
     if (is_region & ~fits_in_task).any():
         # A large region that may not be split is a single leaf, for which one row per part is enough.
-        stuck = place(rows, trunk, len(owners), ~fits_in_task).groupBy("region", "part")
-        sums = stuck.agg(*(F.sum(name).alias(name) for name in ("weight", "total", "squares")))
-        placed = placed.unionByName(sums.withColumn("yes", F.array()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = int(min(is_region.sum(), max(REGIONS_PER_TASK * cores, is_region.sum() // REGIONS_PER_TASK)))
+        stuck = place(rows, trunk, len(owners), ~fits_in_task).drop("yes")
+        placed = placed.unionByName(_summed(stuck, "region", "part").withColumn("yes", F.array()))
+    cores, regions = rows.sparkSession.sparkContext.defaultParallelism, int(is_region.sum())
+    tasks = min(regions, max(REGIONS_PER_TASK * cores, regions // REGIONS_PER_TASK))
     return trunk, placed.repartitionById(tasks, "region").groupBy("region").applyInArrow(grow, schema)

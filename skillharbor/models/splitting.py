@@ -33,6 +33,10 @@ class TreeSettings:
     bootstrap: bool = False
     learning_rate: float | None = None
 
+    @property
+    def is_boosted(self) -> bool:
+        return self.learning_rate is not None
+
 
 class Tree(NamedTuple):
     """Per node: its question, its "no" child (0 for a leaf; the "yes" child is next) and its value."""
@@ -139,7 +143,7 @@ def grow_ensemble(
     start = total.sum() / max(weight.sum(), 1)
     predicted = np.full(len(weight), start)
     for number in range(settings.trees):
-        if settings.learning_rate:
+        if settings.is_boosted:
             tree, leaf, gains = grow_tree(yes, answers, np.array([weight, total - weight * predicted]), splitter, depth)
             steps = tree.values * settings.learning_rate
             predicted = predicted + steps[leaf]

@@ -17,7 +17,8 @@ from skillharbor.functions.batches import IdLists, list_column
 from skillharbor.functions.literals import constant
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models import regions
-from skillharbor.models.regions import Fit, Questions, Region
+from skillharbor.models.questions import Questions, training_rows
+from skillharbor.models.regions import Fit, Region
 from skillharbor.models.splitting import Tree, TreeSettings, leaves
 from skillharbor.operators.skew import hot_keys, salt_both
 from skillharbor.runtime import concurrently, estimated_bytes, local_table, materialize
@@ -178,7 +179,7 @@ def _fit(
 
     rows, salary_range = concurrently(
         offers.sparkSession,
-        lambda: regions.training_rows(offers, questions, stops_on.cast("int")),
+        lambda: training_rows(offers, questions, stops_on.cast("int")),
         offers.where(~stops_on).agg(F.min("salary_mean"), F.max("salary_mean")).first,
     )
     trunk, branches = regions.grow_regions(rows, owners, fits, harvest, _BRANCHES, region_rows)

@@ -34,7 +34,7 @@ def walked_pages(listings: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
 
     Markup is reduced to hrefs before the shuffle, and a walk's window holds at most ``last_page`` rows.
     """
-    counted = spread(listings.where(F.col("page").between(1, last_page)), "fetch_id")
+    counted = spread(listings.where(F.col("page").between(1, last_page)))
     anchors = counted.withColumn("hrefs", links.anchor_hrefs(F.col("html"))).drop("html")
     first_empty_page = F.min(F.when(F.col("offer_links") == 0, F.col("page"))).over(Window.partitionBy(*WALK))
     return (
@@ -81,7 +81,8 @@ def frontier(
     root: str = links.BOARD_ROOT,
 ) -> DataFrame:
     """The pages that each crawl has not fetched and that lie before the end of their walk."""
-    walks = walked_pages(listings, last_page).groupBy(*WALK, "end_page").agg(F.collect_list("page").alias("fetched"))
+    pages = walked_pages(listings.where(F.col("category").isin(*categories)), last_page)
+    walks = pages.groupBy(*WALK, "end_page").agg(F.collect_list("page").alias("fetched"))
     crawls = listings.select("crawl_id").distinct()
     planned = crawls.withColumn("category", F.explode(constant(list(categories), "array<string>")))
     unfetched = F.array_except(F.sequence(F.lit(1), F.lit(last_page)), F.coalesce("fetched", F.array()))

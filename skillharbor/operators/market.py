@@ -69,7 +69,7 @@ class ModellingSets:
 
     def overview(self) -> DataFrame:
         """Every offer with whether it is ``kept``, and with its skills limited to the vocabulary."""
-        return self.features.restrict(self.offers).withColumn("kept", self.bounds.verdict() == F.lit(KEPT))
+        return self.features.restrict(self.offers).withColumn("kept", self.bounds.verdict == F.lit(KEPT))
 
     def save_state(self, store: Store) -> ModellingSets:
         """Write the bounds and features, and return the sets as the written state defines them."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ class SalaryBounds:
     def save(self, store: Store) -> DataFrame:
         return store.replace(_TABLE, local_table(store.spark, self.levels, _SCHEMA))
 
+    @cached_property
     def verdict(self) -> Column:
         """``kept``, or the first reason to drop an offer: ``out_of_range``, ``no_bounds`` or ``outlier``."""
         fitted = {row.seniority: [row.lower_bound, row.upper_bound] for row in self.levels}
@@ -71,16 +73,16 @@ class SalaryBounds:
         )
 
     def trim(self, offers: DataFrame) -> DataFrame:
-        return offers.where(self.verdict() == KEPT)
+        return offers.where(self.verdict == KEPT)
 
     def report(self, offers: DataFrame, *by: str) -> DataFrame:
         """How many offers get each verdict."""
-        return offers.groupBy(*by, self.verdict().alias("outcome")).agg(F.count("*").alias("n_offers"))
+        return offers.groupBy(*by, self.verdict.alias("outcome")).agg(F.count("*").alias("n_offers"))
 
 
 def funnel(job_flaws: DataFrame) -> DataFrame:
     """The number and share of jobs that each cleaning rule removes, and of those that are kept."""
     bounds = SalaryBounds.fit(job_flaws.where(F.isnull("flaw")))
-    outcome = F.coalesce("flaw", bounds.verdict()).alias("outcome")
+    outcome = F.coalesce("flaw", bounds.verdict).alias("outcome")
     counts = job_flaws.groupBy(outcome).agg(F.count("*").alias("n_offers"))
     return counts.withColumn("share", F.col("n_offers") / job_flaws.count())

@@ -94,7 +94,7 @@ def select_texts(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
             yield batch.drop_columns("html").append_column("texts", pa.array(texts, pa.list_(pa.list_(pa.string()))))
 
     schema = pages.drop("html").withColumn("texts", F.lit(None).cast("array<array<string>>")).schema
-    return pages.mapInArrow(extract, schema)
+    return spread(pages).mapInArrow(extract, schema)
 
 
 def identify(pages: DataFrame, root: str = links.BOARD_ROOT, drop_last: bool = False) -> DataFrame:
@@ -109,11 +109,16 @@ def identify(pages: DataFrame, root: str = links.BOARD_ROOT, drop_last: bool = F
     return pages.withColumns(identity).drop("url")
 
 
+def parser(fields: Sequence[str] = tuple(FIELDS)) -> Callable[[DataFrame], DataFrame]:
+    """``parse`` with its expressions built once, for use on one batch after another."""
+    selectors = list(dict.fromkeys(FIELDS[name].selector for name in fields))
+    values = {name: FIELDS[name].value(F.expr(f"texts[{selectors.index(FIELDS[name].selector)}]")) for name in fields}
+    return lambda pages: select_texts(pages, selectors).withColumns(values).drop("texts")
+
+
 def parse(pages: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Replace ``html`` by the named ``FIELDS``. A broken page gives nulls and empty lists, never an error."""
-    selectors = list(dict.fromkeys(FIELDS[name].selector for name in fields))
-    values = {name: FIELDS[name].value(F.col("texts")[selectors.index(FIELDS[name].selector)]) for name in fields}
-    return select_texts(spread(pages, "fetch_id"), selectors).withColumns(values).drop("texts")
+    return parser(fields)(pages)
 
 
 def fields_per_fetch(pages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +134,7 @@ def numbered_items(frame: DataFrame, items: str, number: str, item: str) -> Data
 
 def selector_pieces(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
     """One row per distinct fetch, selector and clean comma-separated piece of the matched text."""
-    texts = select_texts(spread(pages.select("fetch_id", "html"), "fetch_id"), selectors).dropDuplicates(["fetch_id"])
+    texts = select_texts(pages.select("fetch_id", "html"), selectors).dropDuplicates(["fetch_id"])
     by_selector = F.map_from_arrays(F.lit(list(selectors)), F.transform("texts", text.pieces))
     found = texts.select("fetch_id", F.explode(by_selector).alias("selector", "pieces"))
     return numbered_items(found, "pieces", "piece_no", "piece")

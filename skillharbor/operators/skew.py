@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from skillharbor.functions.literals import constant
 from skillharbor.runtime import collect_bounded, estimated_bytes, materialize
 
 BROADCAST_BYTES = 10 * 2**20
-SPREAD_BYTES_PER_CORE = 32 * 2**20
+SPREAD_BYTES_PER_CORE = 8 * 2**20
 HOT_KEY_ROWS = 100_000
 # A row that is about to be multiplied counts as this many.
 FAN_OUT = 10
@@ -22,12 +24,27 @@ MAX_PARTITIONS = 1_000_000
 ROW_BITS = 33
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share an input of a few files among all cores ahead of costly per-row work; leave large ones alone."""
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal an input of a few files evenly to all cores ahead of costly per-row work; leave large ones alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming or estimated_bytes(frame) > cores * SPREAD_BYTES_PER_CORE:
         return frame
-    return frame.repartition(cores, key)
+    return frame.repartition(cores)
+
+
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key in a stream.
+
+    Streaming de-duplication has no map-side step, so copies are first dropped within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
@@ -43,11 +60,11 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
 def salt_both(rows: DataFrame, other: DataFrame, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal the ``rows`` of ``hot_keys`` to slices, and copy the ``other`` side's rows to each slice of their key.
 
-    The salt is a hash of the row, so a retried task sends every row to the same place. Exact repeats
-    share a slice, which adaptive execution can split because both sides are freshly shuffled.
+    The salt is a hash of the row and of its partition's number. A retried task therefore sends every
+    row to the same place, while exact repeats from different partitions part ways.
     """
     keys, slices = hot.drop("_slices").columns, F.coalesce("_slices", F.lit(1))
-    row_hash = F.xxhash64(*rows.columns)
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     matches_nothing = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
     own_slice = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, slices))
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))

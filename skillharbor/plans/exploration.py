@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.vocabulary import LEVEL_FEATURE
 from skillharbor.models.clusters import Grid, WardTree, correlation_map
 from skillharbor.models.components import LEADING_COMPONENTS, Components
 from skillharbor.operators import statistics
 from skillharbor.operators.features import feature_statistics
+from skillharbor.operators.flags import FREQUENT_SHARE
 from skillharbor.operators.outliers import levelled_in_range
 from skillharbor.operators.skew import spread
 from skillharbor.plans import inputs
@@ -46,9 +48,15 @@ def salary_correlation(spark: SparkSession, source: str) -> DataFrame:
     return feature_statistics(inputs.trimmed_offers(spark, source)).select("feature", "r", "r_rank")
 
 
-def skill_correlation(spark: SparkSession, source: str) -> DataFrame:
+def frequent_skills(spark: SparkSession, source: str, cutoff: float = FREQUENT_SHARE) -> DataFrame:
+    """List the skills that are common enough to be correlated, clustered and mapped, with their demand."""
+    skills = feature_statistics(inputs.trimmed_offers(spark, source)).where(F.col("feature") != LEVEL_FEATURE)
+    return skills.selectExpr("feature as skill", "n_offers", "mean as share").where(F.col("share") >= cutoff)
+
+
+def skill_correlation(spark: SparkSession, source: str, cutoff: float = FREQUENT_SHARE) -> DataFrame:
     """Give, for every two frequent skills, how often and how strongly they are asked for together."""
-    return statistics.skill_correlation(inputs.trimmed_offers(spark, source))
+    return statistics.skill_correlation(inputs.trimmed_offers(spark, source), cutoff)
 
 
 def category_clusters(
@@ -98,5 +106,5 @@ def pca_scores(
     offers, outputs = inputs.trimmed_offers(spark, source), Store.for_output(spark, target)
     components = Components.fit(offers)
     components.save(outputs)
-    scores = spread(offers, "job_id").select("job_id", components.kaiser().scores().alias("scores"))
+    scores = spread(offers).select("job_id", components.kaiser().scores().alias("scores"))
     return outputs.replace("component_scores", scores).withColumn("scores", F.slice("scores", 1, leading))

@@ -45,6 +45,11 @@ SALARY_CORRELATION = f"""
 WITH {SERVING_TABLES}
 SELECT feature, r, (row_number() OVER (ORDER BY round(r, 10) DESC NULLS LAST, feature))::INT AS r_rank FROM features"""
 
+FREQUENT_SKILLS = f"""
+WITH {SERVING_TABLES}
+SELECT feature AS skill, n_offers, n_offers / n AS share FROM features
+WHERE feature <> 'seniority' AND 20 * n_offers >= n"""
+
 SKILL_CORRELATION = f"""
 WITH {SERVING_TABLES},
 flags AS (

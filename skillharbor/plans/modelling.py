@@ -27,7 +27,7 @@ def _boosted(sets: ModellingSets) -> trees.TreeModel:
 
 
 def _predictions(model: SalaryModel, sets: ModellingSets) -> DataFrame:
-    offers = spread(sets.kept().select("job_id", "split", "salary_mean", "seniority", "skills"), "job_id")
+    offers = spread(sets.kept().select("job_id", "split", "salary_mean", "seniority", "skills"))
     return model.predict(offers).drop("seniority", "skills")
 
 

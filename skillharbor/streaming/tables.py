@@ -18,7 +18,7 @@ from skillharbor.advice.reach import best_next_skill
 from skillharbor.functions import links
 from skillharbor.operators import collection, marts, pages, tags
 from skillharbor.operators.listings import FETCH_ORDER
-from skillharbor.operators.skew import first_per_key, last_per_key
+from skillharbor.operators.skew import first_arrivals, first_per_key, last_per_key
 from skillharbor.runtime import concurrently, local_table, scratch_table
 from skillharbor.sources.monthly import MONTH, MonthlyTable, with_month
 from skillharbor.sources.schemas import SCHEMAS
@@ -65,14 +65,12 @@ def ingest_offers(offer_pages: Feed, outputs: Store) -> dict[str, DataFrame]:
     A batch is parsed once into a log. The new batches are then merged into the four tables together,
     so an early page that arrives late replaces the offer, tags and equipment taken before.
     """
-
-    def parsed(batch: DataFrame) -> DataFrame:
-        return pages.parse(pages.identify(batch))
+    parse = pages.parser()
+    log = outputs.loads("parsed_pages", parse(pages.identify(offer_pages.rows)).schema.toDDL())
 
     def write(batch: DataFrame, number: int) -> None:
-        log.write(number, _decisive_pages(parsed(batch)))
+        log.write(number, _decisive_pages(parse(pages.identify(batch))))
 
-    log = outputs.loads("parsed_pages", parsed(offer_pages.rows).schema.toDDL())
     offer_pages.drain(offer_pages.rows, "append", _checkpoint(outputs, "offers"), write)
     with _unpublished(log) as logged, scratch_table(with_month(_decisive_pages(logged), "collect_date")) as arrived:
         return _publish_pages(arrived, outputs)
@@ -105,7 +103,7 @@ def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) ->
     """
     hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
     day = F.to_date("fetched_at").alias("day")
-    fetches = listing_pages.rows.select("fetch_id", day, hrefs).dropDuplicates(["fetch_id"])
+    fetches = first_arrivals(listing_pages.rows.select("fetch_id", day, hrefs), ["fetch_id"])
     # Sorted by id and link, each id's first entry is its one sighting on the page.
     listed = F.transform("hrefs", lambda href: F.struct(links.job_id(href).alias("job_id"), href.alias("job_link")))
     sightings = fetches.withColumn("listed", F.sort_array(listed)).selectExpr(
@@ -134,7 +132,8 @@ def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) ->
 def count_skill_demand(raw_skills: Feed, dim_skills: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``skill_demand``: per skill, all tag rows and the exact number of distinct offers."""
     rows = tags.with_skill(tags.keyed(tags.filled(raw_skills.rows)), dim_skills).select("skill", "job_id")
-    marked = rows.withColumn("is_first", F.lit(False)).unionByName(rows.distinct().withColumn("is_first", F.lit(True)))
+    firsts = first_arrivals(rows, ["skill", "job_id"])
+    marked = rows.withColumn("is_first", F.lit(False)).unionByName(firsts.withColumn("is_first", F.lit(True)))
     demand = marked.groupBy("skill").agg(
         F.expr("count_if(is_first) as n_offers"), F.expr("count_if(not is_first) as n_rows")
     )

@@ -21,7 +21,7 @@ OFFERS = "seniority int, salary_mean double, skills array<string>"
 def test_range_ends_equal_salaries_and_lone_offers(spark):
     salaries = [(1, 1999.0), (1, 2000.0), (1, 50000.0), (1, 50001.0), (2, 9000.0), (None, 9000.0), *[(3, 3333.3)] * 7]
     offers = local_table(spark, salaries, "seniority int, salary_mean double")
-    verdicts = [row[0] for row in offers.select(SalaryBounds.fit(offers).verdict()).collect()]
+    verdicts = [row[0] for row in offers.select(SalaryBounds.fit(offers).verdict).collect()]
     assert verdicts == ["out_of_range", "kept", "kept", "out_of_range", "no_bounds", "no_bounds", *["kept"] * 7]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models import trees
 from skillharbor.models.estimators import EstimatorModel
-from skillharbor.models.regions import Fit, Questions, training_rows
+from skillharbor.models.questions import Questions, training_rows
+from skillharbor.models.regions import Fit
 from skillharbor.models.splitting import TreeSettings
 from skillharbor.plans import inputs, modelling
 from skillharbor.runtime import local_table

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillharbor.models import tuning
-from skillharbor.models.regions import Questions
+from skillharbor.models.questions import Questions
 from skillharbor.plans import inputs, modelling
 from tests import dense
 from tests.support import grouped, records
