@@ -16,9 +16,14 @@ SKETCH_PRECISION = 14
 MEDIAN_BAND_WIDTH = 4096
 
 
-def demand_and_pay(described_tags: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per category and skill: the offers that ask for it, their share of the category and their mean pay."""
-    asked = described_tags.select("category", "skill", "job_link", "salary_mean").distinct()
+def demand_and_pay(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
+    """Per category and skill: the offers that ask for it, their share of the category and their mean pay.
+
+    Tags are reduced to one set of skills per link before the join, so no link can be hot in it.
+    """
+    skills = tags.with_skill(tags.keyed(tags.deduplicate(raw_skills)), dim_skills)
+    per_offer = skills.groupBy("job_link").agg(F.collect_set("skill").alias("skills"))
+    asked = per_offer.join(offers, "job_link").withColumn("skill", F.explode("skills"))
     demand = asked.groupBy("category", "skill").agg(
         F.count("*").alias("n_offers"), F.avg("salary_mean").alias("avg_salary")
     )

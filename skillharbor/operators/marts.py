@@ -10,7 +10,7 @@ from skillharbor.functions.seniority import seniority_label
 from skillharbor.functions.text import null_if_empty
 from skillharbor.operators import pages, tags
 from skillharbor.operators.listings import FETCH_ORDER
-from skillharbor.operators.skew import last_per_key, lookup_join, number_within
+from skillharbor.operators.skew import join_and_number, last_per_key, lookup_join
 from skillharbor.sources.schemas import columns_of
 
 CATEGORY_PREFIX = "Kategoria:"
@@ -64,21 +64,23 @@ def page_changes(mart: DataFrame, offer_pages: DataFrame) -> DataFrame:
     return current.withColumn("outcome", outcome).drop("stored_date")
 
 
-def describe_tags(distinct_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """The tags of offers in the mart ``offers``, with canonical skill, date, category, level and salary."""
+def _mart_rows(distinct_tags: DataFrame, offers: DataFrame, dim_skills: DataFrame, key_source: DataFrame) -> DataFrame:
     with_skill = tags.with_skill(tags.keyed(distinct_tags), dim_skills).drop("tag_key", "listed")
-    return lookup_join(with_skill, offers.select("job_link", *OFFER_DETAILS), "job_link")
-
-
-def _numbered(described: DataFrame, key_source: DataFrame) -> DataFrame:
-    numbered = number_within(described, "job_link", ["skill", "skill_id"], "number", key_source)
+    details = offers.select("job_link", *OFFER_DETAILS)
+    numbered = join_and_number(with_skill, details, "job_link", ["skill", "skill_id"], "number", key_source)
     labelled = numbered.withColumn("job_skill_num", F.concat_ws("_", "job_id", "number"))
     return labelled.select(*columns_of("skill_mart"), "collect_date")
 
 
 def skill_mart(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """Each offer's distinct tags, described and numbered within their link, with the offer's ``collect_date``."""
-    return _numbered(describe_tags(tags.deduplicate(raw_skills), offers, dim_skills), raw_skills)
+    """The distinct tags of the offer mart's ``offers``, numbered per link, with skill and the offer's details."""
+    return _mart_rows(tags.deduplicate(raw_skills), offers, dim_skills, raw_skills)
+
+
+def mart_tags(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
+    """Just the link, tag and skill of each ``skill_mart`` row, which need no numbering."""
+    in_mart = lookup_join(tags.deduplicate(raw_skills), offers.select("job_link"), "job_link", "left_semi")
+    return tags.with_skill(tags.keyed(in_mart), dim_skills).select("job_link", "tag", "skill")
 
 
 def first_seen_tags(arrived: DataFrame, seen: DataFrame) -> DataFrame:
@@ -92,4 +94,4 @@ def renumbered_links(mart: DataFrame, new_tags: DataFrame, offers: DataFrame, di
     """The ``skill_mart`` rows, old and new, of just the links that gain one of the ``first_seen_tags``."""
     gaining = new_tags.select("job_link").distinct()
     own_tags = new_tags.unionByName(lookup_join(mart.select(*new_tags.columns), gaining, "job_link", "left_semi"))
-    return _numbered(describe_tags(own_tags, offers, dim_skills), own_tags)
+    return _mart_rows(own_tags, offers, dim_skills, own_tags)

@@ -124,22 +124,25 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     return placed.withColumn(name, number).drop("_place")
 
 
-def number_within(frame: DataFrame, key: str, order: Sequence[str], name: str, key_source: DataFrame) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 1 in the given order.
-
-    Ordinary keys use a window; hot keys are range-sorted across many tasks. They are spotted in
-    ``key_source``, a frame that is cheap to scan and has at least as many rows per key as ``frame``.
+def join_and_number(
+    rows: DataFrame, parents: DataFrame, key: str, order: Sequence[str], name: str, key_source: DataFrame
+) -> DataFrame:
+    """Join rows to their one parent, and number each parent's rows from 1 in the given order.
+
+    For ordinary keys, one shuffle serves both the window and the join. Hot keys are range-sorted across
+    many tasks, and their few parents broadcast. They are spotted in ``key_source``, a frame that is
+    cheap to scan and has at least as many rows per key as ``rows``.
     """
     in_window = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
     hot = [row[key] for row in collect_bounded(hot_keys(key_source, [key], HOT_KEY_ROWS), "hot keys")]
     if not hot:
-        return frame.withColumn(name, in_window)
-    frame = materialize(frame)
-    is_hot = F.col(key).isin(hot)
-    running = number_rows(frame.where(is_hot), [key, *order], name)
-    starts = running.groupBy(key).agg(F.min(name).alias("_start"))
-    restarted = running.join(F.broadcast(starts), key).withColumn(name, F.col(name) - F.col("_start") + 1)
-    return frame.where(~is_hot).withColumn(name, in_window).unionByName(restarted.drop("_start"))
+        return rows.withColumn(name, in_window).join(parents, key)
+    rows, is_hot = materialize(rows), F.col(key).isin(hot)
+    ordinary = rows.where(~is_hot).withColumn(name, in_window).join(parents, key)
+    running = number_rows(rows.where(is_hot), [key, *order], name)
+    hot_parents = running.groupBy(key).agg(F.min(name).alias("_start")).join(parents.where(is_hot), key)
+    restarted = running.join(F.broadcast(hot_parents), key).withColumn(name, F.col(name) - F.col("_start") + 1)
+    return ordinary.unionByName(restarted.drop("_start"))
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:

@@ -21,12 +21,6 @@ def _offer_mart(inputs: Store) -> DataFrame:
     return marts.offer_mart(inputs.read("raw_offers"))
 
 
-def _described_tags(inputs: Store) -> DataFrame:
-    """The skill mart without its row numbers, which summaries and exports do not need."""
-    distinct_tags = tags.deduplicate(inputs.read("raw_skills"))
-    return marts.describe_tags(distinct_tags, _offer_mart(inputs), inputs.read("dim_skills"))
-
-
 def _published(outputs: Store, mart: str) -> MonthlyTable:
     """A mart, partitioned by the month in which its offers were collected."""
     return MonthlyTable(outputs, mart, SCHEMAS[mart])
@@ -161,7 +155,7 @@ def dominant_tag_category(spark: SparkSession, source: str) -> DataFrame:
 def skill_demand_and_pay(spark: SparkSession, source: str) -> DataFrame:
     """Summarise demand and mean pay for each skill within each category."""
     inputs = Store(spark, source)
-    return dashboards.demand_and_pay(_described_tags(inputs), _offer_mart(inputs))
+    return dashboards.demand_and_pay(inputs.read("raw_skills"), _offer_mart(inputs), inputs.read("dim_skills"))
 
 
 def salary_by_category_and_level(spark: SparkSession, source: str) -> DataFrame:
@@ -186,7 +180,7 @@ def export_star_csv(spark: SparkSession, source: str, target: str | None = None)
         offer_mart, skill_mart = (table.read() for table in published)
     else:
         offer_mart = _offer_mart(inputs)
-        skill_mart = materialize(_described_tags(inputs).select("job_link", "tag", "skill"))
+        skill_mart = materialize(marts.mart_tags(inputs.read("raw_skills"), offer_mart, inputs.read("dim_skills")))
     exported = star.build_star(offer_mart, skill_mart, inputs.read("dim_categories")).write_csv(outputs)
     quality.require_none(*star.unresolved_keys(exported))
     return star.resolved_facts(exported)

@@ -48,10 +48,12 @@ def test_rows_are_numbered_across_partitions(rows, fixed_partitions):
     assert dict(numbered.select("id", "number").collect()) == {value: 3000 - value for value in range(3000)}
 
 
-def test_numbering_within_keys_equals_a_window(rows, as_if_huge, fixed_partitions):
+def test_numbering_within_hot_and_ordinary_keys_equals_a_window(rows, as_if_huge, fixed_partitions):
     keyed = rows.fillna("also hot")
+    parents = keyed.selectExpr("key", "upper(key) as detail").distinct().where("key != '7'")
     expected = keyed.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    assert_same_rows(records(skew.number_within(keyed, "key", ["id"], "number", keyed)), records(expected))
+    numbered = skew.join_and_number(keyed, parents, "key", ["id"], "number", keyed)
+    assert_same_rows(records(numbered), records(expected.join(parents, "key")))
 
 
 def test_early_and_deep_pages_join_up(spark):

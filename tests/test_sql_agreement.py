@@ -20,7 +20,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 # One job for each use of a join or a numbering that changes its route with the size of the data.
 SIZE_DEPENDENT = """
     build_link_worklist append_with_rejects duplicate_link_details unmapped_tags build_skill_mart export_star_csv
-    market_offers next_skill best_skill_pair stream_skill_demand
+    dominant_tag_category market_offers next_skill best_skill_pair stream_skill_demand
 """.split()
 
 
