@@ -37,7 +37,7 @@ class MarketIndex:
     @classmethod
     def of(cls, market: ServingMarket) -> MarketIndex:
         index = cls._collapsing(market, Segments.of(market.offers), F.lit(1))
-        return index if index.entries <= BROADCAST_POSTINGS else index._stored()
+        return index if index.entries <= BROADCAST_POSTINGS else index.stored()
 
     @classmethod
     def sampled(cls, market: ServingMarket, seed: int, per_segment: int = SAMPLED_OFFERS) -> MarketIndex:
@@ -46,7 +46,7 @@ class MarketIndex:
         strides = (segments.sizes.sum(axis=1) // per_segment).clip(min=1)
         stride = constant(strides.tolist(), "array<bigint>")[segments.id_of(F.col("segment"))]
         drawn = market.offers.where(uniform_draw(F.col("job_id"), "sample", seed) * stride < 1)
-        return cls._collapsing(replace(market, offers=drawn), segments, stride)._stored()
+        return cls._collapsing(replace(market, offers=drawn), segments, stride).stored()
 
     @classmethod
     def _collapsing(cls, market: ServingMarket, segments: Segments, weight: Column) -> MarketIndex:
@@ -59,8 +59,8 @@ class MarketIndex:
         kinds = alike.agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("salary_mean")).alias("pay"))
         return cls(vocabulary, segments, OverlapJoin(market.features.rarity), kinds, segments.entries)
 
-    def _stored(self) -> MarketIndex:
-        """Work the kinds out once and count them exactly; collapsing can make even a large market small."""
+    def stored(self) -> MarketIndex:
+        """The index with its kinds worked out once and counted exactly, for repeated use or a large market."""
         kinds = materialize(self.kinds)
         return replace(self, kinds=kinds, entries=count_entries(kinds))
 

@@ -60,19 +60,17 @@ class TreeModel:
     @classmethod
     def load(cls, store: Store) -> TreeModel:
         (skills, *salary_range), nodes = concurrently(
-            store.spark, store.read("summary", _SUMMARY).first, store.read("trunk", _TRUNK).toArrow
+            store.spark, store.read("tree_summary", _SUMMARY).first, store.read("tree_trunk", _TRUNK).toArrow
         )
         nodes = nodes.sort_by("node")
         trunk = np.asarray(np.rec.fromarrays([nodes[name].to_numpy() for name in regions.NODE.names], regions.NODE))
-        return cls(Vocabulary(skills), tuple(salary_range), trunk, store.read("branches", _BRANCHES))
+        return cls(Vocabulary(skills), tuple(salary_range), trunk, store.read("tree_branches", _BRANCHES))
 
-    def save(self, store: Store) -> TreeModel:
-        """Write the model, and return it as loaded from what was written."""
+    def save(self, store: Store) -> None:
         nodes = ((number, *node) for number, node in enumerate(self.trunk.tolist()))
         summary = local_table(store.spark, [(self.vocabulary.skills, *self.salary_range)], _SUMMARY)
         trunk = local_table(store.spark, nodes, _TRUNK)
-        store.replace_all({"branches": self.branches, "trunk": trunk, "summary": summary})
-        return self.load(store)
+        store.replace_all({"tree_branches": self.branches, "tree_trunk": trunk, "tree_summary": summary})
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with a ``seniority`` and ``skills``.

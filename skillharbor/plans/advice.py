@@ -1,4 +1,8 @@
-"""Jobs that answer every row of ``user_profiles``: reach, expected salary, and what to learn next."""
+"""Jobs that answer every row of ``user_profiles``: reach, expected salary, and what to learn next.
+
+With ``model``, the target of an earlier ``publish_advice_model``, a job reads only the profiles from
+``source``. Without it, the job fits what it needs on the star schema there.
+"""
 
 from __future__ import annotations
 
@@ -8,39 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.advice import bundles, nearest, paths, profiles, reach, salaries
+from skillharbor.advice.advisor import Advisor
 from skillharbor.advice.index import MarketIndex
-from skillharbor.functions.vocabulary import Vocabulary
-from skillharbor.models.trees import TreeModel, fit_forest
-from skillharbor.operators.market import ServingMarket
+from skillharbor.models.trees import TreeModel
 from skillharbor.plans import inputs
-from skillharbor.runtime import concurrently
 from skillharbor.sources.store import Store
 
 MUST_HAVE_SKILLS = ("SQL", "JAVA")
 SAMPLE_SEED = 10
 
 
-def _profiles(spark: SparkSession, source: str) -> DataFrame:
-    return Store(spark, source).read("user_profiles")
-
-
-def _valid_profiles(spark: SparkSession, source: str, vocabulary: Vocabulary) -> DataFrame:
-    return profiles.sort_skills(_profiles(spark, source).where(profiles.is_valid()), vocabulary)
-
-
-def _forest(market: ServingMarket) -> TreeModel:
-    return fit_forest(market.offers, market.features.vocabulary)
-
+def _open(spark: SparkSession, source: str, model: str | None) -> tuple[Advisor, DataFrame]:
+    return inputs.advisor(spark, source, model), Store(spark, source).read("user_profiles")
 
-def _matching(spark: SparkSession, source: str) -> tuple[MarketIndex, DataFrame]:
-    index = MarketIndex.of(inputs.serving_market(spark, source))
-    return index, index.candidates(_profiles(spark, source))
 
-
-def _matching_with_forest(spark: SparkSession, source: str) -> tuple[MarketIndex, DataFrame, TreeModel]:
-    market = inputs.serving_market(spark, source)
-    index, forest = concurrently(spark, lambda: MarketIndex.of(market), lambda: _forest(market))
-    return index, index.candidates(_profiles(spark, source)), forest
+def _matching(spark: SparkSession, source: str, model: str | None) -> tuple[MarketIndex, DataFrame]:
+    advisor, asking = _open(spark, source, model)
+    return advisor.index, advisor.index.candidates(asking)
 
 
 def _draws(candidates: DataFrame, forest: TreeModel, weighted: bool, size: int, count: int, seed: int) -> Column:
@@ -51,68 +39,75 @@ def _draws(candidates: DataFrame, forest: TreeModel, weighted: bool, size: int,
     return bundles.drawn_bundles(weights, size, count, seed)
 
 
-def profile_scope(spark: SparkSession, source: str) -> DataFrame:
+def publish_advice_model(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Fit and save the served market, its vocabulary and its salary forest, and return the market."""
+    return inputs.advisor(spark, source).save(Store(spark, target)).market.offers
+
+
+def profile_scope(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Tell for each profile whether it can be answered, which of its skills count, and how large its market is."""
-    market = inputs.serving_market(spark, source)
-    sorted_skills = profiles.sort_skills(_profiles(spark, source), market.features.vocabulary)
-    return profiles.Segments.of(market.offers).scope(sorted_skills).select(
-        "profile_id",
-        profiles.is_valid().alias("valid"),
-        F.col("skills").alias("known_skills"),
-        "unknown_skills",
-        "population",
-        "eligible",
+    advisor, asking = _open(spark, source, model)
+    scoped = profiles.Segments.of(advisor.market.offers).scope(profiles.sort_skills(asking, advisor.vocabulary))
+    return scoped.withColumn("valid", profiles.is_valid()).selectExpr(
+        "profile_id", "valid", "skills as known_skills", "unknown_skills", "population", "eligible"
     )
 
 
-def profile_reach(spark: SparkSession, source: str) -> DataFrame:
+def profile_reach(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Give the share of their chosen market for which each candidate has the level and most of the skills."""
-    return reach.reach(*_matching(spark, source))
+    return reach.reach(*_matching(spark, source, model))
 
 
-def approx_profile_reach(spark: SparkSession, source: str, seed: int = SAMPLE_SEED) -> DataFrame:
+def approx_profile_reach(
+    spark: SparkSession, source: str, seed: int = SAMPLE_SEED, model: str | None = None
+) -> DataFrame:
     """Estimate ``profile_reach`` on a sample of each segment, so a profile costs the same in any market."""
-    index = MarketIndex.sampled(inputs.serving_market(spark, source), seed)
-    return reach.reach(index, index.candidates(_profiles(spark, source))).drop("fitting")
+    advisor, asking = _open(spark, source, model)
+    index = MarketIndex.sampled(advisor.market, seed)
+    return reach.reach(index, index.candidates(asking)).drop("fitting")
 
 
-def reach_by_seniority(spark: SparkSession, source: str) -> DataFrame:
+def reach_by_seniority(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Show what each candidate's skills would reach, and what those offers pay, at every level."""
-    return reach.reach_by_level(*_matching(spark, source))
+    return reach.reach_by_level(*_matching(spark, source, model))
 
 
-def next_skill(spark: SparkSession, source: str) -> DataFrame:
+def next_skill(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Rank, for each candidate, the skills by the number of further offers that learning one would win."""
-    return reach.next_skills(*_matching(spark, source))
+    return reach.next_skills(*_matching(spark, source, model))
 
 
-def best_skill_pair(spark: SparkSession, source: str, top: int = reach.BEST_PAIRS) -> DataFrame:
+def best_skill_pair(
+    spark: SparkSession, source: str, top: int = reach.BEST_PAIRS, model: str | None = None
+) -> DataFrame:
     """Find each candidate's best pairs of new skills, including those that only pay off together."""
-    return reach.best_pairs(*_matching(spark, source), top)
+    return reach.best_pairs(*_matching(spark, source, model), top)
 
 
-def career_path(spark: SparkSession, source: str, steps: int = paths.PATH_STEPS) -> DataFrame:
+def career_path(spark: SparkSession, source: str, steps: int = paths.PATH_STEPS, model: str | None = None) -> DataFrame:
     """Give each candidate an order in which to learn skills, each step the one that adds most reach."""
-    return paths.career_paths(*_matching(spark, source), steps)
+    return paths.career_paths(*_matching(spark, source, model), steps)
 
 
-def nearest_offer_salary(spark: SparkSession, source: str) -> DataFrame:
+def nearest_offer_salary(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Name the five offers most like each candidate, and their mean salary."""
-    market = inputs.serving_market(spark, source)
-    return nearest.nearest_offers(market, _valid_profiles(spark, source, market.features.vocabulary))
+    advisor, asking = _open(spark, source, model)
+    return nearest.nearest_offers(advisor.market, advisor.skilled(asking))
 
 
-def expected_salary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Fit and save the forest on the whole served market, and predict each candidate's salary with it."""
-    forest = _forest(inputs.serving_market(spark, source)).save(Store.for_output(spark, target))
-    return salaries.expected_salaries(_valid_profiles(spark, source, forest.vocabulary), forest, forest.vocabulary)
+def expected_salary(spark: SparkSession, source: str, target: str | None = None, model: str | None = None) -> DataFrame:
+    """Predict each candidate's salary with a saved forest; without ``model``, one is fitted and saved first."""
+    advisor, asking = _open(spark, source, model)
+    saved = Store.for_output(spark, model or target)
+    if not model:
+        advisor.forest.save(saved)
+    return salaries.expected_salaries(advisor.skilled(asking), TreeModel.load(saved), advisor.vocabulary)
 
 
-def skill_salary_impact(spark: SparkSession, source: str) -> DataFrame:
+def skill_salary_impact(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Predict what each skill earns on its own at the candidates' levels."""
-    forest = _forest(inputs.serving_market(spark, source))
-    candidates = _valid_profiles(spark, source, forest.vocabulary)
-    impact = salaries.single_skill_salaries(candidates, forest, forest.vocabulary)
+    advisor, asking = _open(spark, source, model)
+    impact = salaries.single_skill_salaries(advisor.skilled(asking), advisor.forest, advisor.vocabulary)
     return impact.select("seniority", "skill", "salary")
 
 
@@ -123,11 +118,13 @@ def sample_bundles(
     count: int = bundles.BUNDLES,
     seed: int = bundles.SEED,
     weighted: bool = True,
+    model: str | None = None,
 ) -> DataFrame:
     """Draw different bundles of new skills for each candidate, with better odds for well-paid skills."""
-    forest = _forest(inputs.serving_market(spark, source))
-    candidates = _valid_profiles(spark, source, forest.vocabulary)
-    return bundles.sample(candidates, forest.vocabulary, _draws(candidates, forest, weighted, size, count, seed))
+    advisor, asking = _open(spark, source, model)
+    candidates = advisor.skilled(asking)
+    draws = _draws(candidates, advisor.forest, weighted, size, count, seed)
+    return bundles.sample(candidates, advisor.vocabulary, draws)
 
 
 def best_bundles(
@@ -138,39 +135,38 @@ def best_bundles(
     seed: int = bundles.SEED,
     weighted: bool = True,
     must_have: Sequence[str] | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Rank the ``sample_bundles`` by salary times reach, on top of a candidate's own or the must-have skills."""
-    index, candidates, forest = _matching_with_forest(spark, source)
+    advisor, asking = _open(spark, source, model)
+    index, forest = advisor.index_and_forest()
+    candidates = index.candidates(asking)
     if must_have is not None:
         candidates = bundles.with_must_haves(candidates, index.vocabulary, must_have)
     return bundles.rank_bundles(index, candidates, forest, _draws(candidates, forest, weighted, size, count, seed))
 
 
-def must_have_bundles(spark: SparkSession, source: str, must_have: Sequence[str] = MUST_HAVE_SKILLS) -> DataFrame:
+def must_have_bundles(
+    spark: SparkSession, source: str, must_have: Sequence[str] = MUST_HAVE_SKILLS, model: str | None = None
+) -> DataFrame:
     """Rank every skill as an addition to the must-have skills, at each candidate's level and in their market."""
-    index, candidates, forest = _matching_with_forest(spark, source)
-    return bundles.rank_single_skills(index, bundles.with_must_haves(candidates, index.vocabulary, must_have), forest)
+    advisor, asking = _open(spark, source, model)
+    index, forest = advisor.index_and_forest()
+    candidates = bundles.with_must_haves(index.candidates(asking), index.vocabulary, must_have)
+    return bundles.rank_single_skills(index, candidates, forest)
 
 
 def recommend_for_profiles(
-    spark: SparkSession, source: str, target: str | None = None, model: str | None = None, requests: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Publish each candidate's next skills with reach and salary, from the market and forest saved at ``model``.
+    """Publish each candidate's next skills with reach and salary, from a saved market and forest.
 
-    If that folder is not complete yet, both are first fitted on the star in ``source``. The profiles
-    come from the folder ``requests``, or else from ``source``. Invalid profiles and unknown skills are
-    written to tables of their own.
+    Without ``model``, both are first published to the folder ``model`` in the target. Invalid profiles
+    and unknown skills are written to tables of their own.
     """
     outputs = Store.for_output(spark, target)
-    saved = Store(spark, model) if model else outputs.within("model")
-    if not (model and saved.is_marked("_COMPLETE")):
-        market = inputs.serving_market(spark, source)
-        concurrently(spark, lambda: market.save(saved), lambda: _forest(market).save(saved))
-        saved.mark("_COMPLETE")
-
-    loads = lambda: MarketIndex.of(ServingMarket.load(saved)), lambda: TreeModel.load(saved)
-    index, forest = concurrently(spark, *loads)
-    asking = _profiles(spark, requests or source)
+    advisor, asking = _open(spark, source, model)
+    index, forest = (advisor if model else advisor.save(outputs.within("model"))).index_and_forest()
     sorted_skills = profiles.sort_skills(asking, index.vocabulary)
     tables = {
         "advice": salaries.recommendations(index, index.candidates(asking), forest),

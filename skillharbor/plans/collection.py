@@ -90,7 +90,7 @@ def append_with_rejects(spark: SparkSession, source: str, target: str | None = N
     Returns the rows of this run from both tables, each with its outcome.
     """
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
-    table = outputs.loads("equipment", EQUIPMENT_TABLE_SCHEMA)
+    table = outputs.loads("checked_equipment", EQUIPMENT_TABLE_SCHEMA)
     load = table.next_load()
     rows, offers = inputs.read("raw_equipment"), inputs.read("raw_offers")
     checked = materialize(quality.with_append_outcome(rows, offers, required=["equipment"]))

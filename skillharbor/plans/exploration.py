@@ -96,7 +96,8 @@ def pca_variance(spark: SparkSession, source: str) -> DataFrame:
 def pca_loadings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save the principal components, and give each feature's part in those that the Kaiser rule keeps."""
     components = Components.fit(inputs.trimmed_offers(spark, source))
-    return components.named_loadings(components.save(Store.for_output(spark, target)).where("kaiser"))
+    saved = components.save(Store.for_output(spark, target).within("projection"))
+    return components.named_loadings(saved.where("kaiser"))
 
 
 def pca_scores(
@@ -105,6 +106,6 @@ def pca_scores(
     """Save the projection, write every offer's scores on the Kaiser components, and return the leading ones."""
     offers, outputs = inputs.trimmed_offers(spark, source), Store.for_output(spark, target)
     components = Components.fit(offers)
-    components.save(outputs)
+    components.save(outputs.within("projection"))
     scores = spread(offers).select("job_id", components.kaiser().scores().alias("scores"))
     return outputs.replace("component_scores", scores).withColumn("scores", F.slice("scores", 1, leading))

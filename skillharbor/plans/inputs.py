@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillharbor.advice.advisor import Advisor
 from skillharbor.operators import splits
 from skillharbor.operators.market import ModellingSets, ServingMarket, bounds_without_test, trimmed
 from skillharbor.operators.star import market_offers
@@ -42,3 +43,8 @@ def kept_offers(spark: SparkSession, source: str) -> DataFrame:
 
 def modelling_sets(spark: SparkSession, source: str) -> ModellingSets:
     return ModellingSets.fit(split_offers(spark, source))
+
+
+def advisor(spark: SparkSession, source: str, model: str | None = None) -> Advisor:
+    """The advisor saved in the folder ``model``, or else one for the star in ``source``."""
+    return Advisor.load(Store(spark, model)) if model else Advisor(serving_market(spark, source))

@@ -147,7 +147,7 @@ def prepare_training_data(spark: SparkSession, source: str, target: str | None =
     outputs = Store.for_output(spark, target)
     split = splits.with_fold(splits.with_split(market_offers(spark, source)))
     offers = outputs.replace("split_offers", split, partition_by="split")
-    sets = ModellingSets.fit(offers).save_state(outputs)
+    sets = ModellingSets.fit(offers).save_state(outputs.within("training_state"))
     cleaned = {
         f"{name}_set": sets.features.with_scaled(sets.features.restrict(sets.kept(name)))
         for name in (splits.TRAIN, splits.VALIDATION, splits.TEST)

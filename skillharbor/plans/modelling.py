@@ -34,9 +34,10 @@ def _predictions(model: SalaryModel, sets: ModellingSets) -> DataFrame:
 def train_salary_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit the random forest on the train set, save it, and score all kept offers from the saved state."""
     sets, outputs = inputs.modelling_sets(spark, source), Store.for_output(spark, target)
-    model, saved = concurrently(spark, lambda: _forest(sets).save(outputs), lambda: sets.save_state(outputs))
-    predictions = outputs.replace("predictions", _predictions(model, saved))
-    outputs.replace("metrics", regression_metrics(only(predictions, VALIDATION, TEST), "split"))
+    saved = outputs.within("forest")
+    _, reloaded_sets = concurrently(spark, lambda: _forest(sets).save(saved), lambda: sets.save_state(saved))
+    predictions = outputs.replace("forest_predictions", _predictions(trees.TreeModel.load(saved), reloaded_sets))
+    outputs.replace("forest_metrics", regression_metrics(only(predictions, VALIDATION, TEST), "split"))
     return predictions
 
 
@@ -57,7 +58,7 @@ def kernel_salary_model(spark: SparkSession, source: str) -> DataFrame:
 def linear_salary_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit least squares on the served market, save it, and give what a deviation of each feature is worth."""
     market = inputs.serving_market(spark, source)
-    return LinearModel.fit(market.offers, market.features).save(Store.for_output(spark, target))
+    return LinearModel.fit(market.offers, market.features).save(Store.for_output(spark, target).within("linear_model"))
 
 
 def penalized_salary_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillharbor.advice.index import MarketIndex
 from skillharbor.plans import inputs
 from skillharbor.sources.store import Store
 from skillharbor.streaming import tables
@@ -61,8 +60,8 @@ def stream_weekly_salaries(
 
 
 def stream_profile_advice(
-    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Give each arriving profile its reach and its best next skill, once."""
+    """Give each arriving profile its reach and its best next skill, once, in the market saved at ``model`` if any."""
     arriving, outputs = _open(spark, source, target, landing, "user_profiles")
-    return tables.answer_profiles(arriving, MarketIndex.of(inputs.serving_market(spark, source)), outputs)
+    return tables.answer_profiles(arriving, inputs.advisor(spark, source, model).index.stored(), outputs)

@@ -202,7 +202,7 @@ def test_skills_are_drawn_in_proportion_to_their_weight(spark):
 
 def test_recommendations_come_from_the_saved_state_alone(spark, odd_board, tmp_path):
     folder, target, model = odd_board.folder, str(tmp_path / "target"), str(tmp_path / "model")
-    rows = records(advice.recommend_for_profiles(spark, folder, target, model))
+    rows = records(advice.recommend_for_profiles(spark, folder, target))
     columns = ("profile_id", "skill_rank", "skill", "reach", "gain")
     starts = [{**row, "skill_rank": 0, "skill": None, "gain": 0.0} for row in run_sql(folder, advice_sql.PROFILE_REACH)]
     assert_same_rows(pick(rows, *columns), pick(starts + run_sql(folder, advice_sql.NEXT_SKILL), *columns))
@@ -213,6 +213,7 @@ def test_recommendations_come_from_the_saved_state_alone(spark, odd_board, tmp_p
     everyone = read_table(folder, "user_profiles")
     assert len(read_table(target, "rejected_profiles")) == len(everyone) - len(odd_board.profiles)
     assert "UNHEARD OF" in grouped(read_table(target, "unknown_skills"), "skill")
+    advice.publish_advice_model(spark, folder, model)
     only_profiles = write_tables(tmp_path / "requests", user_profiles=everyone)
     assert_same_rows(records(advice.recommend_for_profiles(spark, only_profiles, target, model)), rows)
 

@@ -74,7 +74,7 @@ def test_a_restart_between_the_writes_neither_loses_nor_repeats_rows(spark, odd_
 
 def test_rows_are_appended_by_column_name(spark, odd_data, tmp_path):
     outcomes = grouped(records(collection.append_with_rejects(spark, odd_data, str(tmp_path))), "outcome")
-    table, columns = read_table(tmp_path, "equipment"), ["equipment", "job_link", "job_id"]
+    table, columns = read_table(tmp_path, "checked_equipment"), ["equipment", "job_link", "job_id"]
     assert list(table[0])[:3] == columns
     assert_same_rows(pick(table, *columns), pick(outcomes["appended"], *columns))
     counts = {row["outcome"]: row["count"] for row in read_table(tmp_path, "equipment_counts")}

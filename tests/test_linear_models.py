@@ -24,7 +24,7 @@ def test_least_squares_and_its_saved_form(spark, served, tmp_path):
     coefficients = dict(modelling.linear_salary_model(spark, folder, str(tmp_path)).collect())
     weights = dense.least_squares(x, y)
     assert coefficients == pytest.approx({"intercept": y.mean(), **dict(zip(market.features.names, weights))}, abs=1e-5)
-    predicted = records(LinearModel.load(Store(spark, str(tmp_path))).predict(market.offers))
+    predicted = records(LinearModel.load(Store(spark, str(tmp_path / "linear_model"))).predict(market.offers))
     assert dense.salaries(predicted, "predicted") == pytest.approx(y.mean() + x @ weights)
 
 

@@ -78,7 +78,8 @@ def test_the_written_sets_are_the_kept_offers(spark, odd_data, tmp_path):
     assert_same_rows(pick(read_table(tmp_path, "all_sets"), *columns), kept)
     scaled = np.array([row["scaled"] for row in read_table(tmp_path, "train_set")])
     assert np.allclose(scaled.mean(axis=0), 0)
-    assert np.allclose(scaled.std(axis=0), FeatureSet.load(Store(spark, str(tmp_path))).deviations > 0)
+    saved = FeatureSet.load(Store(spark, str(tmp_path / "training_state")))
+    assert np.allclose(scaled.std(axis=0), saved.deviations > 0)
 
 
 def test_the_serving_market_loads_as_it_was_saved(spark, odd_data, tmp_path):

@@ -48,7 +48,7 @@ def test_principal_components(spark, folder, offers, tmp_path):
     assert len(read_table(tmp_path, "component_scores")[0]["scores"]) == len(loadings)
 
     unseen = spark.createDataFrame([(4, ["SQL", "NEVER SEEN"])], "seniority int, skills array<string>")
-    projected = unseen.select(Components.load(Store(spark, str(tmp_path))).kaiser().scores()).first()[0]
+    projected = unseen.select(Components.load(Store(spark, str(tmp_path / "projection"))).kaiser().scores()).first()[0]
     scaled = dense.standardised(dense.design(records(unseen), names), dense.design(offers, names))
     assert np.allclose(projected, scaled @ loadings.T)
 

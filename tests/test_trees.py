@@ -86,7 +86,8 @@ def test_held_out_scores_use_only_the_other_folds_and_the_allowed_features(toy,
 def test_a_forest_survives_repartitioning_saving_and_scoring_by_shuffle(spark, toy, tmp_path, request):
     settings = TreeSettings(trees=11, max_depth=8, split_features=3, min_leaf=2, bootstrap=True)
     model = trees.fit_forest(toy, VOCABULARY, settings, region_rows=60)
-    again = trees.fit_forest(toy.repartition(7), VOCABULARY, settings, region_rows=60).save(Store(spark, str(tmp_path)))
+    trees.fit_forest(toy.repartition(7), VOCABULARY, settings, region_rows=60).save(Store(spark, str(tmp_path)))
+    again = trees.TreeModel.load(Store(spark, str(tmp_path)))
     expected = predictions(model, toy)
     assert np.array_equal(predictions(again, toy), expected)
     request.getfixturevalue("as_if_huge")
