@@ -2,16 +2,18 @@
 
 In standardised features a skill has the *weight* 1 / variance. Within one level, an offer's squared
 distance from a candidate is its own weight less twice the weight that they share, plus a constant.
-Two rules follow, and neither can lose a true neighbour:
+The search rests on three rules, none of which can lose a true neighbour:
 
 - To beat its level's ``k`` lightest offers, an offer must share half of its excess weight.
-- If it shares a single skill, it must be among the level's ``k`` lightest offers with that skill.
+- The ``k`` lightest offers with each skill are a few good guesses, and the true neighbours lie
+  within the *radius* of the best ``k`` guesses.
+- An offer that shares none of the candidate's rarest skills is at least their weight away.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skillharbor.advice.overlap import ANY_SKILL, OverlapJoin, count_entries
@@ -63,20 +65,22 @@ def nearest_offers(market: ServingMarket, candidates: DataFrame, k: int = NEIGHB
     needed = (weight - limits[0]) / 2
     from_key_on = F.filter("offer_ids", lambda skill: rarity[skill] >= rarity[key])
     postings = overlap.postings(offers, needed <= 0, weight_of(from_key_on) >= needed)
-    postings = postings.withColumn("is_light", weight <= limits[key - ANY_SKILL])
+    guesses = postings.where(weight <= limits[key - ANY_SKILL])
+
+    unshared = F.col("own_weight") + weight - 2 * overlap.shared_weight(np.array(skill_weights))
+    distance = F.rint((level_weight * F.expr("pow(seniority - offer_level, 2)") + unshared) / DISTANCE_STEP)
+    least_distance = weight_of(F.filter("skill_ids", lambda skill: rarity[skill] < F.get(rarity, key))) / DISTANCE_STEP
+
+    def nearest(pairs: DataFrame) -> GroupedData:
+        return _first(pairs.withColumn("distance", distance), k, ["choice"], ["distance", "job_id"]).groupBy("choice")
 
     def answer(choices: DataFrame) -> DataFrame:
-        pairs = overlap.pairs(choices.withColumn("own_weight", weight_of("skill_ids")), postings, entries)
-        unshared = F.col("own_weight") + weight - 2 * overlap.shared_weight(np.array(skill_weights))
-        distance = F.rint((level_weight * F.expr("pow(seniority - offer_level, 2)") + unshared) / DISTANCE_STEP)
-        contenders = pairs.where(F.col("is_light") | (overlap.shared_skills() > 1)).withColumn("distance", distance)
-        return (
-            _first(contenders, k, ["choice"], ["distance", "job_id"])
-            .groupBy("choice")
-            .agg(
-                F.expr("sort_array(collect_list(struct(place, job_id))).job_id as neighbours"),
-                F.expr("avg(salary_mean) as salary"),
-            )
+        searches = choices.withColumn("own_weight", weight_of("skill_ids"))
+        radii = nearest(overlap.pairs(searches, guesses, entries)).agg((F.max("distance") + 1).alias("radius"))
+        pairs = overlap.pairs(searches.join(radii, "choice"), postings, entries)
+        return nearest(pairs.where((least_distance <= F.col("radius")) & (distance <= F.col("radius")))).agg(
+            F.expr("sort_array(collect_list(struct(place, job_id))).job_id as neighbours"),
+            F.expr("avg(salary_mean) as salary"),
         )
 
     return per_choice(candidates, answer, LEVEL_AND_SKILLS).select("profile_id", "neighbours", "salary")

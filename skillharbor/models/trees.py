@@ -145,8 +145,11 @@ def _by_region(branches: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
 
 def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.ndarray:
     roots, questions, children, values = trees
-    groups = np.array_split(roots, min(len(roots), len(roots) * len(answers) // WALKS_AT_ONCE + 1))
-    return sum(values[leaves(questions, children, answers, group)].sum(axis=0) for group in groups)
+    sums = []
+    for rows in np.array_split(answers, len(answers) // WALKS_AT_ONCE + 1):
+        groups = np.array_split(roots, len(roots) * len(rows) // WALKS_AT_ONCE + 1)
+        sums.append(sum(values[leaves(questions, children, rows, group)].sum(axis=0) for group in groups))
+    return np.concatenate(sums)
 
 
 def _fit(
