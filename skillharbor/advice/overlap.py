@@ -83,14 +83,13 @@ class OverlapJoin:
 
     def with_bits(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the bit words ``<name>_0``, ``<name>_1`` and so on for the ids in ``<name>_ids``."""
-        bit = "if(id div {bits} = {word}, shiftleft(1L, id), 0L)"
-        # Unless the words are known to be filled, the optimizer works them out again in a null check.
-        words = (
-            f"coalesce(aggregate({name}_ids, 0L, (bits, id) -> bits | {bit.format(bits=WORD_BITS, word=word)}), 0L)"
-            f" as {name}_{word}"
-            for word in self._words
-        )
-        return frame.selectExpr("*", *words)
+
+        def word_of(word: int) -> str:
+            bit = f"if(id div {WORD_BITS} = {word}, shiftleft(1L, id % {WORD_BITS}), 0L)"
+            # Unless a word is known to be filled, the optimizer works it out again in a null check.
+            return f"coalesce(aggregate({name}_ids, 0L, (bits, id) -> bits | {bit}), 0L) as {name}_{word}"
+
+        return frame.selectExpr("*", *map(word_of, self._words))
 
     def _count(self, *sets: str) -> Column:
         common = (" & ".join(f"{name}_{word}" for name in sets) for word in self._words)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.overlap import ANY_SKILL
 from skillharbor.advice.profiles import per_choice
 from skillharbor.functions.seniority import LEVELS, all_levels
 
 BEST_PAIRS = 10
+# Offers that fit already are counted under this id, in the same aggregation as those that a skill wins.
+NO_SKILL = -1
 
 
 def share(offers: Column | str) -> Column:
@@ -32,12 +33,12 @@ def skill_gains(index: MarketIndex, choices: DataFrame) -> DataFrame:
     join scores every skill at once.
     """
     near = index.near_offers(choices, slack=1)
-    won = near.withColumn("skill_id", F.expr(f"explode(if(short > 0, offer_ids, array({ANY_SKILL})))"))
+    won = near.withColumn("skill_id", F.expr(f"explode(if(short > 0, offer_ids, array({NO_SKILL})))"))
     lacking = won.where("not array_contains(skill_ids, skill_id)")
     counts = lacking.groupBy("choice", "skill_id").agg(F.sum("weight").alias("offers"))
-    gain = f"if(skill_id = {ANY_SKILL}, null, struct(-offers as order, skill_id, offers))"
+    gain = f"if(skill_id = {NO_SKILL}, null, struct(-offers as order, skill_id, offers))"
     return counts.groupBy("choice").agg(
-        F.expr(f"sum(if(skill_id = {ANY_SKILL}, offers, 0)) as fitting"),
+        F.expr(f"sum(if(skill_id = {NO_SKILL}, offers, 0)) as fitting"),
         F.expr(f"sort_array(collect_list({gain})) as gains"),
     )
 
@@ -133,7 +134,7 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
     def answer(choices: DataFrame) -> DataFrame:
         terms = (
             index.near_offers(choices, slack=2)
-            .withColumn("offer_ids", F.expr(f"if(short > 0, offer_ids, array({ANY_SKILL}))"))
+            .withColumn("offer_ids", F.expr(f"if(short > 0, offer_ids, array({NO_SKILL}))"))
             .withColumn("a", F.explode("offer_ids"))
             .where("not array_contains(skill_ids, a)")
             .withColumn("b", F.explode("offer_ids"))
@@ -141,8 +142,8 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
         )
         cells = terms.groupBy("choice", "a", "b").agg(F.expr("sum(if(short = 1 and a < b, -weight, weight)) as offers"))
         grids = cells.groupBy("choice").agg(
-            F.expr(f"sum(if(a = {ANY_SKILL}, offers, 0)) as fitting"),
-            F.expr(f"collect_list(struct(a, b, offers)) filter (where a != {ANY_SKILL}) as grid"),
+            F.expr(f"sum(if(a = {NO_SKILL}, offers, 0)) as fitting"),
+            F.expr(f"collect_list(struct(a, b, offers)) filter (where a != {NO_SKILL}) as grid"),
         )
         ranked = grids.join(choices, "choice").withColumn("pairs", leading_pairs("skill_ids", "grid"))
         return ranked.select("choice", "fitting", "pairs")

@@ -14,6 +14,7 @@ from skillharbor.plans import (
     advice,
     audits,
     collection,
+    databases,
     end_to_end,
     exploration,
     extraction,
@@ -24,7 +25,19 @@ from skillharbor.plans import (
 )
 from skillharbor.session import build_session
 
-JOB_MODULES = (extraction, collection, audits, marts, market, exploration, modelling, advice, streams, end_to_end)
+JOB_MODULES = (
+    extraction,
+    collection,
+    databases,
+    audits,
+    marts,
+    market,
+    exploration,
+    modelling,
+    advice,
+    streams,
+    end_to_end,
+)
 PASSWORD_VARIABLE = "SKILLHARBOR_DB_PASSWORD"
 
 _OPTION_KINDS = {

@@ -23,6 +23,7 @@ MAX_REMEMBERED_TAGS = 50_000
 _CODE = "|".join(rf"{name}(?=[\s>])(?:.*?(?=</{name}\s*>)|.*+)" for name in CODE_ELEMENTS)
 _MARKUP = re.compile(rf"(<(?:/[^>]*+>|{_CODE}|[a-z]{ATTRIBUTES}>?|{COMMENT}|[!?][^>]*+>))", re.I | re.S | re.A)
 _CODE_START = re.compile(rf"<(?:{'|'.join(CODE_ELEMENTS)})(?=[\s>]){ATTRIBUTES}>", re.I)
+_SUPPORTED_SELECTOR = re.compile(r"(?:(?:[a-z][a-z0-9-]*|[#.][^\s#.>+~,]+)(?: +|$))+")
 _NAME = re.compile(r"<(/?)([^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
@@ -40,9 +41,11 @@ class Selectors:
         self._last_steps: list[int] = []
         self._tags: dict[str, tuple[str, bool, bool, int]] = {}
         for selector in selectors:
+            if not _SUPPORTED_SELECTOR.fullmatch(selector):
+                raise ValueError(f"{selector!r} is not a chain of lower-case tags, #ids and .classes")
             self._first_steps |= 1 << len(self._steps)
             self._steps += selector.split()
-            self._last_steps.append(1 << len(self._steps) - 1)
+            self._last_steps.append(1 << (len(self._steps) - 1))
 
     def texts(self, page: str | None) -> list[list[str]]:
         """For each selector, the text of its matches in document order."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from skillharbor.operators import collection, listings, quality
 from skillharbor.runtime import concurrently, materialize
-from skillharbor.sources.database import Database
 from skillharbor.sources.page_files import read_offer_pages
 from skillharbor.sources.store import Store
 
@@ -102,15 +101,3 @@ def append_with_rejects(spark: SparkSession, source: str, target: str | None = N
     )
     appended = table.write(load, checked.where(passes))
     return rejected.unionByName(appended.withColumn("outcome", F.lit(quality.APPENDED)))
-
-
-def database_link_scan(
-    spark: SparkSession, source: str, url: str | None = None, user: str | None = None, password: str | None = None
-) -> DataFrame:
-    """Mirror the link store in a relational database and read its ids and links back in parallel.
-
-    Without a JDBC ``url``, a local session uses an in-process database.
-    """
-    database = Database(spark, url, user, password) if url else Database.in_process(spark)
-    database.replace("job_links", Store(spark, source).read("job_links"))
-    return database.scan("job_links", "link_position", ["job_id", "job_link"])

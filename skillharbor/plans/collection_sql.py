@@ -12,8 +12,6 @@ BUILD_LINK_WORKLIST = """
 SELECT DISTINCT links.job_link FROM job_links links LEFT JOIN raw_offers offers USING (job_id)
 WHERE offers.title IS NULL AND links.job_link IS NOT NULL"""
 
-DATABASE_LINK_SCAN = "SELECT job_id, job_link FROM job_links"
-
 APPEND_WITH_REJECTS = """
 SELECT job_id, job_link, equipment,
     CASE WHEN job_link NOT IN (SELECT job_link FROM raw_offers) THEN 'unknown_offer'

@@ -24,11 +24,6 @@ MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether every task of the session sees this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can read and write.
 
@@ -37,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skillharbor-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

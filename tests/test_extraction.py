@@ -54,6 +54,12 @@ def test_selectors_agree_with_an_element_tree(markup):
     assert Selectors(selectors).texts(markup) == [slow_pages.Page(markup).texts(selector) for selector in selectors]
 
 
+@pytest.mark.parametrize("selector", ["", "div.a", "ul > li", "h1, h2", "H1"])
+def test_a_selector_that_cannot_be_followed_is_refused(selector):
+    with pytest.raises(ValueError, match="not a chain"):
+        Selectors([selector])
+
+
 @pytest.mark.parametrize(
     "job", [extraction.page_headers, extraction.page_salaries, extraction.page_sections, extraction.page_lists]
 )

@@ -28,5 +28,10 @@ def test_the_offer_mart_is_one_pruned_and_filtered_scan(spark, small_data):
     assert "Exchange" not in plan and "description" not in plan
 
 
+@pytest.mark.parametrize("name", ["sample_bundles", "career_path"])
+def test_answers_are_not_broadcast_on_an_estimate(spark, small_data, name):
+    assert "BuildRight" not in plan_of(jobs()[name](spark, small_data))
+
+
 def test_pages_are_parsed_once(spark, small_data):
     assert plan_of(jobs()["page_headers"](spark, small_data)).count("MapInArrow") == 1

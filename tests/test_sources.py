@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from skillharbor import runtime
 from skillharbor.functions.text import flag_column, flagged_name
-from skillharbor.plans import audits, collection, extraction
+from skillharbor.plans import audits, collection, databases, extraction
 from skillharbor.sources.csv_files import read_csv, write_csv
 from skillharbor.sources.database import Database
 from skillharbor.sources.monthly import MonthlyTable
@@ -44,6 +44,13 @@ def test_a_divided_database_scan_reads_each_row_once(spark, connections):
     assert_same_rows(records(scanned), records(frame.select("text")))
 
 
+@pytest.mark.parametrize("table, split_column", [("raw_offers", None), ("raw_skills", "skill_id")])
+def test_a_table_comes_back_from_the_database_unchanged(spark, small_data, tmp_path, table, split_column):
+    databases.export_table(spark, small_data, table)
+    databases.import_table(spark, str(tmp_path), table, split_column)
+    assert_same_rows(read_table(tmp_path, table), read_table(small_data, table))
+
+
 def test_page_files_are_imported_once(spark, tmp_path):
     saved, target = tmp_path / "saved" / "monday", str(tmp_path / "tables")
     saved.mkdir(parents=True)

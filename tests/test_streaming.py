@@ -6,7 +6,7 @@ from skillharbor.plans import streams, streams_sql
 from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.store import LoadedTable, Store
 from tests import slow_pages
-from tests.support import assert_same_rows, pick, read_table, records, run_sql, stopping_at, write_rows
+from tests.support import assert_same_rows, pick, read_table, records, run_sql, stopping_at, write_rows, write_tables
 
 
 def feed(spark, job, folder: str, table: str, deliveries: list, scratch, sink: tuple[type, str]) -> list[dict]:
@@ -69,3 +69,14 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, data, tmp_path):
     offers = slow_pages.earliest_titled(slow_pages.parse_all(read_table(data, "offer_pages")))
     assert_same_rows(records(result), summaries(list(offers.values()), result.columns))
     assert Store(spark, str(tmp_path)).loads("parsed_pages").complete_loads() == [0, 1, 2]
+
+
+def test_a_backfilled_stream_goes_on_with_landed_files_and_drops_offers_stored_since(spark, odd_data, tmp_path):
+    fetches, links = read_table(odd_data, "listing_pages"), read_table(odd_data, "job_links")
+    target, landing = tmp_path / "target", tmp_path / "target" / "landing" / "listing_pages.parquet"
+    history = write_tables(tmp_path / "history", listing_pages=fetches[:60], job_links=[])
+    streams.stream_link_discovery(spark, history, str(target))
+
+    write_rows(landing / "later.parquet", "listing_pages", fetches[60:])
+    result = streams.stream_link_discovery(spark, write_tables(tmp_path, job_links=links), str(target), str(landing))
+    assert_same_rows(records(result), run_sql(odd_data, streams_sql.STREAM_LINK_DISCOVERY))
