@@ -27,7 +27,7 @@ def _published(outputs: Store, mart: str) -> MonthlyTable:
 
 
 def _skill_rows(skill_mart: DataFrame) -> DataFrame:
-    return with_month(skill_mart, "collect_date").drop("collect_date")
+    return with_month(skill_mart, "collect_date", shuffled=True).drop("collect_date")
 
 
 def _keyed_by(frame: DataFrame, table: str, key: str) -> DataFrame:

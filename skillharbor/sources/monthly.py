@@ -15,9 +15,14 @@ from skillharbor.sources.store import Store, marked_partitions, overwriting
 MONTH = "month"
 
 
-def with_month(frame: DataFrame, date: str) -> DataFrame:
-    """Add the partition column, such as 202403, from a date column."""
-    return frame.withColumn(MONTH, F.expr(f"coalesce(100 * year({date}) + month({date}), 0)"))
+def with_month(frame: DataFrame, date: str, shuffled: bool = False) -> DataFrame:
+    """Add the partition column, such as 202403, from a date column.
+
+    Rows that were ``shuffled`` by another key are gathered by month into evenly sized tasks. Otherwise
+    every task would write a small file for every month.
+    """
+    dated = frame.withColumn(MONTH, F.expr(f"coalesce(100 * year({date}) + month({date}), 0)"))
+    return dated.hint("rebalance", MONTH) if shuffled else dated
 
 
 @dataclass(frozen=True)

@@ -72,8 +72,10 @@ def ingest_offers(offer_pages: Feed, outputs: Store) -> dict[str, DataFrame]:
         log.write(number, _decisive_pages(parse(pages.identify(batch))))
 
     offer_pages.drain(offer_pages.rows, "append", _checkpoint(outputs, "offers"), write)
-    with _unpublished(log) as logged, scratch_table(with_month(_decisive_pages(logged), "collect_date")) as arrived:
-        return _publish_pages(arrived, outputs)
+    with _unpublished(log) as logged:
+        by_month = with_month(_decisive_pages(logged), "collect_date", shuffled=True)
+        with scratch_table(by_month) as arrived:
+            return _publish_pages(arrived, outputs)
 
 
 def _publish_pages(arrived: DataFrame, outputs: Store) -> dict[str, DataFrame]:
@@ -126,7 +128,7 @@ def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) ->
     stored_since = table.read().join(stored_ids, "job_id", "left_semi") if table.exists() else None
     with _unpublished(log) as logged:
         unknown = last_per_key(logged, ["job_id"], ["batch"]).drop("batch").join(stored_ids, "job_id", "left_anti")
-        return table.upsert(with_month(unknown, "first_seen"), "job_id", dropped=stored_since)
+        return table.upsert(with_month(unknown, "first_seen", shuffled=True), "job_id", dropped=stored_since)
 
 
 def count_skill_demand(raw_skills: Feed, dim_skills: DataFrame, outputs: Store) -> DataFrame:
