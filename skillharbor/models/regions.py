@@ -23,6 +23,9 @@ from skillharbor.models.splitting import Splitter, Tree, TreeSettings, grow_ense
 from skillharbor.operators.skew import spread
 
 REGION_ROWS = 50_000
+# With billions of distinct rows, regions grow up to MAX_REGION_ROWS so that there are not many more than this.
+PREFERRED_REGIONS = 500_000
+MAX_REGION_ROWS = 2_000_000
 MAX_TRUNK_NODES = 4_000_000
 REGIONS_PER_TASK = 4
 SEED = 10
@@ -149,10 +152,10 @@ def _with_children(trunk: np.ndarray, splits: pa.Table) -> np.ndarray:
     return grown
 
 
-def grow_trunk(rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], region_rows: int) -> np.ndarray:
-    """Split every node that has more than ``region_rows`` rows, as far as the fits' settings allow."""
+def grow_trunk(rows: DataFrame, count: int, owners: np.ndarray, fits: Sequence[Fit], region_rows: int) -> np.ndarray:
+    """Split the ``count`` rows until no node has more than ``region_rows``, as far as the fits' settings allow."""
     trunk = np.zeros(len(fits), NODE)
-    trunk["fit"], trunk["rows"] = range(len(fits)), rows.count()
+    trunk["fit"], trunk["rows"] = range(len(fits)), count
     settled = 0
     while True:
         crowded = settled + np.flatnonzero(trunk["rows"][settled:] > region_rows)
@@ -160,7 +163,7 @@ def grow_trunk(rows: DataFrame, owners: np.ndarray, fits: Sequence[Fit], region_
         if not nodes:
             return trunk
         if len(trunk) + 2 * len(nodes) > MAX_TRUNK_NODES:
-            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; raise region_rows above {region_rows}")
+            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; grow fewer fits at a time")
         splits = _best_splits(_yes_sums(rows, trunk, nodes, len(owners), fits), trunk, owners, fits)
         settled, trunk = len(trunk), _with_children(trunk, splits.toArrow())
 
@@ -174,7 +177,9 @@ def grow_regions(
     region_rows: int = REGION_ROWS,
 ) -> tuple[np.ndarray, DataFrame]:
     """Grow the fits on ``training_rows``. Returns the trunk, and what ``harvest`` makes of each region."""
-    trunk = grow_trunk(rows, owners, fits, region_rows)
+    count = rows.count()
+    region_rows = min(max(region_rows, count * len(fits) // PREFERRED_REGIONS), MAX_REGION_ROWS)
+    trunk = grow_trunk(rows, count, owners, fits, region_rows)
     is_region, fits_in_task = trunk["child"] == 0, trunk["rows"] <= region_rows
 
     def grow(key: tuple, table: pa.Table) -> pa.Table:
