@@ -93,7 +93,8 @@ def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel,
 
     def answer(choices: DataFrame) -> DataFrame:
         options = choices.withColumn("bundle", F.explode(bundles))
-        won = index.won_offers(options, "bundle").groupBy("choice", "bundle").agg(F.sum("weight").alias("won"))
+        newly_fitting = index.closer_offers(options, "bundle").where("short <= 0")
+        won = newly_fitting.groupBy("choice", "bundle").agg(F.sum("weight").alias("won"))
         reached = (
             with_salary(options, model, index.vocabulary, F.concat("skill_ids", "bundle"))
             .join(won, ["choice", "bundle"], "left")

@@ -79,15 +79,15 @@ class MarketIndex:
         pairs = self._pairs(searches, needed <= 0, F.size("offer_ids") - self.overlap.rarer_skills() >= needed)
         return pairs.withColumn("short", F.col("majority") - self.overlap.shared_skills()).where(f"short <= {slack}")
 
-    def won_offers(self, searches: DataFrame, added: str) -> DataFrame:
-        """Pair searches with the kinds that fit only once the ids in the column ``added`` are learned as well.
+    def closer_offers(self, searches: DataFrame, added: str) -> DataFrame:
+        """Pair searches with the kinds that do not fit yet and ask for one of the ids in the column ``added``.
 
-        Such a kind asks for one of the added skills, so those few are all that is looked up.
+        Only those few skills are looked up. ``short`` is what a search still lacks once it has them.
         """
         holding = self.overlap.with_bits(searches.withColumnRenamed("skill_ids", "held_ids"), "held")
         pairs = self._pairs(holding.withColumn("skill_ids", F.col(added)), F.lit(False), F.lit(True))
-        short = F.col("majority") - self.overlap.shared_skills("held")
-        return pairs.where(short.between(1, self.overlap.shared_skills()))
+        short_before = F.col("majority") - self.overlap.shared_skills("held")
+        return pairs.where(short_before > 0).withColumn("short", short_before - self.overlap.shared_skills())
 
     def _pairs(self, searches: DataFrame, needs_none: Column, in_prefix: Column) -> DataFrame:
         kinds = self.kinds.withColumn("majority", F.expr("size(offer_ids) div 2 + 1"))

@@ -2,6 +2,7 @@
 
 Each step depends on the one before. If the collapsed market is small enough to broadcast, tasks walk
 whole paths for their share of the choices. Otherwise every step is one join for all choices at once.
+Either way, a step revisits only the kinds of offer that ask for the skill just learned.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.profiles import per_choice
-from skillharbor.advice.reach import fitting_offers, share, skill_gains
+from skillharbor.advice.profiles import CHOICE, by_choice, per_choice
+from skillharbor.advice.reach import share, skill_gains
 from skillharbor.functions.batches import IdLists
 from skillharbor.runtime import materialize
 
@@ -40,26 +41,48 @@ def career_paths(index: MarketIndex, candidates: DataFrame, steps: int = PATH_ST
 
 def _walk_by_joins(index: MarketIndex, choices: DataFrame, steps: int) -> DataFrame:
     """Per choice, the ids ``learned`` in order, and the ``counts`` of fitting offers before and after each."""
-    tasks = choices.rdd.getNumPartitions()
-    paths = choices.join(fitting_offers(index, choices), "choice", "left").selectExpr(
-        *choices.columns, "cast(array() as array<int>) as learned", "array(coalesce(fitting, 0)) as counts"
+    started = choices.join(skill_gains(index, choices), "choice", "left").selectExpr(
+        *choices.columns,
+        "cast(array() as array<int>) as learned",
+        "array(coalesce(fitting, 0)) as counts",
+        f"array_repeat(0L, {len(index.vocabulary)}) as gains",
+        "map_from_arrays(gains.skill_id, gains.offers) as changes",
     )
-    first_lacking = F.array_min(F.array_except(index.vocabulary.all_ids(), "skill_ids"))
-    skill = F.coalesce(F.get("gains", 0)["skill_id"], first_lacking)
-    count = F.expr("element_at(counts, -1) + coalesce(get(gains, 0).offers, 0)")
-    goes_on = skill.isNotNull() & (count > 0)
-    extended = {
-        name: F.when(goes_on, F.array_append(name, item)).otherwise(F.col(name))
-        for name, item in {"skill_ids": skill, "learned": skill, "counts": count}.items()
-    }
+    paths = _with_changed_gains(started)
     for _ in range(steps):
-        paths = materialize(paths).repartition(tasks, "choice")
-        paths = paths.join(skill_gains(index, paths), "choice", "left").withColumns(extended).select(*paths.columns)
+        paths = _take_step(index, by_choice(materialize(paths)))
     return paths.select("choice", "learned", "counts")
 
 
+def _with_changed_gains(paths: DataFrame) -> DataFrame:
+    """Add the map ``changes`` to ``gains``: by skill id, the offers that the skill would win, or null if it is held."""
+    gain = "if(array_contains(skill_ids, id), null, gain + coalesce(try_element_at(changes, id), 0))"
+    return paths.withColumn("gains", F.expr(f"transform(gains, (gain, id) -> {gain})")).drop("changes")
+
+
+def _take_step(index: MarketIndex, paths: DataFrame) -> DataFrame:
+    """Extend every path that can go on by its best skill."""
+    count, best = "element_at(counts, -1) + array_max(gains)", "int(array_position(gains, array_max(gains))) - 1"
+    chosen = paths.withColumn("added", F.expr(f"if({count} > 0, array({best}), array())"))
+    changes = (
+        index.closer_offers(chosen.select("choice", *CHOICE, "added"), "added")
+        .where("short <= 1")
+        .withColumn("skill_id", F.explode("offer_ids"))
+        .groupBy("choice", "skill_id")
+        .agg(F.expr("sum(if(short = 1, weight, -weight)) as change"))
+        .groupBy("choice")
+        .agg(F.expr("map_from_entries(collect_list(struct(skill_id, change))) as changes"))
+    )
+    extended = {
+        "skill_ids": F.expr("skill_ids || added"),
+        "learned": F.expr("learned || added"),
+        "counts": F.expr(f"counts || array_repeat({count}, size(added))"),
+    }
+    return _with_changed_gains(chosen.withColumns(extended).join(changes, "choice", "left"))
+
+
 def _walk_in_tasks(index: MarketIndex, choices: DataFrame, steps: int) -> DataFrame:
-    """The same rows as ``_walk_by_joins``. A step revisits only the kinds that ask for the skill just learned."""
+    """The same rows as ``_walk_by_joins``, from a broadcast copy of the kinds."""
     width = len(index.vocabulary)
     market = choices.sparkSession.sparkContext.broadcast(index.kinds.drop("pay").toArrow())
 

@@ -18,7 +18,7 @@ from skillharbor.runtime import collect_bounded, estimated_bytes
 LEVEL_AND_SKILLS = ("seniority", "skill_ids")
 CHOICE = (*LEVEL_AND_SKILLS, "segment_ids")
 # A profile is tiny but costly to answer, so tasks get far less input than Spark would give them.
-PROFILE_BYTES_PER_TASK = 2**16
+PROFILE_BYTES_PER_TASK = 2**18
 MAX_TASKS_PER_CORE = 16
 
 
@@ -91,6 +91,13 @@ def sort_skills(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def by_choice(choices: DataFrame) -> DataFrame:
+    """Deal choices to many tasks. Against a broadcast market, their answers then need no further shuffle."""
+    cores = choices.sparkSession.sparkContext.defaultParallelism
+    wanted = estimated_bytes(choices) // PROFILE_BYTES_PER_TASK
+    return choices.repartition(min(max(wanted, cores), MAX_TASKS_PER_CORE * cores), "choice")
+
+
 def per_choice(
     candidates: DataFrame, answer: Callable[[DataFrame], DataFrame], by: Sequence[str] = CHOICE, how: str = "inner"
 ) -> DataFrame:
@@ -99,8 +106,5 @@ def per_choice(
     ``answer`` gets those columns and a ``choice`` key, and returns any number of rows per key.
     """
     keyed = candidates.withColumn("choice", F.concat_ws(" ", *(F.col(name).cast("string") for name in by)))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    wanted = estimated_bytes(candidates.select("profile_id")) // PROFILE_BYTES_PER_TASK
-    tasks = min(max(wanted, cores), MAX_TASKS_PER_CORE * cores)
-    choices = keyed.select("choice", *by).distinct().repartition(tasks, "choice")
+    choices = by_choice(keyed.select("choice", *by).distinct())
     return fan_out_join(keyed, answer(choices), "choice", how)
