@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,11 +39,18 @@ class Vocabulary:
     def named(self, ids: Column) -> Column:
         return F.transform(ids, lambda skill_id: self.name(skill_id))
 
+    def id_of(self, skill: Column) -> Column:
+        """A skill's id, or null. Spark searches arrays and maps item by item, so the names are hashed to buckets."""
+        buckets = [{} for _ in range(len(self) + 1)]
+        for skill_id, name in enumerate(self.skills):
+            buckets[crc32(name.encode()) % len(buckets)][name] = skill_id
+        bucket = F.get(constant(buckets, "array<map<string,int>>"), F.crc32(skill) % len(buckets))
+        return F.try_element_at(bucket, skill)
+
     def known(self, skills: Column) -> Column:
         """The listed skills that are in the vocabulary, in their own order."""
-        return F.filter(skills, lambda skill: F.array_contains(self.names(), skill))
+        return F.filter(skills, lambda skill: F.isnotnull(self.id_of(skill)))
 
     def ids(self, skills: Column) -> Column:
         """The ids of the ``known`` skills."""
-        places = F.transform(skills, lambda skill: F.array_position(self.names(), skill).cast("int") - 1)
-        return F.array_remove(places, -1)
+        return F.array_compact(F.transform(skills, lambda skill: self.id_of(skill)))
