@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.functions.literals import constant
-from skillharbor.runtime import collect_bounded, estimated_bytes, materialize
+from skillharbor.runtime import collect_bounded, estimated_bytes, materialize, rereadable
 
 BROADCAST_BYTES = 10 * 2**20
 SPREAD_BYTES_PER_CORE = 8 * 2**20
@@ -57,37 +57,59 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     return sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *keys).limit(MAX_HOT_KEYS)
 
 
+def _stored_hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """``hot_keys`` worked out once, so that the joins that use them do not count again. None if there are none."""
+    hot = hot_keys(frame, keys, hot_rows)
+    listed = hot.toArrow()
+    return frame.sparkSession.createDataFrame(listed, hot.schema) if len(listed) else None
+
+
 def salt_both(rows: DataFrame, other: DataFrame, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal the ``rows`` of ``hot_keys`` to slices, and copy the ``other`` side's rows to each slice of their key.
 
     The salt is a hash of the row and of its partition's number. A retried task therefore sends every
-    row to the same place, while exact repeats from different partitions part ways.
+    row to the same place, while exact repeats from different partitions part ways. Rows of ordinary
+    keys are not hashed.
     """
-    keys, slices = hot.drop("_slices").columns, F.coalesce("_slices", F.lit(1))
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    keys = hot.drop("_slices").columns
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
+    own_slice = F.when(F.isnull("_slices"), 0).otherwise(F.pmod(row_hash, F.col("_slices")))
     matches_nothing = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-    own_slice = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, slices))
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = rows.join(F.broadcast(hot), keys, "left").withColumn(salt, own_slice)
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    sliced = rows.join(F.broadcast(hot), keys, "left")
+    sliced = sliced.withColumn(salt, F.when(matches_nothing, row_hash).otherwise(own_slice))
     copied = other.join(F.broadcast(hot), keys, "left").withColumn(salt, every_slice)
     return sliced.drop("_slices"), copied.drop("_slices")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_rows: int) -> DataFrame:
-    """An inner, left, semi or anti shuffle join that spreads each hot key of ``rows`` over many tasks."""
-    sliced, copied = salt_both(rows, lookup, hot_keys(rows, [key], hot_rows), "_salt")
-    return sliced.join(copied, [key, "_salt"], how).drop("_salt")
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str, hot_rows: int) -> DataFrame:
+    """An inner, left, semi or anti shuffle join that spreads each hot key of ``rows`` over many tasks.
+
+    The keys are counted at once. Costly ``rows`` are stored first, so that they are computed only once.
+    """
+    rows, keys = rereadable(rows), [key] if isinstance(key, str) else key
+    hot = _stored_hot_keys(rows, keys, hot_rows)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+    sliced, copied = salt_both(rows, lookup, hot, "_salt")
+    return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
     """An inner join for keys that are hot on both sides. A tile holds about ``tile_rows`` rows of each."""
-    hot_left, hot_right = hot_keys(left, keys, tile_rows), hot_keys(right, keys, tile_rows)
-    left, right = salt_both(left, right, hot_left, "_left_salt")
-    right, left = salt_both(right, left, hot_right, "_right_salt")
-    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    left, right, salts = rereadable(left), rereadable(right), []
+    hot_left, hot_right = _stored_hot_keys(left, keys, tile_rows), _stored_hot_keys(right, keys, tile_rows)
+    if hot_left is not None:
+        left, right = salt_both(left, right, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right is not None:
+        right, left = salt_both(right, left, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a table with few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise hot keys are salted, unless ``rows`` is so

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
+NARROW_NODES = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Generate", "Union"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,29 +54,62 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _write_scratch(frame: DataFrame, location: str) -> DataFrame:
+class Scratch:
+    """A block whose scratch tables, made by ``materialize`` anywhere inside it, are removed when it ends."""
+
+    def __init__(self) -> None:
+        self._outer = _CURRENT_SCRATCH.get()
+        self._tables: list[tuple[JavaObject, JavaObject]] = []
+
+    def __enter__(self) -> Scratch:
+        self._token = _CURRENT_SCRATCH.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _CURRENT_SCRATCH.reset(self._token)
+        for files, path in self._tables:
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Store a result that outlives this block."""
+        return _write_scratch(frame, self._outer)
+
+
+_CURRENT_SCRATCH: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+def _write_scratch(frame: DataFrame, owner: Scratch | None) -> DataFrame:
+    spark = frame.sparkSession
+    location = fresh_folder(spark, "scratch")
+    files, path = hadoop_path(spark, location)
+    if owner:
+        owner._tables.append((files, path))
     frame.write.parquet(location)
-    files, path = hadoop_path(frame.sparkSession, location)
     files.deleteOnExit(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a new scratch table in the shared folder, where it survives lost executors.
 
-    Unlike a row checkpoint, Parquet lets later passes prune columns and gives joins a true size to
-    plan with. The table is removed when the application ends.
+    Unlike a row checkpoint, Parquet lets later passes prune columns and gives joins a true size to plan
+    with. The table is removed at the end of the surrounding ``Scratch`` block, or else of the application.
     """
-    return _write_scratch(frame, fresh_folder(frame.sparkSession, "scratch"))
+    return _write_scratch(frame, _CURRENT_SCRATCH.get())
 
 
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the actions inside the block only, after which the new table is removed."""
-    location = fresh_folder(frame.sparkSession, "scratch")
-    yield _write_scratch(frame, location)
-    files, path = hadoop_path(frame.sparkSession, location)
-    files.delete(path, True)
+    """``materialize`` for the actions inside the block only."""
+    with Scratch():
+        yield materialize(frame)
+
+
+def rereadable(frame: DataFrame) -> DataFrame:
+    """The frame itself if it only scans, filters and projects; otherwise its stored rows."""
+    plan = frame._jdf.queryExecution().optimizedPlan().treeString()
+    return frame if set(re.findall(r"^\W*(\w+)", plan, re.MULTILINE)) <= NARROW_NODES else materialize(frame)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -99,5 +135,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
