@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from dataclasses import dataclass
+from functools import reduce
 from math import comb
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice
-from skillharbor.advice.reach import fitting_offers, share, skill_gains
+from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, by_choice, per_choice
+from skillharbor.advice.reach import share, skill_gains
 from skillharbor.advice.salaries import single_skill_salaries, with_salary
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models.evaluation import SalaryModel
-from skillharbor.runtime import collect_bounded
+from skillharbor.runtime import collect_bounded, materialize
 
 BUNDLE_SIZE = 3
 BUNDLES = 100
 SEED = 10
 # Even a skill that a model values at nothing keeps this share of the best skill's chance.
 LEAST_CHANCE = 1e-3
+# The logarithms of race times are compared in so many steps to the unit.
+TIME_STEPS = 2**32
+FIRST_DRAWS_PER_BUNDLE = 1.1
 
 
 def salary_weights(candidates: DataFrame, model: SalaryModel, vocabulary: Vocabulary) -> np.ndarray:
@@ -41,29 +44,59 @@ def uniform_weights(vocabulary: Vocabulary) -> np.ndarray:
     return np.ones((len(LEVELS), len(vocabulary)))
 
 
-def drawn_bundles(weights: np.ndarray, size: int = BUNDLE_SIZE, count: int = BUNDLES, seed: int = SEED) -> Column:
-    """``count`` different sets of ``size`` skill ids that a row's ``skill_ids`` lack, or all if there are no more.
+@dataclass(frozen=True)
+class BundleDraw:
+    """How to draw ``count`` different sets of ``size`` skill ids, with ``weights`` by level and skill id.
 
     Skills are drawn without replacement by an exponential race (Efraimidis and Spirakis, 2006). The
-    random numbers follow from the seed, the level and the skills alone.
+    random numbers are hashes of the seed, the level and the skills held.
     """
 
-    def draw(level: int, owned: list[int]) -> list[tuple[int, ...]]:
-        lacking = np.setdiff1d(np.arange(weights.shape[1]), owned)
-        if comb(len(lacking), size) <= count:
-            return list(combinations(lacking.tolist(), size))
-        random, found = np.random.default_rng([seed, level, len(owned), *owned]), {}
-        while len(found) < count:
-            times = random.exponential(size=(count, len(lacking))) / weights[level - LEVELS[0], lacking]
-            winners = np.sort(lacking[times.argpartition(size - 1, axis=1)[:, :size]])
-            found.update(dict.fromkeys(map(tuple, winners.tolist())))
-        return list(found)[:count]
+    weights: np.ndarray
+    size: int = BUNDLE_SIZE
+    count: int = BUNDLES
+    seed: int = SEED
+
+    def with_bundles(self, choices: DataFrame) -> DataFrame:
+        """Store the choices with their ``bundles`` of ids that ``skill_ids`` lack, or with all if there are no more.
+
+        A choice that has met too many repeats draws again, for four times as long.
+        """
+        every_id = constant(list(range(self.weights.shape[1])), "array<int>")
+        few = max((n for n in range(self.weights.shape[1] + 1) if comb(n, self.size) <= self.count), default=0)
+        has_few, is_complete = F.size("lacking") <= few, F.size("bundles") >= self.count
+        pending = choices.withColumn("lacking", F.array_except(every_id, "skill_ids"))
+        draws, done = int(self.count * FIRST_DRAWS_PER_BUNDLE), []
+        while True:
+            bundles = F.when(has_few, self._all_sets()).otherwise(self._distinct_draws(draws))
+            drawn = materialize(pending.withColumn("bundles", bundles))
+            done.append(drawn.where(has_few | is_complete))
+            pending, draws = drawn.where(~has_few & ~is_complete), 4 * draws
+            if pending.isEmpty():
+                return reduce(DataFrame.union, done).drop("lacking")
+
+    def _all_sets(self) -> Column:
+        with_room = f"slice(lacking, 1, greatest(size(lacking) - {self.size} + place, 0))"
+        longer = f"transform(filter({with_room}, id -> id > coalesce(array_max(ids), -1)), id -> ids || array(id))"
+        start = "cast(array(array()) as array<array<int>>)"
+        return F.expr(
+            f"aggregate(sequence(1, {self.size}), {start}, (sets, place) -> flatten(transform(sets, ids -> {longer})))"
+        )
+
+    def _distinct_draws(self, draws: int) -> Column:
+        width = self.weights.shape[1]
+        log_weights = constant(np.log(self.weights).tolist(), "array<array<double>>")[F.col("seniority") - LEVELS[0]]
+
+        def winners(key: Column) -> Column:
+            def time_and_id(skill: Column) -> Column:
+                uniform = (F.shiftrightunsigned(F.xxhash64(key, skill), 12) + 0.5) / 2**52
+                return F.floor((F.log(-F.log(uniform)) - log_weights[skill]) * TIME_STEPS) * width + skill
 
-    @F.arrow_udf("array<array<int>>")
-    def draw_all(levels: pa.Array, skill_ids: pa.Array) -> pa.Array:
-        return pa.array(list(map(draw, levels.to_pylist(), skill_ids.to_pylist())), pa.list_(pa.list_(pa.int32())))
+            fastest = F.slice(F.sort_array(F.transform("lacking", time_and_id)), 1, self.size)
+            return F.sort_array(F.transform(fastest, lambda packed: F.pmod(packed, F.lit(width)).cast("int")))
 
-    return draw_all("seniority", "skill_ids")
+        keys = F.expr(f"transform(sequence(1, {draws}), draw -> xxhash64({self.seed}, seniority, skill_ids, -draw))")
+        return F.slice(F.array_distinct(F.transform(keys, winners)), 1, self.count)
 
 
 def with_must_haves(candidates: DataFrame, vocabulary: Vocabulary, must_haves: Sequence[str]) -> DataFrame:
@@ -73,9 +106,9 @@ def with_must_haves(candidates: DataFrame, vocabulary: Vocabulary, must_haves: S
     return candidates.withColumn("skill_ids", constant(ids, "array<int>"))
 
 
-def sample(candidates: DataFrame, vocabulary: Vocabulary, bundles: Column) -> DataFrame:
-    """Each candidate's ``drawn_bundles`` as numbered rows of skill names."""
-    drawn = per_choice(candidates, lambda choices: choices.select("choice", bundles.alias("bundles")), LEVEL_AND_SKILLS)
+def sample(candidates: DataFrame, vocabulary: Vocabulary, draw: BundleDraw) -> DataFrame:
+    """Each candidate's bundles as numbered rows of skill names."""
+    drawn = per_choice(candidates, lambda choices: draw.with_bundles(choices).drop(*LEVEL_AND_SKILLS), LEVEL_AND_SKILLS)
     return drawn.select("profile_id", F.posexplode("bundles").alias("place", "ids")).select(
         "profile_id", F.expr("place + 1 as bundle_no"), vocabulary.named(F.col("ids")).alias("bundle")
     )
@@ -88,20 +121,36 @@ def _ranked_by_value(options: DataFrame, tie_breaker: str) -> DataFrame:
     return valued.withColumn("value_potential", F.expr("salary * reach")).withColumn("rank", F.row_number().over(order))
 
 
-def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel, bundles: Column) -> DataFrame:
-    """Score each candidate's skills plus each of their ``drawn_bundles``, with the exact reach."""
+def _fitting_with_bundles(index: MarketIndex, choices: DataFrame, options: DataFrame, size: int) -> DataFrame:
+    """Add to ``options``, the choices with one ``bundle`` each, the number of offers ``fitting`` both together.
+
+    A choice meets a kind only once. Its kinds within a bundle's reach are summed by what they lack, and such
+    a gap is then tried against the bundles that could close it, at the first skill that they share.
+    """
+    overlap = index.overlap
+    lacking = F.expr("if(short > 0, array_except(offer_ids, skill_ids), array()) as lacking_ids")
+    near = index.near_offers(choices, slack=size).groupBy("choice", F.expr("greatest(short, 0) as short"), lacking)
+    gaps = materialize(overlap.with_bits(near.agg(F.sum("weight").alias("offers")), "lacking"))
+    placed = options.select("choice", "bundle", F.posexplode("bundle").alias("place", "key"))
+    placed = placed.withColumns({"bundle_ids": F.col("bundle"), "earlier_ids": F.slice("bundle", 1, "place")})
+    probes = overlap.with_bits(overlap.with_bits(placed, "bundle"), "earlier").drop("bundle_ids", "earlier_ids")
+    listed = gaps.withColumn("key", F.expr("explode(slice(lacking_ids, 1, size(lacking_ids) - int(short) + 1))"))
+    closes = (overlap.in_all("lacking", "earlier") == 0) & (overlap.in_all("lacking", "bundle") >= F.col("short"))
+    closed = listed.join(probes.hint("merge"), ["choice", "key"]).where(closes)
+    won = closed.groupBy("choice", "bundle").agg(F.sum("offers").alias("won"))
+    own = gaps.where("short = 0").select("choice", "offers")
+    reached = options.join(won, ["choice", "bundle"], "left").join(own, "choice", "left")
+    return reached.withColumn("fitting", F.expr("coalesce(offers, 0) + coalesce(won, 0)"))
+
+
+def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel, draw: BundleDraw) -> DataFrame:
+    """Score each candidate's skills plus each of their bundles, with the exact reach."""
 
     def answer(choices: DataFrame) -> DataFrame:
-        options = choices.withColumn("bundle", F.explode(bundles))
-        newly_fitting = index.closer_offers(options, "bundle").where("short <= 0")
-        won = newly_fitting.groupBy("choice", "bundle").agg(F.sum("weight").alias("won"))
-        reached = (
-            with_salary(options, model, index.vocabulary, F.concat("skill_ids", "bundle"))
-            .join(won, ["choice", "bundle"], "left")
-            .join(fitting_offers(index, choices), "choice", "left")
-            .withColumn("fitting", F.expr("coalesce(fitting, 0) + coalesce(won, 0)"))
-        )
-        return _ranked_by_value(reached, "bundle")
+        options = draw.with_bundles(choices).withColumn("bundle", F.explode("bundles")).drop("bundles")
+        reached = by_choice(_fitting_with_bundles(index, choices, options, draw.size))
+        priced = with_salary(reached, model, index.vocabulary, F.concat("skill_ids", "bundle"))
+        return _ranked_by_value(priced, "bundle")
 
     return per_choice(candidates.where("population > 0"), answer, (*CHOICE, "population")).select(
         "profile_id",

@@ -7,21 +7,29 @@ Offers that agree in segment, level and skills are collapsed into one weighted *
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillharbor.advice.overlap import BROADCAST_POSTINGS, OverlapJoin, count_entries
+from skillharbor.advice.overlap import BROADCAST_POSTINGS, OverlapJoin, Pairing, count_entries
 from skillharbor.advice.profiles import Segments, is_valid, sort_skills
 from skillharbor.functions.literals import constant
 from skillharbor.functions.sampling import uniform_draw
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.operators.market import ServingMarket
-from skillharbor.runtime import materialize
+from skillharbor.operators.skew import first_rows
+from skillharbor.runtime import collect_bounded, materialize
 
 # With this many offers drawn from a segment, the standard error of a reach is below 0.006.
 SAMPLED_OFFERS = 8_000
+KIND = ("segment_id", "offer_level", "offer_ids")
+
+
+def _kind(segments: Segments, vocabulary: Vocabulary) -> list[Column]:
+    values = segments.id_of(F.col("segment")), F.col("seniority"), vocabulary.ids(F.col("skills"))
+    return [value.alias(name) for value, name in zip(values, KIND, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -36,7 +44,7 @@ class MarketIndex:
 
     @classmethod
     def of(cls, market: ServingMarket) -> MarketIndex:
-        index = cls._collapsing(market, Segments.of(market.offers), F.lit(1))
+        index = cls._collapsing(market, Segments.of(market.offers))
         return index if index.entries <= BROADCAST_POSTINGS else index.stored()
 
     @classmethod
@@ -46,17 +54,18 @@ class MarketIndex:
         strides = (segments.sizes.sum(axis=1) // per_segment).clip(min=1)
         stride = constant(strides.tolist(), "array<bigint>")[segments.id_of(F.col("segment"))]
         drawn = market.offers.where(uniform_draw(F.col("job_id"), "sample", seed) * stride < 1)
-        return cls._collapsing(replace(market, offers=drawn), segments, stride).stored()
+        index = cls._collapsing(replace(market, offers=drawn), segments).stored()
+        # Weights follow from the number actually drawn, or chance in that number would go into every estimate.
+        counts = dict(collect_bounded(index.kinds.groupBy("segment_id").sum("weight"), "segments"))
+        scales = [size / counts.get(segment, 1) for segment, size in enumerate(segments.sizes.sum(axis=1).tolist())]
+        scale = constant(scales, "array<double>")[F.col("segment_id")]
+        return replace(index, kinds=index.kinds.withColumns({name: scale * F.col(name) for name in ("weight", "pay")}))
 
     @classmethod
-    def _collapsing(cls, market: ServingMarket, segments: Segments, weight: Column) -> MarketIndex:
+    def _collapsing(cls, market: ServingMarket, segments: Segments) -> MarketIndex:
         vocabulary = market.features.vocabulary
-        alike = market.offers.groupBy(
-            segments.id_of(F.col("segment")).alias("segment_id"),
-            F.col("seniority").alias("offer_level"),
-            vocabulary.ids(F.col("skills")).alias("offer_ids"),
-        )
-        kinds = alike.agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("salary_mean")).alias("pay"))
+        alike = market.offers.groupBy(*_kind(segments, vocabulary))
+        kinds = alike.agg(F.count("*").alias("weight"), F.sum("salary_mean").alias("pay"))
         return cls(vocabulary, segments, OverlapJoin(market.features.rarity), kinds, segments.entries)
 
     def stored(self) -> MarketIndex:
@@ -64,6 +73,11 @@ class MarketIndex:
         kinds = materialize(self.kinds)
         return replace(self, kinds=kinds, entries=count_entries(kinds))
 
+    def of_single_offers(self, offers: DataFrame, most: int, order: Sequence[Column | str]) -> MarketIndex:
+        """An index whose rows are the first ``most`` of this market's ``offers`` of each kind, not whole kinds."""
+        described = offers.select("job_id", "category", "salary_mean", *_kind(self.segments, self.vocabulary))
+        return replace(self, kinds=first_rows(described, most, KIND, order).drop("place")).stored()
+
     def candidates(self, profiles: DataFrame) -> DataFrame:
         """The valid profiles, with their known skills and their part of the market."""
         scoped = self.segments.scope(sort_skills(profiles.where(is_valid()), self.vocabulary))
@@ -76,21 +90,26 @@ class MarketIndex:
         that it still lacks for the kind, and is 0 or less where the kind fits already.
         """
         needed = F.col("majority") - slack
-        pairs = self._pairs(searches, needed <= 0, F.size("offer_ids") - self.overlap.rarer_skills() >= needed)
+        pairs = self._pairing(needed <= 0, F.size("offer_ids") - self.overlap.rarer_skills() >= needed)(searches)
         return pairs.withColumn("short", F.col("majority") - self.overlap.shared_skills()).where(f"short <= {slack}")
 
-    def closer_offers(self, searches: DataFrame, added: str) -> DataFrame:
-        """Pair searches with the kinds that do not fit yet and ask for one of the ids in the column ``added``.
+    def closer_offers(self, added: str) -> Pairing:
+        """Pairs searches with the kinds that do not fit yet and ask for one of the ids in the column ``added``.
 
         Only those few skills are looked up. ``short`` is what a search still lacks once it has them.
         """
-        holding = self.overlap.with_bits(searches.withColumnRenamed("skill_ids", "held_ids"), "held")
-        pairs = self._pairs(holding.withColumn("skill_ids", F.col(added)), F.lit(False), F.lit(True))
+        pairs = self._pairing(F.lit(False), F.lit(True))
         short_before = F.col("majority") - self.overlap.shared_skills("held")
-        return pairs.where(short_before > 0).withColumn("short", short_before - self.overlap.shared_skills())
 
-    def _pairs(self, searches: DataFrame, needs_none: Column, in_prefix: Column) -> DataFrame:
+        def closer(searches: DataFrame) -> DataFrame:
+            holding = self.overlap.with_bits(searches.withColumnRenamed("skill_ids", "held_ids"), "held")
+            unfit = pairs(holding.withColumn("skill_ids", F.col(added))).where(short_before > 0)
+            return unfit.withColumn("short", short_before - self.overlap.shared_skills())
+
+        return closer
+
+    def _pairing(self, needs_none: Column, in_prefix: Column) -> Pairing:
         kinds = self.kinds.withColumn("majority", F.expr("size(offer_ids) div 2 + 1"))
         postings = self.overlap.postings(kinds, needs_none, in_prefix)
-        by_segment = searches.withColumn("segment_id", F.explode("segment_ids"))
-        return self.overlap.pairs(by_segment, postings, self.entries, ["segment_id"]).where("offer_level <= seniority")
+        pairs, segment = self.overlap.pairs_with(postings, self.entries, ["segment_id"]), F.explode("segment_ids")
+        return lambda searches: pairs(searches.withColumn("segment_id", segment)).where("offer_level <= seniority")

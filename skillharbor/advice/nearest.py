@@ -13,31 +13,23 @@ The search rests on three rules, none of which can lose a true neighbour:
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skillharbor.advice.overlap import ANY_SKILL, OverlapJoin, count_entries
 from skillharbor.advice.profiles import LEVEL_AND_SKILLS, per_choice
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
-from skillharbor.models.neighbours import NEIGHBOURS
+from skillharbor.models.neighbours import DISTANCE_STEP, NEIGHBOURS
 from skillharbor.operators.market import ServingMarket
+from skillharbor.operators.skew import first_rows
 from skillharbor.runtime import collect_bounded, concurrently, materialize
 
-# Squared distances are compared in multiples of this, and ties go to the smaller job id.
-DISTANCE_STEP = 1e-6
-
-
-def _first(frame: DataFrame, k: int, keys: list[str], order: list[str]) -> DataFrame:
-    """The first ``k`` rows per key. Spark applies such a limit in every task ahead of the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= k)
-
 
 def _weight_limits(offers: DataFrame, skills: int, k: int) -> Column:
     """For a row's ``offer_level``: the ``k``-th least weight of any offer, then of the offers with each skill."""
     listed = offers.selectExpr("offer_level", "weight", f"explode(array_append(offer_ids, {ANY_SKILL})) as key")
-    lightest = _first(listed, k, ["offer_level", "key"], ["weight"]).groupBy("offer_level", "key").max("weight")
+    lightest = first_rows(listed, k, ["offer_level", "key"], ["weight"]).groupBy("offer_level", "key").max("weight")
     limits = np.zeros((len(LEVELS), skills + 1))
     for level, key, weight in collect_bounded(lightest, "levels and skills"):
         limits[level - LEVELS[0], key - ANY_SKILL] = weight + 2 * DISTANCE_STEP
@@ -55,7 +47,7 @@ def nearest_offers(market: ServingMarket, candidates: DataFrame, k: int = NEIGHB
 
     offer_ids = features.vocabulary.ids(F.col("skills")).alias("offer_ids")
     encoded = market.offers.select("job_id", "salary_mean", F.col("seniority").alias("offer_level"), offer_ids)
-    few_of_a_kind = _first(encoded, k, ["offer_level", "offer_ids"], ["job_id"]).drop("place")
+    few_of_a_kind = first_rows(encoded, k, ["offer_level", "offer_ids"], ["job_id"]).drop("place")
     offers = materialize(few_of_a_kind.withColumn("weight", weight_of("offer_ids")))
     entries, limits = concurrently(
         offers.sparkSession, lambda: count_entries(offers), lambda: _weight_limits(offers, len(skill_weights), k)
@@ -72,12 +64,13 @@ def nearest_offers(market: ServingMarket, candidates: DataFrame, k: int = NEIGHB
     least_distance = weight_of(F.filter("skill_ids", lambda skill: rarity[skill] < F.get(rarity, key))) / DISTANCE_STEP
 
     def nearest(pairs: DataFrame) -> GroupedData:
-        return _first(pairs.withColumn("distance", distance), k, ["choice"], ["distance", "job_id"]).groupBy("choice")
+        measured = pairs.withColumn("distance", distance)
+        return first_rows(measured, k, ["choice"], ["distance", "job_id"]).groupBy("choice")
 
     def answer(choices: DataFrame) -> DataFrame:
         searches = choices.withColumn("own_weight", weight_of("skill_ids"))
-        radii = nearest(overlap.pairs(searches, guesses, entries)).agg((F.max("distance") + 1).alias("radius"))
-        pairs = overlap.pairs(searches.join(radii, "choice"), postings, entries)
+        radii = nearest(overlap.pairs_with(guesses, entries)(searches)).agg((F.max("distance") + 1).alias("radius"))
+        pairs = overlap.pairs_with(postings, entries)(searches.join(radii, "choice"))
         return nearest(pairs.where((least_distance <= F.col("radius")) & (distance <= F.col("radius")))).agg(
             F.expr("sort_array(collect_list(struct(place, job_id))).job_id as neighbours"),
             F.expr("avg(salary_mean) as salary"),

@@ -9,7 +9,7 @@ instructions in generated code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,9 @@ WORD_BITS = 64
 BROADCAST_POSTINGS = 1_000_000
 TILE_ROWS = 10_000
 
+# Turns searches into their pairs with offers.
+Pairing = Callable[[DataFrame], DataFrame]
+
 
 def count_entries(offers: DataFrame) -> int:
     """The number of offers plus the number of their skills, which no list of postings can exceed."""
@@ -49,26 +52,30 @@ class OverlapJoin:
         listed = self.with_bits(offers, "offer").withColumn("key", F.explode(keys)).withColumns(rarer)
         return listed.where(F.when(F.col("key") == ANY_SKILL, True).otherwise(in_prefix))
 
-    def pairs(self, searches: DataFrame, postings: DataFrame, most_postings: int, on: Sequence[str] = ()) -> DataFrame:
-        """Each search with each offer, once, that is listed under one of its skills and agrees in ``on``.
+    def pairs_with(self, postings: DataFrame, most_postings: int, on: Sequence[str] = ()) -> Pairing:
+        """Pairs each search with each offer, once, that is listed under one of its skills and agrees in ``on``.
 
-        The postings are broadcast if ``most_postings``, an upper bound of their number, allows. Otherwise
-        both sides are cut into slices, so that a popular skill is shared among many tasks.
+        The postings are broadcast if ``most_postings``, an upper bound of their number, allows. Otherwise they
+        are prepared once for joins that cut both sides into slices, so that many tasks share a popular skill.
         """
-        probes = self.with_bits(searches, "skill").withColumn("key", F.explode(F.array_append("skill_ids", ANY_SKILL)))
-        if most_postings <= BROADCAST_POSTINGS:
-            met = probes.join(F.broadcast(postings), [*on, "key"])
-        else:
-            met = tiled_join(postings, probes, [*on, "key"], TILE_ROWS)
-        return met.where(self._count("offer", "skill", "rarer") == 0)
+        keys = [*on, "key"]
+        tiled = None if most_postings <= BROADCAST_POSTINGS else tiled_join(postings, keys, TILE_ROWS)
+
+        def pairs(searches: DataFrame) -> DataFrame:
+            key = F.explode(F.array_append("skill_ids", ANY_SKILL))
+            probes = self.with_bits(searches, "skill").withColumn("key", key)
+            met = tiled(probes) if tiled else probes.join(F.broadcast(postings), keys)
+            return met.where(self.in_all("offer", "skill", "rarer") == 0)
+
+        return pairs
 
     def rarer_skills(self) -> Column:
         """In ``postings``: how many of the offer's skills are rarer than the key."""
-        return self._count("offer", "rarer")
+        return self.in_all("offer", "rarer")
 
     def shared_skills(self, name: str = "skill") -> Column:
         """In ``pairs``: how many of the offer's skills the search holds, or its other set of that name."""
-        return self._count("offer", name)
+        return self.in_all("offer", name)
 
     def shared_weight(self, weights: np.ndarray) -> Column:
         """In ``pairs``: the summed weight of the shared skills, looked up for eight of them at a time."""
@@ -91,6 +98,7 @@ class OverlapJoin:
 
         return frame.selectExpr("*", *map(word_of, self._words))
 
-    def _count(self, *sets: str) -> Column:
+    def in_all(self, *sets: str) -> Column:
+        """How many skills the named sets of bit words all have."""
         common = (" & ".join(f"{name}_{word}" for name in sets) for word in self._words)
         return F.expr(" + ".join(f"bit_count({bits})" for bits in common))

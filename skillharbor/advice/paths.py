@@ -7,19 +7,24 @@ Either way, a step revisits only the kinds of offer that ask for the skill just
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
+from skillharbor.advice.overlap import Pairing
 from skillharbor.advice.profiles import CHOICE, by_choice, per_choice
 from skillharbor.advice.reach import share, skill_gains
 from skillharbor.functions.batches import IdLists
-from skillharbor.runtime import materialize
+from skillharbor.runtime import Scratch
 
 PATH_STEPS = 20
 BROADCAST_ENTRIES = 4_000_000
+# A task walks as many paths side by side as keep choices times kinds below this.
+CELLS_AT_ONCE = 2_000_000
 
 
 def career_paths(index: MarketIndex, candidates: DataFrame, steps: int = PATH_STEPS) -> DataFrame:
@@ -48,10 +53,11 @@ def _walk_by_joins(index: MarketIndex, choices: DataFrame, steps: int) -> DataFr
         f"array_repeat(0L, {len(index.vocabulary)}) as gains",
         "map_from_arrays(gains.skill_id, gains.offers) as changes",
     )
-    paths = _with_changed_gains(started)
-    for _ in range(steps):
-        paths = _take_step(index, by_choice(materialize(paths)))
-    return paths.select("choice", "learned", "counts")
+    paths, closer_offers = _with_changed_gains(started), index.closer_offers("added")
+    with Scratch() as scratch:
+        for _ in range(steps):
+            paths = _take_step(closer_offers, by_choice(scratch.advance(paths)))
+        return scratch.keep(paths.select("choice", "learned", "counts"))
 
 
 def _with_changed_gains(paths: DataFrame) -> DataFrame:
@@ -60,12 +66,12 @@ def _with_changed_gains(paths: DataFrame) -> DataFrame:
     return paths.withColumn("gains", F.expr(f"transform(gains, (gain, id) -> {gain})")).drop("changes")
 
 
-def _take_step(index: MarketIndex, paths: DataFrame) -> DataFrame:
+def _take_step(closer_offers: Pairing, paths: DataFrame) -> DataFrame:
     """Extend every path that can go on by its best skill."""
     count, best = "element_at(counts, -1) + array_max(gains)", "int(array_position(gains, array_max(gains))) - 1"
     chosen = paths.withColumn("added", F.expr(f"if({count} > 0, array({best}), array())"))
     changes = (
-        index.closer_offers(chosen.select("choice", *CHOICE, "added"), "added")
+        closer_offers(chosen.select("choice", *CHOICE, "added"))
         .where("short <= 1")
         .withColumn("skill_id", F.explode("offer_ids"))
         .groupBy("choice", "skill_id")
@@ -83,36 +89,56 @@ def _take_step(index: MarketIndex, paths: DataFrame) -> DataFrame:
 
 def _walk_in_tasks(index: MarketIndex, choices: DataFrame, steps: int) -> DataFrame:
     """The same rows as ``_walk_by_joins``, from a broadcast copy of the kinds."""
-    width = len(index.vocabulary)
-    market = choices.sparkSession.sparkContext.broadcast(index.kinds.drop("pay").toArrow())
-
-    @F.arrow_udf("learned array<int>, counts array<bigint>")
-    def walk_all(levels: pa.Array, skill_ids: pa.Array, segment_ids: pa.Array) -> pa.Array:
-        segment, level, weight = (market.value[name].to_numpy() for name in ("segment_id", "offer_level", "weight"))
-        asked = IdLists(market.value["offer_ids"], width)
-        asking_for = asked.rows_by_id()
-
-        def walk(own_level: int, owned: list[int], segments: list[int]) -> tuple[list[int], list[int]]:
-            in_scope = (level <= own_level) & np.isin(segment, segments)
-            short = np.where(in_scope, asked.lengths // 2 + 1, width + 2)
-            for skill in owned:
-                short[asking_for[skill]] -= 1
-            gains = asked.totals(weight, np.flatnonzero(short == 1))
-            gains[owned] = -np.inf
-            learned, counts = [], [weight[short <= 0].sum()]
-            while len(learned) < min(steps, width - len(owned)) and counts[-1] + gains.max() > 0:
-                skill = gains.argmax()
-                learned.append(skill)
-                counts.append(counts[-1] + int(gains[skill]))
-                closer = asking_for[skill]
-                short[closer] -= 1
-                gains += asked.totals(weight, closer[short[closer] == 1])
-                gains -= asked.totals(weight, closer[short[closer] == 0])
-                gains[skill] = -np.inf
-            return learned, counts
-
-        paths = list(map(walk, levels.to_pylist(), skill_ids.to_pylist(), segment_ids.to_pylist()))
-        return pa.array(paths, pa.struct({"learned": pa.list_(pa.int32()), "counts": pa.list_(pa.int64())}))
-
-    walked = choices.select("choice", walk_all("seniority", "skill_ids", "segment_ids").alias("path"))
-    return walked.select("choice", "path.*")
+    skills, segments = len(index.vocabulary), len(index.segments.names)
+    kinds = choices.sparkSession.sparkContext.broadcast(index.kinds.drop("pay").toArrow())
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walker, at_once = _Walker(kinds.value, skills, segments), CELLS_AT_ONCE // (len(kinds.value) + 1) + 1
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                yield walker.walk(batch.slice(start, at_once), min(steps, skills))
+
+    return choices.mapInArrow(walk, "choice string, learned array<int>, counts array<bigint>")
+
+
+class _Walker:
+    """Inside a task: the kinds by skill, for taking each step for many choices at once."""
+
+    def __init__(self, kinds: pa.Table, skills: int, segments: int):
+        self._segment, self._level, self._weight = map(np.array, kinds.select(["segment_id", "offer_level", "weight"]))
+        self._asked, self._segments = IdLists(kinds["offer_ids"], skills), segments
+        self._asking = self._asked.transposed()
+
+    def walk(self, choices: pa.RecordBatch, steps: int) -> pa.RecordBatch:
+        everyone, held = np.arange(len(choices)), IdLists(choices["skill_ids"], self._asked.width).dense()
+        in_scope = IdLists(choices["segment_ids"], self._segments).dense()[:, self._segment]
+        in_scope &= self._level <= choices["seniority"].to_numpy()[:, None]
+        short = np.where(in_scope, self._asked.lengths // 2 + 1, self._asked.width + 2)
+        holders, skills = np.nonzero(held)
+        kinds, positions = self._asking.entries(skills)
+        np.subtract.at(short, (holders[positions], kinds), 1)
+        gains = np.where(held, -np.inf, self._by_skill(len(choices), *np.nonzero(short == 1)))
+        learned, counts = np.full((len(choices), steps), -1, np.int32), [(short <= 0) @ self._weight]
+        for step in range(steps):
+            best = gains.argmax(axis=1)
+            walking = np.flatnonzero(counts[-1] + gains[everyone, best] > 0)
+            counts.append(counts[-1] + gains[everyone, best].clip(min=0).astype(np.int64))
+            learned[walking, step], gains[walking, best[walking]] = best[walking], -np.inf
+            kinds, positions = self._asking.entries(best[walking])
+            walkers = walking[positions]
+            left = short[walkers, kinds] = short[walkers, kinds] - 1
+            gains += self._by_skill(len(choices), walkers[left == 1], kinds[left == 1])
+            gains -= self._by_skill(len(choices), walkers[left == 0], kinds[left == 0])
+        taken = np.column_stack([np.ones(len(choices), bool), learned >= 0])
+        lists = {"learned": _ragged(learned, taken[:, 1:]), "counts": _ragged(np.column_stack(counts), taken)}
+        return pa.record_batch({"choice": choices["choice"], **lists})
+
+    def _by_skill(self, choices: int, walkers: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """For each choice and skill, the offers of the kinds paired with the choice that ask for the skill."""
+        (skills, positions), width = self._asked.entries(kinds), self._asked.width
+        offers = np.bincount(walkers[positions] * width + skills, self._weight[kinds][positions], choices * width)
+        return offers.reshape(choices, width)
+
+
+def _ragged(values: np.ndarray, kept: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()), values[kept])

@@ -13,13 +13,12 @@ from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.operators.skew import fan_out_join
-from skillharbor.runtime import collect_bounded, estimated_bytes
+from skillharbor.runtime import collect_bounded, scanned_bytes
 
 LEVEL_AND_SKILLS = ("seniority", "skill_ids")
 CHOICE = (*LEVEL_AND_SKILLS, "segment_ids")
 # A profile is tiny but costly to answer, so tasks get far less input than Spark would give them.
 PROFILE_BYTES_PER_TASK = 2**18
-MAX_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -94,8 +93,7 @@ def sort_skills(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def by_choice(choices: DataFrame) -> DataFrame:
     """Deal choices to many tasks. Against a broadcast market, their answers then need no further shuffle."""
     cores = choices.sparkSession.sparkContext.defaultParallelism
-    wanted = estimated_bytes(choices) // PROFILE_BYTES_PER_TASK
-    return choices.repartition(min(max(wanted, cores), MAX_TASKS_PER_CORE * cores), "choice")
+    return choices.repartition(max(scanned_bytes(choices) // PROFILE_BYTES_PER_TASK, cores), "choice")
 
 
 def per_choice(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
 from skillharbor.advice.profiles import per_choice
 from skillharbor.functions.seniority import LEVELS, all_levels
+from skillharbor.operators.skew import first_rows
 
 BEST_PAIRS = 10
+BEST_OFFERS = 10
 # Offers that fit already are counted under this id, in the same aggregation as those that a skill wins.
 NO_SKILL = -1
 
@@ -46,7 +46,7 @@ def skill_gains(index: MarketIndex, choices: DataFrame) -> DataFrame:
 def reach(index: MarketIndex, candidates: DataFrame) -> DataFrame:
     """Each candidate's population, fitting offers and reach."""
     counted = per_choice(candidates, lambda choices: fitting_offers(index, choices), how="left")
-    # In a sampled index the weights may add up to slightly more than the population.
+    # In a sampled index the weights may add up to a rounding error more than the population.
     fitting = F.expr("least(coalesce(fitting, 0), population)")
     return counted.select("profile_id", "population", fitting.alias("fitting"), share(fitting).alias("reach"))
 
@@ -112,24 +112,8 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
 
     A pair wins what its two skills win alone, less the offers one short that lack both and so were
     counted twice, plus the offers two short that lack both. Spark sums these terms into a sparse
-    skill-by-skill grid per choice, which the vocabulary bounds.
+    skill-by-skill grid per choice, adds each skill's own gain to its row of the grid, and keeps the best cells.
     """
-    width = len(index.vocabulary)
-
-    def rank_pairs(owned: np.ndarray, cells: pa.StructArray) -> list[tuple[int, int, int]]:
-        grid = np.zeros((width, width), np.int64)
-        grid[cells.field("a"), cells.field("b")] = cells.field("offers")
-        lacking = np.setdiff1d(np.arange(width), owned)
-        a, b = (lacking[side] for side in np.triu_indices(len(lacking), 1))
-        gains = grid[a, a] + grid[b, b] + grid[a, b]
-        return [(a[pair], b[pair], gains[pair]) for pair in np.argsort(-gains, kind="stable")[:top] if gains[pair] > 0]
-
-    @F.arrow_udf("array<struct<a:int,b:int,offers:bigint>>")
-    def leading_pairs(skill_ids: pa.Array, grids: pa.Array) -> pa.Array:
-        pair = pa.struct({"a": pa.int32(), "b": pa.int32(), "offers": pa.int64()})
-        rows = zip(skill_ids, grids, strict=True)
-        ranked = [rank_pairs(owned.values.to_numpy(), cells.values) for owned, cells in rows]
-        return pa.array(ranked, pa.list_(pair))
 
     def answer(choices: DataFrame) -> DataFrame:
         terms = (
@@ -140,15 +124,21 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
             .withColumn("b", F.explode("offer_ids"))
             .where("(a < b or a = b and short < 2) and not array_contains(skill_ids, b)")
         )
-        cells = terms.groupBy("choice", "a", "b").agg(F.expr("sum(if(short = 1 and a < b, -weight, weight)) as offers"))
-        grids = cells.groupBy("choice").agg(
+        signed = F.expr("sum(if(short = 1 and a < b, -weight, weight)) as offers")
+        cells = terms.groupBy("choice", "skill_ids", "a", "b").agg(signed)
+        others = F.array_except(index.vocabulary.all_ids(), F.array_append("skill_ids", F.col("a")))
+        partners = F.when(F.expr(f"a = b and a != {NO_SKILL}"), others).otherwise(F.array("b"))
+        pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        gains = cells.withColumn("b", F.explode(partners)).groupBy("choice", *pair).agg(F.sum("offers").alias("offers"))
+        # The offers that fit already come first, and take up one more place.
+        order = F.col("a") != NO_SKILL, F.desc("offers"), "a", "b"
+        return first_rows(gains.where("offers > 0"), top + 1, ["choice"], order).groupBy("choice").agg(
             F.expr(f"sum(if(a = {NO_SKILL}, offers, 0)) as fitting"),
-            F.expr(f"collect_list(struct(a, b, offers)) filter (where a != {NO_SKILL}) as grid"),
+            F.expr(f"sort_array(collect_list(struct(place, a, b, offers)) filter (where a != {NO_SKILL})) as pairs"),
         )
-        ranked = grids.join(choices, "choice").withColumn("pairs", leading_pairs("skill_ids", "grid"))
-        return ranked.select("choice", "fitting", "pairs")
 
-    return per_choice(candidates, answer).select("*", F.posexplode("pairs").alias("place", "pair")).select(
+    leading = F.posexplode(F.slice("pairs", 1, top)).alias("place", "pair")
+    return per_choice(candidates, answer).select("*", leading).select(
         "profile_id",
         F.expr("place + 1 as pair_rank"),
         index.vocabulary.name(F.col("pair.a")).alias("skill_a"),
@@ -156,3 +146,24 @@ def best_pairs(index: MarketIndex, candidates: DataFrame, top: int = BEST_PAIRS)
         F.expr("pair.offers as offers_gained"),
         share(F.expr("fitting + pair.offers")).alias("reach"),
     )
+
+
+def best_paid_offers(index: MarketIndex, offers: DataFrame, candidates: DataFrame, top: int = BEST_OFFERS) -> DataFrame:
+    """For each candidate, the ``top`` fitting ones of the index's ``offers`` by pay, with the skills still missing."""
+    order = F.desc("salary_mean"), "job_id"
+    shortlist = index.of_single_offers(offers, top, order)
+
+    def answer(choices: DataFrame) -> DataFrame:
+        fitting = shortlist.near_offers(choices, slack=0)
+        described = fitting.select("choice", "job_id", "category", "offer_level", "salary_mean", "offer_ids")
+        return first_rows(described, top, ["choice"], order)
+
+    return per_choice(candidates, answer).select(
+        "profile_id",
+        F.col("place").alias("offer_rank"),
+        "job_id",
+        "category",
+        F.col("offer_level").alias("seniority"),
+        "salary_mean",
+        index.vocabulary.named(F.array_except("offer_ids", "skill_ids")).alias("missing_skills"),
+    )

@@ -21,6 +21,7 @@ from skillharbor.plans import (
     market,
     marts,
     modelling,
+    reports,
     streams,
 )
 from skillharbor.session import build_session
@@ -33,6 +34,7 @@ JOB_MODULES = (
     marts,
     market,
     exploration,
+    reports,
     modelling,
     advice,
     streams,

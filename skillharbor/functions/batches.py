@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,11 @@ class IdLists:
         matrix[np.repeat(np.arange(len(matrix)), self.lengths), self.ids] = True
         return matrix
 
-    def rows_by_id(self) -> list[np.ndarray]:
+    def transposed(self) -> IdLists:
         """For each id, the rows that hold it."""
         rows = np.repeat(np.arange(len(self.lengths)), self.lengths)[self.ids.argsort(kind="stable")]
-        return np.split(rows, np.bincount(self.ids, minlength=self.width).cumsum()[:-1])
+        offsets = np.append(0, np.bincount(self.ids, minlength=self.width).cumsum())
+        return IdLists(pa.ListArray.from_arrays(offsets, rows), len(self.lengths))
 
     def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given rows in one array, and each id's position in ``rows``."""
@@ -42,13 +43,6 @@ class IdLists:
         shifts = self.ends[rows] - np.cumsum(lengths)
         return self.ids[shifts[positions] + np.arange(len(positions))], positions
 
-    def totals(self, weights: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """For each id, the summed weight of the rows that hold it, among ``rows`` or among all."""
-        if rows is None:
-            return np.bincount(self.ids, np.repeat(weights, self.lengths), self.width).astype(float)
-        ids, positions = self.entries(rows)
-        return np.bincount(ids, weights[rows][positions], self.width).astype(float)
-
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, vocabulary: Vocabulary) -> np.ndarray:
     """The ``seniority`` and ``skills`` of rows as a matrix of ``vocabulary.features``."""
@@ -72,11 +66,6 @@ def vector_column(featurize: Featurizer) -> Column:
     return vectors(F.struct("seniority", "skills"))
 
 
-def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
-    """Arrays of one type as an Arrow column of lists."""
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), np.concatenate(arrays))
-
-
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each row of ``a`` to each row of ``b``."""
     distances = -2 * a @ b.T

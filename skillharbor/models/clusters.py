@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skillharbor.runtime import collect_bounded, local_table
 
 MAX_GRID_CELLS = 1_000_000
+# Clusters and maps need the distance between every two names.
+MAX_NAMES = 2_000
 TIED_DISTANCES = 1e-12
 RANDOM_LAYOUTS = 4
 LAYOUT_STEPS = 300
@@ -30,6 +32,8 @@ class Grid(NamedTuple):
         """Read a full grid in long form, with null as 0."""
         rows = sorted(collect_bounded(cells.select(name, coordinate, value), "grid cells", MAX_GRID_CELLS))
         names = list(dict.fromkeys(row[name] for row in rows))
+        if len(names) > MAX_NAMES:
+            raise ValueError(f"Expected at most {MAX_NAMES} values of {name}")
         return cls(names, np.reshape([row[value] or 0.0 for row in rows], (len(names), -1 if rows else 0)))
 
 

@@ -17,6 +17,10 @@ from skillharbor.runtime import materialize
 SALARY_STEPS = 1024
 
 
+def exactly_summable(amounts: np.ndarray) -> np.ndarray:
+    return np.rint(amounts * SALARY_STEPS) / SALARY_STEPS
+
+
 class Questions(NamedTuple):
     """``yes`` lists the questions that a row answers with yes; ``owners`` gives each question's feature."""
 
@@ -55,7 +59,9 @@ def training_rows(offers: DataFrame, questions: Questions, part: Column) -> Data
     """Collapse the offers of each integer ``part`` that give the same answers, however many they are.
 
     A row has their number as ``weight``, and the ``total`` and the summed ``squares`` of their salaries.
+    ``row`` is a unique number, and ``draw`` a hash from which bootstrap samples follow.
     """
     salary = F.rint(F.col("salary_mean") * SALARY_STEPS) / SALARY_STEPS
     sums = F.sum(F.lit(1.0)).alias("weight"), F.sum(salary).alias("total"), F.sum(salary * salary).alias("squares")
-    return materialize(offers.groupBy(part.alias("part"), questions.yes.alias("yes")).agg(*sums))
+    rows = offers.groupBy(part.alias("part"), questions.yes.alias("yes")).agg(*sums)
+    return materialize(rows.withColumns({"row": F.monotonically_increasing_id(), "draw": F.xxhash64("part", "yes")}))

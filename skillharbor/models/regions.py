@@ -1,16 +1,14 @@
-"""Cutting the offers into regions small enough for one task to grow deep trees on.
+"""Growing forests region by region.
 
-Trees with a few offers per leaf are as large as their training data, so neither can be gathered in
-one place. As in PLANET (Panda et al., 2009), the top of a tree, its *trunk*, is split by one Spark
-aggregation per level. Once a node's rows fit in a task they form a *region*: they are shuffled
-together and the *branches* below are grown there. The trees of one ``Fit`` share a trunk, and any
-number of fits advance in the same jobs.
+Trees with a few offers per leaf are as large as their training data, so neither can be gathered in one
+place. Spark splits each tree's own trunk until a node's rows fit in a task. They then form a *region*: they
+are shuffled together, and the *branches* below are grown there. Where the trunk ends changes no tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,185 +17,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.functions.batches import IdLists
-from skillharbor.models.splitting import Splitter, Tree, TreeSettings, grow_ensemble, leaves
+from skillharbor.models.splitting import Nodes, grow
+from skillharbor.models.trunks import Fit, ends_of, grow_trunks, mean_of, roots_of
 from skillharbor.operators.skew import spread
 
 REGION_ROWS = 50_000
 # With billions of distinct rows, regions grow up to MAX_REGION_ROWS so that there are not many more than this.
 PREFERRED_REGIONS = 500_000
 MAX_REGION_ROWS = 2_000_000
-MAX_TRUNK_NODES = 4_000_000
 REGIONS_PER_TASK = 4
-SEED = 10
-
-# The trunks of all fits are one array of these nodes, with fit number n rooted at node n. ``child`` is
-# the "no" child, which the "yes" child follows, and is 0 for a region.
-NODE = np.dtype([("fit", "i4"), ("depth", "i4"), ("rows", "i8"), ("question", "i4"), ("child", "i4"), ("gain", "f8")])
-
-
-@dataclass(frozen=True)
-class Fit:
-    """One ensemble to grow, optionally on some ``features`` only and without the part ``held_out``."""
-
-    settings: TreeSettings
-    held_out: int | None = None
-    features: tuple[int, ...] | None = None
-    seed: int = SEED
-
-    def splitter(self, owners: np.ndarray, node: np.void) -> Splitter:
-        """A splitter whose random draws follow from the seed and the node, not from the task that runs it."""
-        features = np.unique(owners) if self.features is None else list(self.features)
-        return Splitter(self.settings, owners, features, (self.seed, node["depth"], node["rows"]))
-
-    def depth_below(self, node: np.void) -> int:
-        """A forest's depth limit includes its trunk. Boosting treats each region as a market of its own."""
-        return self.settings.max_depth - (0 if self.settings.is_boosted else int(node["depth"]))
-
-    def for_trunk(self) -> Fit:
-        """All stages of a boosted model live with one trunk, so its splits consider every feature."""
-        return replace(self, settings=replace(self.settings, split_features=None)) if self.settings.is_boosted else self
+# Trees are grown side by side as long as trees times rows times questions stay below this.
+CELLS_AT_ONCE = 6_000_000
 
 
 class Region(NamedTuple):
-    """Inside a task: a region's fit, its held-out sums, and its growing ensemble."""
-
-    number: int
-    fit: int
-    held_weight: np.ndarray
-    held_total: np.ndarray
-    held_squares: np.ndarray
-    stages: Iterator[tuple[Tree, np.ndarray, np.ndarray]]
-
-    def squared_error(self, predicted: np.ndarray) -> float:
-        """The summed squared error of predictions on the held-out offers."""
-        return self.held_squares.sum() + predicted @ (self.held_weight * predicted - 2 * self.held_total)
+    """Inside a task: a region of some trees of one forest.
 
+    ``means`` are those of the trunk nodes above it, from the root down. ``branches`` yields the numbers of a few
+    trees at a time, with their nodes from the region on.
+    """
 
-def regions_of(trunk: np.ndarray, answers: np.ndarray) -> Iterator[np.ndarray]:
-    """For each fit in turn, the region of every row of answers."""
-    for root in np.flatnonzero(trunk["depth"] == 0):
-        yield leaves(trunk["question"], trunk["child"], answers, [root])[0]
+    number: int
+    forest: int
+    means: list[float]
+    rows: pa.Table
+    branches: Iterator[tuple[np.ndarray, Nodes]]
 
 
 def place(rows: DataFrame, trunk: np.ndarray, width: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Repeat rows once per fit with their ``region``, for all regions or those marked as ``wanted``."""
+    """Repeat rows once per trunk with their ``region``, for all regions or those marked as ``wanted``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for regions in regions_of(trunk, IdLists(batch["yes"], width).dense()):
+            for regions in ends_of(trunk, IdLists(batch["yes"], width).dense()):
                 placed = batch.append_column("region", pa.array(regions, pa.int32()))
                 yield placed if wanted is None else placed.filter(wanted[regions])
 
     return rows.mapInArrow(route, rows.withColumn("region", F.lit(None).cast("int")).schema)
 
 
-def _summed(frame: DataFrame, *keys: str) -> DataFrame:
-    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.columns if name not in keys))
-
-
-def _yes_sums(rows: DataFrame, trunk: np.ndarray, nodes: Sequence[int], width: int, fits: Sequence[Fit]) -> DataFrame:
-    """Per node and question: the rows that say yes, and the weight and total of those that are not held out.
+def by_region(placed: DataFrame, regions: int, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to each region's number and rows, with the regions dealt evenly to tasks."""
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    tasks = min(regions, max(REGIONS_PER_TASK * cores, regions // REGIONS_PER_TASK))
+    grouped = placed.repartitionById(tasks, "region").groupBy("region")
+    return grouped.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
 
-    The extra question number ``width``, to which every row says yes, holds the sums of the whole node.
-    """
-    is_wanted = np.isin(np.arange(len(trunk)), nodes)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yes = IdLists(batch["yes"], width)
-            part, weight, total = (batch[name].to_numpy() for name in ("part", "weight", "total"))
-            for fit, node in zip(fits, regions_of(trunk, yes.dense()), strict=True):
-                inside = np.flatnonzero(is_wanted[node])
-                questions, positions = yes.entries(inside)
-                row = np.concatenate([inside[positions], inside])
-                fitted = part[row] != fit.held_out
-                answers = {
-                    "node": node[row],
-                    "question": np.concatenate([questions, np.full_like(inside, width)]),
-                    "weight": weight[row] * fitted,
-                    "total": total[row] * fitted,
-                    "rows": np.ones_like(row),
-                }
-                cells = pa.table(answers).group_by(["node", "question"], use_threads=False)
-                sums = cells.aggregate([("weight", "sum"), ("total", "sum"), ("rows", "sum")])
-                yield from sums.rename_columns(list(answers)).to_batches()
-
-    schema = "node bigint, question bigint, weight double, total double, rows bigint"
-    return _summed(spread(rows).mapInArrow(add_up, schema), "node", "question")
-
-
-def _best_splits(yes_sums: DataFrame, trunk: np.ndarray, owners: np.ndarray, fits: Sequence[Fit]) -> DataFrame:
-    """One row for each node that can be split: its question, the gain, and the rows that say yes."""
-
-    def choose(key: tuple, cells: pa.Table) -> pa.Table:
-        node, sums = key[0].as_py(), np.zeros((3, 1, len(owners) + 1))
-        sums[:, 0, cells["question"].to_numpy()] = [cells[name].to_numpy() for name in ("weight", "total", "rows")]
-        splitter = fits[trunk["fit"][node]].for_trunk().splitter(owners, trunk[node])
-        question, gain = splitter.choose(sums[:2, :, -1], sums[:2, :, :-1])
-        return pa.table({"node": [node], "question": question, "gain": gain, "rows": sums[2, 0, question].astype(int)})
-
-    schema = "node bigint, question bigint, gain double, rows bigint"
-    return yes_sums.groupBy("node").applyInArrow(choose, schema).where("gain > 0")
-
-
-def _with_children(trunk: np.ndarray, splits: pa.Table) -> np.ndarray:
-    parents, questions, gains, yes_rows = (column.to_numpy() for column in splits.sort_by("node").columns)
-    children = np.repeat(trunk[parents], 2)
-    children["depth"] += 1
-    children["rows"][::2] -= yes_rows
-    children["rows"][1::2] = yes_rows
-    grown = np.concatenate([trunk, children])
-    grown["question"][parents], grown["gain"][parents] = questions, gains
-    grown["child"][parents] = len(trunk) + 2 * np.arange(len(parents))
-    return grown
-
-
-def grow_trunk(rows: DataFrame, count: int, owners: np.ndarray, fits: Sequence[Fit], region_rows: int) -> np.ndarray:
-    """Split the ``count`` rows until no node has more than ``region_rows``, as far as the fits' settings allow."""
-    trunk = np.zeros(len(fits), NODE)
-    trunk["fit"], trunk["rows"] = range(len(fits)), count
-    settled = 0
-    while True:
-        crowded = settled + np.flatnonzero(trunk["rows"][settled:] > region_rows)
-        nodes = [node for node in crowded if fits[trunk["fit"][node]].depth_below(trunk[node]) > 0]
-        if not nodes:
-            return trunk
-        if len(trunk) + 2 * len(nodes) > MAX_TRUNK_NODES:
-            raise ValueError(f"The trunks outgrow {MAX_TRUNK_NODES} nodes; grow fewer fits at a time")
-        splits = _best_splits(_yes_sums(rows, trunk, nodes, len(owners), fits), trunk, owners, fits)
-        settled, trunk = len(trunk), _with_children(trunk, splits.toArrow())
+def _groves(forests: Sequence[Fit], most: int | None) -> list[tuple[int, Fit]]:
+    """Each forest's number with each of at ``most`` so many runs of its trees, or else with each single tree."""
+    return [
+        (number, replace(forest, settings=replace(forest.settings, trees=len(trees)), first_tree=int(trees[0])))
+        for number, forest in enumerate(forests)
+        for trees in np.array_split(forest.trees, min(most or forest.settings.trees, forest.settings.trees))
+    ]
 
 
 def grow_regions(
     rows: DataFrame,
     owners: np.ndarray,
-    fits: Sequence[Fit],
+    forests: Sequence[Fit],
     harvest: Callable[[Region], pa.Table],
     schema: str,
     region_rows: int = REGION_ROWS,
 ) -> tuple[np.ndarray, DataFrame]:
-    """Grow the fits on ``training_rows``. Returns the trunk, and what ``harvest`` makes of each region."""
-    count = rows.count()
-    region_rows = min(max(region_rows, count * len(fits) // PREFERRED_REGIONS), MAX_REGION_ROWS)
-    trunk = grow_trunk(rows, count, owners, fits, region_rows)
+    """Grow the forests on ``training_rows``. Returns the trunks, and what ``harvest`` makes of each region.
+
+    If no trunk needs a split, several trees work from one copy of the rows. A large region that may not be
+    split is a leaf; it is harvested batch by batch, and equal results count once.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    trees = sum(forest.settings.trees for forest in forests)
+    region_rows = min(max(region_rows, count * trees // PREFERRED_REGIONS), MAX_REGION_ROWS)
+    numbers, fits = zip(*_groves(forests, None if count > region_rows else cores if len(forests) < cores else 1))
+    trunk = grow_trunks(
+        rows,
+        roots_of(fits, count),
+        owners,
+        fits,
+        lambda batch, fit: fits[fit].row_sums(batch, fits[fit].first_tree)[:, 0],
+        region_rows,
+    )
     is_region, fits_in_task = trunk["child"] == 0, trunk["rows"] <= region_rows
 
-    def grow(key: tuple, table: pa.Table) -> pa.Table:
-        number = key[0].as_py()
-        node, fit = trunk[number], fits[trunk["fit"][number]]
-        # A fixed row order makes a retried task grow the very same trees.
-        answers = np.packbits(IdLists(table["yes"], len(owners)).dense(), axis=1)
-        table = table.take(np.lexsort([table["part"].to_numpy(), *answers.T]))
-        part, weight, total, squares = (table[name].to_numpy() for name in ("part", "weight", "total", "squares"))
-        held, yes = part == fit.held_out, IdLists(table["yes"], len(owners))
-        stages = grow_ensemble(yes, weight * ~held, total * ~held, fit.splitter(owners, node), fit.depth_below(node))
-        return harvest(Region(number, int(node["fit"]), weight * held, total * held, squares * held, stages))
-
-    placed = place(spread(rows), trunk, len(owners), fits_in_task)
+    def branches(node: np.void, table: pa.Table) -> Iterator[tuple[np.ndarray, Nodes]]:
+        fit, yes = fits[node["fit"]], IdLists(table["yes"], len(owners))
+        if node["rows"] > region_rows:
+            yield fit.trees, Nodes(*np.zeros((4, 1), int), np.array([mean_of(node)]), np.zeros(1))
+            return
+        answers, splitter, depth = yes.dense(), fit.splitter(owners), fit.settings.max_depth - node["depth"]
+        for some in np.array_split(fit.trees, min(fit.trees.size * answers.size // CELLS_AT_ONCE + 1, fit.trees.size)):
+            keys = np.array([node["key"]]) if node["depth"] else fit.root_keys(some)
+            yield some, grow(yes, answers, fit.row_sums(table, some), keys, splitter, depth)
+
+    def work(number: int, table: pa.Table) -> pa.Table:
+        node = above = trunk[number]
+        means = [mean_of(above := trunk[above["parent"]]) for _ in range(node["depth"])]
+        return harvest(Region(number, numbers[node["fit"]], means[::-1], table, branches(node, table)))
+
+    def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in np.unique(regions := batch["region"].to_numpy()).tolist():
+                yield from work(number, pa.table(batch.filter(regions == number))).to_batches()
+
+    results = by_region(place(spread(rows), trunk, len(owners), fits_in_task), int(is_region.sum()), work, schema)
     if (is_region & ~fits_in_task).any():
-        # A large region that may not be split is a single leaf, for which one row per part is enough.
-        stuck = place(rows, trunk, len(owners), ~fits_in_task).drop("yes")
-        placed = placed.unionByName(_summed(stuck, "region", "part").withColumn("yes", F.array()))
-    cores, regions = rows.sparkSession.sparkContext.defaultParallelism, int(is_region.sum())
-    tasks = min(regions, max(REGIONS_PER_TASK * cores, regions // REGIONS_PER_TASK))
-    return trunk, placed.repartitionById(tasks, "region").groupBy("region").applyInArrow(grow, schema)
+        large_leaves = place(rows, trunk, len(owners), ~fits_in_task).mapInArrow(work_in_place, schema)
+        results = results.union(large_leaves.distinct())
+    return trunk, results

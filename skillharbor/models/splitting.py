@@ -1,21 +1,25 @@
-"""Squared-error tree splits on yes/no questions, for the rows of one region.
+"""Squared-error tree splits on yes/no questions.
 
-A row stands for all offers that give the same answers: ``weight`` counts them and ``total`` sums
-their salaries.
+A row stands for all offers that give the same answers: ``weight`` counts them and ``total`` sums their
+salaries. Such sums are exact, and a node draws its features by a *key* that follows from the seed, the tree
+and the node's path. A node therefore gets the same split whether Spark or a single task has added up its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from skillharbor.functions.batches import IdLists
+from skillharbor.functions.hashing import GOLDEN, subkeys
 
-CANDIDATE_DRAWS = 2048
 MIN_GAIN = 1e-6
+SIDES = np.arange(2)
+TREE_SCHEMA = "questions array<int>, children array<int>, values array<double>, gains array<double>"
 
 
 @dataclass(frozen=True)
@@ -37,121 +41,127 @@ class TreeSettings:
     def is_boosted(self) -> bool:
         return self.learning_rate is not None
 
+    @property
+    def least_split(self) -> int:
+        """The fewest offers in a node that can be split."""
+        return max(self.min_split, 2 * self.min_leaf)
+
 
-class Tree(NamedTuple):
-    """Per node: its question, its "no" child (0 for a leaf; the "yes" child is next) and its value."""
+class Nodes(NamedTuple):
+    """Trees level by level, the roots first. ``children`` is the "no" child, which the "yes" child follows, or 0."""
 
+    roots: np.ndarray
+    depths: np.ndarray
     questions: np.ndarray
     children: np.ndarray
     values: np.ndarray
-
-
-def leaves(questions: np.ndarray, children: np.ndarray, answers: np.ndarray, roots: Sequence[int]) -> np.ndarray:
-    """For each root, the leaf that each row of a matrix of answers ends in."""
-    reached, cells = np.repeat(roots, len(answers)), answers.ravel()
+    gains: np.ndarray
+
+    def by_tree(self, owners: np.ndarray) -> dict[str, pa.Array]:
+        """The columns of TREE_SCHEMA, with one row for each root. ``gains`` are summed by feature."""
+        order, offsets = np.argsort(self.roots, kind="stable"), np.append(0, np.bincount(self.roots).cumsum())
+        places = np.argsort(order) - offsets[self.roots]
+        features, trees = owners.max() + 1, len(offsets) - 1
+        gains = np.bincount(self.roots * features + owners[self.questions], self.gains, trees * features)
+        return {
+            "questions": pa.ListArray.from_arrays(offsets, self.questions[order].astype(np.int32)),
+            "children": pa.ListArray.from_arrays(offsets, places[self.children[order]].astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, self.values[order]),
+            "gains": pa.ListArray.from_arrays(np.arange(trees + 1) * features, gains),
+        }
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    return subkeys(keys[:, None], SIDES).ravel()
+
+
+def leaves(questions: np.ndarray, children: np.ndarray, answers: np.ndarray, starts: Sequence) -> np.ndarray:
+    """The leaf that each row of answers ends in, for each start: one node for all rows, or one for each row."""
+    starts = np.asarray(starts)
+    reached, cells = np.repeat(starts, len(answers)) if starts.ndim == 1 else starts.flatten(), answers.ravel()
     moving = np.flatnonzero(children[reached])
     node, row_start = reached[moving], moving % max(len(answers), 1) * answers.shape[1]
     while len(moving):
         reached[moving] = node = children[node] + cells[row_start + questions[node]]
         inner = np.flatnonzero(children[node] > 0)
         moving, node, row_start = moving[inner], node[inner], row_start[inner]
-    return reached.reshape(len(roots), len(answers))
+    return reached.reshape(len(starts), len(answers))
 
 
 class Splitter:
-    """Picks the best question for nodes among those of randomly drawn features."""
-
-    def __init__(self, settings: TreeSettings, owners: np.ndarray, features: Sequence[int], seed: Sequence[int]):
-        self.settings, self.random = settings, np.random.default_rng(seed)
-        drawn = min(settings.split_features or len(features), len(features))
-        draws = CANDIDATE_DRAWS if drawn < len(features) else 1
-        chosen = np.zeros((draws, owners.max() + 1), bool)
-        chosen[:, features] = self.random.random((draws, len(features))).argsort(axis=1) < drawn
-        asked = chosen[:, owners]
-        listed = np.argsort(~asked, axis=1, kind="stable")[:, : asked.sum(axis=1).max()]
-        # Features differ in their number of questions, so shorter lists repeat their first entry.
-        self.candidates = np.where(np.take_along_axis(asked, listed, axis=1), listed, listed[:, :1])
-
-    def choose(self, sums: np.ndarray, yes_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Picks the best question for nodes among those of the features that their keys draw."""
+
+    def __init__(self, settings: TreeSettings, owners: np.ndarray, features: Sequence[int]):
+        self.settings, self._allowed = settings, np.isin(owners, features)
+        features = np.sort(features)
+        self._columns = np.searchsorted(features, owners).clip(max=len(features) - 1)
+        self._multipliers = subkeys(GOLDEN, features) | np.uint64(1)
+
+    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, which questions may be asked."""
+        drawn = self.settings.split_features
+        if not drawn or drawn >= len(self._multipliers):
+            return self._allowed[None]
+        tickets = keys[:, None] * self._multipliers
+        chosen = tickets < np.partition(tickets, drawn, axis=1)[:, drawn, None]
+        return chosen[:, self._columns] & self._allowed
+
+    def choose(self, keys: np.ndarray, sums: np.ndarray, yes_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best question and the error that it removes, which is 0 if none is allowed.
 
         ``sums`` holds weight and total per node; ``yes_sums`` holds them per node and question.
         """
-        nodes, least = np.arange(sums.shape[1]), self.settings.min_leaf
-        candidates = self.candidates[self.random.integers(len(self.candidates), size=len(nodes))]
-        (weight, total), (yes_weight, yes_total) = sums[:, :, None], yes_sums[:, nodes[:, None], candidates]
-        allowed = (yes_weight >= least) & (weight - yes_weight >= least) & (weight >= self.settings.min_split)
-        spread = np.where(allowed, weight * yes_weight * (weight - yes_weight), np.inf)
-        gains = (weight * yes_total - yes_weight * total) ** 2 / spread
+        least, gains = self.settings.min_leaf, np.zeros(yes_sums.shape[1:])
+        allowed = (yes_sums[0] >= least) & (yes_sums[0] <= sums[0, :, None] - least)
+        cells = np.flatnonzero(allowed & self.candidates(keys))
+        weight, total = sums.take(cells // gains.shape[1], axis=1)
+        yes_weight, yes_total = yes_sums[0].take(cells), yes_sums[1].take(cells)
+        gains.ravel()[cells] = (weight * yes_total - yes_weight * total) ** 2 / (yes_weight * (weight - yes_weight))
         best = gains.argmax(axis=1)
-        return candidates[nodes, best], np.where(gains[nodes, best] > MIN_GAIN, gains[nodes, best], 0)
+        gain = gains[np.arange(len(best)), best] / np.maximum(sums[0], 1)
+        return best, gain * (gain > MIN_GAIN)
 
 
-def grow_tree(
-    yes: IdLists, answers: np.ndarray, row_sums: np.ndarray, splitter: Splitter, depth: int
-) -> tuple[Tree, np.ndarray, np.ndarray]:
-    """Grow a tree level by level. Returns it with each row's leaf and each question's gain.
+def grow(
+    yes: IdLists, answers: np.ndarray, row_sums: np.ndarray, keys: np.ndarray, splitter: Splitter, depth: int
+) -> Nodes:
+    """Grow one tree per key, side by side. ``row_sums`` holds weight and total for each tree and row.
 
     Most answers are no, so only the rows that answer yes are summed again; the sums of a "no" child
     are what is left of its parent's.
     """
-    rows = np.arange(len(answers))
-    node, leaf, gains = np.zeros_like(rows), np.zeros_like(rows), np.zeros(yes.width)
-    sums, yes_sums = row_sums.sum(axis=1, keepdims=True), np.array([[yes.totals(part)] for part in row_sums])
-    levels, first = [], 0
-    while len(levels) < depth and len(rows):
-        questions, gain = splitter.choose(sums, yes_sums)
-        split = np.flatnonzero(gain)
-        pair = np.cumsum(gain > 0) - 1
-        first += len(gain)
-        levels.append((questions, np.where(gain > 0, first + 2 * pair, 0), sums))
-        gains += np.bincount(questions, gain, yes.width)
-
-        if len(split) < len(gain):
-            going_on = np.flatnonzero(gain[node])
-            rows, node = rows[going_on], node[going_on]
-        said_yes = answers.ravel()[rows * yes.width + questions[node]]
-        node = (2 * pair)[node] + said_yes
-        leaf[rows] = first + node
-        sums = _with_remainders(sums[:, split], yes_sums[:, split, questions[split]])
+    node, rows = np.nonzero(row_sums[0])
+    entries, row_sums, sums = node * len(answers) + rows, row_sums.reshape(2, -1), row_sums.sum(axis=2)
+
+    def add_up(chosen: np.ndarray | slice, owner: np.ndarray, owners: int) -> np.ndarray:
+        ids, positions = yes.entries(rows[chosen])
+        cells, parts = (owner * yes.width)[positions] + ids, row_sums.take(entries[chosen], axis=1)
+        counted = [np.bincount(cells, part[positions], owners * yes.width) for part in parts]
+        return np.array(counted, float).reshape(2, owners, yes.width)
+
+    roots = growing = np.arange(len(keys))
+    yes_sums, levels, first = add_up(slice(None), node, len(keys)), [], 0
+    while len(roots):
+        questions, gains = np.zeros(len(roots), np.intp), np.zeros(len(roots))
         if len(levels) < depth:
-            agreeing = np.flatnonzero(said_yes)
-            ids, positions = yes.entries(rows[agreeing])
-            cells = (node[agreeing] // 2 * yes.width)[positions] + ids
-            counted = [np.bincount(cells, part[rows[agreeing]][positions], len(split) * yes.width) for part in row_sums]
-            yes_sums = _with_remainders(yes_sums[:, split], np.reshape(counted, (2, len(split), yes.width)))
-    levels.append((*np.zeros((2, sums.shape[1]), int), sums))
-    questions, children, (weight, total) = (np.concatenate(parts, axis=-1) for parts in zip(*levels, strict=True))
-    return Tree(questions, children, total / np.maximum(weight, 1)), leaf, gains
-
-
-def _with_remainders(parents: np.ndarray, yes_children: np.ndarray) -> np.ndarray:
-    """The sums of each parent's "no" child and "yes" child, side by side along the second axis."""
-    children = np.repeat(parents - yes_children, 2, axis=1)
-    children[:, 1::2] = yes_children
-    return children
-
-
-def grow_ensemble(
-    yes: IdLists, weight: np.ndarray, total: np.ndarray, splitter: Splitter, depth: int
-) -> Iterator[tuple[Tree, np.ndarray, np.ndarray]]:
-    """Yield each tree, its gain per question, and the ensemble's predictions so far.
-
-    Rows of weight 0 take no part in the fit but are predicted, which is how rows are held out.
-    """
-    settings, answers = splitter.settings, yes.dense()
-    start = total.sum() / max(weight.sum(), 1)
-    predicted = np.full(len(weight), start)
-    for number in range(settings.trees):
-        if settings.is_boosted:
-            tree, leaf, gains = grow_tree(yes, answers, np.array([weight, total - weight * predicted]), splitter, depth)
-            steps = tree.values * settings.learning_rate
-            predicted = predicted + steps[leaf]
-            tree = tree._replace(values=steps if number else steps + start)
-        else:
-            drawn = splitter.random.poisson(weight) if settings.bootstrap else weight
-            repeats = drawn if drawn.any() else weight
-            row_sums = np.array([repeats, total * (repeats / np.maximum(weight, 1))])
-            tree, leaf, gains = grow_tree(yes, answers, row_sums, splitter, depth)
-            predicted = predicted + (tree.values[leaf] - predicted) / (number + 1)
-        yield tree, gains, predicted
+            questions[growing], gains[growing] = splitter.choose(keys[growing], sums[:, growing], yes_sums)
+        chosen, pair = np.flatnonzero(gains[growing]), np.cumsum(gains > 0) - 1
+        split, first = growing[chosen], first + len(roots)
+        children, values = np.where(gains > 0, first + 2 * pair, 0), sums[1] / np.maximum(sums[0], 1)
+        levels.append((roots, np.full(len(roots), len(levels)), questions, children, values, gains))
+
+        yes_children = yes_sums[:, chosen, questions[split]]
+        sums = np.repeat(sums[:, split] - yes_children, 2, axis=1)
+        sums[:, 1::2], roots, keys = yes_children, np.repeat(roots[split], 2), child_keys(keys[split])
+        can_grow = (sums[0] >= splitter.settings.least_split) & (len(levels) < depth)
+        growing = np.flatnonzero(can_grow)
+        if len(growing):
+            going_on = np.flatnonzero((gains > 0)[node])
+            rows, node, entries = rows[going_on], node[going_on], entries[going_on]
+            said_yes = answers.ravel()[rows * yes.width + questions[node]]
+            node, agreeing = (2 * pair)[node] + said_yes, np.flatnonzero(said_yes)
+            counted = add_up(agreeing, node[agreeing] // 2, len(split)).take(growing // 2, axis=1)
+            said_no = np.flatnonzero(growing % 2 == 0)
+            counted[:, said_no] = yes_sums.take(chosen[growing[said_no] // 2], axis=1) - counted.take(said_no, axis=1)
+        yes_sums = counted if len(growing) else yes_sums[:, :0]
+    return Nodes(*map(np.concatenate, zip(*levels, strict=True)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,25 +14,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillharbor.functions.batches import IdLists, list_column
+from skillharbor.functions.batches import IdLists
 from skillharbor.functions.literals import constant
 from skillharbor.functions.vocabulary import Vocabulary
-from skillharbor.models import regions
+from skillharbor.models import boosting, regions
 from skillharbor.models.questions import Questions, training_rows
-from skillharbor.models.regions import Fit, Region
-from skillharbor.models.splitting import Tree, TreeSettings, leaves
+from skillharbor.models.regions import Region
+from skillharbor.models.splitting import TREE_SCHEMA, TreeSettings, leaves
+from skillharbor.models.trunks import NODE, SEED, Fit, ends_of
 from skillharbor.operators.skew import hot_keys, salt_both
-from skillharbor.runtime import concurrently, estimated_bytes, local_table, materialize
+from skillharbor.runtime import collect_bounded, concurrently, estimated_bytes, local_table, materialize
 from skillharbor.sources.store import Store
 
 # The settings that tuning settled on.
 SERVED_FOREST = TreeSettings(trees=100, max_depth=50, split_features=26, min_leaf=2, min_split=5)
 BOOSTED_RIVAL = TreeSettings(trees=1200, max_depth=13, split_features=14, min_leaf=50, learning_rate=0.05)
 
-# A forest's trees are dealt to this many trunks, which is also how often its rows are shuffled.
-GROVES = 8
-# Stages follow one another, so boosting gets all its parallelism from having many small regions.
-BOOSTING_REGION_ROWS = 8_000
 PATIENCE = 30
 BROADCAST_MODEL_BYTES = 32 * 2**20
 SCORED_ROWS_PER_TASK = 100_000
@@ -40,13 +38,14 @@ WALKS_AT_ONCE = 16_000
 # Leaf values are added as whole numbers of this fraction, so the order of adding cannot change a sum.
 SCORE_STEPS = 2**30
 
-_BRANCHES = (
-    "region int, fit int, tree int, questions array<int>, children array<int>, values array<double>, "
-    "gains array<double>"
-)
-_TRUNK = "node int, fit int, depth int, rows bigint, question int, child int, gain double"
+_BRANCHES = f"region int, tree int, {TREE_SCHEMA}"
+_TRUNK = "node int, fit int, depth int, question int, child int, gain double"
+_TRUNK_FIELDS = ["fit", "depth", "question", "child", "gain"]
 _SUMMARY = "skills array<string>, lowest double, highest double"
 
+# For each ensemble to grow, the numbers and settings of the trials that are scored from it.
+Families = dict[Fit, dict[int, TreeSettings]]
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -62,12 +61,13 @@ class TreeModel:
         (skills, *salary_range), nodes = concurrently(
             store.spark, store.read("tree_summary", _SUMMARY).first, store.read("tree_trunk", _TRUNK).toArrow
         )
-        nodes = nodes.sort_by("node")
-        trunk = np.asarray(np.rec.fromarrays([nodes[name].to_numpy() for name in regions.NODE.names], regions.NODE))
+        trunk = np.zeros(len(nodes), NODE)
+        for name in _TRUNK_FIELDS:
+            trunk[name][nodes["node"].to_numpy()] = nodes[name].to_numpy()
         return cls(Vocabulary(skills), tuple(salary_range), trunk, store.read("tree_branches", _BRANCHES))
 
     def save(self, store: Store) -> None:
-        nodes = ((number, *node) for number, node in enumerate(self.trunk.tolist()))
+        nodes = ((number, *node) for number, node in enumerate(self.trunk[_TRUNK_FIELDS].tolist()))
         summary = local_table(store.spark, [(self.vocabulary.skills, *self.salary_range)], _SUMMARY)
         trunk = local_table(store.spark, nodes, _TRUNK)
         store.replace_all({"tree_branches": self.branches, "tree_trunk": trunk, "tree_summary": summary})
@@ -90,10 +90,11 @@ class TreeModel:
         owners, names = Questions.about_skills(self.vocabulary).owners, self.vocabulary.features
         in_trunk = np.zeros((self.trunk["fit"].max() + 1, len(names)))
         np.add.at(in_trunk, (self.trunk["fit"], owners[self.trunk["question"]]), self.trunk["gain"])
-        gain = F.sum("gain") + constant(in_trunk.tolist(), "array<array<double>>")[F.col("fit")][F.col("place")]
-        gains = self.branches.select("fit", "tree", F.posexplode("gains").alias("place", "gain"))
-        per_tree = gains.groupBy("fit", "tree", "place").agg(gain.alias("gain"))
-        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("fit", "tree")))
+        # Trunks have splits only where every tree has its own, and are then numbered like the trees.
+        above = F.get(constant(in_trunk.tolist(), "array<array<double>>"), F.col("tree"))[F.col("place")]
+        gains = self.branches.select("tree", F.posexplode("gains").alias("place", "gain"))
+        per_tree = gains.groupBy("tree", "place").agg((F.sum("gain") + F.zeroifnull(above)).alias("gain"))
+        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         feature = constant(names, "array<string>")[F.col("place")]
         shares = per_tree.select(feature.alias("feature"), share.alias("share"))
         return shares.groupBy("feature").agg(F.coalesce(F.avg("share"), F.lit(0.0)).alias("importance"))
@@ -108,7 +109,7 @@ class TreeModel:
         @F.arrow_udf("bigint")
         def score(yes: pa.Array) -> pa.Array:
             answers, scores = IdLists(yes, width).dense(), np.zeros(len(yes), np.int64)
-            for placed in regions.regions_of(trunk, answers):
+            for placed in ends_of(trunk, answers):
                 for region in np.unique(placed):
                     inside = placed == region
                     scores[inside] += _sum_of_leaves(branches.value[region], answers[inside])
@@ -135,7 +136,8 @@ def _by_region(branches: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
     regions_held, laid_out = branches["region"].to_numpy(), {}
     for region in np.unique(regions_held).tolist():
         own = branches.filter(regions_held == region)
-        questions, children, values = (pc.list_flatten(own[name]).to_numpy() for name in Tree._fields)
+        lists = own.select(["questions", "children", "values"]).columns
+        questions, children, values = (pc.list_flatten(column).to_numpy() for column in lists)
         sizes = pc.list_value_length(own["values"]).to_numpy()
         roots = np.cumsum(sizes) - sizes
         children = np.where(children > 0, children + np.repeat(roots, sizes), 0)
@@ -152,52 +154,35 @@ def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.nda
     return np.concatenate(sums)
 
 
-def _fit(
-    offers: DataFrame,
-    vocabulary: Vocabulary,
-    fits: Sequence[Fit],
-    stops_on: Column,
-    tree_weight: float,
-    region_rows: int,
-) -> TreeModel:
-    """Grow the fits and keep their branches. Offers marked by ``stops_on`` only say when to stop."""
-    questions = Questions.about_skills(vocabulary)
-    owners = questions.owners
-
-    def harvest(region: Region) -> pa.Table:
-        grown, kept, least_error = [], 0, np.inf
-        for tree, gains, predicted in region.stages:
-            arrays = tree.questions.astype(np.int32), tree.children.astype(np.int32), tree.values * tree_weight
-            grown.append((*arrays, np.bincount(owners, gains)))
-            error = region.squared_error(predicted)
-            if error < least_error or not region.held_weight.any():
-                kept, least_error = len(grown), error
-            elif len(grown) >= kept + PATIENCE:
-                break
-        keys = np.array([(region.number, region.fit, number) for number in range(kept)], np.int32).T
-        columns = [*keys, *map(list_column, zip(*grown[:kept], strict=True))]
-        return pa.table(columns, names=["region", "fit", "tree", *Tree._fields, "gains"])
-
-    rows, salary_range = concurrently(
+def _rows_and_range(offers: DataFrame, questions: Questions, is_held_out: Column) -> list:
+    """The ``training_rows``, with held-out offers as part 1, and the lowest and highest salary of the others."""
+    return concurrently(
         offers.sparkSession,
-        lambda: training_rows(offers, questions, stops_on.cast("int")),
-        offers.where(~stops_on).agg(F.min("salary_mean"), F.max("salary_mean")).first,
+        lambda: training_rows(offers, questions, is_held_out.cast("int")),
+        lambda: tuple(offers.where(~is_held_out).agg(F.min("salary_mean"), F.max("salary_mean")).first()),
     )
-    trunk, branches = regions.grow_regions(rows, owners, fits, harvest, _BRANCHES, region_rows)
-    return TreeModel(vocabulary, tuple(salary_range), trunk, materialize(branches))
 
 
 def fit_forest(
     offers: DataFrame,
     vocabulary: Vocabulary,
     settings: TreeSettings = SERVED_FOREST,
-    seed: int = regions.SEED,
+    seed: int = SEED,
     region_rows: int = regions.REGION_ROWS,
 ) -> TreeModel:
-    """Fit a random forest for ``salary_mean``. The same offers and seed always give the same forest."""
-    groves = np.array_split(range(settings.trees), min(GROVES, settings.trees))
-    fits = [Fit(replace(settings, trees=len(trees)), seed=seed * GROVES + grove) for grove, trees in enumerate(groves)]
-    return _fit(offers, vocabulary, fits, F.lit(False), 1 / settings.trees, region_rows)
+    """Fit a random forest for ``salary_mean``. It follows from offers, settings and seed, whatever ``region_rows``."""
+    questions = Questions.about_skills(vocabulary)
+    (rows, salary_range), owners = _rows_and_range(offers, questions, F.lit(False)), questions.owners
+
+    def harvest(region: Region) -> pa.Table:
+        tables = []
+        for trees, nodes in region.branches:
+            keys = {"region": np.full(len(trees), region.number, np.int32), "tree": trees.astype(np.int32)}
+            tables.append(pa.table(keys | nodes._replace(values=nodes.values / settings.trees).by_tree(owners)))
+        return pa.concat_tables(tables)
+
+    trunk, branches = regions.grow_regions(rows, owners, [Fit(settings, seed=seed)], harvest, _BRANCHES, region_rows)
+    return TreeModel(vocabulary, salary_range, trunk, materialize(branches))
 
 
 def fit_boosted(
@@ -205,37 +190,84 @@ def fit_boosted(
     vocabulary: Vocabulary,
     is_validation: Column,
     settings: TreeSettings = BOOSTED_RIVAL,
-    seed: int = regions.SEED,
-    region_rows: int = BOOSTING_REGION_ROWS,
+    seed: int = SEED,
+    task_rows: int = boosting.TASK_ROWS,
 ) -> TreeModel:
-    """Fit boosted trees for ``salary_mean``. A region keeps the stages up to its least validation error."""
-    return _fit(offers, vocabulary, [Fit(settings, held_out=1, seed=seed)], is_validation, 1.0, region_rows)
+    """Fit boosted trees for ``salary_mean``, and keep the stages up to the least validation error."""
+    questions = Questions.about_skills(vocabulary)
+    rows, salary_range = _rows_and_range(offers, questions, is_validation)
+    stages = boosting.boost(rows, questions.owners, [Fit(settings, held_out=1, seed=seed)], PATIENCE, task_rows)
+    kept = stages.where(F.col("tree") <= stages.where("improves").agg(F.max("tree")).first()[0])
+    branches = kept.drop("improves", "error").withColumnRenamed("fit", "region")
+    return TreeModel(vocabulary, salary_range, np.zeros(1, NODE), branches)
 
 
 def held_out_scores(
-    rows: DataFrame,
-    owners: np.ndarray,
-    fits: Sequence[Fit],
-    sizes: Iterable[int],
-    region_rows: int = regions.REGION_ROWS,
-) -> DataFrame:
-    """``mse`` and ``r2`` of each ``fit`` on its held-out part, whenever its ``trees`` reach one of ``sizes``.
+    rows: DataFrame, owners: np.ndarray, trials: Sequence[Fit], task_rows: int | None = None
+) -> list[tuple[float | None, float | None]]:
+    """The MSE and R2 of each trial on its held-out part of ``training_rows``; None where they are undefined.
 
-    Regions report sums of errors, so no model leaves its task.
+    The first trees of an ensemble are a smaller one, and the top of a forest is a shallower one. Trials that
+    differ only so are scored from the same trees. ``task_rows`` overrides the most rows that a task is given.
     """
-    sizes = frozenset(sizes)
+    families = defaultdict(dict)
+    for number, trial in enumerate(trials):
+        depth = trial.settings.max_depth if trial.settings.is_boosted else 0
+        families[replace(trial, settings=replace(trial.settings, trees=0, max_depth=depth))][number] = trial.settings
+    forests, boosted, errors = {}, {}, {}
+    for family, members in families.items():
+        largest = {name: max(getattr(member, name) for member in members.values()) for name in ("trees", "max_depth")}
+        grown = replace(family, settings=replace(family.settings, **largest))
+        (boosted if family.settings.is_boosted else forests)[grown] = members
+    if forests:
+        errors |= _forest_errors(rows, owners, forests, task_rows or regions.REGION_ROWS)
+    if boosted:
+        errors |= _boosting_errors(rows, owners, boosted, task_rows or boosting.TASK_ROWS)
+    variance = F.expr("sum(squares) / sum(weight) - pow(sum(total) / sum(weight), 2)")
+    parts = {row[0]: row[1:] for row in collect_bounded(rows.groupBy("part").agg(F.sum("weight"), variance), "parts")}
+
+    def scores(error: float | None, offers: float = 0.0, variance: float = 0.0) -> tuple[float | None, float | None]:
+        return error / offers if offers else None, 1 - error / offers / variance if variance > 0 else None
+
+    return [scores(errors.get(number), *parts.get(trial.held_out, ())) for number, trial in enumerate(trials)]
+
+
+def _boosting_errors(rows: DataFrame, owners: np.ndarray, families: Families, task_rows: int) -> dict[int, float]:
+    last_stages = {member.trees - 1 for members in families.values() for member in members.values()}
+    stages = boosting.boost(rows, owners, list(families), task_rows=task_rows).where(F.col("tree").isin(last_stages))
+    errors = {row[:2]: row.error for row in collect_bounded(stages.select("fit", "tree", "error"), "stage errors")}
+    return {
+        number: errors.get((fit, member.trees - 1))
+        for fit, members in enumerate(families.values())
+        for number, member in members.items()
+    }
+
+
+def _forest_errors(rows: DataFrame, owners: np.ndarray, families: Families, region_rows: int) -> dict[int, float]:
+    """Regions report their share of each held-out row's prediction, so no tree leaves its task."""
+    forests = list(families)
 
     def harvest(region: Region) -> pa.Table:
-        held = [part.sum() for part in (region.held_weight, region.held_total, region.held_squares)]
-        reports = [
-            (region.fit, trees, *held, region.squared_error(predicted))
-            for trees, (_, _, predicted) in enumerate(region.stages, 1)
-            if trees in sizes
-        ]
-        return pa.table(list(zip(*reports, strict=True)), names=["fit", "trees", "n", "total", "squares", "error"])
-
-    schema = "fit bigint, trees bigint, n double, total double, squares double, error double"
-    _, errors = regions.grow_regions(rows, owners, fits, harvest, schema, region_rows)
-    mse, mean, mean_square = (F.try_divide(F.sum(name), F.sum("n")) for name in ("error", "total", "squares"))
-    r2 = 1 - F.try_divide(mse, mean_square - mean * mean)
-    return errors.groupBy("fit", "trees").agg(mse.alias("mse"), r2.alias("r2"))
+        members = families[forests[region.forest]]
+        held = region.rows.filter(region.rows["part"].to_numpy() == forests[region.forest].held_out)
+        answers, shares = IdLists(held["yes"], len(owners)).dense(), np.zeros((len(members), len(held)))
+        sizes, depths = np.array([(member.trees, member.max_depth) for member in members.values()]).T
+        for trees, nodes in region.branches:
+            reached = np.arange(len(trees))
+            for depth in np.unique(depths):
+                children = nodes.children * (len(region.means) + nodes.depths < depth)
+                reached, size = leaves(nodes.questions, children, answers, reached), sizes[depths == depth, None]
+                values = nodes.values[reached]
+                if depth < len(region.means):
+                    values[:] = region.means[depth]
+                shares[depths == depth] += np.einsum("mt,tr->mr", (trees < size) / size, values)
+        trials = np.repeat(list(members), len(held))
+        carried = {name: np.tile(held[name].to_numpy(), len(members)) for name in ("row", "weight", "total", "squares")}
+        keys = {"region": np.full(len(trials), region.number), "trial": trials}
+        return pa.table(keys | carried | {"share": shares.ravel()})
+
+    schema = "region bigint, trial bigint, row bigint, weight double, total double, squares double, share double"
+    _, shares = regions.grow_regions(rows, owners, forests, harvest, schema, region_rows)
+    predicted = shares.groupBy("trial", "row", "weight", "total", "squares").agg(F.sum("share").alias("predicted"))
+    errors = predicted.groupBy("trial").agg(F.expr("sum(squares + predicted * (weight * predicted - 2 * total))"))
+    return dict(collect_bounded(errors, "trials"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators import pages
 from skillharbor.operators.listings import FETCH_ORDER
-from skillharbor.operators.skew import first_per_key, lookup_join, number_rows
+from skillharbor.operators.skew import first_per_key, lookup_join, number_rows, probably_among
 from skillharbor.sources.schemas import columns_of
 
 STORED = "stored"
@@ -21,13 +22,13 @@ def pending_links(job_links: DataFrame, raw_offers: DataFrame) -> DataFrame:
     return pending.select("job_link").distinct()
 
 
-def collect(worklist: DataFrame, offer_pages: DataFrame, raw_offers: DataFrame) -> DataFrame:
+def collect(worklist: DataFrame, offer_pages: DataFrame, raw_offers: DataFrame, root: str = BOARD_ROOT) -> DataFrame:
     """Each pending link with a ``status`` and the fields of its earliest titled page.
 
     The status is ``no_page``, ``no_title``, ``duplicate`` (the store holds the link) or ``stored``.
-    Only the pages of pending links are parsed.
+    A filter drops most pages of other links before parsing, and the exact join follows once the markup is gone.
     """
-    wanted = lookup_join(pages.identify(offer_pages), worklist, "job_link", "left_semi")
+    wanted = probably_among(pages.identify(offer_pages, root), worklist, "job_link")
     parsed = pages.parse(wanted).withColumn("untitled", F.isnull("title"))
     best = first_per_key(parsed, ["job_link"], ["untitled", *FETCH_ORDER])
     held = raw_offers.select("job_link", F.lit(True).alias("held"))
@@ -53,6 +54,15 @@ def collection_report(attempts: DataFrame) -> DataFrame:
     return attempts.select("job_link", "status", *reported)
 
 
+def import_report(offer_pages: DataFrame, worklist: DataFrame, root: str = BOARD_ROOT) -> DataFrame:
+    """Each page's address, identity, title and size, and whether its link is ``pending`` in the work list."""
+    sized = offer_pages.withColumns({"address": F.col("url"), "n_bytes": F.octet_length("html").cast("bigint")})
+    parsed = pages.parse(pages.identify(sized, root), ["title"]).withColumnRenamed("address", "url")
+    pending = worklist.withColumn("pending", F.lit(True))
+    matched = lookup_join(parsed, pending, "job_link", "left").fillna({"pending": False})
+    return matched.select("fetch_id", "url", *pages.IDENTITY, "title", "n_bytes", "pending")
+
+
 def offer_rows(offers: DataFrame, *carried: str) -> DataFrame:
     """Parsed pages as rows of the offer store, after any ``carried`` columns."""
     return offers.select(*carried, *columns_of("raw_offers"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.operators import splits
 from skillharbor.operators.features import FeatureSet
-from skillharbor.operators.outliers import KEPT, SalaryBounds
+from skillharbor.operators.outliers import KEPT, SALARY_RANGE, SalaryBounds, SalaryRange
 from skillharbor.runtime import concurrently
 from skillharbor.sources.store import Store
 
@@ -17,13 +17,13 @@ _TABLE = "serving_market"
 _SCHEMA = "job_id string, category string, segment string, seniority int, salary_mean double, skills array<string>"
 
 
-def trimmed(offers: DataFrame) -> DataFrame:
+def trimmed(offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> DataFrame:
     """The offers that pass bounds fitted on themselves."""
-    return SalaryBounds.fit(offers).trim(offers)
+    return SalaryBounds.fit(offers, salary_range).trim(offers)
 
 
-def bounds_without_test(split_offers: DataFrame) -> SalaryBounds:
-    return SalaryBounds.fit(splits.only(split_offers, splits.TRAIN, splits.VALIDATION))
+def bounds_without_test(split_offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> SalaryBounds:
+    return SalaryBounds.fit(splits.only(split_offers, splits.TRAIN, splits.VALIDATION), salary_range)
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class ServingMarket:
     features: FeatureSet
 
     @classmethod
-    def fit(cls, market_offers: DataFrame) -> ServingMarket:
+    def fit(cls, market_offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> ServingMarket:
         """Fit bounds and features. This takes two passes, so pass materialized offers."""
-        offers = trimmed(market_offers)
+        offers = trimmed(market_offers, salary_range)
         features = FeatureSet.select(offers)
         return cls(features.restrict(offers), features)
 
@@ -58,9 +58,9 @@ class ModellingSets:
     features: FeatureSet
 
     @classmethod
-    def fit(cls, split_offers: DataFrame) -> ModellingSets:
+    def fit(cls, split_offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> ModellingSets:
         """Fit the bounds on train and validation offers, and the features on kept train offers."""
-        bounds = bounds_without_test(split_offers)
+        bounds = bounds_without_test(split_offers, salary_range)
         return cls(split_offers, bounds, FeatureSet.select(bounds.trim(splits.only(split_offers, splits.TRAIN))))
 
     def kept(self, *names: str) -> DataFrame:

@@ -51,12 +51,12 @@ def offer_mart(raw_offers: DataFrame) -> DataFrame:
     return _cleaned(raw_offers.where(_has_salary()))
 
 
-def page_changes(mart: DataFrame, offer_pages: DataFrame) -> DataFrame:
+def page_changes(mart: DataFrame, offer_pages: DataFrame, root: str) -> DataFrame:
     """Each link's latest titled page as a mart row, unless the mart's own row is newer.
 
     ``outcome`` is ``inserted``, ``updated``, or ``removed`` for a page that states no salary.
     """
-    parsed = pages.parse(pages.identify(offer_pages), [*pages.HEADER_FIELDS, *pages.SALARY_FIELDS])
+    parsed = pages.parse(pages.identify(offer_pages, root), [*pages.HEADER_FIELDS, *pages.SALARY_FIELDS])
     latest = _cleaned(last_per_key(parsed.where(F.isnotnull("title")), ["job_link"], FETCH_ORDER))
     dated = latest.join(mart.selectExpr("job_link", "collect_date as stored_date"), "job_link", "left")
     outcome = F.when(_has_salary(), F.expr("if(stored_date is null, 'inserted', 'updated')")).otherwise(REMOVED)

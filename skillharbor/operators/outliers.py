@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
-from skillharbor.runtime import collect_bounded, local_table
+from skillharbor.runtime import collect_bounded, concurrently, local_table
 from skillharbor.sources.store import Store
 
 # Monthly PLN. Amounts outside this range are mostly hourly or yearly ones.
-SALARY_RANGE = (2000, 50000)
+LOWEST_SALARY, HIGHEST_SALARY = SALARY_RANGE = (2000.0, 50000.0)
 DEVIATIONS = 3
 KEPT = "kept"
 
 _TABLE = "salary_bounds"
 _SCHEMA = "seniority int, n_offers bigint, avg_salary double, sd_salary double, lower_bound double, upper_bound double"
+_RANGE_TABLE = "salary_range"
+_RANGE_SCHEMA = "lowest double, highest double"
 
+# The lowest and the highest plausible salary, both included.
+SalaryRange = tuple[float, float]
 
-def in_salary_range() -> Column:
-    return F.col("salary_mean").between(*SALARY_RANGE)
 
-
-def levelled_in_range(offers: DataFrame) -> DataFrame:
+def levelled_in_range(offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> DataFrame:
     """The offers that have a level and pass the fixed range."""
-    return offers.where(in_salary_range() & F.isnotnull("seniority"))
+    return offers.where(F.col("salary_mean").between(*salary_range) & F.isnotnull("seniority"))
 
 
 @dataclass(frozen=True)
@@ -36,28 +37,41 @@ class SalaryBounds:
     """Each level's mean salary, plus and minus some sample standard deviations."""
 
     levels: list[Row]
+    salary_range: SalaryRange = SALARY_RANGE
 
     @classmethod
-    def fit(cls, offers: DataFrame, deviations: float = DEVIATIONS) -> SalaryBounds:
+    def fit(
+        cls, offers: DataFrame, salary_range: SalaryRange = SALARY_RANGE, deviations: float = DEVIATIONS
+    ) -> SalaryBounds:
         # Summing equal salaries can move their mean by a rounding error, which would reject them all.
         all_equal = (F.min("salary_mean") == F.max("salary_mean")) & (F.count("*") > 1)
         mean = F.when(all_equal, F.min("salary_mean")).otherwise(F.avg("salary_mean"))
         deviation = F.when(all_equal, 0.0).otherwise(F.stddev_samp("salary_mean"))
-        figures = levelled_in_range(offers).groupBy("seniority").agg(
+        figures = levelled_in_range(offers, salary_range).groupBy("seniority").agg(
             F.count("*").alias("n_offers"),
             mean.alias("avg_salary"),
             deviation.alias("sd_salary"),
             (mean - deviations * deviation).alias("lower_bound"),
             (mean + deviations * deviation).alias("upper_bound"),
         )
-        return cls(sorted(collect_bounded(figures, "levels", len(LEVELS))))
+        return cls(sorted(collect_bounded(figures, "levels", len(LEVELS))), salary_range)
 
     @classmethod
     def load(cls, store: Store) -> SalaryBounds:
-        return cls(sorted(collect_bounded(store.read(_TABLE, _SCHEMA), "levels", len(LEVELS))))
+        levels, salary_range = concurrently(
+            store.spark,
+            lambda: collect_bounded(store.read(_TABLE, _SCHEMA), "levels", len(LEVELS)),
+            store.read(_RANGE_TABLE, _RANGE_SCHEMA).first,
+        )
+        return cls(sorted(levels), tuple(salary_range))
 
     def save(self, store: Store) -> DataFrame:
-        return store.replace(_TABLE, local_table(store.spark, self.levels, _SCHEMA))
+        """Write the bounds with their range beside them, and return the written bounds."""
+        tables = {
+            _TABLE: local_table(store.spark, self.levels, _SCHEMA),
+            _RANGE_TABLE: local_table(store.spark, [self.salary_range], _RANGE_SCHEMA),
+        }
+        return store.replace_all(tables)[_TABLE]
 
     @cached_property
     def verdict(self) -> Column:
@@ -66,7 +80,7 @@ class SalaryBounds:
         by_level = constant([fitted.get(level) for level in LEVELS], "array<array<double>>")
         bounds = F.get(by_level, F.col("seniority") - LEVELS[0])
         return (
-            F.when(~in_salary_range(), "out_of_range")
+            F.when(~F.col("salary_mean").between(*self.salary_range), "out_of_range")
             .when(F.isnull(bounds[0]), "no_bounds")
             .when(~F.col("salary_mean").between(bounds[0], bounds[1]), "outlier")
             .otherwise(KEPT)
@@ -80,9 +94,9 @@ class SalaryBounds:
         return offers.groupBy(*by, self.verdict.alias("outcome")).agg(F.count("*").alias("n_offers"))
 
 
-def funnel(job_flaws: DataFrame) -> DataFrame:
+def funnel(job_flaws: DataFrame, salary_range: SalaryRange = SALARY_RANGE) -> DataFrame:
     """The number and share of jobs that each cleaning rule removes, and of those that are kept."""
-    bounds = SalaryBounds.fit(job_flaws.where(F.isnull("flaw")))
+    bounds = SalaryBounds.fit(job_flaws.where(F.isnull("flaw")), salary_range)
     outcome = F.coalesce("flaw", bounds.verdict).alias("outcome")
     counts = job_flaws.groupBy(outcome).agg(F.count("*").alias("n_offers"))
     return counts.withColumn("share", F.col("n_offers") / job_flaws.count())

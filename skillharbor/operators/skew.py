@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ HOT_KEY_ROWS = 100_000
 FAN_OUT = 10
 MAX_HOT_KEYS = 10_000
 MAX_PARTITIONS = 1_000_000
+FILTER_WORDS = 2**21
+FILTER_BITS_PER_KEY = 3
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 ROW_BITS = 33
 
@@ -32,21 +33,6 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
-def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of each key in a stream.
-
-    Streaming de-duplication has no map-side step, so copies are first dropped within each Arrow batch.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
-
-
 def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     """The keys with more than ``hot_rows`` rows, and how many ``_slices`` of that size each fills.
 
@@ -96,17 +82,39 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: s
     return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
-    """An inner join for keys that are hot on both sides. A tile holds about ``tile_rows`` rows of each."""
-    left, right, salts = rereadable(left), rereadable(right), []
-    hot_left, hot_right = _stored_hot_keys(left, keys, tile_rows), _stored_hot_keys(right, keys, tile_rows)
-    if hot_left is not None:
-        left, right = salt_both(left, right, hot_left, "_left_salt")
-        salts.append("_left_salt")
-    if hot_right is not None:
-        right, left = salt_both(right, left, hot_right, "_right_salt")
-        salts.append("_right_salt")
-    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+def tiled_join(left: DataFrame, keys: Sequence[str], tile_rows: int) -> Callable[[DataFrame], DataFrame]:
+    """Prepare ``left`` for inner joins on keys that are hot on both sides, and return the join with a right side.
+
+    A tile holds about ``tile_rows`` rows of each side.
+    """
+    left = rereadable(left)
+    hot_left = _stored_hot_keys(left, keys, tile_rows)
+
+    def join(right: DataFrame) -> DataFrame:
+        tiled, right, salts = left, rereadable(right), []
+        hot_right = _stored_hot_keys(right, keys, tile_rows)
+        if hot_left is not None:
+            tiled, right = salt_both(tiled, right, hot_left, "_left_salt")
+            salts.append("_left_salt")
+        if hot_right is not None:
+            right, tiled = salt_both(right, tiled, hot_right, "_right_salt")
+            salts.append("_right_salt")
+        return tiled.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+
+    return join
+
+
+def probably_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key is among ``others``, and few whose key is not, without shuffling the rows.
+
+    The keys are set in a blocked Bloom filter (Putze et al., 2007), which has at most FILTER_WORDS rows.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
+    single_bits = (F.expr(f"shiftleft(1L, hash({number}, {key}))") for number in range(FILTER_BITS_PER_KEY))
+    bits = reduce(lambda some, one: some.bitwiseOR(one), single_bits)
+    words = others.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -167,6 +175,12 @@ def join_and_number(
     return ordinary.unionByName(restarted.drop("_start"))
 
 
+def first_rows(frame: DataFrame, k: int, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first ``k`` rows per key with their ``place``. Spark applies the limit in every task ahead of the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= k)
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """The row that sorts first for each key. Every task reduces its own rows before the shuffle."""
     return frame.groupBy(*keys).agg(F.min_by(F.struct("*"), F.struct(*order)).alias("_row")).select("_row.*")

@@ -11,6 +11,7 @@ from skillharbor.operators import tags
 from skillharbor.operators.quality import orphan_keys
 from skillharbor.operators.skew import lookup_join, number_rows
 from skillharbor.runtime import concurrently, materialize
+from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.star import Star
 
 # Dictionary targets that say nothing about an offer, and the prefix of those that name a language.
@@ -39,13 +40,14 @@ def build_star(offer_mart: DataFrame, skill_mart: DataFrame, dim_categories: Dat
     segments = dim_categories.groupBy(name).agg(F.min_by("segment", "category_key").alias("segment"))
     keyed = lookup_join(tagged, skills.drop("skill"), "tag")
     facts = lookup_join(keyed, offer_mart.select("job_link", "job_id"), "job_link")
-    return Star(
+    keyed_tables = Star(
         fact_skills=facts.select("job_id", "skill_key").distinct(),
         dim_jobs=lookup_join(lookup_join(jobs, levels, "seniority_label", "left"), categories, "category", "left"),
         dim_skills=skills,
         dim_seniority=levels,
         dim_categories=categories.select("*", name).join(segments, "name", "left"),
     )
+    return Star(*(frame.select(*columns_of(table)) for table, frame in keyed_tables._asdict().items()))
 
 
 def unresolved_keys(star: Star) -> list[DataFrame]:

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.advice import bundles, nearest, paths, profiles, reach, salaries
 from skillharbor.advice.advisor import Advisor
+from skillharbor.advice.bundles import BundleDraw
 from skillharbor.advice.index import MarketIndex
 from skillharbor.models.trees import TreeModel
+from skillharbor.operators.outliers import HIGHEST_SALARY, LOWEST_SALARY
 from skillharbor.plans import inputs
 from skillharbor.sources.store import Store
 
@@ -31,17 +33,19 @@ def _matching(spark: SparkSession, source: str, model: str | None) -> tuple[Mark
     return advisor.index, advisor.index.candidates(asking)
 
 
-def _draws(candidates: DataFrame, forest: TreeModel, weighted: bool, size: int, count: int, seed: int) -> Column:
+def _draws(candidates: DataFrame, forest: TreeModel, weighted: bool, size: int, count: int, seed: int) -> BundleDraw:
     if weighted:
         weights = bundles.salary_weights(candidates, forest, forest.vocabulary)
     else:
         weights = bundles.uniform_weights(forest.vocabulary)
-    return bundles.drawn_bundles(weights, size, count, seed)
+    return BundleDraw(weights, size, count, seed)
 
 
-def publish_advice_model(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_advice_model(
+    spark: SparkSession, source: str, target: str, lowest: float = LOWEST_SALARY, highest: float = HIGHEST_SALARY
+) -> DataFrame:
     """Fit and save the served market, its vocabulary and its salary forest, and return the market."""
-    return inputs.advisor(spark, source).save(Store(spark, target)).market.offers
+    return Advisor(inputs.serving_market(spark, source, (lowest, highest))).save(Store(spark, target)).market.offers
 
 
 def profile_scope(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -84,6 +88,14 @@ def best_skill_pair(
     return reach.best_pairs(*_matching(spark, source, model), top)
 
 
+def offers_to_apply(
+    spark: SparkSession, source: str, top: int = reach.BEST_OFFERS, model: str | None = None
+) -> DataFrame:
+    """List the best-paid offers that already fit each candidate, with the skills that each still asks them to learn."""
+    advisor, asking = _open(spark, source, model)
+    return reach.best_paid_offers(advisor.index, advisor.market.offers, advisor.index.candidates(asking), top)
+
+
 def career_path(spark: SparkSession, source: str, steps: int = paths.PATH_STEPS, model: str | None = None) -> DataFrame:
     """Give each candidate an order in which to learn skills, each step the one that adds most reach."""
     return paths.career_paths(*_matching(spark, source, model), steps)

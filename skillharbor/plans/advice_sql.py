@@ -81,3 +81,12 @@ SELECT profile_id,
     (row_number() OVER (PARTITION BY profile_id ORDER BY offers_gained DESC, skill_a, skill_b))::INT AS pair_rank,
     skill_a, skill_b, offers_gained, (fitting + offers_gained) / population AS reach
 FROM pairs JOIN scopes USING (profile_id) QUALIFY pair_rank <= 10"""
+
+OFFERS_TO_APPLY = f"""
+WITH {PROFILE_TABLES}
+SELECT profile_id, (row_number() OVER (PARTITION BY profile_id ORDER BY salary_mean DESC, job_id))::INT AS offer_rank,
+    job_id, category, populations.seniority, salary_mean,
+    list_filter(skills, lambda skill: NOT list_contains(known_skills, skill)) AS missing_skills
+FROM populations JOIN profiles USING (profile_id)
+WHERE valid AND eligible AND 2 * held > len(skills)
+QUALIFY offer_rank <= 10"""

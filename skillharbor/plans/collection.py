@@ -11,18 +11,41 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators import collection, listings, quality
-from skillharbor.runtime import concurrently, materialize
-from skillharbor.sources.page_files import read_offer_pages
+from skillharbor.operators.skew import last_per_key, lookup_join
+from skillharbor.runtime import concurrently, local_table, materialize
+from skillharbor.sources.page_files import read_offer_pages, write_offer_pages
+from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
 
 EQUIPMENT_TABLE_SCHEMA = "equipment string, job_link string, job_id string"
+FAILURE_LOG_SCHEMA = "job_link string, reason string, attempt int"
 
 
-def import_offer_pages(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Add the HTML files below ``folder`` that are not there yet to the table ``offer_pages``, and return them."""
-    table = Store(spark, target).loads("offer_pages")
-    return table.write(table.next_load(), read_offer_pages(spark, folder).join(table.read(), "fetch_id", "left_anti"))
+def export_offer_pages(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Save each fetch of ``offer_pages`` as an HTML file of its own in ``folder``, and return the list of files."""
+    return write_offer_pages(Store(spark, source).read("offer_pages"), folder)
+
+
+def import_offer_pages(
+    spark: SparkSession, folder: str, target: str, root: str = BOARD_ROOT, source: str | None = None
+) -> DataFrame:
+    """Add the HTML files below ``folder`` that are not there yet to the table ``offer_pages``, and report on them.
+
+    With the stores of ``source``, the report also says which pages belong to a pending link.
+    """
+    outputs = Store(spark, target)
+    table = outputs.loads("offer_pages")
+    imported = table.read().select("fetch_id")
+    unseen = lookup_join(read_offer_pages(spark, folder, root), imported, "fetch_id", "left_anti")
+    worklist = _pending(Store(spark, source), outputs) if source else local_table(spark, [], SCHEMAS["link_worklist"])
+    return collection.import_report(table.write(table.next_load(), unseen), worklist, root)
+
+
+def _pending(inputs: Store, outputs: Store) -> DataFrame:
+    links, offers = (outputs.grown(table, inputs) for table in ("job_links", "raw_offers"))
+    return materialize(collection.pending_links(links, offers))
 
 
 def collect_links(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -37,10 +60,10 @@ def collect_links(spark: SparkSession, source: str, target: str | None = None) -
 def build_link_worklist(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the links whose offers are still to be collected, with an audit of the link store."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
-    links, offers = (outputs.grown(table, inputs) for table in ("job_links", "raw_offers"))
+    links = outputs.grown("job_links", inputs)
     pending, *_ = concurrently(
         spark,
-        lambda: materialize(collection.pending_links(links, offers)),
+        lambda: _pending(inputs, outputs),
         lambda: outputs.replace("link_counts", quality.links_per_category(links)),
         lambda: outputs.replace("duplicate_links", quality.duplicate_links(links)),
     )
@@ -53,12 +76,13 @@ def build_link_worklist(spark: SparkSession, source: str, target: str | None = N
     return outputs.replace_all({"link_worklist": pending, "link_audit": sizes})["link_worklist"]
 
 
-def collect_offers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def collect_offers(spark: SparkSession, source: str, target: str | None = None, root: str = BOARD_ROOT) -> DataFrame:
     """Parse the pages of the pending links into the offer, tag and equipment stores, and report on each link.
 
     A work list that is published in the target folder is used; otherwise it is derived from the stores.
     All tables of a run get the same load number, and the offers are written last. Until they are, a
-    restart finds the same links pending and writes the same load over the unfinished one.
+    restart finds the same links pending and writes the same load over the unfinished one. ``failed_links``
+    holds the latest failure of each link that no run has collected.
     """
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     stores = {table: outputs.loads(table) for table in ("raw_offers", "raw_skills", "raw_equipment")}
@@ -66,23 +90,29 @@ def collect_offers(spark: SparkSession, source: str, target: str | None = None)
     offers, skills, equipment = stores.values()
     load = offers.next_load()
 
-    if outputs.has("link_worklist"):
-        worklist = outputs.read("link_worklist")
-    else:
-        worklist = materialize(collection.pending_links(outputs.grown("job_links", inputs), offers.read()))
-    attempts = materialize(collection.collect(worklist, inputs.read("offer_pages"), offers.read()))
+    worklist = outputs.read("link_worklist") if outputs.has("link_worklist") else _pending(inputs, outputs)
+    attempts = materialize(collection.collect(worklist, inputs.read("offer_pages"), offers.read(), root))
     succeeded = F.col("status") == collection.STORED
     new, failed = attempts.where(succeeded), attempts.where(~succeeded)
     concurrently(
         spark,
         lambda: skills.write(load, collection.with_new_skill_ids(collection.tag_rows(new), skills.read(before=load))),
         lambda: equipment.write(load, collection.equipment_rows(new)),
-        lambda: outputs.loads("failed_links").write(load, failed.select("job_link", F.col("status").alias("reason"))),
+        lambda: _publish_failures(outputs, load, failed, new),
     )
     offers.write(load, collection.offer_rows(new))
     return collection.collection_report(attempts)
 
 
+def _publish_failures(outputs: Store, load: int, failed: DataFrame, new: DataFrame) -> None:
+    """Log a load's failures, and derive ``failed_links`` from the log. Load 0 of the offers is the copied store."""
+    log = outputs.within("_attempts").loads("failures", FAILURE_LOG_SCHEMA)
+    log.write(load, failed.select("job_link", F.col("status").alias("reason"), F.lit(load).alias("attempt")))
+    collected = outputs.loads("raw_offers").read_loads(range(1, load)).select("job_link").union(new.select("job_link"))
+    latest = last_per_key(log.read(), ["job_link"], ["attempt"]).drop("attempt")
+    outputs.replace("failed_links", latest.join(collected, "job_link", "left_anti"))
+
+
 def append_with_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append equipment rows to a table that demands a stored offer and a value, setting the others aside.
 

@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skillharbor.advice.index import MarketIndex
 from skillharbor.advice.reach import next_skills
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators.market import ServingMarket
 from skillharbor.operators.star import market_offers
 from skillharbor.plans import collection, marts
-from skillharbor.runtime import materialize
+from skillharbor.runtime import Scratch, materialize
 from skillharbor.sources.star import Star
 from skillharbor.sources.store import Store
 
-# Each stage reads what the earlier ones left in the target folder.
-STAGES = (
-    collection.collect_links,
-    collection.build_link_worklist,
-    collection.collect_offers,
-    marts.build_offer_mart,
-    marts.build_skill_mart,
-    marts.export_star_csv,
-)
 FINISHED = "finished"
 
 
-def pages_to_advice(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def _stages(root: str) -> dict[str, Callable[[SparkSession, str, str], DataFrame]]:
+    """Each stage reads what the earlier ones left in the target folder."""
+    return {
+        "collect_links": collection.collect_links,
+        "build_link_worklist": collection.build_link_worklist,
+        "collect_offers": partial(collection.collect_offers, root=root),
+        "refresh_link_worklist": collection.build_link_worklist,
+        "build_offer_mart": marts.build_offer_mart,
+        "build_skill_mart": marts.build_skill_mart,
+        "export_star_csv": marts.export_star_csv,
+    }
+
+
+def pages_to_advice(spark: SparkSession, source: str, target: str | None = None, root: str = BOARD_ROOT) -> DataFrame:
     """Collect new offers, rebuild marts and star, and publish next-skill advice on the grown market.
 
     Finished stages are recorded in the target folder, so a stopped run goes on at the stage that it
@@ -37,11 +44,12 @@ def pages_to_advice(spark: SparkSession, source: str, target: str | None = None)
     outputs = Store.for_output(spark, target)
     runs = (outputs.within(f"_runs/{number}") for number in count())
     progress = next(run for run in runs if not run.is_marked(FINISHED))
-    for stage in STAGES:
-        if not progress.is_marked(stage.__name__):
-            logging.getLogger(__name__).info("Running %s", stage.__name__)
-            stage(spark, source, outputs.folder)
-            progress.mark(stage.__name__)
+    for name, stage in _stages(root).items():
+        if not progress.is_marked(name):
+            logging.getLogger(__name__).info("Running %s", name)
+            with Scratch():
+                stage(spark, source, outputs.folder)
+            progress.mark(name)
 
     index = MarketIndex.of(ServingMarket.fit(materialize(market_offers(Star.read_csv(outputs)))))
     candidates = index.candidates(Store(spark, source).read("user_profiles"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators import listings, pages
 from skillharbor.sources.store import Store
 
@@ -21,9 +22,9 @@ def _offer_pages(spark: SparkSession, source: str) -> DataFrame:
     return Store(spark, source).read("offer_pages")
 
 
-def listing_frontier(spark: SparkSession, source: str) -> DataFrame:
+def listing_frontier(spark: SparkSession, source: str, root: str = BOARD_ROOT) -> DataFrame:
     """List the pages that each crawl still has to fetch, so that a stopped crawl can resume."""
-    return listings.frontier(_listing_pages(spark, source))
+    return listings.frontier(_listing_pages(spark, source), root=root)
 
 
 def listing_cutoffs(spark: SparkSession, source: str) -> DataFrame:
@@ -41,9 +42,10 @@ def page_pieces(spark: SparkSession, source: str, selectors: Sequence[str] = INS
     return pages.selector_pieces(_offer_pages(spark, source), selectors)
 
 
-def page_headers(spark: SparkSession, source: str) -> DataFrame:
+def page_headers(spark: SparkSession, source: str, root: str = BOARD_ROOT) -> DataFrame:
     """Give each fetched page's link, id, date, title, company, category and seniority."""
-    headers = pages.fields_per_fetch(pages.identify(_offer_pages(spark, source)), pages.HEADER_FIELDS, pages.IDENTITY)
+    identified = pages.identify(_offer_pages(spark, source), root)
+    headers = pages.fields_per_fetch(identified, pages.HEADER_FIELDS, pages.IDENTITY)
     return headers.select("fetch_id", *pages.IDENTITY, *pages.HEADER_FIELDS)
 
 

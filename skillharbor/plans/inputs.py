@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skillharbor.advice.advisor import Advisor
-from skillharbor.operators import splits
+from skillharbor.operators import marts, splits
 from skillharbor.operators.market import ModellingSets, ServingMarket, bounds_without_test, trimmed
-from skillharbor.operators.star import market_offers
+from skillharbor.operators.outliers import SALARY_RANGE, SalaryRange
+from skillharbor.operators.star import build_star, market_offers
 from skillharbor.runtime import materialize
 from skillharbor.sources.star import Star
 from skillharbor.sources.store import Store
@@ -17,6 +18,14 @@ def star(spark: SparkSession, source: str) -> Star:
     return Star.read(Store(spark, source))
 
 
+def collected_star(spark: SparkSession, source: str) -> Star:
+    """The star that the raw stores give, by way of the marts."""
+    store = Store(spark, source)
+    offer_mart = marts.offer_mart(store.read("raw_offers"))
+    tags = materialize(marts.mart_tags(store.read("raw_skills"), offer_mart, store.read("dim_skills")))
+    return build_star(offer_mart, tags, store.read("dim_categories"))
+
+
 def offers(spark: SparkSession, source: str) -> DataFrame:
     """One row per offer, stored once so that the passes that follow do not repeat the star's joins."""
     return materialize(market_offers(star(spark, source)))
@@ -26,8 +35,8 @@ def trimmed_offers(spark: SparkSession, source: str) -> DataFrame:
     return trimmed(offers(spark, source))
 
 
-def serving_market(spark: SparkSession, source: str) -> ServingMarket:
-    return ServingMarket.fit(offers(spark, source))
+def serving_market(spark: SparkSession, source: str, salary_range: SalaryRange = SALARY_RANGE) -> ServingMarket:
+    return ServingMarket.fit(offers(spark, source), salary_range)
 
 
 def split_offers(spark: SparkSession, source: str) -> DataFrame:
@@ -41,8 +50,8 @@ def kept_offers(spark: SparkSession, source: str) -> DataFrame:
     return bounds_without_test(split).trim(split)
 
 
-def modelling_sets(spark: SparkSession, source: str) -> ModellingSets:
-    return ModellingSets.fit(split_offers(spark, source))
+def modelling_sets(spark: SparkSession, source: str, salary_range: SalaryRange = SALARY_RANGE) -> ModellingSets:
+    return ModellingSets.fit(split_offers(spark, source), salary_range)
 
 
 def advisor(spark: SparkSession, source: str, model: str | None = None) -> Advisor:

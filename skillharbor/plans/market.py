@@ -9,7 +9,7 @@ from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.operators import features, flags, outliers, quality, segments, splits, star, tokens
 from skillharbor.operators.features import FeatureSet
 from skillharbor.operators.market import ModellingSets, trimmed
-from skillharbor.operators.outliers import SalaryBounds
+from skillharbor.operators.outliers import HIGHEST_SALARY, LOWEST_SALARY, SalaryBounds
 from skillharbor.plans import inputs
 from skillharbor.runtime import collect_bounded, materialize
 from skillharbor.sources.store import Store
@@ -69,22 +69,36 @@ def widen_skill_flags(spark: SparkSession, source: str, target: str | None = Non
     return flags.flag_counts(table.read())
 
 
-def salary_bounds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def salary_bounds(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    lowest: float = LOWEST_SALARY,
+    highest: float = HIGHEST_SALARY,
+) -> DataFrame:
     """Fit and save the salaries, three deviations around each level's mean, beyond which an offer is an outlier."""
-    return SalaryBounds.fit(market_offers(spark, source)).save(Store.for_output(spark, target))
+    return SalaryBounds.fit(market_offers(spark, source), (lowest, highest)).save(Store.for_output(spark, target))
 
 
-def trimmed_offers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def trimmed_offers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    lowest: float = LOWEST_SALARY,
+    highest: float = HIGHEST_SALARY,
+) -> DataFrame:
     """Give the offers with a plausible salary, and write how many each test removed."""
     offers = inputs.offers(spark, source)
-    bounds = SalaryBounds.fit(offers)
+    bounds = SalaryBounds.fit(offers, (lowest, highest))
     Store.for_output(spark, target).replace("trim_report", bounds.report(offers))
     return bounds.trim(offers)
 
 
-def cleaning_funnel(spark: SparkSession, source: str) -> DataFrame:
+def cleaning_funnel(
+    spark: SparkSession, source: str, lowest: float = LOWEST_SALARY, highest: float = HIGHEST_SALARY
+) -> DataFrame:
     """Show how many exported offers each cleaning rule costs, and how many remain."""
-    return outliers.funnel(materialize(star.job_flaws(inputs.star(spark, source)).drop("job_id")))
+    return outliers.funnel(materialize(star.job_flaws(inputs.star(spark, source)).drop("job_id")), (lowest, highest))
 
 
 def offer_split(
@@ -122,9 +136,15 @@ def feature_popularity(spark: SparkSession, source: str, left_out: int = 50) ->
     return features.popularity(features.feature_statistics(inputs.trimmed_offers(spark, source)), left_out=left_out)
 
 
-def serving_market(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def serving_market(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    lowest: float = LOWEST_SALARY,
+    highest: float = HIGHEST_SALARY,
+) -> DataFrame:
     """Publish the market that advice is given on, with its vocabulary beside it."""
-    return inputs.serving_market(spark, source).save(Store.for_output(spark, target))
+    return inputs.serving_market(spark, source, (lowest, highest)).save(Store.for_output(spark, target))
 
 
 def incidence_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators import dashboards, marts, quality, star, tags
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import local_table, materialize, scratch_table
+from skillharbor.plans.inputs import collected_star
+from skillharbor.runtime import Scratch, local_table, materialize
 from skillharbor.sources.monthly import MONTH, MonthlyTable, with_month
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
@@ -63,8 +65,9 @@ def build_skill_mart(spark: SparkSession, source: str, target: str | None = None
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     raw_skills, dictionary = outputs.grown("raw_skills", inputs), inputs.read("dim_skills")
     offers = marts.offer_mart(outputs.grown("raw_offers", inputs))
-    lookup = tags.skill_lookup(raw_skills, dictionary)
-    with scratch_table(marts.skill_mart(raw_skills, offers, dictionary)) as mart:
+    with Scratch():
+        lookup = tags.skill_lookup(raw_skills, dictionary)
+        mart = materialize(marts.skill_mart(raw_skills, offers, dictionary))
         quality.require_none(
             quality.key_violations(mart, "skill_id", "skill_mart.skill_id"),
             quality.orphan_keys(mart, offers, "job_link", "skill_mart.job_link"),
@@ -73,13 +76,13 @@ def build_skill_mart(spark: SparkSession, source: str, target: str | None = None
         return _published(outputs, "skill_mart").replace(_skill_rows(mart))
 
 
-def upsert_offer_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upsert_offer_mart(spark: SparkSession, source: str, target: str | None = None, root: str = BOARD_ROOT) -> DataFrame:
     """Apply the fetched pages to the published offer mart, and return it with each row's outcome."""
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     table = _published(outputs, "offer_mart")
     if not table.exists():
         build_offer_mart(spark, source, outputs.folder)
-    changes = outputs.replace("offer_mart_changes", marts.page_changes(table.read(), inputs.read("offer_pages")))
+    changes = outputs.replace("offer_mart_changes", marts.page_changes(table.read(), inputs.read("offer_pages"), root))
     # The changes replace every stored row of their links, so the key stays unique if it is unique among them.
     rows = _keyed_by(changes, "offer_mart", "job_link").where(F.col("outcome") != marts.REMOVED).drop("outcome")
     merged = table.upsert(with_month(rows, "collect_date"), "job_link", dropped=changes)
@@ -177,10 +180,9 @@ def export_star_csv(spark: SparkSession, source: str, target: str | None = None)
     inputs, outputs = Store(spark, source), Store.for_output(spark, target)
     published = [_published(outputs, mart) for mart in ("offer_mart", "skill_mart")]
     if all(table.exists() for table in published):
-        offer_mart, skill_mart = (table.read() for table in published)
+        tables = star.build_star(*(table.read() for table in published), inputs.read("dim_categories"))
     else:
-        offer_mart = _offer_mart(inputs)
-        skill_mart = materialize(marts.mart_tags(inputs.read("raw_skills"), offer_mart, inputs.read("dim_skills")))
-    exported = star.build_star(offer_mart, skill_mart, inputs.read("dim_categories")).write_csv(outputs)
+        tables = collected_star(spark, source)
+    exported = tables.write_csv(outputs)
     quality.require_none(*star.unresolved_keys(exported))
     return star.resolved_facts(exported)

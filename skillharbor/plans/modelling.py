@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillharbor.models import linear, neighbours, screening, trees, tuning
+from skillharbor.models import linear, neighbours, screening, tuning
 from skillharbor.models.evaluation import SalaryModel, regression_metrics
 from skillharbor.models.kernel import KernelModel
 from skillharbor.models.linear import LinearModel
+from skillharbor.models.splitting import TreeSettings
+from skillharbor.models.trees import BOOSTED_RIVAL, SERVED_FOREST, TreeModel, fit_boosted, fit_forest
+from skillharbor.operators.features import FeatureSet
 from skillharbor.operators.market import ModellingSets
+from skillharbor.operators.outliers import HIGHEST_SALARY, KEPT, LOWEST_SALARY, SalaryBounds
 from skillharbor.operators.quality import union_all
 from skillharbor.operators.skew import spread
 from skillharbor.operators.splits import TEST, TRAIN, VALIDATION, only
+from skillharbor.operators.star import market_offers
 from skillharbor.plans import inputs
-from skillharbor.runtime import concurrently
+from skillharbor.runtime import concurrently, materialize
 from skillharbor.sources.store import Store
 
+FOREST_FOLDER = "forest"
+SCORED = "scored"
+
+
+def _forest(sets: ModellingSets, settings: TreeSettings = SERVED_FOREST) -> TreeModel:
+    return fit_forest(sets.kept(TRAIN), sets.features.vocabulary, settings)
+
 
-def _forest(sets: ModellingSets) -> trees.TreeModel:
-    return trees.fit_forest(sets.kept(TRAIN), sets.features.vocabulary)
+def _save_forest(sets: ModellingSets, settings: TreeSettings, store: Store) -> ModellingSets:
+    """Write a forest with its bounds and features, and return the sets as the written state defines them."""
+    return concurrently(store.spark, lambda: sets.save_state(store), lambda: _forest(sets, settings).save(store))[0]
 
 
-def _boosted(sets: ModellingSets) -> trees.TreeModel:
-    return trees.fit_boosted(sets.kept(TRAIN, VALIDATION), sets.features.vocabulary, F.col("split") == VALIDATION)
+def _boosted(sets: ModellingSets, settings: TreeSettings = BOOSTED_RIVAL) -> TreeModel:
+    return fit_boosted(sets.kept(TRAIN, VALIDATION), sets.features.vocabulary, F.col("split") == VALIDATION, settings)
 
 
 def _predictions(model: SalaryModel, sets: ModellingSets) -> DataFrame:
@@ -31,20 +46,65 @@ def _predictions(model: SalaryModel, sets: ModellingSets) -> DataFrame:
     return model.predict(offers).drop("seniority", "skills")
 
 
-def train_salary_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def train_salary_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    trees: int = SERVED_FOREST.trees,
+    max_depth: int = SERVED_FOREST.max_depth,
+    split_features: int = SERVED_FOREST.split_features,
+    min_leaf: int = SERVED_FOREST.min_leaf,
+    min_split: int = SERVED_FOREST.min_split,
+    bootstrap: bool = SERVED_FOREST.bootstrap,
+    lowest: float = LOWEST_SALARY,
+    highest: float = HIGHEST_SALARY,
+) -> DataFrame:
     """Fit the random forest on the train set, save it, and score all kept offers from the saved state."""
-    sets, outputs = inputs.modelling_sets(spark, source), Store.for_output(spark, target)
-    saved = outputs.within("forest")
-    _, reloaded_sets = concurrently(spark, lambda: _forest(sets).save(saved), lambda: sets.save_state(saved))
-    predictions = outputs.replace("forest_predictions", _predictions(trees.TreeModel.load(saved), reloaded_sets))
+    settings = TreeSettings(trees, max_depth, split_features, min_leaf, min_split, bootstrap)
+    sets, outputs = inputs.modelling_sets(spark, source, (lowest, highest)), Store.for_output(spark, target)
+    reloaded_sets = _save_forest(sets, settings, saved := outputs.within(FOREST_FOLDER))
+    predictions = outputs.replace("forest_predictions", _predictions(TreeModel.load(saved), reloaded_sets))
     outputs.replace("forest_metrics", regression_metrics(only(predictions, VALIDATION, TEST), "split"))
     return predictions
 
 
-def boosted_salary_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def score_new_offers(
+    spark: SparkSession, source: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Test a saved forest on the offers in the raw stores, to see whether it still holds. Nothing is fitted on them.
+
+    ``model`` is the target of an earlier ``train_salary_model``. Without it, a forest is first trained on the star.
+    """
+    outputs = Store.for_output(spark, target)
+    saved = Store(spark, model or outputs.folder).within(FOREST_FOLDER)
+    training = [] if model else [lambda: _save_forest(inputs.modelling_sets(spark, source), SERVED_FOREST, saved)]
+    star, *_ = concurrently(spark, lambda: inputs.collected_star(spark, source), *training)
+    loads = (partial(kind.load, saved) for kind in (TreeModel, SalaryBounds, FeatureSet))
+    offers, forest, bounds, features = concurrently(spark, lambda: materialize(market_offers(star)), *loads)
+    outcome = F.when(bounds.verdict == KEPT, SCORED).otherwise(bounds.verdict).alias("outcome")
+    judged = features.restrict(offers).select("job_id", outcome, "seniority", "salary_mean", "skills")
+    is_scored = F.col("outcome") == SCORED
+    scored = outputs.replace("new_offer_predictions", forest.predict(spread(judged.where(is_scored))))
+    trims = judged.groupBy("outcome").agg(F.count("*").alias("n_offers"))
+    outputs.replace_all({"new_offer_trims": trims, "new_offer_metrics": regression_metrics(scored)})
+    return union_all([scored, judged.where(~is_scored)])
+
+
+def boosted_salary_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    trees: int = BOOSTED_RIVAL.trees,
+    max_depth: int = BOOSTED_RIVAL.max_depth,
+    split_features: int = BOOSTED_RIVAL.split_features,
+    min_leaf: int = BOOSTED_RIVAL.min_leaf,
+    min_split: int = BOOSTED_RIVAL.min_split,
+    learning_rate: float = BOOSTED_RIVAL.learning_rate,
+) -> DataFrame:
     """Fit boosted trees on the train set, stopping by the validation error, and score all kept offers."""
+    settings = TreeSettings(trees, max_depth, split_features, min_leaf, min_split, learning_rate=learning_rate)
     sets, outputs = inputs.modelling_sets(spark, source), Store.for_output(spark, target)
-    predictions = outputs.replace("boosted_predictions", _predictions(_boosted(sets), sets))
+    predictions = outputs.replace("boosted_predictions", _predictions(_boosted(sets, settings), sets))
     outputs.replace("boosted_metrics", regression_metrics(only(predictions, VALIDATION), "split"))
     return predictions
 
@@ -84,17 +144,23 @@ def linear_model_tuning(spark: SparkSession, source: str, target: str | None = N
     return scores
 
 
-def forest_tuning(spark: SparkSession, source: str, exhaustive: bool = False) -> DataFrame:
-    """Cross-validate forest settings in three stages: size and depth, sampling, then split and leaf sizes."""
+def forest_tuning(spark: SparkSession, source: str, grid: str | None = None) -> DataFrame:
+    """Cross-validate forest settings in three stages: size and depth, sampling, then split and leaf sizes.
+
+    ``grid`` gives other stages as JSON, such as [{"trees": [10, 50]}, {"min_leaf": [1, 5]}].
+    """
     sets = inputs.modelling_sets(spark, source)
-    search = tuning.FULL_FOREST_SEARCH if exhaustive else tuning.FOREST_SEARCH
+    search = tuning.FOREST_SEARCH.with_grid(grid)
     return tuning.tune_trees(sets.kept(TRAIN), sets.features, search).drop("learning_rate")
 
 
-def boosting_tuning(spark: SparkSession, source: str, exhaustive: bool = False) -> DataFrame:
-    """Cross-validate boosting settings in three stages: stages and rate, tree shape, then features per split."""
+def boosting_tuning(spark: SparkSession, source: str, grid: str | None = None) -> DataFrame:
+    """Cross-validate boosting settings in three stages: stages and rate, tree shape, then features per split.
+
+    ``grid`` gives other stages as JSON, such as [{"trees": [10, 50], "learning_rate": [0.1, 0.3]}].
+    """
     sets = inputs.modelling_sets(spark, source)
-    search = tuning.FULL_BOOSTING_SEARCH if exhaustive else tuning.BOOSTING_SEARCH
+    search = tuning.BOOSTING_SEARCH.with_grid(grid)
     return tuning.tune_trees(sets.kept(TRAIN), sets.features, search).drop("bootstrap")
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs. Each catches up with the files in the folder ``landing`` and then stops.
 
 Run again with the same target, a job goes on from its checkpoint. Without a landing folder it fills its
-tables from history: the stored table of ``source`` is copied to ``landing/<table>.parquet`` in the
-target, where later files may be added.
+tables from history: the files of the stored table in ``source``. Only a table of one or two files is first
+cut into smaller ones, in ``landing/<table>.parquet`` of the target.
 """
 
 from __future__ import annotations
@@ -10,24 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.plans import inputs
 from skillharbor.sources.store import Store
-from skillharbor.streaming import tables
-from skillharbor.streaming.files import Feed
+from skillharbor.streaming import files, tables
 
 
-def _open(spark: SparkSession, source: str, target: str | None, landing: str | None, table: str) -> tuple[Feed, Store]:
+def _open(
+    spark: SparkSession, source: str, target: str | None, landing: str | None, table: str
+) -> tuple[DataFrame, Store]:
     outputs = Store.for_output(spark, target)
     if landing:
-        return Feed.landing(spark, landing, table), outputs
-    return Feed.replay(Store(spark, source), table, outputs.within("landing")), outputs
+        return files.landing(spark, landing, table), outputs
+    return files.replay(Store(spark, source), table, outputs.within("landing")), outputs
 
 
 def stream_offer_ingest(
-    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None, root: str = BOARD_ROOT
 ) -> DataFrame:
     """Parse arriving offer pages into offer, tag and equipment tables, and summarise each written offer."""
-    written = tables.ingest_offers(*_open(spark, source, target, landing, "offer_pages"))
+    written = tables.ingest_offers(*_open(spark, source, target, landing, "offer_pages"), root)
     fields = ("job_link", "job_id", "fetch_id", "collect_date", "title", "salary_low", "salary_high")
     summary = written["offers"].select(*fields)
     for table in ("tags", "equipment"):

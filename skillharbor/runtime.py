@@ -24,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
+UNKNOWN_BYTES = 2**56
 NARROW_NODES = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Generate", "Union"}
 
 
@@ -67,14 +68,24 @@ class Scratch:
 
     def __exit__(self, *error: object) -> None:
         _CURRENT_SCRATCH.reset(self._token)
-        for files, path in self._tables:
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+        self._remove_all_but(0)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Store a result that outlives this block."""
         return _write_scratch(frame, self._outer)
 
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and remove the block's earlier tables."""
+        stored = _write_scratch(frame, self)
+        self._remove_all_but(1)
+        return stored
+
+    def _remove_all_but(self, newest: int) -> None:
+        while len(self._tables) > newest:
+            files, path = self._tables.pop(0)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
 
 _CURRENT_SCRATCH: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
@@ -117,6 +128,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, as far as it is known. Unlike an estimate, joins do not inflate it."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
+
+
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a summary whose size follows a dimension table; fail rather than cut it short."""
     rows = frame.limit(limit + 1).collect()

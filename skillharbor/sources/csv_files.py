@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 # RFC 4180 quoting. A null is an empty field and empty text is a pair of quotes.
 DIALECT = {
@@ -25,8 +26,16 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with a declared schema; a wrong header or a malformed row is an error."""
+    """Read the declared columns of CSV files by their header names, in any order and among any others.
+
+    A missing column, files with different headers or a malformed row is an error.
+    """
+    declared = StructType.fromDDL(schema)
     # By default the reader turns quoted empty text into null. A null marker that no file holds stops that.
-    unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=unused_marker, enforceSchema=False, mode="FAILFAST")
+    options = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
+    header = spark.read.options(**options).csv(path).columns or declared.names
+    if missing := set(declared.names) - {name.lower() for name in header}:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    known = {field.name: field for field in declared}
+    fields = [known.get(name.lower(), StructField(name, StringType())) for name in header]
+    return spark.read.schema(StructType(fields)).options(**options).csv(path).select(*declared.names)

@@ -1,23 +1,64 @@
-"""Offer pages that a downloader has saved as one file each."""
+"""Offer pages saved as one UTF-8 file each.
+
+A folder may hold a table ``manifest`` that says which fetch each file is. A file that is not listed there
+is taken to be named ``<slug>-<id>.html``, and its modification time stands for the time of its fetch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.functions.links import BOARD_ROOT, OFFER_PATH
+from skillharbor.operators.skew import lookup_join
+from skillharbor.runtime import hadoop_path
+from skillharbor.sources.store import Store
 
+_MANIFEST = "manifest"
+_MANIFEST_SCHEMA = "file string, n_bytes int, fetch_id bigint, url string, fetched_at timestamp_ntz"
 
-def read_offer_pages(spark: SparkSession, folder: str, root: str = BOARD_ROOT) -> DataFrame:
-    """The UTF-8 files ``<slug>-<id>.html`` anywhere below a folder, as rows of ``offer_pages``.
 
-    A file's modification time stands for the time of its fetch.
-    """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
-    name = F.regexp_extract("path", r"([^/]*)\.html$", 1)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("fetch_id"),
-        F.concat(F.lit(f"{root}/{OFFER_PATH}"), name).alias("url"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+def write_offer_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write a file for each fetch that has markup, and return the manifest. Copies and retries write the same bytes."""
+    files, path = hadoop_path(pages.sparkSession, folder)
+    files.mkdirs(path)
+    address = files.makeQualified(path).toUri().toASCIIString()
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(address)
+        for batch in batches:
+            for name, html in zip(batch["file"].to_pylist(), batch["html"], strict=True):
+                with file_system.open_output_stream(f"{base}/{name}") as stream:
+                    stream.write(html.as_buffer())
+            yield batch.drop_columns("html")
+
+    named = pages.where(F.isnotnull("html")).selectExpr(
+        "concat(fetch_id, '.html') as file", "octet_length(html) as n_bytes", "fetch_id", "url", "fetched_at", "html"
     )
+    manifest = named.dropDuplicates(["fetch_id"]).mapInArrow(write_files, _MANIFEST_SCHEMA)
+    return Store(pages.sparkSession, folder).replace(_MANIFEST, manifest)
+
+
+def read_offer_pages(spark: SparkSession, folder: str, root: str = BOARD_ROOT) -> DataFrame:
+    """The HTML files anywhere below a folder, as rows of ``offer_pages``."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
+    pages, store = files.withColumn("file", F.substring_index("path", "/", -1)), Store(spark, folder)
+    columns = {
+        "fetch_id": F.xxhash64("path", "modificationTime"),
+        "url": F.concat(F.lit(f"{root}/{OFFER_PATH}"), F.regexp_replace("file", r"\.html$", "")),
+        "html": F.make_valid_utf8(F.col("content").cast("string")),
+        "fetched_at": F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
+    }
+    if not store.has(_MANIFEST):
+        return pages.withColumns(columns).select(*columns)
+    manifest = store.read(_MANIFEST, _MANIFEST_SCHEMA)
+    for name in columns.keys() & manifest.columns:
+        columns[name] = F.coalesce(name, columns[name])
+    # Spark does not list empty files.
+    empty = manifest.where("n_bytes = 0").withColumn("html", F.lit(""))
+    listed = lookup_join(pages, manifest, "file", "left").withColumns(columns)
+    return listed.select(*columns).union(empty.select(*columns))

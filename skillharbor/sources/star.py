@@ -24,12 +24,16 @@ class Star(NamedTuple):
 
     @classmethod
     def read(cls, store: Store) -> Star:
+        """Read the Parquet tables, or the CSV exports if the folder has only those."""
+        if store.is_marked("fact_skills.csv") and not store.is_marked("fact_skills.parquet"):
+            return cls.read_csv(store)
         return cls(*(store.read(table) for table in cls._fields))
 
     @classmethod
     def read_csv(cls, store: Store) -> Star:
         """Read the files or folders named ``<table>.csv``."""
-        return cls(*(read_csv(store.spark, store.location(f"{table}.csv"), SCHEMAS[table]) for table in cls._fields))
+        reads = (partial(read_csv, store.spark, store.location(f"{name}.csv"), SCHEMAS[name]) for name in cls._fields)
+        return cls(*concurrently(store.spark, *reads))
 
     def write_csv(self, store: Store) -> Star:
         """Replace the five CSV folders and return the star that they hold."""

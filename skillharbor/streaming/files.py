@@ -2,68 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillharbor.runtime import estimated_bytes
 from skillharbor.sources.schemas import SCHEMAS
-from skillharbor.sources.store import Store
+from skillharbor.sources.store import Store, overwriting
 
 LANDED_FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 4 * 2**20
-REPLAY_FILES_PER_CORE = 4
+# State that grows with the keys seen is kept on disk, and a batch saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A stream of rows. ``most_partitions`` lowers the session's shuffle partitions for a small one.
+def landing(spark: SparkSession, folder: str, table: str, batch_files: int = LANDED_FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in or below a folder, read with the declared schema of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=batch_files, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
-    Adaptive execution cannot merge the partitions of a stream's state, and each costs files per batch.
+
+def replay(source: Store, table: str, staging: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table in at least about ``batches`` batches, for filling a streaming job's tables from history.
+
+    Its files are streamed where they lie. A file cannot be split between batches, so a table of too few is
+    first cut into smaller ones, without a shuffle. That happens once; a restart finds the same files.
     """
+    rows = source.read(table)
+    if not staging.has(table) and len(rows.inputFiles()) < batches:
+        overwriting(rows).option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(staging.path(table))
+    store = staging if staging.has(table) else source
+    batch_files = min(max(len(store.read(table).inputFiles()) // batches, 1), LANDED_FILES_PER_BATCH)
+    return landing(store.spark, store.path(table), table, batch_files)
+
 
-    rows: DataFrame
-    most_partitions: int | None = None
-
-    @classmethod
-    def landing(cls, spark: SparkSession, folder: str, table: str, batch_files: int = LANDED_FILES_PER_BATCH) -> Feed:
-        """The Parquet files that arrive in a folder, read with the declared schema of ``table``."""
-        return cls(spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", batch_files).parquet(folder))
-
-    @classmethod
-    def replay(cls, source: Store, table: str, staging: Store, batches: int = REPLAY_BATCHES) -> Feed:
-        """A stored table in about ``batches`` batches, for filling a streaming job's tables from history.
-
-        A file stream cannot split a file between batches, so the rows are first dealt into files of
-        even size. That happens once; a restart finds the same files.
-        """
-        rows, cores = source.read(table), source.spark.sparkContext.defaultParallelism
-        wanted = ceil(estimated_bytes(rows) / REPLAY_FILE_BYTES) or 1
-        batch_files = min(wanted, REPLAY_FILES_PER_CORE * cores)
-        staging.create(table, rows.repartition(batches * batch_files))
-        feed = cls.landing(source.spark, staging.path(table), table, batch_files)
-        return replace(feed, most_partitions=max(wanted, cores))
-
-    def drain(self, result: DataFrame, mode: str, checkpoint: str, write: Callable[[DataFrame, int], object]) -> None:
-        """Pass each batch of ``result``, a query over the rows, to ``write`` until it has caught up.
-
-        After a failure the last batch comes again with the same number, so ``write`` must be idempotent.
-        """
-        settings = result.sparkSession.conf
-        writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-        # A query copies the session's settings as it starts, so they can be restored right away.
-        with _STARTING:
-            configured = int(settings.get(_PARTITIONS))
-            settings.set(_PARTITIONS, min(configured, self.most_partitions or configured))
-            try:
-                query = writer.trigger(availableNow=True).start()
-            finally:
-                settings.set(_PARTITIONS, configured)
-        query.awaitTermination()
+def running_totals(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """For update mode: the figures of each key that a batch has, and whether the key ``is_new`` in that batch.
+
+    Unlike streaming de-duplication, an aggregation reduces a key's copies before the shuffle.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*figures, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+
+def drain(stream: DataFrame, mode: str, checkpoint: str, write: Callable[[DataFrame, int], object]) -> None:
+    """Pass each batch of a stream to ``write`` until it has caught up. In update mode, state is kept on disk.
+
+    After a failure the last batch comes again with the same number, so ``write`` must be idempotent.
+    """
+    settings = stream.sparkSession.conf
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    # A query copies the session's settings as it starts, so they can be restored right away.
+    with _STARTING:
+        configured = {name: settings.get(name, None) for name in STATE_ON_DISK if mode == "update"}
+        try:
+            for name in configured:
+                settings.set(name, STATE_ON_DISK[name])
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            for name, value in configured.items():
+                if value is None:
+                    settings.unset(name)
+                else:
+                    settings.set(name, value)
+    query.awaitTermination()

@@ -6,9 +6,6 @@ later files. No watermark is set, because a row must count however late it comes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +15,12 @@ from skillharbor.advice.reach import best_next_skill
 from skillharbor.functions import links
 from skillharbor.operators import collection, marts, pages, tags
 from skillharbor.operators.listings import FETCH_ORDER
-from skillharbor.operators.skew import first_arrivals, first_per_key, last_per_key
-from skillharbor.runtime import concurrently, local_table, scratch_table
+from skillharbor.operators.skew import first_per_key
+from skillharbor.runtime import Scratch, concurrently, local_table, scratch_table
 from skillharbor.sources.monthly import MONTH, MonthlyTable, with_month
 from skillharbor.sources.schemas import SCHEMAS
-from skillharbor.sources.store import LoadedTable, Store
-from skillharbor.streaming.files import Feed
+from skillharbor.sources.store import Store
+from skillharbor.streaming.files import drain, running_totals
 
 INGESTED_SCHEMAS = {
     "offers": f"fetched_at timestamp_ntz, fetch_id bigint, {SCHEMAS['raw_offers']}",
@@ -33,24 +30,16 @@ INGESTED_SCHEMAS = {
 }
 DISCOVERED_SCHEMA = "job_id string, job_link string, first_seen date, last_seen date, n_pages bigint"
 ANSWERS_SCHEMA = "profile_id bigint, reach double, best_skill string, best_reach double"
+DEMAND_SCHEMA = "skill string, n_offers bigint, n_rows bigint"
 
 
 def _checkpoint(outputs: Store, name: str) -> str:
     return outputs.location(f"_checkpoints/{name}")
 
 
-@contextmanager
-def _unpublished(log: LoadedTable) -> Iterator[DataFrame]:
-    """The logged batches that have not been published; they count as published once the block ends."""
-    loads = sorted(set(log.complete_loads()) - set(log.marked_loads("_PUBLISHED")))
-    yield log.read_loads(loads)
-    for load in loads:
-        log.mark(load, "_PUBLISHED")
-
-
-def _keep_summary(feed: Feed, summary: DataFrame, outputs: Store, table: str) -> DataFrame:
+def _keep_summary(summary: DataFrame, outputs: Store, table: str) -> DataFrame:
     """Replace a small table by the complete state of a streaming aggregation after every batch."""
-    feed.drain(summary, "complete", _checkpoint(outputs, table), lambda state, _: outputs.replace(table, state))
+    drain(summary, "complete", _checkpoint(outputs, table), lambda state, _: outputs.replace(table, state))
     return outputs.create(table, local_table(outputs.spark, [], summary.schema.toDDL()))
 
 
@@ -59,97 +48,122 @@ def _decisive_pages(parsed: DataFrame) -> DataFrame:
     return first_per_key(parsed, ["job_link", F.when(F.isnull("title"), F.col("fetch_id"))], FETCH_ORDER)
 
 
-def ingest_offers(offer_pages: Feed, outputs: Store) -> dict[str, DataFrame]:
+def _published(table: MonthlyTable) -> DataFrame:
+    """A table's rows, after starting it empty if no batch has come yet."""
+    if table.exists():
+        return table.read().drop(MONTH)
+    return table.replace(local_table(table.store.spark, [], f"{table.schema}, {MONTH} int"))
+
+
+def ingest_offers(offer_pages: DataFrame, outputs: Store, root: str = links.BOARD_ROOT) -> dict[str, DataFrame]:
     """Keep ``offers``, ``tags``, ``equipment`` and ``rejected_pages``; a link's earliest titled page counts.
 
-    A batch is parsed once into a log. The new batches are then merged into the four tables together,
-    so an early page that arrives late replaces the offer, tags and equipment taken before.
+    Each batch is parsed once and merged into the four tables, so an early page that arrives late replaces
+    the offer, tags and equipment taken before. Merging a batch again changes nothing.
     """
     parse = pages.parser()
-    log = outputs.loads("parsed_pages", parse(pages.identify(offer_pages.rows)).schema.toDDL())
+    tables = {name: MonthlyTable(outputs, name, schema) for name, schema in INGESTED_SCHEMAS.items()}
 
-    def write(batch: DataFrame, number: int) -> None:
-        log.write(number, _decisive_pages(parse(pages.identify(batch))))
+    def write(batch: DataFrame, _: int) -> None:
+        decisive = _decisive_pages(parse(pages.identify(batch, root)))
+        with scratch_table(with_month(decisive, "collect_date", shuffled=True)) as arrived:
+            _publish_pages(arrived, tables)
 
-    offer_pages.drain(offer_pages.rows, "append", _checkpoint(outputs, "offers"), write)
-    with _unpublished(log) as logged:
-        by_month = with_month(_decisive_pages(logged), "collect_date", shuffled=True)
-        with scratch_table(by_month) as arrived:
-            return _publish_pages(arrived, outputs)
+    drain(offer_pages, "append", _checkpoint(outputs, "offers"), write)
+    return {name: _published(table) for name, table in tables.items()}
 
 
-def _publish_pages(arrived: DataFrame, outputs: Store) -> dict[str, DataFrame]:
+def _publish_pages(arrived: DataFrame, tables: dict[str, MonthlyTable]) -> None:
     """Merge pages into the tables. The offers, which decide what a page replaces, are written last."""
-    tables = {name: MonthlyTable(outputs, name, schema) for name, schema in INGESTED_SCHEMAS.items()}
     winners, untitled = arrived.where("title is not null"), arrived.where("title is null")
     if tables["offers"].exists():
         taken = tables["offers"].read().select("job_link", F.struct(*FETCH_ORDER).alias("taken"))
         is_earliest = F.isnull("taken") | (F.struct(*FETCH_ORDER) <= F.col("taken"))
         winners = winners.join(taken, "job_link", "left").where(is_earliest)
     rejects = untitled.select(*FETCH_ORDER, "job_link", F.lit("no_title").alias("reason"), MONTH)
-    others = concurrently(
-        outputs.spark,
+    concurrently(
+        arrived.sparkSession,
         lambda: tables["tags"].upsert(collection.tag_rows(winners, MONTH), "job_link", dropped=winners),
         lambda: tables["equipment"].upsert(collection.equipment_rows(winners, MONTH), "job_link", dropped=winners),
         lambda: tables["rejected_pages"].upsert(rejects, "fetch_id"),
     )
-    offers = tables["offers"].upsert(collection.offer_rows(winners, *FETCH_ORDER, MONTH), "job_link")
-    return dict(zip(tables, [offers, *others], strict=True))
+    tables["offers"].upsert(collection.offer_rows(winners, *FETCH_ORDER, MONTH), "job_link")
 
 
-def discover_links(listing_pages: Feed, job_links: DataFrame, outputs: Store) -> DataFrame:
-    """Keep ``discovered_offers``: the ids that the link store lacks, with when and how often they were listed.
+def _merged(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("job_id").agg(
+        F.min("job_link").alias("job_link"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_pages").alias("n_pages"),
+    )
 
-    The stream's state holds the fetches seen and the figures per id. A batch logs only the ids that it
-    changed, and each id's latest entry is merged into the table.
-    """
-    hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
-    day = F.to_date("fetched_at").alias("day")
-    fetches = first_arrivals(listing_pages.rows.select("fetch_id", day, hrefs), ["fetch_id"])
-    # Sorted by id and link, each id's first entry is its one sighting on the page.
+
+def _sightings(fetches: DataFrame) -> DataFrame:
+    """One row for each id that a fetch shows. Sorted by id and link, that is each id's first entry."""
     listed = F.transform("hrefs", lambda href: F.struct(links.job_id(href).alias("job_id"), href.alias("job_link")))
-    sightings = fetches.withColumn("listed", F.sort_array(listed)).selectExpr(
-        "day", "inline(filter(listed, (entry, place) -> not entry.job_id <=> get(listed, place - 1).job_id))"
-    )
-    seen = sightings.groupBy("job_id").agg(
-        F.min("job_link").alias("job_link"),
-        F.min("day").alias("first_seen"),
-        F.max("day").alias("last_seen"),
-        F.count("*").alias("n_pages"),
+    return fetches.withColumn("listed", F.sort_array(listed)).selectExpr(
+        "inline(filter(listed, (entry, place) -> not entry.job_id <=> get(listed, place - 1).job_id))",
+        "day as first_seen",
+        "day as last_seen",
+        "1L as n_pages",
     )
-    log = outputs.loads("link_sightings", f"{DISCOVERED_SCHEMA}, batch bigint")
 
-    def write(changed: DataFrame, number: int) -> None:
-        log.write(number, changed.withColumn("batch", F.lit(number)))
 
-    listing_pages.drain(seen, "update", _checkpoint(outputs, "links"), write)
+def discover_links(listing_pages: DataFrame, job_links: DataFrame, outputs: Store) -> DataFrame:
+    """Keep ``discovered_offers``: the ids that the link store lacks, with when and how often they were listed.
+
+    The stream's state holds the fetches seen. A batch logs what its new fetches show, and the ids among
+    that are summed up from the log and merged into the table.
+    """
+    log = outputs.loads("link_sightings", DISCOVERED_SCHEMA)
     table = MonthlyTable(outputs, "discovered_offers", DISCOVERED_SCHEMA)
     stored_ids = job_links.select("job_id").distinct()
-    stored_since = table.read().join(stored_ids, "job_id", "left_semi") if table.exists() else None
-    with _unpublished(log) as logged:
-        unknown = last_per_key(logged, ["job_id"], ["batch"]).drop("batch").join(stored_ids, "job_id", "left_anti")
-        return table.upsert(with_month(unknown, "first_seen", shuffled=True), "job_id", dropped=stored_since)
-
-
-def count_skill_demand(raw_skills: Feed, dim_skills: DataFrame, outputs: Store) -> DataFrame:
-    """Keep ``skill_demand``: per skill, all tag rows and the exact number of distinct offers."""
-    rows = tags.with_skill(tags.keyed(tags.filled(raw_skills.rows)), dim_skills).select("skill", "job_id")
-    firsts = first_arrivals(rows, ["skill", "job_id"])
-    marked = rows.withColumn("is_first", F.lit(False)).unionByName(firsts.withColumn("is_first", F.lit(True)))
-    demand = marked.groupBy("skill").agg(
-        F.expr("count_if(is_first) as n_offers"), F.expr("count_if(not is_first) as n_rows")
-    )
-    return _keep_summary(raw_skills, demand, outputs, "skill_demand")
+
+    def write(fetches: DataFrame, number: int) -> None:
+        logged = log.write(number, _merged(_sightings(fetches.where("is_new"))))
+        unknown = logged.join(stored_ids, "job_id", "left_anti")
+        changed = _merged(log.read(before=number + 1).join(unknown, "job_id", "left_semi"))
+        table.upsert(with_month(changed, "first_seen", shuffled=True), "job_id")
+
+    hrefs = F.filter(links.anchor_hrefs(F.col("html")), links.is_offer_link).alias("hrefs")
+    fetches = listing_pages.select("fetch_id", F.to_date("fetched_at").alias("day"), hrefs)
+    drain(running_totals(fetches, fetches.columns), "update", _checkpoint(outputs, "links"), write)
+    discovered = _published(table)
+    stored_since = discovered.join(stored_ids, "job_id", "left_semi")
+    return discovered if stored_since.isEmpty() else table.upsert(table.read().limit(0), "job_id", dropped=stored_since)
 
 
-def summarize_weeks(raw_offers: Feed, outputs: Store) -> DataFrame:
+def count_skill_demand(raw_skills: DataFrame, dim_skills: DataFrame, outputs: Store) -> DataFrame:
+    """Keep ``skill_demand``: per skill, all tag rows and the exact number of distinct offers.
+
+    The stream's state holds each skill's offers, and under a null id the number of all its rows. A batch
+    adds its new offers to the figures that the batch before it has logged.
+    """
+    log = outputs.within("_progress").loads("skill_demand", DEMAND_SCHEMA)
+
+    def write(changed: DataFrame, number: int) -> None:
+        figures = "bigint(is_new and not is_total) as n_offers", "if(is_total, n_rows, 0) as n_rows"
+        news = changed.selectExpr("skill", *figures)
+        both = news.union(log.read_loads([number - 1] if number else []))
+        demand = both.groupBy("skill").agg(F.sum("n_offers").alias("n_offers"), F.max("n_rows").alias("n_rows"))
+        outputs.replace("skill_demand", log.write(number, demand))
+
+    rows = tags.with_skill(tags.keyed(tags.filled(raw_skills)), dim_skills)
+    keyed = rows.selectExpr("skill", "stack(2, false, job_id, true, null) as (is_total, job_id)")
+    totals = running_totals(keyed, keyed.columns, F.count("*").alias("n_rows"))
+    drain(totals, "update", _checkpoint(outputs, "skill_demand"), write)
+    return outputs.create("skill_demand", local_table(outputs.spark, [], DEMAND_SCHEMA))
+
+
+def summarize_weeks(raw_offers: DataFrame, outputs: Store) -> DataFrame:
     """Keep ``weekly_salaries``: cleaned offers and their mean pay per category and week from Monday."""
-    weeks = marts.offer_mart(raw_offers.rows).groupBy(F.trunc("collect_date", "week").alias("week_start"), "category")
+    weeks = marts.offer_mart(raw_offers).groupBy(F.trunc("collect_date", "week").alias("week_start"), "category")
     summary = weeks.agg(F.count("*").alias("n_offers"), F.avg("salary_mean").alias("avg_salary"))
-    return _keep_summary(raw_offers, summary, outputs, "weekly_salaries")
+    return _keep_summary(summary, outputs, "weekly_salaries")
 
 
-def answer_profiles(user_profiles: Feed, index: MarketIndex, outputs: Store) -> DataFrame:
+def answer_profiles(user_profiles: DataFrame, index: MarketIndex, outputs: Store) -> DataFrame:
     """Keep ``answers`` and ``unanswerable_profiles``. A profile that is sent again gets no second row."""
     answers = outputs.loads("answers", ANSWERS_SCHEMA)
     rejects = outputs.loads("unanswerable_profiles", f"{SCHEMAS['user_profiles']}, reason string")
@@ -158,11 +172,12 @@ def answer_profiles(user_profiles: Feed, index: MarketIndex, outputs: Store) ->
         arrived = batch.dropDuplicates(["profile_id"])
         unanswered = arrived.join(answers.read(before=number), "profile_id", "left_anti")
         unrejected = arrived.join(rejects.read(before=number), "profile_id", "left_anti")
-        concurrently(
-            outputs.spark,
-            lambda: answers.write(number, best_next_skill(index, index.candidates(unanswered))),
-            lambda: rejects.write(number, profiles.rejected(unrejected)),
-        )
-
-    user_profiles.drain(user_profiles.rows, "append", _checkpoint(outputs, "answers"), write)
+        with Scratch():
+            concurrently(
+                outputs.spark,
+                lambda: answers.write(number, best_next_skill(index, index.candidates(unanswered))),
+                lambda: rejects.write(number, profiles.rejected(unrejected)),
+            )
+
+    drain(user_profiles, "append", _checkpoint(outputs, "answers"), write)
     return answers.read()

@@ -48,6 +48,7 @@ def as_if_huge(monkeypatch):
     """Lower every size limit, so that small tables take the routes meant for large and skewed ones."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(skew, "SPREAD_BYTES_PER_CORE", -1)
     monkeypatch.setattr(overlap, "BROADCAST_POSTINGS", -1)
     monkeypatch.setattr(overlap, "TILE_ROWS", 5)
     monkeypatch.setattr(paths, "BROADCAST_ENTRIES", -1)

@@ -1,4 +1,4 @@
-"""Any MLlib regressor as a salary model, for trying out learners beyond the built-in ones."""
+"""An MLlib regressor as a salary model, to compare the library's forests with."""
 
 from __future__ import annotations
 

@@ -193,13 +193,27 @@ def test_skills_are_drawn_in_proportion_to_their_weight(spark):
     owned = [[skill for skill in range(3, 12) if pattern >> (skill - 3) & 1] for pattern in range(512)]
     rows = [(level, ids) for level in range(1, 10) for ids in owned]
     choices = local_table(spark, rows, "seniority int, skill_ids array<int>")
-    one_skill = bundles.drawn_bundles(weights, size=1, count=1)
-    first, second = (sorted(frame.select("*", one_skill).collect()) for frame in (choices, choices.repartition(5)))
+    one_skill = bundles.BundleDraw(weights, size=1, count=1)
+    first, second = (sorted(one_skill.with_bundles(frame).collect()) for frame in (choices, choices.repartition(5)))
     assert first == second
     counts = Counter(row[-1][0][0] for row in first)
     assert [counts[skill] / len(first) for skill in range(3)] == pytest.approx([0.1, 0.3, 0.6], abs=0.025)
 
 
+def test_drawing_goes_on_until_the_bundles_are_complete(spark):
+    rows = [(1, list(range(held))) for held in (0, 1, 7, 8, 10)]
+    choices = local_table(spark, rows, "seniority int, skill_ids array<int>")
+    drawn = bundles.BundleDraw(np.tile(np.arange(1.0, 11), (9, 1))).with_bundles(choices).collect()
+    different = {len(row.skill_ids): len(set(map(tuple, row.bundles))) for row in drawn}
+    assert different == {0: 100, 1: 84, 7: 1, 8: 0, 10: 0}
+
+
+def test_bundles_are_ranked_alike_in_a_market_too_large_to_broadcast(spark, odd_data, request):
+    expected = records(advice.best_bundles(spark, odd_data, count=9, weighted=False))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(records(advice.best_bundles(spark, odd_data, count=9, weighted=False)), expected)
+
+
 def test_recommendations_come_from_the_saved_state_alone(spark, odd_board, tmp_path):
     folder, target, model = odd_board.folder, str(tmp_path / "target"), str(tmp_path / "model")
     rows = records(advice.recommend_for_profiles(spark, folder, target))
@@ -237,3 +251,15 @@ def test_sampled_reach_is_close_to_the_exact_one(spark):
     for truth, estimate in zip(exact, estimated, strict=True):
         assert estimate.population == truth.population
         assert estimate.reach == pytest.approx(truth.reach, abs=0.02 if truth.reach else 0)
+
+
+def test_a_high_reach_is_estimated_well_in_many_sampled_segments(spark):
+    skills = "array(if(pmod(hash(id), 10) = 0, 'B', 'A')) as skills"
+    columns = "string(id) as job_id", "string(id % 11) as segment", "1 as seniority", skills, "id / 2 as salary_mean"
+    offers = spark.range(880_000).selectExpr(*columns)
+    market = ServingMarket(offers, FeatureSet.select(offers, forced=[]))
+    asking = profiles_of(spark, [(segment, 5, ["A"], [str(segment)]) for segment in range(11)])
+    indexes = [MarketIndex.of(market), *(MarketIndex.sampled(market, seed) for seed in (advice.SAMPLE_SEED, 1, 2))]
+    answers = (sorted(reach.reach(index, index.candidates(asking)).collect()) for index in indexes)
+    exact, *estimates = ([row.reach for row in rows] for rows in answers)
+    assert estimates == [pytest.approx(exact, abs=0.012)] * 3

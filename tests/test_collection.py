@@ -2,11 +2,12 @@
 
 import pytest
 
+from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.plans import collection, collection_sql
 from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.store import LoadedTable
 from tests import slow_pages
-from tests.support import assert_same_rows, grouped, pick, read_table, records, run_sql, stopping_at
+from tests.support import assert_same_rows, grouped, pick, read_table, records, run_sql, stopping_at, write_tables
 
 STORES = ("raw_offers", "raw_skills", "raw_equipment")
 
@@ -68,10 +69,30 @@ def test_a_restart_between_the_writes_neither_loses_nor_repeats_rows(spark, odd_
         collection.collect_offers(spark, odd_data, str(tmp_path))
     collection.collect_offers(spark, odd_data, str(tmp_path))
     assert collection.collect_offers(spark, odd_data, str(tmp_path)).where("status = 'stored'").isEmpty()
-    for table, rows in collect_slowly(odd_data)[1].items():
+    report, grown = collect_slowly(odd_data)
+    failed = [{"job_link": row["job_link"], "reason": row["status"]} for row in report if row["status"] != "stored"]
+    for table, rows in {**grown, "failed_links": failed}.items():
         assert_same_rows(read_table(tmp_path, table), rows)
 
 
+def test_pages_of_another_site_come_back_from_files_and_are_collected(spark, odd_data, tmp_path):
+    root, (files, tables) = "https://mirror.example/jobs", (str(tmp_path / name) for name in ("saved pages", "tables"))
+    moved = [row | {"url": row["url"].replace(BOARD_ROOT, root)} for row in read_table(odd_data, "offer_pages")]
+    moved += [moved[0] | {"fetch_id": -1 - len(html), "url": "elsewhere", "html": html} for html in ("", " ż\r\n")]
+    collection.export_offer_pages(spark, write_tables(tmp_path / "moved", offer_pages=moved), files)
+    report = records(collection.import_offer_pages(spark, files, tables, root, odd_data))
+    assert collection.import_offer_pages(spark, files, tables, root).isEmpty()
+
+    saved = {row["fetch_id"]: row for row in moved if row["html"] is not None}
+    pending = {row["job_link"] for row in run_sql(odd_data, collection_sql.BUILD_LINK_WORKLIST)}
+    assert_same_rows(read_table(tables, "offer_pages"), list(saved.values()))
+    assert {row["fetch_id"]: (row["n_bytes"], row["pending"]) for row in report} == {
+        key: (len(row["html"].encode()), row["url"].removeprefix(root) in pending) for key, row in saved.items()
+    }
+    write_tables(tmp_path / "tables", **{table: read_table(odd_data, table) for table in ("job_links", *STORES)})
+    assert_same_rows(records(collection.collect_offers(spark, tables, root=root)), collect_slowly(odd_data)[0])
+
+
 def test_rows_are_appended_by_column_name(spark, odd_data, tmp_path):
     outcomes = grouped(records(collection.append_with_rejects(spark, odd_data, str(tmp_path))), "outcome")
     table, columns = read_table(tmp_path, "checked_equipment"), ["equipment", "job_link", "job_id"]

@@ -1,5 +1,8 @@
 """The whole chain, and the command line that starts it."""
 
+from itertools import product
+from pathlib import Path
+
 from skillharbor import cli
 from skillharbor.plans import advice_sql, end_to_end, marts_sql
 from skillharbor.sources.star import Star
@@ -30,6 +33,27 @@ def test_pages_become_advice_despite_a_stop_and_a_rerun(spark, odd_data, tmp_pat
     assert all(len(read_table(target, table)) == len(stores[table]) for table in STORES)
 
 
+def written_tables(spark, target: Path) -> dict[str, list[dict]]:
+    star = {name: records(frame) for name, frame in Star.read_csv(Store(spark, str(target)))._asdict().items()}
+    return star | {path.stem: read_table(target, path.stem) for path in target.glob("*.parquet")}
+
+
+def test_every_table_is_the_same_after_a_second_run_and_after_stops_around_every_marker(spark, odd_data, tmp_path):
+    clean, stopped = tmp_path / "clean", tmp_path / "stopped"
+    end_to_end.pages_to_advice(spark, odd_data, str(clean))
+    expected = written_tables(spark, clean)
+    assert expected["failed_links"]
+    end_to_end.pages_to_advice(spark, odd_data, str(clean))
+    for _, after in product(list(clean.glob("_runs/0/[a-z]*")), (False, True)):
+        with stopping_at(Store, "mark", lambda store, marker: "_runs" in store.folder, after):
+            end_to_end.pages_to_advice(spark, odd_data, str(stopped))
+    assert (stopped / "_runs" / "0" / end_to_end.FINISHED).exists()
+    for tables in (written_tables(spark, clean), written_tables(spark, stopped)):
+        assert tables.keys() == expected.keys()
+        for name, rows in tables.items():
+            assert_same_rows(rows, expected[name])
+
+
 def test_job_parameters_become_options():
     arguments = "best_bundles --source tables --count 7 --no-weighted --must-have SQL JAVA".split()
     options = cli.build_parser().parse_args(arguments)

@@ -1,14 +1,18 @@
 """The shapes that plans must keep to scale."""
 
+from pathlib import Path
+
 import pytest
 
 from skillharbor.cli import jobs
-from skillharbor.operators import marts
+from skillharbor.operators import collection, marts, star
+from skillharbor.plans import inputs
+from skillharbor.runtime import shared_folder
 from skillharbor.sources.store import Store
 
 NATIVE_JOBS = """
     listing_frontier listing_links skill_demand_and_pay salary_by_category_and_level market_offers category_profile
-    profile_reach next_skill nearest_offer_salary
+    profile_reach next_skill nearest_offer_salary best_skill_pair offers_to_apply
 """.split()
 
 
@@ -35,3 +39,28 @@ def test_answers_are_not_broadcast_on_an_estimate(spark, small_data, name):
 
 def test_pages_are_parsed_once(spark, small_data):
     assert plan_of(jobs()["page_headers"](spark, small_data)).count("MapInArrow") == 1
+
+
+def exchanged_columns(node) -> set[str]:
+    own = set(node.schema().fieldNames()) if "Exchange" in node.nodeName() else set()
+    return own.union(*(exchanged_columns(node.children().apply(child)) for child in range(node.children().size())))
+
+
+def test_collection_moves_no_markup(spark, small_data, as_if_huge):
+    store = Store(spark, small_data)
+    worklist = store.read("job_links").select("job_link")
+    attempts = collection.collect(worklist, store.read("offer_pages"), store.read("raw_offers"))
+    moved = exchanged_columns(attempts._jdf.queryExecution().executedPlan().initialPlan())
+    assert "title" in moved and "html" not in moved
+
+
+def test_chained_salted_joins_do_not_multiply_their_scans(spark, small_data, as_if_huge):
+    plan = plan_of(star.resolved_facts(inputs.star(spark, small_data)))
+    assert "_salt" in plan and plan.count("FileScan") <= 5
+    assert plan_of(jobs()["nearest_offer_salary"](spark, small_data)).count("FileScan") <= 5
+
+
+def test_the_skill_mart_leaves_no_scratch_table_on_its_hot_route(spark, odd_data, tmp_path, as_if_huge):
+    before = set(Path(shared_folder(spark)).iterdir())
+    jobs()["build_skill_mart"](spark, odd_data, str(tmp_path))
+    assert set(Path(shared_folder(spark)).iterdir()) == before

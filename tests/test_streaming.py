@@ -3,6 +3,7 @@
 import pytest
 
 from skillharbor.plans import streams, streams_sql
+from skillharbor.sources.monthly import MonthlyTable
 from skillharbor.sources.schemas import columns_of
 from skillharbor.sources.store import LoadedTable, Store
 from tests import slow_pages
@@ -47,7 +48,7 @@ def summaries(offers: list[dict], columns) -> list[dict]:
 def test_the_earliest_page_wins_even_if_it_arrives_last(spark, odd_data, tmp_path):
     fetches = sorted(read_table(odd_data, "offer_pages"), key=lambda fetch: fetch["fetched_at"], reverse=True)
     deliveries = [fetches[:60], fetches[50:120], fetches[120:] + fetches[:10]]
-    sink = LoadedTable, "write"
+    sink = MonthlyTable, "upsert"
     result = feed(spark, streams.stream_offer_ingest, odd_data, "offer_pages", deliveries, tmp_path, sink)
 
     pages, target = slow_pages.parse_all(fetches), tmp_path / "target"
@@ -68,7 +69,24 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, data, tmp_path):
     result = streams.stream_offer_ingest(spark, data, str(tmp_path))
     offers = slow_pages.earliest_titled(slow_pages.parse_all(read_table(data, "offer_pages")))
     assert_same_rows(records(result), summaries(list(offers.values()), result.columns))
-    assert Store(spark, str(tmp_path)).loads("parsed_pages").complete_loads() == [0, 1, 2]
+    assert sorted(path.name for path in tmp_path.glob("_checkpoints/offers/commits/[0-9]")) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize(
+    "job, table, published",
+    [
+        (streams.stream_offer_ingest, "offer_pages", "offers"),
+        (streams.stream_link_discovery, "listing_pages", "discovered_offers"),
+    ],
+)
+def test_files_are_streamed_in_place_and_published_batch_by_batch(spark, odd_data, tmp_path, job, table, published):
+    rows, source, target = read_table(odd_data, table), write_tables(tmp_path, job_links=[]), tmp_path / "target"
+    for number in range(3):
+        write_rows(tmp_path / f"{table}.parquet" / f"load={number}" / "part.parquet", table, rows[number::3])
+    with stopping_at(MonthlyTable, "upsert", lambda *_: any(target.glob("_checkpoints/*/commits/0"))):
+        job(spark, source, str(target))
+    assert 0 < len(read_table(target, published)) < job(spark, source, str(target)).count()
+    assert not (target / "landing").exists()
 
 
 def test_a_backfilled_stream_goes_on_with_landed_files_and_drops_offers_stored_since(spark, odd_data, tmp_path):

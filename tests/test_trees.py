@@ -1,21 +1,24 @@
 """Forests and boosted trees: exact on small cases, the same on every route, and accurate on held-out offers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from skillharbor.functions.hashing import GOLDEN, poisson, subkeys
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models import trees
-from skillharbor.models.estimators import EstimatorModel
 from skillharbor.models.questions import Questions, training_rows
-from skillharbor.models.regions import Fit
-from skillharbor.models.splitting import TreeSettings
-from skillharbor.plans import inputs, modelling
+from skillharbor.models.splitting import TreeSettings, leaves
+from skillharbor.models.trunks import Fit
+from skillharbor.plans import inputs, marts, modelling
 from skillharbor.runtime import local_table
 from skillharbor.sources.store import Store
 from tests import dense
-from tests.support import grouped, read_table, records
+from tests.estimators import EstimatorModel
+from tests.support import assert_same_rows, grouped, pick, read_table, records, write_tables
 
 VOCABULARY = Vocabulary("ABCDEF")
 
@@ -61,13 +64,15 @@ def test_a_tree_equals_exhaustive_search_wherever_its_trunk_ends(toy, region_row
     assert dict(model.importances().collect()) == pytest.approx(dict(zip(VOCABULARY.features, gains / gains.sum())))
 
 
-def test_boosting_fits_each_tree_to_what_is_left(toy):
+@pytest.mark.parametrize("task_rows", [10_000, 20])
+def test_boosting_fits_each_tree_to_what_is_left(toy, task_rows):
     x, y, folds = arrays(toy)
     expected = np.full(len(y), y[folds != 1].mean())
     for _ in range(5):
         expected += 0.3 * dense.tree(x, y - expected, folds != 1, 2, 20, np.zeros(7))
     settings = TreeSettings(trees=5, max_depth=2, min_leaf=20, learning_rate=0.3)
-    assert predictions(trees.fit_boosted(toy, VOCABULARY, F.col("fold") == 1, settings), toy) == pytest.approx(expected)
+    model = trees.fit_boosted(toy, VOCABULARY, F.col("fold") == 1, settings, task_rows=task_rows)
+    assert predictions(model, toy) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("region_rows", [10_000, 20])
@@ -75,17 +80,43 @@ def test_held_out_scores_use_only_the_other_folds_and_the_allowed_features(toy,
     (x, y, folds), questions = arrays(toy), Questions.about_skills(VOCABULARY)
     settings = TreeSettings(trees=1, max_depth=3, min_leaf=15)
     fits = [Fit(settings, held_out=2, features=(0, 1, 2)), Fit(settings, held_out=4, features=(1, 3))]
-    rows = training_rows(toy, questions, F.col("fold"))
-    scores = trees.held_out_scores(rows, questions.owners, fits, [1], region_rows)
-    for fit, row in zip(fits, sorted(scores.collect()), strict=True):
+    fits.append(replace(fits[0], settings=replace(settings, max_depth=1)))
+    scores = trees.held_out_scores(training_rows(toy, questions, F.col("fold")), questions.owners, fits, region_rows)
+    for fit, score in zip(fits, scores, strict=True):
         held = folds == fit.held_out
-        mse = np.mean((dense.tree(x[:, fit.features], y, ~held, 3, 15, np.zeros(7)) - y)[held] ** 2)
-        assert (row.mse, row.r2) == pytest.approx((mse, 1 - mse / y[held].var()))
+        predicted = dense.tree(x[:, fit.features], y, ~held, fit.settings.max_depth, 15, np.zeros(7))
+        mse = np.mean((predicted - y)[held] ** 2)
+        assert score == pytest.approx((mse, 1 - mse / y[held].var()))
+
+
+def test_trials_that_share_trees_score_as_the_models_that_would_be_trained(toy):
+    questions, train, held = Questions.about_skills(VOCABULARY), toy.where("fold != 2"), toy.where("fold = 2")
+    forests = [TreeSettings(size, depth, split_features=3, min_leaf=2) for size, depth in ((3, 9), (7, 2), (7, 9))]
+    boosted = [TreeSettings(size, 2, 3, learning_rate=rate) for size, rate in ((1, 0.5), (2, 0.5), (1, 1))]
+    models = [trees.fit_forest(train, VOCABULARY, settings) for settings in forests]
+    models += [trees.fit_boosted(train, VOCABULARY, F.lit(False), settings) for settings in boosted]
+    expected, rows = [error_of(model, held) ** 2 for model in models], training_rows(toy, questions, F.col("fold"))
+    for task_rows in (10_000, 60):
+        scores = trees.held_out_scores(rows, questions.owners, [Fit(one, 2) for one in forests + boosted], task_rows)
+        assert [mse for mse, _ in scores] == pytest.approx(expected)
+
+
+def test_every_node_draws_its_own_features():
+    owners = np.array([*range(1, 114), *[0] * 8])
+    asked = Fit(trees.BOOSTED_RIVAL).splitter(owners).candidates(subkeys(GOLDEN, np.arange(20_000)))[:, :114]
+    assert (asked.sum(axis=1) == 14).all() and len(np.unique(asked, axis=0)) == len(asked)
+    assert asked.mean(axis=0) == pytest.approx(14 / 114, abs=0.01)
+
+
+@pytest.mark.parametrize("mean", [0, 1, 7, 500])
+def test_bootstrap_counts_are_poisson(mean):
+    counts = poisson(subkeys(GOLDEN, np.arange(100_000)), np.full(100_000, float(mean)))
+    assert (counts.mean(), counts.var()) == pytest.approx((mean, mean), rel=0.02)
 
 
 def test_a_forest_survives_repartitioning_saving_and_scoring_by_shuffle(spark, toy, tmp_path, request):
     settings = TreeSettings(trees=11, max_depth=8, split_features=3, min_leaf=2, bootstrap=True)
-    model = trees.fit_forest(toy, VOCABULARY, settings, region_rows=60)
+    model = trees.fit_forest(toy, VOCABULARY, settings)
     trees.fit_forest(toy.repartition(7), VOCABULARY, settings, region_rows=60).save(Store(spark, str(tmp_path)))
     again = trees.TreeModel.load(Store(spark, str(tmp_path)))
     expected = predictions(model, toy)
@@ -105,13 +136,63 @@ def test_a_forest_is_as_accurate_as_mllib_with_the_same_settings(spark, sets, tm
     assert error_of(ours, test) == pytest.approx(error_of(theirs, test), rel=0.03)
 
 
-def test_boosting_by_region_stays_accurate(sets):
+def test_the_region_size_changes_no_prediction_of_the_served_forest(sets):
+    train, settings = sets.kept("train"), replace(trees.SERVED_FOREST, trees=12)
+    whole, parted = (trees.fit_forest(train, sets.features.vocabulary, settings, region_rows=n) for n in (10**6, 150))
+    regions = parted.trunk[parted.trunk["child"] == 0]
+    assert not whole.trunk["child"].any() and (parted.trunk["depth"] == 0).sum() == 12 < len(regions)
+    assert regions["rows"].max() < train.count() / 3
+    assert np.array_equal(predictions(parted, sets.kept()), predictions(whole, sets.kept()))
+    assert dict(parted.importances().collect()) == pytest.approx(dict(whole.importances().collect()))
+
+
+def test_boosting_by_aggregation_gives_the_same_model(sets):
     offers, is_validation = sets.kept("train", "validation"), F.col("split") == "validation"
-    whole = trees.fit_boosted(offers, sets.features.vocabulary, is_validation, region_rows=10_000)
-    regional = trees.fit_boosted(offers, sets.features.vocabulary, is_validation, region_rows=900)
-    assert len(whole.trunk) == 1 < len(regional.trunk)
-    assert whole.branches.count() < trees.BOOSTED_RIVAL.trees
-    assert error_of(regional, sets.kept("test")) < 1.1 * error_of(whole, sets.kept("test"))
+    settings, vocabulary = replace(trees.BOOSTED_RIVAL, trees=4), sets.features.vocabulary
+    in_task, spread = (trees.fit_boosted(offers, vocabulary, is_validation, settings, task_rows=n) for n in (10**6, 1))
+    assert np.array_equal(predictions(spread, sets.kept()), predictions(in_task, sets.kept()))
+
+
+def test_the_boosted_model_keeps_its_limits_and_stops_early(sets):
+    vocabulary, questions = sets.features.vocabulary, Questions.about_skills(sets.features.vocabulary)
+    stages = trees.fit_boosted(sets.kept("train", "validation"), vocabulary, F.col("split") == "validation").branches
+    offers = sets.kept("train").select(questions.yes).collect()
+    answers = np.array([np.isin(np.arange(len(questions.owners)), yes) for (yes,) in offers])
+    assert 50 < stages.count() < trees.BOOSTED_RIVAL.trees
+    for stage in stages.collect():
+        children, depths = np.array(stage.children), np.zeros(len(stage.children))
+        for node in np.flatnonzero(children):
+            depths[children[node] : children[node] + 2] = depths[node] + 1
+        sizes = np.bincount(leaves(np.array(stage.questions), children, answers, [0])[0], minlength=len(children))
+        assert depths.max() <= 13 and sizes[children == 0].min() >= 50
+
+
+def test_settings_and_salary_range_are_parameters_and_a_saved_forest_scores_new_offers(spark, odd_data, tmp_path):
+    model, target, export = (str(tmp_path / name) for name in ("model", "target", "export"))
+    trained = records(modelling.train_salary_model(spark, odd_data, model, trees=3, max_depth=4, highest=20_000))
+    forest = trees.TreeModel.load(Store(spark, f"{model}/forest"))
+    assert forest.branches.count() == 3 and max(row["salary_mean"] for row in trained) <= 20_000
+
+    stores = "raw_offers", "raw_skills", "dim_skills", "dim_categories"
+    without_star = {name: read_table(odd_data, name) for name in stores}
+    scored = records(modelling.score_new_offers(spark, write_tables(tmp_path, **without_star), target, model))
+    marts.export_star_csv(spark, odd_data, export)
+    bounds, expected = {row["seniority"]: row for row in read_table(f"{model}/forest", "salary_bounds")}, []
+    for offer in records(forest.predict(inputs.offers(spark, export))):
+        level, salary = bounds.get(offer["seniority"], {}), offer["salary_mean"]
+        if not 2000 <= salary <= 20_000:
+            outcome = "out_of_range"
+        elif level.get("lower_bound") is None:
+            outcome = "no_bounds"
+        else:
+            outcome = "scored" if level["lower_bound"] <= salary <= level["upper_bound"] else "outlier"
+        skills = [skill for skill in offer["skills"] if skill in forest.vocabulary.skills]
+        predicted = offer["predicted"] if outcome == "scored" else None
+        expected.append(offer | {"outcome": outcome, "skills": skills, "predicted": predicted})
+    assert_same_rows(scored, pick(expected, *scored[0]))
+    counts = {outcome: len(rows) for outcome, rows in grouped(expected, "outcome").items()}
+    assert {row["outcome"]: row["n_offers"] for row in read_table(target, "new_offer_trims")} == counts
+    assert read_table(target, "new_offer_metrics")[0]["n_offers"] == counts["scored"] > 0 < counts["out_of_range"]
 
 
 @pytest.mark.parametrize(

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillharbor.models import tuning
+from skillharbor.models import kernel, neighbours, screening, tuning
+from skillharbor.models.components import Components
 from skillharbor.models.questions import Questions
+from skillharbor.models.splitting import TreeSettings
 from skillharbor.plans import inputs, modelling
+from skillharbor.runtime import materialize
 from tests import dense
 from tests.support import grouped, records
 
@@ -17,7 +20,7 @@ from tests.support import grouped, records
     "job, search",
     [(modelling.forest_tuning, tuning.FOREST_SEARCH), (modelling.boosting_tuning, tuning.BOOSTING_SEARCH)],
 )
-def test_each_stage_tries_its_grid_from_the_winner_before(spark, data, job, search):
+def test_each_stage_tries_its_full_grid_from_the_winner_before(spark, data, job, search):
     stages, winner = grouped(records(job(spark, data)), "stage"), vars(search.start)
     for number, grid in enumerate(search.stages, 1):
         rows = stages[number]
@@ -28,6 +31,65 @@ def test_each_stage_tries_its_grid_from_the_winner_before(spark, data, job, sear
         assert winner["mean_r2"] == max(row["mean_r2"] for row in rows) > 0.6
 
 
+def test_a_grid_is_a_parameter(spark, small_data):
+    grid = '[{"trees": [2, 3], "max_depth": [4]}, {"min_leaf": [9]}]'
+    rows = modelling.forest_tuning(spark, small_data, grid).collect()
+    assert [(row.stage, row.max_depth, row.min_leaf) for row in rows] == [(1, 4, 2), (1, 4, 2), (2, 4, 9)]
+
+
+def mean_r2(y: np.ndarray, folds: np.ndarray, predict) -> float:
+    """``predict`` gives the salaries of the offers that it is told are held out."""
+    return np.mean([1 - np.mean((predict(held) - y[held]) ** 2) / y[held].var() for held in folds == np.c_[1:6]])
+
+
+def test_screening_neighbours_are_exact_across_tiles(spark, data):
+    market = inputs.serving_market(spark, data)
+    twice = market.offers.union(market.offers.withColumn("job_id", F.concat("job_id", F.lit("+"))))
+    offers = materialize(twice.withColumn("fold", F.expr("pmod(hash(job_id), 5) + 1")))
+    found = neighbours.cross_validated_neighbours(offers, market.features.scaled_matrix)
+    rows = sorted(records(found), key=lambda row: row["job_id"])
+    x, folds = dense.standardised(dense.design(rows, market.features.names)), dense.salaries(rows, "fold")
+    assert len(rows) == offers.count() > 1.5 * neighbours.TILE_ROWS
+    for row, point in list(zip(rows, x))[::5]:
+        distances = np.where(folds == row["fold"], np.inf, ((x - point) ** 2).sum(axis=1).round(6))
+        assert row["predicted"] == pytest.approx(dense.salaries(rows)[distances.argsort(kind="stable")[:5]].mean())
+
+
+def test_screening_scores_equal_dense_calculations(spark, small_data):
+    sets = inputs.modelling_sets(spark, small_data)
+    scores = {row[:2]: row.mean_r2 for row in modelling.model_screening(spark, small_data).collect()}
+    rows = sorted(records(sets.kept("train")), key=lambda row: row["job_id"])
+    x, y = dense.standardised(dense.design(rows, sets.features.names)), dense.salaries(rows)
+    folds, distances = dense.salaries(rows, "fold"), ((x[:, None] - x) ** 2).sum(axis=2)
+    assert len(rows) <= kernel.LANDMARKS
+
+    def by_neighbours(held: np.ndarray) -> np.ndarray:
+        return y[~held][distances[held][:, ~held].round(6).argsort(axis=1, kind="stable")[:, :5]].mean(axis=1)
+
+    def by_kernel(held: np.ndarray) -> np.ndarray:
+        similar, size = np.exp(-distances / x.shape[1])[:, ~held], (~held).sum()
+        system = np.pad(similar[~held] + kernel.RIDGE * size / len(y) * np.eye(size), (0, 1), constant_values=1)
+        system[-1, -1] = 0
+        *weights, intercept = np.linalg.solve(system, np.append(y[~held], 0))
+        return similar[held] @ weights + intercept
+
+    assert scores["selected", "nearest_neighbours"] == pytest.approx(mean_r2(y, folds, by_neighbours))
+    assert scores["selected", "kernel"] == pytest.approx(mean_r2(y, folds, by_kernel), abs=1e-5)
+
+
+def test_trees_cut_components_at_their_quantiles(spark, data):
+    train = inputs.modelling_sets(spark, data).kept("train")
+    components = Components.fit(train).first(4)
+    cuts, rows = screening.quantile_cuts(train, components, 8), records(train.withColumn("x", components.scores()))
+    x, y, folds = (dense.salaries(rows, name) for name in ("x", "salary_mean", "fold"))
+    above = x[:, :, None] > cuts
+    assert np.allclose(above.mean(axis=0), np.arange(7, 0, -1) / 8, atol=0.05)
+    settings = TreeSettings(trees=1, max_depth=3, min_leaf=30)
+    [score] = tuning.TreeScorer(train, Questions.about_numbers(components.scores(), cuts)).mean_r2([settings]).values()
+    bins = above.sum(axis=2)
+    assert score == pytest.approx(mean_r2(y, folds, lambda held: dense.tree(bins, y, ~held, 3, 30, np.zeros(4))[held]))
+
+
 def test_the_boosted_sweep_equals_plain_boosting_on_the_leading_features(spark, data):
     sweep = sorted(modelling.boosted_feature_sweep(spark, data).collect())
     ranked = [row.new_feature for row in sweep]
