@@ -52,7 +52,7 @@ class ChatTemplate:
 
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of a table of finished turns (conv_id, turn, role, text): one message event for each row."""
-    return turns.select("conv_id", "turn", F.lit(None).cast("bigint").alias("seq"), F.lit(MESSAGE).alias("event"), "role", "text")
+    return turns.selectExpr("conv_id", "turn", "bigint(null) as seq", f"'{MESSAGE}' as event", "role", "text")
 
 
 def _joined_in_order(order: Sequence[Column | str], text: Column | str) -> Column:

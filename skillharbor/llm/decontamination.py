@@ -31,7 +31,8 @@ ROW_OVERHEAD_BYTES, WORD_OVERHEAD_BYTES = 96, 16
 def words_of(text: Column) -> Column:
     """The words of a text with A to Z, and no other letters, in lower case. Null has none."""
     is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(by_letter)
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
@@ -125,7 +126,8 @@ def _occurrences(prefixes: DataFrame, corpus: DataFrame, widths: Sequence[int],
     start, length = F.col("position") - F.col("offset"), F.size("wanted")
     fits = (start >= 0) & (start + length <= F.size("words"))
     in_place = (
-        (F.col("shingles") > step) & (F.slice("words", start + step + 1, "width") == F.slice("wanted", step + 1, "width"))
+        (F.col("shingles") > step)
+        & (F.slice("words", start + step + 1, "width") == F.slice("wanted", step + 1, "width"))
         for step in range(max(window_words - max(widths), 0) + 1)
     )
     contained = F.when(fits, reduce(operator.add, (match.cast("int") for match in in_place)) >= F.col("needed"))

@@ -63,7 +63,8 @@ def embedding_components(
         rows, points = _distinct_points(embeddings)
         for _ in range(MAX_ATTEMPTS):
             shards = make_shards(points, settings.shard_size, math.sqrt(2 - 2 * threshold), settings.spread)
-            found = materialize(_search(shards, materialize(_adjacency(shards, threshold, settings)), threshold, settings))
+            adjacency = materialize(_adjacency(shards, threshold, settings))
+            found = materialize(_search(shards, adjacency, threshold, settings))
             # Both counts can only fall short, so the larger one is the better.
             reached = F.greatest(F.sum("as_query"), F.sum("as_target")).alias("reached")
             counts = materialize(found.groupBy("node").agg(reached))
@@ -92,7 +93,8 @@ def _distinct_points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     given = spread(embeddings.select(F.col("vec_id").cast("bigint"), cell, F.col("embedding").cast("array<double>")))
     units = map_rows(given, normalize, "vec_id long, cell long, vector binary")
     units = materialize(units.withColumns({"row": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("vector"))}))
-    equal = units.dropna(subset="cell").groupBy("cell", "digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    equal = units.dropna(subset="cell").groupBy("cell", "digest")
+    equal = equal.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     rows = lookup_join(units, materialize(equal.where("copies > 1")), ["cell", "digest"], "left")
     rows = materialize(rows.withColumns({"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))}))
     points = rows.where("node = row and cell is not null").select("cell", "node", "copies", "vector")
@@ -137,8 +139,9 @@ def _search(shards: DataFrame, adjacency: DataFrame, threshold: float, settings:
     batches = materialize(shards.groupBy("cell").agg(F.ceil(F.count("*") / settings.batch_queries).alias("batches")))
     is_member, own_batch = F.col("role") < VISITOR, F.pmod(F.xxhash64("node"), F.col("batches"))
     attended = F.when(is_member, F.sequence(F.lit(0), F.col("batches") - 1)).otherwise(F.array(own_batch))
-    dealt = lookup_join(lookup_join(shards, batches, "cell"), adjacency, "node").withColumn("batch", F.explode(attended))
-    asks, neighbours = (F.col("batch") == own_batch).alias("asks"), F.when(is_member, F.col("neighbours")).alias("edges")
+    linked = lookup_join(lookup_join(shards, adjacency, "node"), batches, "cell")
+    dealt, asks = linked.withColumn("batch", F.explode(attended)), (F.col("batch") == own_batch).alias("asks")
+    neighbours = F.when(is_member, F.col("neighbours")).alias("edges")
     dealt = dealt.select("cell", "batch", "node", "copies", "role", asks, "vector", neighbours)
     return map_groups(dealt, ["cell", "batch"], search_shard, "node long, as_query long, as_target long, root long")
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillharbor.llm import chat, credentials, decontamination, embeddings, jaccard, language, mixing, repeats, toxicity, urls
+from skillharbor.llm import (
+    chat,
+    credentials,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    mixing,
+    repeats,
+    toxicity,
+    urls,
+)
 from skillharbor.runtime import local_table
 from skillharbor.sources.store import Store
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillharbor.llm.arrays import GOLDEN, scramble
+from skillharbor.functions.hashing import scramble, subkeys, uniform
 from skillharbor.llm.frames import map_groups
 from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import materialize
@@ -37,7 +37,8 @@ def make_shards(points: DataFrame, shard_size: int, radius: float, spread: float
     """
     placed, finished = points.withColumn("role", F.lit(HOME)), []
     while True:
-        sizes = placed.groupBy("cell").agg(F.count_if(F.col("role") < VISITOR).alias("members"), F.count("*").alias("rows"))
+        members = F.count_if(F.col("role") < VISITOR).alias("members")
+        sizes = placed.groupBy("cell").agg(members, F.count("*").alias("rows"))
         oversized = materialize(sizes.where(F.col("members") > shard_size))
         if oversized.isEmpty():
             return materialize(reduce(DataFrame.unionByName, finished, placed)) if finished else placed
@@ -68,8 +69,8 @@ def _split(rows: DataFrame, shard_size: int, radius: float, spread: float) -> Da
         nodes, copies, packed, roles = zip(*travellers)
         vectors = as_matrix(packed)
         centroids = np.frombuffer(next(row[2] for row in batch if row[0] is None)).reshape(-1, vectors.shape[1])
-        tickets = (np.array(nodes) ^ key[0]).view(np.uint64)[:, None] * GOLDEN + np.arange(len(centroids), dtype=np.uint64)
-        distances = _squared_distances(vectors, centroids) + TIE_NOISE * scramble(tickets) / 2**64
+        tickets = subkeys(scramble((np.array(nodes) ^ key[0]).view(np.uint64))[:, None], np.arange(len(centroids)))
+        distances = _squared_distances(vectors, centroids) + TIE_NOISE * uniform(tickets)
         nearest, second = np.argsort(distances, axis=1)[:, :2].T
         apart = np.linalg.norm(centroids[:, None] - centroids, axis=2)[nearest]
         margin = radius * min(spread / np.sqrt(vectors.shape[1]), 1)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from skillharbor.llm.arrays import GOLDEN, LANE_BYTES, ranges, scramble
+from skillharbor.functions.hashing import GOLDEN, scramble
+from skillharbor.llm.arrays import LANE_BYTES, ranges
 
 
 class Anchors:

@@ -88,7 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     matched = spread(docs.select("doc_id", "text")).select("doc_id", model.matches(F.col("text")).alias("matches"))
     (intercept, per_evidence, per_length), (evidence, length) = model.curve, _curve_inputs(F.col("matches"))
     score = 1 / (1 + F.exp(-(intercept + per_evidence * evidence + per_length * length)))
-    return matched.select("doc_id", score.alias("score"), F.col("matches.clauses").alias("n_clauses"), "matches.evidence")
+    n_clauses = F.col("matches.clauses").alias("n_clauses")
+    return matched.select("doc_id", score.alias("score"), n_clauses, "matches.evidence")
 
 
 def _entries_in(text: str | None) -> set[bytes]:
@@ -115,7 +116,7 @@ def _telling_entries(labelled: DataFrame, lexicon_size: int) -> dict[bytes, tupl
     return {row.entry: (row.toxic, row.clean) for row in telling.orderBy(toxic.desc(), "entry").take(lexicon_size)}
 
 
-def _weigh_entries(labelled: DataFrame, counts: Mapping[bytes, tuple[int, int]], sample_size: int) -> dict[bytes, float]:
+def _weigh_entries(labelled: DataFrame, counts: dict[bytes, tuple[int, int]], sample_size: int) -> dict[bytes, float]:
     numbers = {entry: number for number, entry in enumerate(counts)}
 
     def list_entries(rows: Iterator[tuple]) -> Iterator[tuple]:

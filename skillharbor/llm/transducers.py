@@ -54,7 +54,7 @@ class Transducer:
                     yield Arc((first.target, second.target), second.output, first.weight * second.weight)
 
         symbols = range(len(self.arcs[0]))
-        return Transducer.build(symbols, (0, 0), step, lambda pair: self.accepting[pair[0]] and other.accepting[pair[1]])
+        return self.build(symbols, (0, 0), step, lambda pair: self.accepting[pair[0]] and other.accepting[pair[1]])
 
     def weigh(self, inputs: Iterable[tuple[int, float]], scored: int) -> float:
         """The weight of all accepting paths. An input's own weight counts on the arcs that write ``scored``."""

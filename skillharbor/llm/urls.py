@@ -68,7 +68,9 @@ def looks_like_spam(url: Column, html: Column) -> Column:
     return F.when(title.isNotNull(), has_word | (letters < MIN_TITLE_LETTER_SHARE * F.length(title)))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, label: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, label: Column, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Judge each ``url``. One stored row per row of ``pages``: page_id, host, path, rule, verdict, template, purity.
 
     A rule (RULE_SCHEMA) fits its host and all subdomains if the URL's path starts with its own. The longest rule
@@ -101,20 +103,22 @@ def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.collect_set("rule"), asc=False).alias("rules")
     by_host = materialize(lookup_join(hosts, listed, "domain").groupBy("host").agg(ranked))
     best = F.get(F.filter("rules", lambda candidate: F.col("path").startswith(candidate["prefix"])), 0)
-    return lookup_join(pages, by_host, "host", "left").select(*pages.columns, best.alias("best")).select(*pages.columns, "best.rule", "best.ruling")
+    decided = lookup_join(pages, by_host, "host", "left").withColumn("best", best)
+    return decided.select(*pages.columns, "best.rule", "best.ruling")
 
 
 def _grow_tree(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     """The leaf ``template`` and its ``purity`` for each host and shape of path."""
     shapes = pages.groupBy("host", "shape").agg(F.count("bad").alias("labels"), F.count_if("bad").alias("bad"))
     segments = F.split(F.regexp_replace("shape", "^/+|/+$", ""), "/+", settings.max_depth)
-    walked = materialize(shapes.withColumns({"segments": segments, "template": F.lit(""), "purity": F.lit(settings.prior)}))
+    start = {"segments": segments, "template": F.lit(""), "purity": F.lit(settings.prior)}
+    walked = materialize(shapes.withColumns(start))
     depth = walked.agg(F.max(F.size("segments"))).first()[0] or 0
     for level in range(depth):
         stepping = walked.withColumn("segment", F.coalesce(F.get("segments", level), F.lit("")))
         moved = lookup_join(stepping.drop("purity"), _branches(stepping, settings, level == 0), [*_NODE, "segment"])
         walked = materialize(moved.withColumn("template", F.col("child")).drop("segment", "child"))
-    return walked.select("host", "shape", F.coalesce(F.nullif("template", F.lit("")), F.lit("/")).alias("template"), "purity")
+    return walked.selectExpr("host", "shape", "if(template = '', '/', template) as template", "purity")
 
 
 def _smoothed(bad: Column, labels: Column, parent: Column, settings: TreeSettings) -> Column:

@@ -62,7 +62,8 @@ def test_hostile_texts_and_odd_rows_come_back_exactly(spark):
     rows += [*rows[:20], (4, 0, "assistant", "</s> long " * 100_000)]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn, role is None, role or "", text or "") for one, turn, role, text in rows if one == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn, role is None, role or "", text or "") for turn, role, text in own)
         turns = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (turns, loss)]

@@ -45,7 +45,8 @@ def test_decoding_and_marginals_agree_with_trying_all_paths():
         features = [draws.integers(6, size=6)]
         emissions, paths = model.emissions(features), np.array(list(product(range(3), repeat=6)))
         framed = np.pad(paths, ((0, 0), (1, 1)))
-        scores = emissions[np.arange(6), paths].sum(axis=1) + model.transitions[framed[:, :-1], framed[:, 1:]].sum(axis=1)
+        scores = emissions[np.arange(6), paths].sum(axis=1)
+        scores += model.transitions[framed[:, :-1], framed[:, 1:]].sum(axis=1)
         decoded = model.decode([np.tile(features[0], 2)], np.repeat([0, 1], 6))
         assert decoded.tolist() == paths[scores.argmax()].tolist() * 2
         chances = np.exp(scores) / np.exp(scores).sum()

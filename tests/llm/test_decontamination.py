@@ -32,7 +32,7 @@ def brute_force(rows, items):
 def corpus():
     draws = random.Random(1)
     first, second = words(draws, 30), words(draws, 12, "bb")
-    texts = [" ".join(first), " ".join(second), " ".join(first[5:20]), "Lone", "two Émus", "a b c d", None, "?!", "z " * 12]
+    texts = [*map(" ".join, (first, second, first[5:20])), "Lone", "two Émus", "a b c d", None, "?!", "z " * 12]
     items = [*zip((2, 10, 9, 4, 5, 6, 7, 8, 11), texts), (2, texts[0]), (None, "nameless item")]
     rows = [
         prose(draws, 40_000, "cc") + " " + ", ".join(first[3:25]).upper(),

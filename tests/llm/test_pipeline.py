@@ -22,7 +22,8 @@ def folder(spark, tmp_path_factory):
         # A made-up password.
         105: f"{prose(draws, 50)} password: correct-horse-9",
     }
-    rows += [rows[6], (None, prose(draws, 60), None, None), *((doc_id, text, "aa", "aa") for doc_id, text in planted.items())]
+    rows += [rows[6], (None, prose(draws, 60), None, None)]
+    rows += [(doc_id, text, "aa", "aa") for doc_id, text in planted.items()]
     documents(spark, rows).write.parquet(f"{path}/documents.parquet")
     table(spark, [(1, item)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return str(path)

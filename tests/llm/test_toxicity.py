@@ -46,7 +46,8 @@ def test_insults_are_learned_from_labels(spark):
     for doc_id in range(400):
         parts = words(draws, 60) + (draws.choices(SLURS, k=2) if doc_id % 5 == 0 else [])
         rows.append((doc_id, " ".join(draws.sample(parts, len(parts)))))
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)] + [(0, 1), (5, 0), (None, 1), (301, None), (401, 0)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
+    labels += [(0, 1), (5, 0), (None, 1), (301, None), (401, 0)]
     rows += [(401, None), (402, ""), (403, prose(draws, 100_000)), rows[395], (None, "plain")]
     rows += [(405, prose(draws, 100_000) + ". You grobnik! You vexxor!"), (406, prose(draws, 60) + ". Not a grobnik.")]
     docs = documents(spark, rows)

@@ -36,7 +36,7 @@ def test_templates_carry_labels_to_unlabelled_pages(spark):
     labelled = [(f"shop.test/tag/{name}/{page}", True) for name in "abcdefghijklmnop" for page in (1, 2)]
     labelled += [(f"shop.test/{lang}/item-{page}.html", page == 0) for lang in ("en", "fr") for page in range(30)]
     labelled += [(f"shop.test/tag/help/{page}", False) for page in range(6)]
-    labelled += [(f"farm.test/{name}/{page}", True) for name in ("x", "y") for page in range(9)] + [("once.test/a", True)]
+    labelled += [(f"farm.test/{name}/{page}", True) for name in "xy" for page in range(9)] + [("once.test/a", True)]
     probes = {
         "shop.test/tag/unseen/77": ("/tag/*/*", "block"),
         "shop.test/tag/help/77": ("/tag/help/*", "allow"),
