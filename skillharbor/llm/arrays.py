@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from skillharbor.functions.hashing import GOLDEN, scramble
+
 Item = TypeVar("Item")
 
 # Texts are worked on in runs of about this many bytes, whose arrays stay in the processor's cache.
@@ -17,16 +19,18 @@ CONVERTED_ROWS = 512
 LANE_BYTES = 8
 LANE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(LANE_BYTES + 1)], np.uint64)
 LONG_SPAN_BYTES = 32
-# The increment and the two multipliers of SplitMix64.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+
+
+def _values(column: pa.Array) -> list:
+    is_integer_lists = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
+    return list(column.to_numpy(zero_copy_only=False)) if is_integer_lists else column.to_pylist()
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, converted a few at a time."""
+    """The rows of Arrow batches, converted a few at a time. Lists of integers become NumPy arrays."""
     for batch in batches:
         for start in range(0, len(batch), CONVERTED_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, CONVERTED_ROWS).columns))
+            yield from zip(*map(_values, batch.slice(start, CONVERTED_ROWS).columns))
 
 
 def strings(column: pa.Array) -> Iterator[str]:
@@ -48,13 +52,6 @@ def chunked(items: Iterable[Item], size_of: Callable[[Item], int], limit: int =
         yield chunk
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of unsigned 64-bit integers in which every input bit affects every output bit."""
-    values = (values ^ (values >> np.uint64(30))) * MIXERS[0]
-    values = (values ^ (values >> np.uint64(27))) * MIXERS[1]
-    return values ^ (values >> np.uint64(31))
-
-
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the exclusive ends of the maximal runs of True."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

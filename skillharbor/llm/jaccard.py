@@ -8,49 +8,27 @@ that they find instead of pairs, so a crowd of copies costs no more than its siz
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.llm.components import connected_components, with_roots
 from skillharbor.llm.frames import DOCUMENT_KEY, document_key, map_groups, map_rows, unused_names, workspace
 from skillharbor.llm.rtree import similarity_classes
-from skillharbor.llm.shingles import commonness, rarest, shingle_sets
-from skillharbor.operators.skew import lookup_join, spread
+from skillharbor.llm.shingles import shingle_sets
+from skillharbor.operators.skew import HOT_KEY_ROWS, MAX_HOT_KEYS, lookup_join, salt_both, spread
 from skillharbor.runtime import Scratch, materialize
 
 TILE_SHINGLES = 2**18
 # A set weighs at least this many shingles, which bounds the number of sets in a tile.
 MIN_SET_LOAD = 256
 MIN_TILE_SETS = 16
-# The share of a set by which its prefix is lengthened, to tell real sharing from a chance phrase.
-EXTRA_PREFIX = Fraction(1, 25)
-
-
-@dataclass(frozen=True)
-class _Prefixes:
-    """How sets are made and ordered, and how many of their first shingles similar sets must share."""
-
-    width: int
-    threshold: Fraction
-    grades: np.ndarray
-
-    def basic(self, shingles: np.ndarray) -> np.ndarray:
-        """Similar sets have a shingle in both of their basic prefixes."""
-        return rarest(shingles, self.grades, len(shingles) - math.ceil(self.threshold * len(shingles)) + 1)
-
-    def extended(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """A longer prefix, and the least that it has in common with the longer prefix of any similar set."""
-        size = len(shingles)
-        least_overlap = math.ceil(self.threshold * size)
-        prefix = rarest(shingles, self.grades, size - least_overlap + math.ceil(EXTRA_PREFIX * size))
-        return prefix, math.ceil(EXTRA_PREFIX * least_overlap)
+# The first sieve looks at this many times the share of shingles that similar sets may keep to themselves.
+SIEVE_MARGIN = Fraction(4, 3)
 
 
 def jaccard_components(
@@ -67,12 +45,12 @@ def jaccard_components(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    least = Fraction(threshold).limit_denominator()
     texts = docs.select("doc_id", *document_key(), F.col("text").cast("binary").alias("bytes"))
     with workspace(docs.sparkSession) as scratch:
-        prefixes = _Prefixes(width, Fraction(threshold).limit_denominator(), commonness(spread(texts), width))
-        rows, sociable = _distinct_sets(spread(texts), prefixes)
-        sets = materialize(_load_sets(texts, sociable, prefixes))
-        components = _link(materialize(_blocks(sets, tile_shingles)), sets, prefixes.threshold, tile_shingles)
+        rows, sociable = _distinct_sets(spread(texts), width, least)
+        sets = materialize(_load_sets(texts, sociable, width))
+        components = _link(materialize(_blocks(_leaders(sets, least), tile_shingles)), sets, least, tile_shingles)
         rooted = materialize(with_roots(rows, components))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
         return scratch.keep(lookup_join(rooted, names, "root").drop("node").withColumnRenamed("root", "component"))
@@ -94,42 +72,73 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return kept.drop(*key)
 
 
-def _distinct_sets(texts: DataFrame, prefixes: _Prefixes) -> tuple[DataFrame, DataFrame]:
-    """Give each row the ``node`` of its set, and list the nodes that share enough to have a partner at all.
+def _spare(threshold: Fraction) -> Column:
+    """The most of its ``n_shingles`` that a set can keep from a similar one."""
+    return F.expr(f"n_shingles * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
+
+
+def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Give each row the ``node`` of its set, and list the nodes that may share enough to have a partner at all.
 
-    Shingles are only counted, never joined back: one that a single set holds names that set itself.
+    The shingles in one range of hashes are counted over all sets. For most sets, those that no other holds are
+    already too many. Nothing is joined back: a shingle that a single set holds names that set itself.
     """
+    last_sieved = np.uint64(int(min(SIEVE_MARGIN * (1 - threshold), 1) * (2**64 - 1)))
 
     def describe_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *ids, shingles in shingle_sets(rows, prefixes.width):
-            prefix, shared = prefixes.extended(shingles)
-            yield *ids, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), len(prefix) - shared, prefix
+        for *ids, shingles in shingle_sets(rows, width):
+            sieved = shingles[: shingles.searchsorted(last_sieved)].view(np.int64)
+            yield *ids, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), sieved
 
-    schema = "doc_id long, doc long, version int, n_shingles long, digest binary, spare int, prefix array<long>"
+    schema = "doc_id long, doc long, version int, n_shingles long, digest binary, sieved array<long>"
     with Scratch() as scratch:
         described = map_rows(texts, describe_sets, schema)
         described = materialize(described.withColumn("row", F.monotonically_increasing_id()))
-        copies = described.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*"))
-        copies = materialize(copies.where(F.col("count(1)") > 1).select("digest", "node"))
-        rows = lookup_join(described, copies, "digest", "left").withColumn("node", F.coalesce("node", "row"))
+        equal = described.where("n_shingles > 0").groupBy("digest")
+        copies = equal.agg(F.min("row").alias("node"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+        rows = lookup_join(described, materialize(copies), "digest", "left")
+        rows = rows.withColumn("node", F.coalesce("node", "row"))
         distinct = rows.where("node = row and n_shingles > 0")
-        holders = distinct.select("node", F.explode("prefix").alias("shingle")).groupBy("shingle")
-        lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-        unshared = lone.groupBy("node").agg(F.count("*").alias("unshared"))
-        sociable = distinct.join(unshared, "node", "left").where("coalesce(unshared, 0) <= spare")
+        lone = _holders(distinct.select("node", F.explode("sieved").alias("shingle"))).where("sets = 1")
+        unshared = lone.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("unshared"))
+        sociable = distinct.join(unshared, "node", "left").where(F.zeroifnull("unshared") <= _spare(threshold))
         return (
             scratch.keep(rows.select("doc_id", *DOCUMENT_KEY, "n_shingles", "node")),
             scratch.keep(sociable.select(*DOCUMENT_KEY, "node")),
         )
 
 
-def _load_sets(texts: DataFrame, nodes: DataFrame, prefixes: _Prefixes) -> DataFrame:
+def _holders(postings: DataFrame) -> DataFrame:
+    """For each shingle, the number of ``sets`` that hold it and the first of them, its ``leader``."""
+    return postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("leader"))
+
+
+def _load_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def load_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, shingles in shingle_sets(rows, prefixes.width):
-            yield node, max(len(shingles), MIN_SET_LOAD), prefixes.basic(shingles), shingles.tobytes()
+        for node, shingles in shingle_sets(rows, width):
+            yield node, len(shingles), shingles.view(np.int64)
 
     chosen = lookup_join(texts.drop("doc_id"), nodes, DOCUMENT_KEY).select("node", "bytes").dropDuplicates(["node"])
-    return map_rows(chosen, load_sets, "node long, load long, prefix array<long>, shingles binary")
+    return map_rows(chosen, load_sets, "node long, n_shingles long, shingles array<long>")
+
+
+def _leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each node with the leaders of its prefix: its spare number of shingles and one more, the rarest first.
+
+    Similar sets have a shingle in both of their prefixes, and so a leader in common. Common passages come last.
+    """
+    postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    with Scratch() as scratch:
+        shared = materialize(_holders(postings).where("sets > 1"))
+        hot = shared.where(F.col("sets") > HOT_KEY_ROWS).orderBy(F.desc("sets"), "shingle").limit(MAX_HOT_KEYS)
+        slices = hot.select("shingle", F.ceil(F.col("sets") / HOT_KEY_ROWS).alias("_slices"))
+        postings, shared = salt_both(postings, shared, materialize(slices), "salt")
+        runs = postings.join(shared, ["shingle", "salt"]).groupBy("node", "n_shingles", "sets", "leader").count()
+        from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("leader")))
+        placed = runs.withColumn("rarer", F.col("n_shingles") - from_here_on)
+        prefixes = placed.where(F.col("rarer") <= _spare(threshold))
+        load = F.greatest("n_shingles", F.lit(MIN_SET_LOAD)).alias("load")
+        return scratch.keep(prefixes.select("node", load, "leader").distinct())
 
 
 def _tile_count(member: Column, tile_shingles: int) -> Column:
@@ -138,16 +147,14 @@ def _tile_count(member: Column, tile_shingles: int) -> Column:
     return F.least(F.ceil(load / tile_shingles), F.ceil(F.count_if(member) / MIN_TILE_SETS))
 
 
-def _blocks(sets: DataFrame, tile_shingles: int) -> DataFrame:
+def _blocks(followers: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of each ``block``, and its number of ``tiles``.
 
-    All holders of a prefix shingle join the block of the first of them. Near copies share hundreds of
-    shingles but mostly the same first holder, so a set ends up in only a few blocks.
+    A leader's followers join the block of the first set that it follows itself. A near copy may have
+    dozens of leaders, yet nearly all of them lead to the same block.
     """
-    postings = sets.select("node", "load", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("sets"))
-    shared = materialize(holders.where("sets > 1").drop("sets"))
-    members = materialize(lookup_join(postings, shared, "shingle").drop("shingle").distinct())
+    blocks = followers.groupBy("node").agg(F.min("leader").alias("block")).withColumnRenamed("node", "leader")
+    members = materialize(lookup_join(followers, blocks, "leader").drop("leader").distinct())
     tiles = members.groupBy("block").agg(_tile_count(F.lit(True), tile_shingles).alias("tiles"))
     return lookup_join(members, tiles, "block")
 
@@ -190,8 +197,8 @@ def _search(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
     def search_tree(_: tuple, members: list[tuple]) -> Iterator[tuple]:
         known = np.array([root for root, _ in members])
-        found = similarity_classes([np.frombuffer(shingles, np.uint64) for _, shingles in members], threshold, known)
+        found = similarity_classes([shingles.view(np.uint64) for _, shingles in members], threshold, known)
         yield from {link for link in zip(known.tolist(), found.tolist()) if link[0] != link[1]}
 
     loaded = cells.join(sets.select("node", "shingles").hint("merge"), "node")
-    return map_groups(loaded.select("block", "cell", "root", "shingles"), ["block", "cell"], search_tree, "a long, b long")
+    return map_groups(loaded.drop("node"), ["block", "cell"], search_tree, "a long, b long")

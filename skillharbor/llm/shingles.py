@@ -1,22 +1,14 @@
-"""Sets of word shingles, and a corpus-wide order that puts common shingles last."""
+"""Sets of word shingles, worked out inside tasks for many texts at a time."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
 
-from skillharbor.llm.arrays import GOLDEN, chunked, scramble, span_hashes, true_runs
-from skillharbor.llm.frames import map_rows
-from skillharbor.runtime import collect_bounded
-
-SKETCH_BITS = 20
-SKETCH_SLABS = 256
-# A counter below this marks no shingle as common, however small the corpus is.
-MIN_COMMON_COUNT = 8
+from skillharbor.functions.hashing import GOLDEN, scramble
+from skillharbor.llm.arrays import chunked, span_hashes, true_runs
 
 
 def shingle_sets(rows: Iterable[tuple], width: int) -> Iterator[tuple]:
@@ -44,41 +36,3 @@ def shingle_sets(rows: Iterable[tuple], width: int) -> Iterator[tuple]:
                 whole = [xxhash.xxh3_64_intdigest(words[first:stop].tobytes())] if stop > first else []
                 own = np.array(whole, np.uint64)
             yield *row[:-1], own
-
-
-def _counters(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SKETCH_BITS)).view(np.int64)
-
-
-def commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """Count the shingles of all ``bytes`` in a sketch of fixed size, and grade each counter.
-
-    Grade 0 is an ordinary load, and each further grade doubles it.
-    """
-
-    def count_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counts = np.zeros(2**SKETCH_BITS, np.uint32)
-        for (shingles,) in shingle_sets(rows, width):
-            counts[_counters(shingles)] += 1
-        for slab, values in enumerate(counts.reshape(SKETCH_SLABS, -1)):
-            if values.any():
-                yield slab, values.astype(np.min_scalar_type(values.max())).tobytes()
-
-    def add_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
-        size = 2**SKETCH_BITS // SKETCH_SLABS
-        totals = defaultdict(lambda: np.zeros(size, np.int64))
-        for slab, values in rows:
-            totals[slab] += np.frombuffer(values, f"u{len(values) // size}")
-        yield from ((slab, values.tobytes()) for slab, values in totals.items())
-
-    schema = "slab int, counts binary"
-    partial = map_rows(texts.select("bytes"), count_shingles, schema).repartition("slab")
-    counts = np.zeros(2**SKETCH_BITS, np.int64)
-    for slab, values in collect_bounded(map_rows(partial, add_counts, schema), "slabs", SKETCH_SLABS):
-        counts.reshape(SKETCH_SLABS, -1)[slab] = np.frombuffer(values, np.int64)
-    return np.log2(np.maximum(counts / max(counts.mean(), MIN_COMMON_COUNT), 1)).astype(np.uint8)
-
-
-def rarest(shingles: np.ndarray, grades: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` of sorted shingles by grade and then hash, as signed integers."""
-    return shingles[np.argsort(grades[_counters(shingles)], kind="stable")[:count]].view(np.int64)
