@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import comb
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
+from skillharbor.advice.overlap import OverlapJoin
 from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, by_choice, per_choice
 from skillharbor.advice.reach import share, skill_gains
 from skillharbor.advice.salaries import single_skill_salaries, with_salary
@@ -19,7 +20,7 @@ from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
 from skillharbor.models.evaluation import SalaryModel
-from skillharbor.runtime import collect_bounded, materialize
+from skillharbor.runtime import collect_bounded, concurrently, materialize
 
 BUNDLE_SIZE = 3
 BUNDLES = 100
@@ -121,16 +122,18 @@ def _ranked_by_value(options: DataFrame, tie_breaker: str) -> DataFrame:
     return valued.withColumn("value_potential", F.expr("salary * reach")).withColumn("rank", F.row_number().over(order))
 
 
-def _fitting_with_bundles(index: MarketIndex, choices: DataFrame, options: DataFrame, size: int) -> DataFrame:
-    """Add to ``options``, the choices with one ``bundle`` each, the number of offers ``fitting`` both together.
+def _gaps(index: MarketIndex, choices: DataFrame, size: int) -> DataFrame:
+    """Each choice's ``offers`` within ``size`` more skills, by how many it is ``short`` and which it lacks.
 
-    A choice meets a kind only once. Its kinds within a bundle's reach are summed by what they lack, and such
-    a gap is then tried against the bundles that could close it, at the first skill that they share.
+    A choice meets a kind only once here, however many bundles it has.
     """
-    overlap = index.overlap
     lacking = F.expr("if(short > 0, array_except(offer_ids, skill_ids), array()) as lacking_ids")
     near = index.near_offers(choices, slack=size).groupBy("choice", F.expr("greatest(short, 0) as short"), lacking)
-    gaps = materialize(overlap.with_bits(near.agg(F.sum("weight").alias("offers")), "lacking"))
+    return materialize(index.overlap.with_bits(near.agg(F.sum("weight").alias("offers")), "lacking"))
+
+
+def _with_fitting(options: DataFrame, gaps: DataFrame, overlap: OverlapJoin) -> DataFrame:
+    """Add the offers ``fitting`` each choice with its ``bundle``. A gap meets a bundle at their first shared skill."""
     placed = options.select("choice", "bundle", F.posexplode("bundle").alias("place", "key"))
     placed = placed.withColumns({"bundle_ids": F.col("bundle"), "earlier_ids": F.slice("bundle", 1, "place")})
     probes = overlap.with_bits(overlap.with_bits(placed, "bundle"), "earlier").drop("bundle_ids", "earlier_ids")
@@ -147,8 +150,10 @@ def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel,
     """Score each candidate's skills plus each of their bundles, with the exact reach."""
 
     def answer(choices: DataFrame) -> DataFrame:
-        options = draw.with_bundles(choices).withColumn("bundle", F.explode("bundles")).drop("bundles")
-        reached = by_choice(_fitting_with_bundles(index, choices, options, draw.size))
+        steps = partial(draw.with_bundles, choices), partial(_gaps, index, choices, draw.size)
+        drawn, gaps = concurrently(choices.sparkSession, *steps)
+        options = drawn.withColumn("bundle", F.explode("bundles")).drop("bundles")
+        reached = by_choice(_with_fitting(options, gaps, index.overlap))
         priced = with_salary(reached, model, index.vocabulary, F.concat("skill_ids", "bundle"))
         return _ranked_by_value(priced, "bundle")
 

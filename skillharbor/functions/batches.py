@@ -36,12 +36,17 @@ class IdLists:
         offsets = np.append(0, np.bincount(self.ids, minlength=self.width).cumsum())
         return IdLists(pa.ListArray.from_arrays(offsets, rows), len(self.lengths))
 
+    def flattened(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given rows in one new array, and how many each row has."""
+        lengths = self.lengths[rows]
+        places = np.repeat(self.ends[rows] - np.cumsum(lengths), lengths)
+        places += np.arange(len(places))
+        return self.ids[places], lengths
+
     def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given rows in one array, and each id's position in ``rows``."""
-        lengths = self.lengths[rows]
-        positions = np.repeat(np.arange(len(rows)), lengths)
-        shifts = self.ends[rows] - np.cumsum(lengths)
-        return self.ids[shifts[positions] + np.arange(len(positions))], positions
+        ids, lengths = self.flattened(rows)
+        return ids, np.repeat(np.arange(len(rows)), lengths)
 
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, vocabulary: Vocabulary) -> np.ndarray:

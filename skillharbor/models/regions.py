@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ REGION_ROWS = 50_000
 PREFERRED_REGIONS = 500_000
 MAX_REGION_ROWS = 2_000_000
 REGIONS_PER_TASK = 4
+# Uneven work is cut into about so many tasks per core.
+WAVES = 4
 # Trees are grown side by side as long as trees times rows times questions stay below this.
 CELLS_AT_ONCE = 6_000_000
 
@@ -59,17 +62,17 @@ def place(rows: DataFrame, trunk: np.ndarray, width: int, wanted: np.ndarray | N
 def by_region(placed: DataFrame, regions: int, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to each region's number and rows, with the regions dealt evenly to tasks."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
-    tasks = min(regions, max(REGIONS_PER_TASK * cores, regions // REGIONS_PER_TASK))
+    tasks = min(regions, max(2 * WAVES * cores, regions // REGIONS_PER_TASK))
     grouped = placed.repartitionById(tasks, "region").groupBy("region")
     return grouped.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
 
 
-def _groves(forests: Sequence[Fit], most: int | None) -> list[tuple[int, Fit]]:
-    """Each forest's number with each of at ``most`` so many runs of its trees, or else with each single tree."""
+def _groves(forests: Sequence[Fit], most: int) -> list[tuple[int, Fit]]:
+    """The forests cut into runs of at ``most`` so many trees, each with its forest's number."""
     return [
         (number, replace(forest, settings=replace(forest.settings, trees=len(trees)), first_tree=int(trees[0])))
         for number, forest in enumerate(forests)
-        for trees in np.array_split(forest.trees, min(most or forest.settings.trees, forest.settings.trees))
+        for trees in np.array_split(forest.trees, ceil(forest.settings.trees / most))
     ]
 
 
@@ -89,7 +92,8 @@ def grow_regions(
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     trees = sum(forest.settings.trees for forest in forests)
     region_rows = min(max(region_rows, count * trees // PREFERRED_REGIONS), MAX_REGION_ROWS)
-    numbers, fits = zip(*_groves(forests, None if count > region_rows else cores if len(forests) < cores else 1))
+    trees_per_copy = 1 if count > region_rows else ceil(trees / cores / min(len(forests), WAVES))
+    numbers, fits = zip(*_groves(forests, trees_per_copy))
     trunk = grow_trunks(
         rows,
         roots_of(fits, count),

@@ -127,41 +127,54 @@ def grow(
 ) -> Nodes:
     """Grow one tree per key, side by side. ``row_sums`` holds weight and total for each tree and row.
 
-    Most answers are no, so only the rows that answer yes are summed again; the sums of a "no" child
-    are what is left of its parent's.
+    Of two children, only the one with fewer rows is summed again; the other's sums are what is left of its parent's.
     """
     node, rows = np.nonzero(row_sums[0])
     entries, row_sums, sums = node * len(answers) + rows, row_sums.reshape(2, -1), row_sums.sum(axis=2)
 
-    def add_up(chosen: np.ndarray | slice, owner: np.ndarray, owners: int) -> np.ndarray:
-        ids, positions = yes.entries(rows[chosen])
-        cells, parts = (owner * yes.width)[positions] + ids, row_sums.take(entries[chosen], axis=1)
-        counted = [np.bincount(cells, part[positions], owners * yes.width) for part in parts]
-        return np.array(counted, float).reshape(2, owners, yes.width)
+    def add_up(into: np.ndarray, slots: np.ndarray) -> None:
+        """Add each row's sums to the slot of its node, for the nodes that have one."""
+        chosen = np.flatnonzero((slots >= 0)[node])
+        cells, lengths = yes.flattened(rows[chosen])
+        cells += np.repeat(slots[node[chosen]] * yes.width, lengths)
+        for totals, part in zip(into, row_sums, strict=True):
+            np.add.at(totals.ravel(), cells, np.repeat(part[entries[chosen]], lengths))
 
     roots = growing = np.arange(len(keys))
-    yes_sums, levels, first = add_up(slice(None), node, len(keys)), [], 0
+    yes_sums, levels, first = np.zeros((2, len(keys), yes.width)), [], 0
+    add_up(yes_sums, roots)
     while len(roots):
         questions, gains = np.zeros(len(roots), np.intp), np.zeros(len(roots))
         if len(levels) < depth:
             questions[growing], gains[growing] = splitter.choose(keys[growing], sums[:, growing], yes_sums)
-        chosen, pair = np.flatnonzero(gains[growing]), np.cumsum(gains > 0) - 1
-        split, first = growing[chosen], first + len(roots)
-        children, values = np.where(gains > 0, first + 2 * pair, 0), sums[1] / np.maximum(sums[0], 1)
+        splitting = np.flatnonzero(gains[growing])
+        split, first, no_child = growing[splitting], first + len(roots), np.full(len(roots), -1)
+        no_child[split] = np.arange(0, 2 * len(split), 2)
+        children, values = (first + no_child) * (no_child >= 0), sums[1] / np.maximum(sums[0], 1)
         levels.append((roots, np.full(len(roots), len(levels)), questions, children, values, gains))
 
-        yes_children = yes_sums[:, chosen, questions[split]]
+        yes_children = yes_sums[:, splitting, questions[split]]
         sums = np.repeat(sums[:, split] - yes_children, 2, axis=1)
         sums[:, 1::2], roots, keys = yes_children, np.repeat(roots[split], 2), child_keys(keys[split])
-        can_grow = (sums[0] >= splitter.settings.least_split) & (len(levels) < depth)
-        growing = np.flatnonzero(can_grow)
-        if len(growing):
-            going_on = np.flatnonzero((gains > 0)[node])
+        if len(levels) >= depth or not len(split):
+            growing = growing[:0]
+            continue
+        node = no_child[node]
+        if len(split) < len(no_child):
+            going_on = np.flatnonzero(node >= 0)
             rows, node, entries = rows[going_on], node[going_on], entries[going_on]
-            said_yes = answers.ravel()[rows * yes.width + questions[node]]
-            node, agreeing = (2 * pair)[node] + said_yes, np.flatnonzero(said_yes)
-            counted = add_up(agreeing, node[agreeing] // 2, len(split)).take(growing // 2, axis=1)
-            said_no = np.flatnonzero(growing % 2 == 0)
-            counted[:, said_no] = yes_sums.take(chosen[growing[said_no] // 2], axis=1) - counted.take(said_no, axis=1)
-        yes_sums = counted if len(growing) else yes_sums[:, :0]
+        node += answers.ravel()[rows * yes.width + np.repeat(questions[split], 2)[node]]
+
+        sizes = np.bincount(node, minlength=len(roots))
+        can_grow = (sums[0] >= splitter.settings.least_split) & (sizes > 1)
+        smaller = no_child[split] + (sizes[1::2] <= sizes[::2])
+        direct, derived = smaller[can_grow[smaller]], np.flatnonzero(can_grow[smaller ^ 1])
+        summed = np.concatenate([direct, smaller[can_grow[smaller ^ 1] & ~can_grow[smaller]]])
+        growing, slots = np.concatenate([smaller[derived] ^ 1, direct]), np.full(len(roots), -1)
+        slots[summed] = len(derived) + np.arange(len(summed))
+        parents, yes_sums = yes_sums, np.zeros((2, len(derived) + len(summed), yes.width))
+        add_up(yes_sums, slots)
+        for parent, own in zip(parents, yes_sums, strict=True):
+            np.subtract(parent[splitting[derived]], own[slots[smaller[derived]]], out=own[: len(derived)])
+        yes_sums = yes_sums[:, : len(growing)]
     return Nodes(*map(np.concatenate, zip(*levels, strict=True)))
