@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -29,6 +30,8 @@ MIN_SET_LOAD = 256
 MIN_TILE_SETS = 16
 # The first sieve looks at this many times the share of shingles that similar sets may keep to themselves.
 SIEVE_MARGIN = Fraction(4, 3)
+# Its shingles are counted in so many parts, of which only one is on disk as a shuffle at any time.
+SIEVE_PARTS = 2
 
 
 def jaccard_components(
@@ -99,8 +102,10 @@ def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
         rows = lookup_join(described, materialize(copies), "digest", "left")
         rows = rows.withColumn("node", F.coalesce("node", "row"))
         distinct = rows.where("node = row and n_shingles > 0")
-        lone = _holders(distinct.select("node", F.explode("sieved").alias("shingle"))).where("sets = 1")
-        unshared = lone.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("unshared"))
+        postings = distinct.select("node", F.explode("sieved").alias("shingle"))
+        parts = (_holders(postings.where(f"pmod(shingle, {SIEVE_PARTS}) = {part}")) for part in range(SIEVE_PARTS))
+        lone = [materialize(part.where("sets = 1").groupBy(F.col("leader").alias("node")).count()) for part in parts]
+        unshared = reduce(DataFrame.union, lone).groupBy("node").agg(F.sum("count").alias("unshared"))
         sociable = distinct.join(unshared, "node", "left").where(F.zeroifnull("unshared") <= _spare(threshold))
         return (
             scratch.keep(rows.select("doc_id", *DOCUMENT_KEY, "n_shingles", "node")),
@@ -200,5 +205,5 @@ def _search(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         found = similarity_classes([shingles.view(np.uint64) for _, shingles in members], threshold, known)
         yield from {link for link in zip(known.tolist(), found.tolist()) if link[0] != link[1]}
 
-    loaded = cells.join(sets.select("node", "shingles").hint("merge"), "node")
-    return map_groups(loaded.drop("node"), ["block", "cell"], search_tree, "a long, b long")
+    loaded = lookup_join(sets, materialize(cells), "node").select("block", "cell", "root", "shingles")
+    return map_groups(loaded, ["block", "cell"], search_tree, "a long, b long")
