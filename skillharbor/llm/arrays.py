@@ -22,12 +22,12 @@ LONG_SPAN_BYTES = 32
 
 
 def _values(column: pa.Array) -> list:
-    is_integer_lists = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
-    return list(column.to_numpy(zero_copy_only=False)) if is_integer_lists else column.to_pylist()
+    is_number_lists = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+    return list(column.to_numpy(zero_copy_only=False)) if is_number_lists else column.to_pylist()
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, converted a few at a time. Lists of integers become NumPy arrays."""
+    """The rows of Arrow batches, converted a few at a time. Lists of numbers become NumPy arrays."""
     for batch in batches:
         for start in range(0, len(batch), CONVERTED_ROWS):
             yield from zip(*map(_values, batch.slice(start, CONVERTED_ROWS).columns))

@@ -20,12 +20,12 @@ from skillharbor.llm.arrays import chunked
 from skillharbor.llm.components import connected_components, with_roots
 from skillharbor.llm.frames import map_groups, map_rows, workspace
 from skillharbor.llm.graph import build_graph, lowest_linked, range_search
-from skillharbor.llm.shards import HOME, VISITOR, as_matrix, make_shards
-from skillharbor.operators.skew import lookup_join, spread
+from skillharbor.llm.shards import HOME, VISITOR, make_shards, unit_rows
+from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import materialize
 
 MAX_ATTEMPTS = 4
-AUDITED_BYTES = 2**20
+AUDITED_COMPONENTS = 2**17
 
 
 @dataclass(frozen=True)
@@ -77,22 +77,19 @@ def embedding_components(
 
 
 def _distinct_points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``node`` and ``copies``, and one unit vector for each node that may have links."""
-
-    def normalize(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for vec_id, cell, values in rows:
-            vector = np.array(values or [0.0], np.float64)
-            largest = np.abs(vector).max()
-            if cell is None or not 0 < largest < np.inf:
-                yield vec_id, None, None
-            else:
-                vector = np.ldexp(vector, -math.frexp(largest)[1])
-                yield vec_id, cell, (vector / math.sqrt(vector @ vector)).tobytes()
-
-    cell = F.when(F.isnotnull("label"), F.xxhash64("label", F.size("embedding")))
-    given = spread(embeddings.select(F.col("vec_id").cast("bigint"), cell, F.col("embedding").cast("array<double>")))
-    units = map_rows(given, normalize, "vec_id long, cell long, vector binary")
-    units = materialize(units.withColumns({"row": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("vector"))}))
+    """Each row's ``node`` and ``copies``, and the vector of each node that may have links."""
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+    units = materialize(
+        embeddings.select(
+            F.col("vec_id").cast("bigint"),
+            F.when(F.isnotnull("label") & is_usable, F.xxhash64("label", F.size(vector))).alias("cell"),
+            F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)).alias("digest"),
+            vector.alias("vector"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
     equal = units.dropna(subset="cell").groupBy("cell", "digest")
     equal = equal.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     rows = lookup_join(units, materialize(equal.where("copies > 1")), ["cell", "digest"], "left")
@@ -106,7 +103,7 @@ def _adjacency(shards: DataFrame, threshold: float, settings: GraphSettings) ->
 
     def build_shard(_: tuple, members: list[tuple]) -> Iterator[tuple]:
         nodes, packed = zip(*sorted(members))
-        graph = build_graph(as_matrix(packed).astype(np.float32), settings.degree, settings.beam, threshold)
+        graph = build_graph(unit_rows(packed).astype(np.float32), settings.degree, settings.beam, threshold)
         yield from zip(nodes, np.array(nodes)[graph])
 
     members = shards.where(F.col("role") < VISITOR).select("cell", "node", "vector")
@@ -119,13 +116,13 @@ def _search(shards: DataFrame, adjacency: DataFrame, threshold: float, settings:
 
     def search_shard(_: tuple, rows: list[tuple]) -> Iterator[tuple]:
         nodes, copies, roles, asks, packed, neighbours = zip(*sorted(rows))
-        nodes, copies, roles, asks, vectors = *map(np.array, (nodes, copies, roles, asks)), as_matrix(packed)
+        nodes, copies, roles, asks, vectors = *map(np.array, (nodes, copies, roles, asks)), unit_rows(packed)
         if not asks.any() or HOME not in roles:
             return
         members = np.flatnonzero(roles < VISITOR)
         index, edges = dict(zip(nodes[members].tolist(), range(len(members)))), np.zeros([len(members)] * 2, bool)
         for row, member in zip(edges, members):
-            row[[index[node] for node in neighbours[member] if node in index]] = True
+            row[[index[node] for node in neighbours[member].tolist() if node in index]] = True
         own = np.array([index.get(node, -1) for node in nodes[asks].tolist()])
         linked = range_search(vectors[members], edges, vectors[asks], own, settings.beam, threshold)
         linked &= (roles[members] == HOME) & (nodes[asks, None] != nodes[members])
@@ -151,16 +148,16 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, audit_size: i
     sample = materialize(points.orderBy(F.xxhash64("cell", "vector")).limit(audit_size))
     audited = defaultdict(list)
     for row in sample.collect():
-        audited[row.cell].append((row.node, row.vector))
+        audited[row.cell].append((row.node, np.array(row.vector)))
 
     def count_true_links(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in chunked((row for row in rows if row[0] in audited), lambda row: len(row[-1]), AUDITED_BYTES):
+        for chunk in chunked((row for row in rows if row[0] in audited), lambda row: len(row[-1]), AUDITED_COMPONENTS):
             cells = defaultdict(list)
             for cell, *point in chunk:
                 cells[cell].append(point)
             for cell, block in cells.items():
                 (nodes, copies, packed), (askers, queries) = zip(*block), zip(*audited[cell])
-                linked = (as_matrix(queries) @ as_matrix(packed).T >= threshold) & np.not_equal.outer(askers, nodes)
+                linked = (unit_rows(queries) @ unit_rows(packed).T >= threshold) & np.not_equal.outer(askers, nodes)
                 yield (int((linked @ np.array(copies)).sum()),)
 
     true_links = map_rows(points, count_true_links, "links long").agg(F.sum("links")).first()[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skillharbor.functions.hashing import scramble, subkeys, uniform
 from skillharbor.llm.frames import map_groups
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import materialize
+from skillharbor.runtime import Scratch, materialize
 
 # A vector is at home in one cell, also a member of a few others, and a mere visitor of those that it must search.
 HOME, MEMBER, VISITOR = range(3)
@@ -24,8 +24,11 @@ ROUTED_ROWS = 1024
 TIE_NOISE = 1e-12
 
 
-def as_matrix(vectors: tuple[bytes, ...]) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1)
+def unit_rows(vectors: Sequence[np.ndarray]) -> np.ndarray:
+    """Finite, non-zero vectors scaled to length 1 in double precision. They travel in the precision they came in."""
+    matrix = np.array(vectors, np.float64)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def make_shards(points: DataFrame, shard_size: int, radius: float, spread: float) -> DataFrame:
@@ -36,14 +39,15 @@ def make_shards(points: DataFrame, shard_size: int, radius: float, spread: float
     about SAMPLE_PER_BRANCH members each.
     """
     placed, finished = points.withColumn("role", F.lit(HOME)), []
-    while True:
-        members = F.count_if(F.col("role") < VISITOR).alias("members")
-        sizes = placed.groupBy("cell").agg(members, F.count("*").alias("rows"))
-        oversized = materialize(sizes.where(F.col("members") > shard_size))
-        if oversized.isEmpty():
-            return materialize(reduce(DataFrame.unionByName, finished, placed)) if finished else placed
-        finished.append(lookup_join(placed, oversized, "cell", "left_anti"))
-        placed = materialize(_split(lookup_join(placed, oversized, "cell"), shard_size, radius, spread))
+    members = F.count_if(F.col("role") < VISITOR).alias("members")
+    with Scratch() as scratch:
+        while True:
+            sizes = placed.groupBy("cell").agg(members, F.count("*").alias("rows"))
+            oversized = materialize(sizes.where(F.col("members") > shard_size))
+            if oversized.isEmpty():
+                return scratch.keep(reduce(DataFrame.unionByName, finished, placed))
+            finished.append(lookup_join(placed, oversized, "cell", "left_anti"))
+            placed = materialize(_split(lookup_join(placed, oversized, "cell"), shard_size, radius, spread))
 
 
 def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -55,20 +59,21 @@ def _split(rows: DataFrame, shard_size: int, radius: float, spread: float) -> Da
 
     def fit_centroids(key: tuple, sample: list[tuple]) -> Iterator[tuple]:
         cell, branches, batches = key
-        vectors = as_matrix(tuple(vector for _, vector in sorted(sample)))
+        vectors = unit_rows([vector for _, vector in sorted(sample)])
         centroids = np.resize(vectors, (branches, vectors.shape[1]))
         for _ in range(LLOYD_ROUNDS):
             sums = np.eye(branches)[_squared_distances(vectors, centroids).argmin(axis=1)].T @ vectors + centroids / 2
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        yield from ((cell, batch, None, None, centroids.tobytes(), None) for batch in range(batches))
+        packed = centroids.ravel().astype(sample[0][1].dtype)
+        yield from ((cell, batch, None, None, packed, None) for batch in range(batches))
 
     def route(key: tuple, batch: list[tuple]) -> Iterator[tuple]:
         travellers = sorted(row for row in batch if row[0] is not None)
         if not travellers:
             return
         nodes, copies, packed, roles = zip(*travellers)
-        vectors = as_matrix(packed)
-        centroids = np.frombuffer(next(row[2] for row in batch if row[0] is None)).reshape(-1, vectors.shape[1])
+        vectors = unit_rows(packed)
+        centroids = unit_rows(next(row[2] for row in batch if row[0] is None).reshape(-1, vectors.shape[1]))
         tickets = subkeys(scramble((np.array(nodes) ^ key[0]).view(np.uint64))[:, None], np.arange(len(centroids)))
         distances = _squared_distances(vectors, centroids) + TIE_NOISE * uniform(tickets)
         nearest, second = np.argsort(distances, axis=1)[:, :2].T
@@ -84,7 +89,7 @@ def _split(rows: DataFrame, shard_size: int, radius: float, spread: float) -> Da
     batches, draw = F.ceil(F.col("rows") / ROUTED_ROWS), F.xxhash64("cell", "node")
     drawn = rows.where((F.col("role") < VISITOR) & (F.pmod(draw, F.col("members")) < branches * SAMPLE_PER_BRANCH))
     sample = drawn.select("cell", branches.alias("branches"), batches.alias("batches"), draw.alias("draw"), "vector")
-    columns = "node long, copies long, vector binary, role int"
+    columns = f"node long, copies long, vector {dict(rows.dtypes)['vector']}, role int"
     centroids = map_groups(sample, ["cell", "branches", "batches"], fit_centroids, f"cell long, batch long, {columns}")
     batched = rows.select("cell", F.pmod(draw, batches).alias("batch"), "node", "copies", "vector", "role")
     routed = map_groups(batched.union(centroids), ["cell", "batch"], route, f"cell long, branch int, {columns}")
