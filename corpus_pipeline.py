@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.llm import credentials, decontamination, jaccard, jobs, language, mixing
+from skillharbor.llm.frames import read_table
 from skillharbor.runtime import Scratch
 
 
@@ -30,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item. Null texts stay."""
-    return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     with Scratch() as whole_run:
         for _, stage in STAGES[:-1]:
             with Scratch() as one_stage:

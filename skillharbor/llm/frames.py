@@ -15,12 +15,18 @@ from pyspark.sql.types import StructType
 from skillharbor.llm.arrays import tuples
 from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import Scratch
+from skillharbor.sources.store import Store
 
 DOCUMENT_KEY = ["doc", "version"]
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OUTPUT_BATCH_ROWS = 1024
 
 
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A corpus table with whatever columns it has."""
+    return spark.read.parquet(Store(spark, source).path(table))
+
+
 def document_key(names: Sequence[str] = DOCUMENT_KEY) -> list[Column]:
     """Two columns, never null, that tell documents apart even where ``doc_id`` is missing or used twice."""
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))

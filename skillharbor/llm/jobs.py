@@ -17,8 +17,8 @@ from skillharbor.llm import (
     toxicity,
     urls,
 )
+from skillharbor.llm.frames import read_table
 from skillharbor.runtime import local_table
-from skillharbor.sources.store import Store
 
 # Sources in code point order weigh 1, 2, 3, 1, 2, 3 and so on.
 MIX_WEIGHTS = (1, 2, 3)
@@ -31,10 +31,6 @@ URL_RULES = (
 TOXIC_SCORE = 0.7
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return spark.read.parquet(Store(spark, source).path(table))
-
-
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the given remainder; null for a null id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -10,6 +10,7 @@ import pytest
 from skillharbor.llm import jobs
 from skillharbor.llm.credentials import SecretTagger, find_secrets, pattern_spans, redact_secrets
 from skillharbor.llm.crf import ChainModel
+from skillharbor.llm.frames import read_table
 from skillharbor.llm.token_features import CREDENTIAL_WORDS, FEATURE_SIZES, IDENTIFIER_WORDS, tokenize
 from tests.llm.corpora import documents, prose
 
@@ -95,7 +96,7 @@ def test_empty_table(spark):
 
 
 def test_the_report_on_a_whole_table(spark, data):
-    rows = jobs.document_secrets(spark, data).join(jobs.read_table(spark, data, "documents"), "doc_id").collect()
+    rows = jobs.document_secrets(spark, data).join(read_table(spark, data, "documents"), "doc_id").collect()
     for row in rows:
         spans = [":".join(map(str, span)) for span in sorted(pattern_spans(row.text), key=lambda span: span.start)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()

@@ -6,6 +6,7 @@ import numpy as np
 
 from skillharbor.llm import jobs
 from skillharbor.llm.components import connected_components
+from skillharbor.llm.frames import read_table
 from skillharbor.llm.jaccard import drop_near_duplicates, jaccard_components
 from skillharbor.llm.rtree import CountVectorTree, are_similar
 from skillharbor.runtime import local_table
@@ -87,5 +88,5 @@ def test_empty_table(spark):
 
 
 def test_a_whole_table(spark, data):
-    rows = jobs.read_table(spark, data, "documents").select("doc_id", "text").collect()
+    rows = read_table(spark, data, "documents").select("doc_id", "text").collect()
     assert found(jobs.near_duplicate_documents(spark, data)) == brute_force(rows)

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from skillharbor.llm import jobs
+from skillharbor.llm.frames import read_table
 from skillharbor.llm.language import LanguageModel, drop_unidentified, identify_language
 from tests.llm.corpora import SYLLABLES, documents, prose
 
@@ -57,7 +58,7 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy(spark, data):
-    judged = jobs.document_languages(spark, data).join(jobs.read_table(spark, data, "documents"), "doc_id")
+    judged = jobs.document_languages(spark, data).join(read_table(spark, data, "documents"), "doc_id")
     held_out = judged.where("held_out").collect()
     assert sum(row.lang_pred == row.lang for row in held_out) > 0.97 * len(held_out) > 150
     assert sum(row.rejected for row in held_out) < 0.02 * len(held_out)

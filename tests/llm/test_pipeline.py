@@ -3,7 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from skillharbor.llm import jobs
+from skillharbor.llm.frames import read_table
 from skillharbor.runtime import materialize
 from tests.llm.corpora import SYLLABLES, documents, edited, prose, table
 
@@ -30,7 +30,7 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_what_it_should_and_no_more(spark, folder):
-    docs = jobs.read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from skillharbor.llm import jobs
+from skillharbor.llm.frames import read_table
 from skillharbor.llm.repeats import remove_repeats
 from skillharbor.llm.suffixes import bucket_pointers
 from tests.llm.corpora import documents, edited, in_order, prose
@@ -64,7 +65,7 @@ def test_empty_table_and_bad_length(spark):
 
 
 def test_the_report_on_a_whole_table(spark, small_data):
-    rows = jobs.read_table(spark, small_data, "documents").select("doc_id", "text").collect()
+    rows = read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 200)

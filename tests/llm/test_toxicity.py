@@ -6,6 +6,7 @@ import pytest
 
 from skillharbor.llm import abuse_grammar as grammar
 from skillharbor.llm import jobs
+from skillharbor.llm.frames import read_table
 from skillharbor.llm.toxicity import ToxicityModel, score_toxicity
 from skillharbor.llm.transducers import Arc, Transducer
 from tests.llm.corpora import documents, prose, table, words
@@ -66,7 +67,7 @@ def test_empty_tables_leave_the_seed_words(spark):
 
 
 def test_held_out_accuracy(spark, data):
-    scored = jobs.toxicity_scores(spark, data).join(jobs.read_table(spark, data, "labels"), "doc_id")
+    scored = jobs.toxicity_scores(spark, data).join(read_table(spark, data, "labels"), "doc_id")
     held_out = scored.where("held_out").collect()
     caught = sum(row.predicted and row.toxic for row in held_out)
     assert caught >= 0.6 * sum(row.toxic for row in held_out) > 5
