@@ -155,11 +155,12 @@ def _tile_count(member: Column, tile_shingles: int) -> Column:
 def _blocks(followers: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of each ``block``, and its number of ``tiles``.
 
-    A leader's followers join the block of the first set that it follows itself. A near copy may have
-    dozens of leaders, yet nearly all of them lead to the same block.
+    A leader's followers join the block of the first set that it follows itself, if there is one. A near copy
+    may have dozens of leaders, yet nearly all of them lead to the same block.
     """
     blocks = followers.groupBy("node").agg(F.min("leader").alias("block")).withColumnRenamed("node", "leader")
-    members = materialize(lookup_join(followers, blocks, "leader").drop("leader").distinct())
+    joined = lookup_join(followers, blocks, "leader", "left")
+    members = materialize(joined.select("node", "load", F.coalesce("block", "leader").alias("block")).distinct())
     tiles = members.groupBy("block").agg(_tile_count(F.lit(True), tile_shingles).alias("tiles"))
     return lookup_join(members, tiles, "block")
 

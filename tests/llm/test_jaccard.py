@@ -38,6 +38,15 @@ def test_ties_chains_and_odd_rows(spark):
     assert found(jaccard_components(documents(spark, rows))) == brute_force(rows)
 
 
+def test_near_copies_link_although_a_longer_text_holds_all_that_they_share(spark):
+    draws, texts = random.Random(7), []
+    for _ in range(20):
+        base = prose(draws, 300)
+        texts += [f"{base} {prose(draws, 250)}", edited(draws, base, 1), edited(draws, base, 1)]
+    rows = list(enumerate(texts))
+    assert found(jaccard_components(documents(spark, rows))) == brute_force(rows)
+
+
 def test_a_crowd_around_the_threshold_in_small_tiles(spark):
     draws = random.Random(2)
     base = prose(draws, 120)
