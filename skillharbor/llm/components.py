@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star rounds (Kiveris and others, 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
 from __future__ import annotations
 

@@ -29,11 +29,11 @@ MIN_PRECISION = 0.7
 # Each entry is taken to occur in this many more clean documents than it was seen in.
 PRIOR_CLEAN_DOCUMENTS = 1.0
 MIN_STRENGTH = 0.25
-NOISY_OR_ROUNDS = 20
+NOISY_OR_ITERATIONS = 20
 MIN_EVIDENCE = 0.25
 TYPICAL_TOKENS = 100
 CALIBRATION_GRID = 0.1
-CALIBRATION_ROUNDS = 100
+CALIBRATION_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def _noisy_or(toxic_documents: Sequence[list[int]], toxic: np.ndarray, clean: np
     documents = np.repeat(np.arange(len(toxic_documents)), [len(document) for document in toxic_documents])
     ceiling = toxic / (toxic + clean + PRIOR_CLEAN_DOCUMENTS)
     sampled, strengths = np.maximum(np.bincount(entries, minlength=len(toxic)), 1), ceiling
-    for _ in range(NOISY_OR_ROUNDS):
+    for _ in range(NOISY_OR_ITERATIONS):
         explained = -np.expm1(np.bincount(documents, np.log1p(-strengths[entries])))
         credit = np.bincount(entries, strengths[entries] / explained[documents], len(toxic))
         strengths = ceiling * credit / sampled
@@ -152,7 +152,7 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> tuple[float, float
     *inputs, total, toxic = np.array(sorted(cells)).reshape(-1, 4).T
     design, prior = np.column_stack([np.ones(len(cells)), *inputs]), np.array(model.curve)
     curve = prior
-    for _ in range(CALIBRATION_ROUNDS):
+    for _ in range(CALIBRATION_ITERATIONS):
         chance = 1 / (1 + np.exp(-design @ curve))
         curvature = design.T @ (design * (total * chance * (1 - chance))[:, None]) + np.eye(len(curve))
         step = np.linalg.solve(curvature, design.T @ (toxic - total * chance) + prior - curve)

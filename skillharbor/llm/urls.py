@@ -97,8 +97,8 @@ def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat(domain, prefix)
     rule = F.struct(F.length(name), F.col("verdict").alias("ruling"), name.alias("rule"), prefix.alias("prefix"))
     listed = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(domain.alias("domain"), rule.alias("rule"))
-    labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))
+    most_labels = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     hosts = pages.select("host").distinct().withColumn("domain", F.explode(domains))
     ranked = F.sort_array(F.collect_set("rule"), asc=False).alias("rules")
     by_host = materialize(lookup_join(hosts, listed, "domain").groupBy("host").agg(ranked))
