@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.advice.index import MarketIndex
 from skillharbor.advice.overlap import OverlapJoin
-from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, by_choice, per_choice
+from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice, tasks_for
 from skillharbor.advice.reach import share, skill_gains
 from skillharbor.advice.salaries import single_skill_salaries, with_salary
 from skillharbor.functions.literals import constant
@@ -153,7 +153,7 @@ def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel,
         steps = partial(draw.with_bundles, choices), partial(_gaps, index, choices, draw.size)
         drawn, gaps = concurrently(choices.sparkSession, *steps)
         options = drawn.withColumn("bundle", F.explode("bundles")).drop("bundles")
-        reached = by_choice(_with_fitting(options, gaps, index.overlap))
+        reached = _with_fitting(options, gaps, index.overlap).repartition(tasks_for(choices), "choice")
         priced = with_salary(reached, model, index.vocabulary, F.concat("skill_ids", "bundle"))
         return _ranked_by_value(priced, "bundle")
 

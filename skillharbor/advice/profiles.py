@@ -90,10 +90,13 @@ def sort_skills(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def tasks_for(choices: DataFrame) -> int:
+    return max(scanned_bytes(choices) // PROFILE_BYTES_PER_TASK, choices.sparkSession.sparkContext.defaultParallelism)
+
+
 def by_choice(choices: DataFrame) -> DataFrame:
     """Deal choices to many tasks. Against a broadcast market, their answers then need no further shuffle."""
-    cores = choices.sparkSession.sparkContext.defaultParallelism
-    return choices.repartition(max(scanned_bytes(choices) // PROFILE_BYTES_PER_TASK, cores), "choice")
+    return choices.repartition(tasks_for(choices), "choice")
 
 
 def per_choice(
