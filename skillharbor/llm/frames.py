@@ -18,7 +18,11 @@ from skillharbor.runtime import Scratch
 from skillharbor.sources.store import Store
 
 DOCUMENT_KEY = ["doc", "version"]
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files are freed as soon as a result is stored, and Python gets small batches even of long texts.
+WORKING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 OUTPUT_BATCH_ROWS = 1024
 
 
@@ -66,14 +70,16 @@ def sample_texts(rows: DataFrame, by: Sequence[str], size: int, value: Column) -
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """A ``Scratch`` block in which Spark also frees each query's shuffle files once its result is stored."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """A ``Scratch`` block under WORKING_SETTINGS. The session's own settings return when it ends."""
+    before = {name: spark.conf.get(name) for name in WORKING_SETTINGS}
     try:
+        for name, value in WORKING_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch() as scratch:
             yield scratch
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from skillharbor import cli
 from skillharbor.llm import jobs, jobs_sql
-from skillharbor.llm.frames import SHUFFLE_CLEANUP
+from skillharbor.llm.frames import WORKING_SETTINGS
 from skillharbor.runtime import shared_folder
 from tests.support import assert_same_rows, read_table, records
 
@@ -19,10 +19,11 @@ def test_job_agrees_with_sql_and_keeps_only_its_result(spark, data, job):
             database.read_parquet(f"{data}/{table}.parquet").create_view(table)
         result = database.sql(getattr(jobs_sql, job.__name__.upper()))
         expected = [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
-    folder, setting = Path(shared_folder(spark)), spark.conf.get(SHUFFLE_CLEANUP)
+    folder, settings = Path(shared_folder(spark)), list(map(spark.conf.get, WORKING_SETTINGS))
     before = set(folder.iterdir())
     assert_same_rows(records(job(spark, data)), expected)
-    assert len(set(folder.iterdir()) - before) == 1 and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert len(set(folder.iterdir()) - before) == 1
+    assert list(map(spark.conf.get, WORKING_SETTINGS)) == settings
 
 
 @pytest.mark.parametrize(
