@@ -12,6 +12,7 @@ import numpy as np
 ALPHA = 1.2
 BUILD_PASSES = 2
 MEDOIDS = 4
+PAIRS_AT_ONCE = 1024
 
 
 def medoids(vectors: np.ndarray) -> np.ndarray:
@@ -24,10 +25,6 @@ def medoids(vectors: np.ndarray) -> np.ndarray:
     return np.unique((centres @ vectors.T).argmax(axis=1))
 
 
-def _similarities(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return np.einsum("qd,qkd->qk", queries, vectors.take(chosen, axis=0))
-
-
 def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """Walk from the medoids towards each query until its ``beam`` best vectors have all been expanded.
 
@@ -43,7 +40,7 @@ def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, b
         waiting[rows, pick] = -np.inf
         neighbours = graph[best[rows, pick]]
         cells = active[:, None] * len(vectors) + neighbours
-        found, known = _similarities(queries[active], vectors, neighbours), met.take(cells)
+        found, known = np.einsum("qd,qkd->qk", queries[active], vectors.take(neighbours, axis=0)), met.take(cells)
         met.put(cells, found)
         found[known > -np.inf] = -np.inf
         best, scores, waiting = (np.hstack(pair) for pair in ((best, neighbours), (scores, found), (waiting, found)))
@@ -99,15 +96,18 @@ def range_search(
     reached = greedy_search(vectors.astype(np.float32), graph, queries.astype(np.float32), beam) >= nearly
     reached[np.flatnonzero(own >= 0), own[own >= 0]] = True
     both_ways, linked = (edges | edges.T).astype(np.float32), np.zeros_like(reached)
-    active, frontier = np.arange(len(queries)), reached.copy()
-    while frontier.any():
-        active, frontier = active[going := frontier.any(axis=1)], frontier[going]
-        similarity = np.full(frontier.shape, -np.inf)
-        for row, query in enumerate(active):
-            similarity[row, frontier[row]] = vectors[frontier[row]] @ queries[query]
-        linked[active] |= similarity >= threshold
-        frontier = ((similarity >= nearly).astype(np.float32) @ both_ways > 0) & ~reached[active]
-        reached[active] |= frontier
+    frontier = np.flatnonzero(reached)
+    while len(frontier):
+        parts = (np.divmod(part, len(vectors)) for part in np.array_split(frontier, len(frontier) // PAIRS_AT_ONCE + 1))
+        similarity = np.concatenate([np.einsum("pd,pd->p", queries[asker], vectors[met]) for asker, met in parts])
+        linked.put(frontier, similarity >= threshold)
+        askers, close = np.divmod(frontier[similarity >= nearly], len(vectors))
+        active, rows = np.unique(askers, return_inverse=True)
+        expanded = np.zeros((len(active), len(vectors)), np.float32)
+        expanded[rows, close] = 1
+        rows, found = np.nonzero((expanded @ both_ways > 0) & ~reached[active])
+        frontier = active[rows] * len(vectors) + found
+        reached.put(frontier, True)
     return linked
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from skillharbor.functions.hashing import scramble, subkeys, uniform
 from skillharbor.llm.frames import map_groups
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import Scratch, materialize
+from skillharbor.runtime import materialize
 
 # A vector is at home in one cell, also a member of a few others, and a mere visitor of those that it must search.
 HOME, MEMBER, VISITOR = range(3)
 MAX_BRANCHES = 64
 SAMPLE_PER_BRANCH = 32
-LLOYD_ROUNDS = 4
+LLOYD_ITERATIONS = 4
 ROUTED_ROWS = 1024
 # Noise far below any real difference, which parts vectors that no centroid can tell apart.
 TIE_NOISE = 1e-12
@@ -40,14 +40,13 @@ def make_shards(points: DataFrame, shard_size: int, radius: float, spread: float
     """
     placed, finished = points.withColumn("role", F.lit(HOME)), []
     members = F.count_if(F.col("role") < VISITOR).alias("members")
-    with Scratch() as scratch:
-        while True:
-            sizes = placed.groupBy("cell").agg(members, F.count("*").alias("rows"))
-            oversized = materialize(sizes.where(F.col("members") > shard_size))
-            if oversized.isEmpty():
-                return scratch.keep(reduce(DataFrame.unionByName, finished, placed))
-            finished.append(lookup_join(placed, oversized, "cell", "left_anti"))
-            placed = materialize(_split(lookup_join(placed, oversized, "cell"), shard_size, radius, spread))
+    while True:
+        sizes = placed.groupBy("cell").agg(members, F.count("*").alias("rows"))
+        oversized = materialize(sizes.where(F.col("members") > shard_size))
+        if oversized.isEmpty():
+            return reduce(DataFrame.unionByName, finished, placed)
+        finished.append(lookup_join(placed, oversized, "cell", "left_anti"))
+        placed = materialize(_split(lookup_join(placed, oversized, "cell"), shard_size, radius, spread))
 
 
 def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -61,7 +60,7 @@ def _split(rows: DataFrame, shard_size: int, radius: float, spread: float) -> Da
         cell, branches, batches = key
         vectors = unit_rows([vector for _, vector in sorted(sample)])
         centroids = np.resize(vectors, (branches, vectors.shape[1]))
-        for _ in range(LLOYD_ROUNDS):
+        for _ in range(LLOYD_ITERATIONS):
             sums = np.eye(branches)[_squared_distances(vectors, centroids).argmin(axis=1)].T @ vectors + centroids / 2
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         packed = centroids.ravel().astype(sample[0][1].dtype)
