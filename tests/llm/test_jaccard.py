@@ -47,6 +47,16 @@ def test_near_copies_link_although_a_longer_text_holds_all_that_they_share(spark
     assert found(jaccard_components(documents(spark, rows))) == brute_force(rows)
 
 
+def test_texts_pieced_together_from_shared_passages(spark):
+    draws = random.Random(8)
+    passages = [prose(draws, draws.choice((3, 10, 30, 90))) for _ in range(40)]
+    texts = [[*draws.sample(passages, draws.randint(1, 3)), prose(draws, draws.choice((0, 5, 30)))] for _ in range(800)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(rows)
+    assert 100 < len({component for _, _, component in expected}) < 700
+    assert found(jaccard_components(documents(spark, rows), tile_shingles=5000)) == expected
+
+
 def test_a_crowd_around_the_threshold_in_small_tiles(spark):
     draws = random.Random(2)
     base = prose(draws, 120)
