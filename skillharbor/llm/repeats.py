@@ -163,7 +163,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
 
     def cut_repeats(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, data, edges in rows:
-            bounds, cuts = [0, *(edges or ()), len(data) - length + 1], []
+            bounds, cuts = [0, *([] if edges is None else edges.tolist()), len(data) - length + 1], []
             for first, stop in zip(bounds[::2], bounds[1::2]):
                 if first < stop and cuts and first <= cuts[-1]:
                     cuts[-1] = stop + length - 1
