@@ -30,6 +30,8 @@ MIN_PRECISION = 0.7
 PRIOR_CLEAN_DOCUMENTS = 1.0
 MIN_STRENGTH = 0.25
 NOISY_OR_ITERATIONS = 20
+# A converged fit would explain rarer insults away by common ones, so well-attested entries settle early.
+WELL_ATTESTED_DOCUMENTS, SETTLING_ITERATIONS = 5, 3
 MIN_EVIDENCE = 0.25
 TYPICAL_TOKENS = 100
 CALIBRATION_GRID = 0.1
@@ -137,10 +139,11 @@ def _noisy_or(toxic_documents: Sequence[list[int]], toxic: np.ndarray, clean: np
     documents = np.repeat(np.arange(len(toxic_documents)), [len(document) for document in toxic_documents])
     ceiling = toxic / (toxic + clean + PRIOR_CLEAN_DOCUMENTS)
     sampled, strengths = np.maximum(np.bincount(entries, minlength=len(toxic)), 1), ceiling
-    for _ in range(NOISY_OR_ITERATIONS):
+    for iteration in range(NOISY_OR_ITERATIONS):
         explained = -np.expm1(np.bincount(documents, np.log1p(-strengths[entries])))
         credit = np.bincount(entries, strengths[entries] / explained[documents], len(toxic))
-        strengths = ceiling * credit / sampled
+        settled = (toxic >= WELL_ATTESTED_DOCUMENTS) & (iteration >= SETTLING_ITERATIONS)
+        strengths = np.where(settled, strengths, ceiling * credit / sampled)
     return strengths
 
 
