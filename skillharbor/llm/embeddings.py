@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def embedding_components(
             # Both counts can only fall short, so the larger one is the better.
             reached = F.greatest(F.sum("as_query"), F.sum("as_target")).alias("reached")
             counts = materialize(found.groupBy("node").agg(reached))
-            recall = _audit(points, counts, threshold, settings.audit_size)
+            recall = audit_recall(points, counts, threshold, settings.audit_size)
             if recall >= settings.min_recall:
                 components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
                 return scratch.keep(_report(rows, counts, components).withColumn("recall", F.lit(recall)))
@@ -143,8 +144,12 @@ def _search(shards: DataFrame, adjacency: DataFrame, threshold: float, settings:
     return map_groups(dealt, ["cell", "batch"], search_shard, "node long, as_query long, as_target long, root long")
 
 
-def _audit(points: DataFrame, counts: DataFrame, threshold: float, audit_size: int) -> float:
-    """The share of their true links that was found for a sample of vectors, by brute force against all rows."""
+def audit_recall(points: DataFrame, counts: DataFrame, threshold: float, audit_size: int) -> float:
+    """The share of their true links that a sample of ``points`` has ``reached``, by brute force against all rows.
+
+    It is taken over all links and as the mean of each vector's own share, and the lower one counts. By links
+    alone, one crowd of near copies would hide any number of missed pairs. A sample without links has recall 1.
+    """
     sample = materialize(points.orderBy(F.xxhash64("cell", "vector")).limit(audit_size))
     audited = defaultdict(list)
     for row in sample.collect():
@@ -158,11 +163,13 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, audit_size: i
             for cell, block in cells.items():
                 (nodes, copies, packed), (askers, queries) = zip(*block), zip(*audited[cell])
                 linked = (unit_rows(queries) @ unit_rows(packed).T >= threshold) & np.not_equal.outer(askers, nodes)
-                yield (int((linked @ np.array(copies)).sum()),)
+                yield from (row for row in zip(askers, (linked @ np.array(copies)).tolist()) if row[1])
 
-    true_links = map_rows(points, count_true_links, "links long").agg(F.sum("links")).first()[0]
-    found_links = counts.join(F.broadcast(sample.select("node")), "node").agg(F.sum("reached")).first()[0]
-    return min((found_links or 0) / true_links, 1.0) if true_links else 1.0
+    counted = map_rows(points, count_true_links, "node long, links long")
+    true_links = dict(counted.groupBy("node").sum("links").collect())
+    found_links = dict(counts.join(F.broadcast(sample.select("node")), "node").collect())
+    shares = [min(found_links.get(node, 0) / links, 1.0) for node, links in true_links.items()]
+    return min(fmean(shares), fmean(shares, true_links.values())) if shares else 1.0
 
 
 def _report(rows: DataFrame, counts: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 import numpy as np
 
-from skillharbor.llm.embeddings import GraphSettings, embedding_components
+from skillharbor.llm.embeddings import GraphSettings, audit_recall, embedding_components
 from skillharbor.llm.graph import build_graph, greedy_search
+from skillharbor.runtime import local_table
 from tests.llm.corpora import in_order, lowest_ids, table
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -42,6 +43,15 @@ def test_recall_with_pairs_and_a_crowd_larger_than_a_shard(spark):
     assert (found.component_id == components).mean() > 0.99
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    axes = np.eye(11).tolist()
+    vectors = axes[:1] * 60 + axes[1:] * 2
+    rows = [(0, node, 1, vector) for node, vector in enumerate(vectors)]
+    points = local_table(spark, rows, "cell long, node long, copies long, vector array<double>")
+    only_the_crowd = local_table(spark, [(node, 59) for node in range(60)], "node long, reached long")
+    assert audit_recall(points, only_the_crowd, 0.98, len(rows)) == 60 / 80
+
+
 def test_the_greedy_walk_finds_near_copies_without_meeting_most_vectors():
     draws = np.random.default_rng(2)
     vectors = unit(draws.normal(size=(2000, 12))).astype(np.float32)
