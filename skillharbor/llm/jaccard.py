@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.llm.components import connected_components, with_roots
 from skillharbor.llm.frames import DOCUMENT_KEY, document_key, map_groups, map_rows, unused_names, workspace
-from skillharbor.llm.rtree import similarity_classes
+from skillharbor.llm.rtree import Overlaps, similar_sets, similarity_classes
 from skillharbor.llm.shingles import shingle_sets
 from skillharbor.operators.skew import HOT_KEY_ROWS, MAX_HOT_KEYS, lookup_join, salt_both, spread
 from skillharbor.runtime import Scratch, materialize
@@ -35,7 +35,11 @@ SIEVE_PARTS = 2
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -45,6 +49,9 @@ def jaccard_components(
     and blank texts have none and link with nothing. A similarity exactly at the threshold links. Repeated
     rows are copies like any others, and a null ``doc_id`` names no component. Other columns are ignored, and
     an empty table gives no rows. ``tile_shingles`` bounds a tree's memory and does not affect the result.
+
+    ``count_links`` adds n_links, the number of other rows that a row is linked with directly. Equal sets are
+    counted without being compared, but a crowd of different near copies then costs its size squared.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -53,7 +60,10 @@ def jaccard_components(
     with workspace(docs.sparkSession) as scratch:
         rows, sociable = _distinct_sets(spread(texts), width, least)
         sets = materialize(_load_sets(texts, sociable, width))
-        components = _link(materialize(_blocks(_leaders(sets, least), tile_shingles)), sets, least, tile_shingles)
+        members = materialize(_blocks(_leaders(sets, least), tile_shingles))
+        components = _link(members, sets, least, tile_shingles)
+        if count_links:
+            rows = _with_link_counts(rows, members, sets, least)
         rooted = materialize(with_roots(rows, components))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
         return scratch.keep(lookup_join(rooted, names, "root").drop("node").withColumnRenamed("root", "component"))
@@ -208,3 +218,33 @@ def _search(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
     loaded = lookup_join(sets, materialize(cells), "node").select("block", "cell", "root", "shingles")
     return map_groups(loaded, ["block", "cell"], search_tree, "a long, b long")
+
+
+def _with_link_counts(rows: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each row's ``n_links``. Trees report a sum for each set, so no pair leaves a task.
+
+    Any two tiles of a block meet once. Sets that share several blocks are counted in the first of them only.
+    """
+
+    def count_in_tree(key: tuple, cell: list[tuple]) -> Iterator[tuple]:
+        block, low_tile, high_tile = key
+        tiles, nodes, copies, blocks, shingles = zip(*sorted(cell, key=lambda member: member[0]))
+        in_low, copies, links = np.equal(tiles, low_tile), np.array(copies), np.zeros(len(cell), np.int64)
+        ends = np.arange(len(cell)) if low_tile == high_tile else np.where(in_low, 0, in_low.sum())
+        earlier_blocks = Overlaps([own[own < block] for own in blocks])
+        for query, others in similar_sets([own.view(np.uint64) for own in shingles], threshold, ends):
+            new = others[earlier_blocks.between(query, others) == 0]
+            links[query] += copies[new].sum()
+            links[new] += copies[query]
+        yield from ((node, count) for node, count in zip(nodes, links.tolist()) if count)
+
+    copies = materialize(rows.groupBy("node").agg(F.count("*").alias("copies")))
+    blocks = members.groupBy("node").agg(F.collect_list("block").alias("blocks"))
+    tile, partner = F.pmod(F.xxhash64("node"), F.col("tiles")), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    cells = materialize(members.select("block", "node", tile.alias("tile"), partner.alias("partner")))
+    loaded = lookup_join(lookup_join(sets, materialize(blocks.join(copies, "node")), "node"), cells, "node")
+    pair = F.least("tile", "partner").alias("low_tile"), F.greatest("tile", "partner").alias("high_tile")
+    dealt = loaded.select("block", *pair, "tile", "node", "copies", "blocks", "shingles")
+    near = map_groups(dealt, ["block", "low_tile", "high_tile"], count_in_tree, "node long, links long")
+    totals = near.union(copies.select("node", F.col("copies") - 1)).groupBy("node").agg(F.sum("links").alias("n_links"))
+    return lookup_join(rows, materialize(totals), "node")

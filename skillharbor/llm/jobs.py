@@ -108,6 +108,12 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def near_duplicate_links(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's direct near copies, which tells a tight group from a chain of gradual edits."""
+    linked = jaccard.jaccard_components(read_table(spark, source, "documents"), count_links=True)
+    return linked.select("doc_id", "n_links", "component_id")
+
+
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Report for each document the words and benchmark items that it shares in runs of ten words."""
     docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")

@@ -2,7 +2,7 @@
 
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_DUPLICATE_DOCUMENTS = rf"""
+_LINKS_AND_REACHED = rf"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
@@ -19,12 +19,18 @@ links AS MATERIALIZED (
 reached (doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, second_id FROM reached JOIN links ON other_id = first_id
-)
+)"""
+
+NEAR_DUPLICATE_DOCUMENTS = f"""{_LINKS_AND_REACHED}
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
     count(*) OVER (PARTITION BY component_id) AS component_size
 FROM (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)"""
 
+NEAR_DUPLICATE_LINKS = f"""{_LINKS_AND_REACHED}
+SELECT doc_id, (SELECT count(*) FROM links WHERE first_id = doc_id AND second_id != doc_id) AS n_links, component_id
+FROM (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id)"""
+
 _WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_LEAKS = f"""

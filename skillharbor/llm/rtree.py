@@ -13,6 +13,8 @@ from fractions import Fraction
 
 import numpy as np
 
+from skillharbor.llm.arrays import ranges
+
 FAN_OUT = 16
 MIN_GROUPS = 16
 # Bounds stay tight only if few tokens share a group, so the dimension follows the sets' mean size.
@@ -71,6 +73,22 @@ class CountVectorTree:
             waiting += [(node.members[entry], node.children[entry]) for entry in possible]
 
 
+class Overlaps:
+    """Counts the tokens that one set of a list shares with each of many others."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sizes = np.array([len(tokens) for tokens in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.last_query = np.full(len(distinct), -1, np.int32)
+
+    def between(self, query: int, others: np.ndarray) -> np.ndarray:
+        self.last_query[self.numbers[self.starts[query] : self.starts[query] + self.sizes[query]]] = query
+        tokens = self.numbers[ranges(self.starts[others], self.sizes[others])]
+        shared = np.flatnonzero(self.last_query[tokens] == query)
+        return np.diff(shared.searchsorted(np.cumsum(self.sizes[others])), prepend=0)
+
+
 def are_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
     overlap = np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
     return overlap * threshold.denominator >= (len(first) + len(second) - overlap) * threshold.numerator
@@ -95,3 +113,14 @@ def similarity_classes(sets: Sequence[np.ndarray], threshold: Fraction, known: n
                 kept, merged = sorted((labels[query], labels[other]))
                 labels[labels == merged] = kept
     return labels
+
+
+def similar_sets(sets: Sequence[np.ndarray], threshold: Fraction, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each non-empty set's place, with the places before its entry of ``ends`` at which similar sets stand."""
+    tree, overlaps = CountVectorTree(sets), Overlaps(sets)
+    for query in np.flatnonzero(ends):
+        found = tree.candidates(query, threshold, lambda members, end=ends[query]: members.min() < end)
+        others = np.fromiter(found, np.intp)
+        overlap = overlaps.between(query, others)
+        union = tree.sizes[query] + tree.sizes[others] - overlap
+        yield query, others[overlap * threshold.denominator >= union * threshold.numerator]

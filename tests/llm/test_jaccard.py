@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,12 +14,16 @@ from skillharbor.runtime import local_table
 from tests.llm.corpora import documents, edited, in_order, lowest_ids, prose, words
 
 
-def brute_force(rows, width=5, percent=75):
+def sets_and_links(rows, width=5, percent=75):
     parts = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(one[at : at + width]) for at in range(max(len(one) - width + 1, 1)) if one} for one in parts]
     pairs = combinations([(place, one) for place, one in enumerate(sets) if one], 2)
     links = [(i, j) for (i, a), (j, b) in pairs if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))]
-    ids = [doc_id for doc_id, _ in rows]
+    return sets, links
+
+
+def brute_force(rows, width=5, percent=75):
+    (sets, links), ids = sets_and_links(rows, width, percent), [doc_id for doc_id, _ in rows]
     return in_order(zip(ids, map(len, sets), lowest_ids(ids, links)))
 
 
@@ -74,6 +79,20 @@ def test_other_settings_and_the_routes_for_large_tables(spark, as_if_huge):
     assert found(jaccard_components(documents(spark, rows), 2, 0.5)) == brute_force(rows, 2, 50)
 
 
+def test_links_count_once_across_blocks_tiles_and_copies(spark):
+    draws = random.Random(9)
+    passages, base, tied = [prose(draws, 10 * size) for size in range(1, 13)], prose(draws, 120), words(draws, 104)
+    texts = [" ".join(draws.sample(passages, draws.randint(1, 4))) for _ in range(300)]
+    texts += [edited(draws, base, draws.randint(1, 4)) for _ in range(120)]
+    texts += texts[-3:] * 20 + [" ".join(tied[:size]) for size in (104, 79, 78)] + [None, None, "", "", "a b", "A B"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, base)]
+    counts = Counter(place for link in sets_and_links(rows)[1] for place in link)
+    linked = jaccard_components(documents(spark, rows), tile_shingles=1, count_links=True)
+    expected = [(doc_id, counts[place]) for place, (doc_id, _) in enumerate(rows)]
+    assert in_order(linked.select("doc_id", "n_links").collect()) == in_order(expected)
+    assert found(linked) == brute_force(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     draws = random.Random(4)
     first, second = prose(draws, 200), prose(draws, 200)
@@ -104,6 +123,7 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
 
 def test_empty_table(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
+    assert jaccard_components(documents(spark, []), count_links=True).count() == 0
 
 
 def test_a_whole_table(spark, data):

@@ -12,7 +12,7 @@ from skillharbor.runtime import shared_folder
 from tests.support import assert_same_rows, read_table, records
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicate_documents, jobs.benchmark_leaks])
+@pytest.mark.parametrize("job", [jobs.near_duplicate_documents, jobs.near_duplicate_links, jobs.benchmark_leaks])
 def test_job_agrees_with_sql_and_keeps_only_its_result(spark, data, job):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
