@@ -52,9 +52,15 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup_join(keyed, unwanted.select(*DOCUMENT_KEY).toDF(*key), key, "left_anti").drop(*key)
 
 
+def well_formed(text: Column | str) -> Column:
+    """The text with U+FFFD in place of bytes that are not UTF-8. Spark lets these pass, but Python does not."""
+    return F.make_valid_utf8(text)
+
+
 def excerpt(text: Column, chars: int) -> Column:
     """Up to ``chars`` consecutive characters from a place that the text itself decides, for training samples."""
-    return F.substring(text, F.pmod(F.hash(text), F.greatest(F.length(text) - chars + 1, F.lit(1))) + 1, chars)
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - chars + 1, F.lit(1))) + 1
+    return well_formed(F.substring(text, start, chars))
 
 
 def sample_texts(rows: DataFrame, by: Sequence[str], size: int, value: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.llm.arrays import strings
-from skillharbor.llm.frames import excerpt, sample_texts
+from skillharbor.llm.frames import excerpt, sample_texts, well_formed
 from skillharbor.operators.skew import spread
 from skillharbor.runtime import collect_bounded
 
@@ -87,7 +87,7 @@ class LanguageModel:
             judged = [_judge(text, compressors) for text in strings(texts)]
             return pa.array(judged, pa.struct([("lang", pa.string()), ("margin", pa.float64())]))
 
-        return compress(text)
+        return compress(well_formed(text))
 
 
 def _is_clear(margin: Column, min_margin: float) -> Column:
@@ -100,7 +100,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_margin: float =
     Only ``text`` bears on the result, and all of it does. A text is rejected if its margin is below
     ``min_margin``; ties go to the first name and have margin 0. Null texts, texts without a letter and
     all texts under a model without languages are ``und``, score 0 and are rejected. Repeated rows get
-    equal results, other columns are ignored, and an empty table gives no rows.
+    equal results, malformed bytes read as U+FFFD, other columns are ignored, and an empty table gives no rows.
     """
     judged = spread(docs.select("doc_id", "text")).select("doc_id", model.best_language(F.col("text")).alias("best"))
     margin = F.coalesce("best.margin", F.lit(0.0))

@@ -14,10 +14,10 @@ from fractions import Fraction
 from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillharbor.llm.frames import DOCUMENT_KEY, document_key, map_groups, unused_names, workspace
+from skillharbor.llm.frames import DOCUMENT_KEY, document_key, map_groups, unused_names, well_formed, workspace
 from skillharbor.operators.skew import lookup_join
 from skillharbor.runtime import collect_bounded, local_table, materialize
 
@@ -61,6 +61,10 @@ def pivot(sizes: Sequence[int], chances: Sequence[float], draws: random.Random)
     return [taken / size for taken, size in zip(words, sizes)]
 
 
+def _source_name() -> Column:
+    return well_formed(F.col("source").cast("string")).alias("source")
+
+
 def plan_mix(
     docs: DataFrame, recipe: Recipe, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = FAN_IN
 ) -> DataFrame:
@@ -70,12 +74,12 @@ def plan_mix(
     and copies. Null is a source like any other, and one that the recipe leaves out gets nothing. Null and
     blank texts have size 0 and no copies. Repeated rows all count, and get the same number of copies. The
     result follows from the rows and the seed alone. Other columns are ignored, an empty table gives no rows,
-    and more than MAX_SOURCES sources raise an error.
+    malformed bytes in a source's name read as U+FFFD, and more than MAX_SOURCES sources raise an error.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     with workspace(spark) as scratch:
-        sized = docs.select("doc_id", *document_key(), F.col("source").cast("string"), size.alias("size"))
+        sized = docs.select("doc_id", *document_key(), _source_name(), size.alias("size"))
         units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
         totals = units.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")), F.count("*"))
         totals = sorted(collect_bounded(totals, "sources", MAX_SOURCES), key=lambda row: (row[0] is None, row[0]))
@@ -120,7 +124,7 @@ def _round_up_the_tree(units: DataFrame, leaves: int, fan_in: int, seed: int) ->
 def mix_sources(docs: DataFrame, recipe: Recipe, **settings: float) -> DataFrame:
     """Each row of ``docs`` as often as ``plan_mix`` says, numbered from 1 in a new or replaced column ``copy``."""
     *key, copies = unused_names(docs, *DOCUMENT_KEY, "origin", "copies")
-    origin = F.xxhash64(F.col("source").cast("string"))
+    origin = F.xxhash64(_source_name())
     plan = plan_mix(docs, recipe, **settings).where("copies > 0").select(*DOCUMENT_KEY, origin, "copies")
     keyed = docs.select("*", *document_key(key), origin.alias(key[-1]))
     chosen = lookup_join(keyed, materialize(plan.toDF(*key, copies).distinct()), key)

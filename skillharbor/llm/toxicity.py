@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.llm.abuse_grammar import ClauseScorer, clause_grammar, entries_of, tokens_of
 from skillharbor.llm.arrays import chunked, strings
-from skillharbor.llm.frames import map_rows, workspace
+from skillharbor.llm.frames import map_rows, well_formed, workspace
 from skillharbor.operators.skew import lookup_join, spread
 from skillharbor.runtime import collect_bounded, materialize
 
@@ -56,9 +56,10 @@ class ToxicityModel:
         is labelled both ways is toxic. Without labels, the model knows only the grammar's English seed words.
         """
         known = labels.select("doc_id", "toxic").dropna()
+        texts = docs.select("doc_id", well_formed("text").alias("text"))
         with workspace(docs.sparkSession):
             marks = materialize(known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")))
-            labelled = spread(materialize(lookup_join(docs.select("doc_id", "text"), marks, "doc_id").drop("doc_id")))
+            labelled = spread(materialize(lookup_join(texts, marks, "doc_id").drop("doc_id")))
             model = cls(_weigh_entries(labelled, _telling_entries(labelled, lexicon_size), sample_size))
             return replace(model, curve=_calibrated(model, labelled))
 
@@ -74,7 +75,7 @@ class ToxicityModel:
                 found = ((len(tokens), scorer.clause_weights(tokens)) for tokens in map(tokens_of, strings(texts)))
                 yield pa.array([(size, len(weights), math.fsum(weights)) for size, weights in found], kind)
 
-        return match_clauses(text)
+        return match_clauses(well_formed(text))
 
 
 def _curve_inputs(matches: Column) -> tuple[Column, Column]:
@@ -85,7 +86,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of ``docs``: doc_id, score (0 to 1), n_clauses (matched) and evidence (their weight).
 
     Only ``text`` bears on the score, and all of it does. A null or empty text has no clauses, and the low score
-    that goes with that. Repeated rows get equal results, other columns are ignored, and an empty table gives no rows.
+    that goes with that. Malformed bytes read as U+FFFD. Repeated rows get equal results, other columns are ignored,
+    and an empty table gives no rows.
     """
     matched = spread(docs.select("doc_id", "text")).select("doc_id", model.matches(F.col("text")).alias("matches"))
     (intercept, per_evidence, per_length), (evidence, length) = model.curve, _curve_inputs(F.col("matches"))
