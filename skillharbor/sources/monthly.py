@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import collect_bounded, concurrently, scratch_table
+from skillharbor.runtime import collect_bounded, concurrently, hadoop_path, scratch_table
 from skillharbor.sources.store import Store, marked_partitions, overwriting
 
 MONTH = "month"
@@ -52,7 +52,7 @@ class MonthlyTable:
     def upsert(self, rows: DataFrame, key: str, dropped: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys or those of ``dropped``; return as ``replace``.
 
-        Only the months that gain or lose a row are written.
+        Only the months that lose a stored row are written anew. Others keep their files, and gain new ones.
         """
         if not self.exists():
             return self.replace(rows)
@@ -60,13 +60,17 @@ class MonthlyTable:
         with scratch_table(rows) as new:
             keys = (new.select(key) if dropped is None else new.select(key).union(dropped.select(key))).distinct()
             losing = lookup_join(stored.select(key, MONTH), keys, key, "left_semi")
-            touched = losing.select(MONTH).union(new.select(MONTH)).distinct()
-            months = [row[MONTH] for row in collect_bounded(touched, "months")]
-            staying = lookup_join(stored.where(F.col(MONTH).isin(months)), keys, key, "left_anti")
+            touched = losing.select(MONTH, F.lit(True).alias("loses")).union(new.select(MONTH, F.lit(False)))
+            months = dict(collect_bounded(touched.groupBy(MONTH).agg(F.bool_or("loses")), "months"))
+            rewritten = [month for month, loses in months.items() if loses]
+            staying = lookup_join(stored.where(F.col(MONTH).isin(rewritten)), keys, key, "left_anti")
             overwriting(new.unionByName(staying)).parquet(self._staged.folder, partitionBy=MONTH)
         # The marks also list the months that are left without a row.
-        for marker in [*(f"{MONTH}={month}/_TOUCHED" for month in months), "_READY"]:
-            self._staged.mark(marker)
+        for month in months:
+            self._staged.mark(f"{MONTH}={month}/_TOUCHED")
+        for month in months.keys() - rewritten:
+            self._staged.mark(f"{MONTH}={month}/_ONLY_NEW")
+        self._staged.mark("_READY")
         return self.read().drop(MONTH)
 
     @property
@@ -81,5 +85,16 @@ class MonthlyTable:
 
     def _copy_in(self, month: int) -> None:
         partition = f"{MONTH}={month}"
-        rows = self.store.spark.read.schema(self.schema).parquet(self._staged.location(partition))
-        overwriting(rows).parquet(f"{self.store.path(self.name)}/{partition}")
+        staged, published = self._staged.location(partition), f"{self.store.path(self.name)}/{partition}"
+        if self._staged.is_marked(f"{partition}/_ONLY_NEW"):
+            self._publish_files(staged, published)
+        else:
+            overwriting(self.store.spark.read.schema(self.schema).parquet(staged)).parquet(published)
+
+    def _publish_files(self, staged: str, published: str) -> None:
+        """Move staged files in beside the published ones. Their names are unique, so a second try moves the rest."""
+        files, folder = hadoop_path(self.store.spark, published)
+        files.mkdirs(folder)
+        for found in files.globStatus(hadoop_path(self.store.spark, f"{staged}/part-*")[1]):
+            if not files.rename(found.getPath(), folder.suffix(f"/{found.getPath().getName()}")):
+                raise OSError(f"Could not move {found.getPath().toString()} to {published}")

@@ -86,6 +86,18 @@ def test_an_upsert_that_died_while_copying_is_finished_by_the_next_read(spark, m
     assert monthly.read().where("key = 'moves'").collect() == [("moves", 3, 4)]
 
 
+def test_a_month_that_only_gains_rows_keeps_its_files(spark, monthly, tmp_path):
+    files, rows = set(monthly.read().inputFiles()), sorted([*monthly.read().collect(), ("new", 5, 1), ("newer", 6, 9)])
+    added = letters(spark, ("new", 5, 1), ("newer", 6, 9))
+    with stopping_at(MonthlyTable, "_copy_in", lambda table, month: month == 9):
+        monthly.upsert(added, "key")
+    assert sorted(monthly.read().collect()) == rows
+    assert files < set(monthly.read().inputFiles())
+    assert not list(tmp_path.glob("_staged/**/part-*"))
+    monthly.upsert(added, "key")
+    assert sorted(monthly.read().collect()) == rows
+
+
 def test_an_unfinished_upsert_does_not_outlive_a_replacement(spark, monthly):
     with stopping_at(MonthlyTable, "_copy_in", lambda *_: True):
         monthly.upsert(letters(spark, ("moves", 3, 4)), "key")
