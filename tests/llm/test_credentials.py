@@ -27,8 +27,8 @@ def tagger(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'🙂 Api_Key" :  "{HEX}"', [("assign", 15, 47), ("hex", 15, 47)]),
-        ("token=1234567 PASSWD:12345678", [("assign", 21, 29)]),
+        (f'🙂 Api_Key" :  "{HEX}"', [("assign", 2, 47), ("hex", 15, 47)]),
+        ("token=1234567 PASSWD:12345678", [("assign", 14, 29)]),
         ("token=secret: 12345678", []),
         ("to\u212aen=12345678 secret\t=12345678", []),
         ("xAKIA0123456789AB AKIA0123456789A", [("access", 1, 17)]),
@@ -83,7 +83,7 @@ def test_odd_rows_and_redaction(spark, tagger):
     docs = documents(spark, rows)
     found = find_secrets(docs, tagger).collect()
     assert sorted(len(row.spans) for row in found) == [0, 0, 0, 2, 2, 2]
-    assert dict(found)[3] == [(kind, len(long) + 10, len(long) + 42) for kind in ("assign", "hex")]
+    assert dict(found)[3] == [("assign", len(long) + 1, len(long) + 42), ("hex", len(long) + 10, len(long) + 42)]
     redacted = redact_secrets(docs, tagger, "*")
     assert redacted.columns == docs.columns
     expected = {1: None, 2: "", 3: f'{long} token = "*" fin', None: "?!", 4: "* or *"}
@@ -103,3 +103,11 @@ def test_the_report_on_a_whole_table(spark, data):
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
     assert sum(row.n_hex for row in rows) > 5 > sum("tagged" in row.spans for row in rows)
+
+
+def test_the_digest_covers_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = f"🙂 {HEX}api_key: '{HEX}' SECRET=AKIA0123456789AB token=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    row, spans = jobs.document_secrets(spark, str(tmp_path)).first(), b"hex:2:35,assign:34:76,hex:44:76"
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 1, 2)
+    assert row.base_sha256 == hashlib.sha256(spans + b",assign:78:101,access:85:101").hexdigest()

@@ -34,7 +34,7 @@ def test_languages(docs):
 def test_secrets(docs):
     tagger = credentials.SecretTagger.fit(docs)
     (span,) = (span for span in by_id(credentials.find_secrets(docs, tagger), "spans")[1] if span.kind == "assign")
-    assert by_id(docs, "make_valid_utf8(text)")[1][span.start : span.end] == "madeup1234"
+    assert by_id(docs, "make_valid_utf8(text)")[1][span.start : span.end] == "password=madeup1234"
     redacted = by_id(credentials.redact_secrets(docs, tagger), "text")
     assert f"password={credentials.MASK} you idiot. {BODY}" in redacted[1]
     assert redacted[3] == OTHER.decode()
