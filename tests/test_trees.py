@@ -1,6 +1,7 @@
 """Forests and boosted trees: exact on small cases, the same on every route, and accurate on held-out offers."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -232,3 +233,21 @@ def test_the_level_matters_most(spark, data):
     assert [row.importance_rank for row in rows] == list(range(1, 31))
     assert rows[0].feature == "seniority"
     assert importances == sorted(importances, reverse=True) and 0.8 < sum(importances) <= 1
+
+
+def jobs_of(spark, name: str, action) -> tuple:
+    """The action's result, and how many Spark jobs it took."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_distributed_boosting_takes_fewer_jobs_than_levels(spark, toy):
+    questions, settings = Questions.about_skills(VOCABULARY), TreeSettings(6, 6, 3, min_leaf=2, learning_rate=0.3)
+    rows = training_rows(toy, questions, F.col("fold"))
+    score = partial(trees.held_out_scores, rows, questions.owners, [Fit(settings, held_out=1)])
+    (scores,), jobs = jobs_of(spark, "levels", lambda: score(task_rows=1))
+    assert scores == pytest.approx(score()[0], rel=1e-9)
+    assert jobs < settings.trees * settings.max_depth
