@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.functions.hashing import GOLDEN, poisson, subkeys
 from skillharbor.functions.vocabulary import Vocabulary
-from skillharbor.models import trees
+from skillharbor.models import packing, regions, trees
 from skillharbor.models.questions import Questions, training_rows
 from skillharbor.models.splitting import TreeSettings, leaves
 from skillharbor.models.trunks import Fit
@@ -251,3 +251,16 @@ def test_distributed_boosting_takes_fewer_jobs_than_levels(spark, toy):
     (scores,), jobs = jobs_of(spark, "levels", lambda: score(task_rows=1))
     assert scores == pytest.approx(score()[0], rel=1e-9)
     assert jobs < settings.trees * settings.max_depth
+
+
+def test_rows_travel_to_their_regions_in_a_few_bytes_each(sets):
+    train, questions = sets.kept("train"), Questions.about_skills(sets.features.vocabulary)
+    settings, width = replace(trees.SERVED_FOREST, trees=3, max_depth=2), len(questions.owners)
+    trunk = trees.fit_forest(train, sets.features.vocabulary, settings, region_rows=600).trunk
+    rows = training_rows(train, questions, F.lit(0)).select("yes", "weight", "total").coalesce(1)
+    runs = regions.place(rows, trunk, width).toArrow()
+    assert len(runs) == (trunk["child"] == 0).sum() and runs.nbytes < 16 * settings.trees * rows.count()
+    arrived = packing.unpack(runs, regions.record_kind(rows, width))
+    yes = [np.flatnonzero(answers).tolist() for answers in regions.answers_of(arrived, width)]
+    sent = [(sorted(row.yes), row.weight, row.total) for row in rows.collect()]
+    assert sorted(zip(yes, arrived["weight"], arrived["total"])) == sorted(sent * settings.trees)
