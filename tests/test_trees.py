@@ -264,3 +264,16 @@ def test_rows_travel_to_their_regions_in_a_few_bytes_each(sets):
     yes = [np.flatnonzero(answers).tolist() for answers in regions.answers_of(arrived, width)]
     sent = [(sorted(row.yes), row.weight, row.total) for row in rows.collect()]
     assert sorted(zip(yes, arrived["weight"], arrived["total"])) == sorted(sent * settings.trees)
+
+
+@pytest.mark.parametrize("task_cells, shuffles", [(2**25, 1), (1024, 2)])
+def test_many_trees_share_copies_or_take_turns(toy, monkeypatch, task_cells, shuffles):
+    questions, settings = Questions.about_skills(VOCABULARY), TreeSettings(9, 2, 3, min_leaf=2, bootstrap=True)
+    rows, placed, place = training_rows(toy, questions, F.col("fold")), [], regions.by_region
+    trials = [Fit(replace(settings, trees=size), held_out=fold) for size in (4, 9) for fold in (1, 2)]
+    expected = trees.held_out_scores(rows, questions.owners, trials)
+    monkeypatch.setattr(regions, "SHUFFLED_CELLS", 1)
+    monkeypatch.setattr(regions, "TASK_CELLS", task_cells)
+    monkeypatch.setattr(regions, "by_region", lambda *given: placed.append(given) or place(*given))
+    assert trees.held_out_scores(rows, questions.owners, trials, 200) == expected
+    assert len(placed) == shuffles
