@@ -120,3 +120,16 @@ def test_numbers_answer_yes_to_the_cuts_between_them_and_zero(spark):
     frame = spark.createDataFrame([([-1.5, -1.5],), ([0.5, 2.5],)], "values array<double>")
     assert [row[0] for row in frame.select(questions.yes).collect()] == [[0], [1, 4, 5]]
     assert questions.owners.tolist() == [0, 0, 0, 1, 1, 1]
+
+
+@pytest.mark.parametrize("size", [1, 4, 30, 700])
+def test_bounding_the_nearest_neighbours_loses_none_among_ties(size):
+    random = np.random.default_rng(size)
+    points, folds = random.integers(3, size=(size, 4)) / 7, random.integers(3, size=size)
+    steps = np.rint(((points[:, None] - points) ** 2).sum(axis=2) / neighbours.DISTANCE_STEP)
+    expected = [
+        (asker, other, steps[asker, other])
+        for asker, order in enumerate(steps.argsort(axis=1, kind="stable"))
+        for other in order[folds[order] != folds[asker]][:5]
+    ]
+    assert sorted(zip(*neighbours._nearest_outside_fold(points, folds, points, folds, 5))) == sorted(expected)
