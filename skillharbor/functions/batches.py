@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,13 @@ class IdLists:
         return ids, np.repeat(np.arange(len(rows)), lengths)
 
 
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose ``sizes``, but for the last row's, add up to less than ``most``."""
+    sizes = sizes.fill_null(0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // most, prepend=-1))
+    return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
 def feature_matrix(rows: pa.RecordBatch | pa.Table, vocabulary: Vocabulary) -> np.ndarray:
     """The ``seniority`` and ``skills`` of rows as a matrix of ``vocabulary.features``."""
     skills = rows["skills"]

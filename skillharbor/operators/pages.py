@@ -10,14 +10,18 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillharbor.functions import links, text
+from skillharbor.functions.batches import slices
 from skillharbor.functions.markup import Selectors
 from skillharbor.functions.salary import salary_parts
 from skillharbor.operators.skew import spread
 
+PARSED_BYTES_AT_ONCE = 2**20
+
 
 class Field(NamedTuple):
     """Where a field stands on a page, and how its value follows from the texts found there."""
@@ -90,8 +94,9 @@ def select_texts(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [matcher.texts(page.as_py()) for page in batch["html"]]
-            yield batch.drop_columns("html").append_column("texts", pa.array(texts, pa.list_(pa.list_(pa.string()))))
+            for some in slices(batch, pc.binary_length(batch["html"]), PARSED_BYTES_AT_ONCE):
+                texts = [matcher.texts(page.as_py()) for page in some["html"]]
+                yield some.drop_columns("html").append_column("texts", pa.array(texts, pa.list_(pa.list_(pa.string()))))
 
     schema = pages.drop("html").withColumn("texts", F.lit(None).cast("array<array<string>>")).schema
     return spread(pages).mapInArrow(extract, schema)

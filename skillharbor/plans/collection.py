@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skillharbor.functions.links import BOARD_ROOT
 from skillharbor.operators import collection, listings, quality
 from skillharbor.operators.skew import last_per_key, lookup_join
-from skillharbor.runtime import concurrently, local_table, materialize
+from skillharbor.runtime import SMALL_BATCHES, concurrently, local_table, materialize, session_settings
 from skillharbor.sources.page_files import read_offer_pages, write_offer_pages
 from skillharbor.sources.schemas import SCHEMAS
 from skillharbor.sources.store import Store
@@ -91,7 +91,8 @@ def collect_offers(spark: SparkSession, source: str, target: str | None = None,
     load = offers.next_load()
 
     worklist = outputs.read("link_worklist") if outputs.has("link_worklist") else _pending(inputs, outputs)
-    attempts = materialize(collection.collect(worklist, inputs.read("offer_pages"), offers.read(), root))
+    with session_settings(spark, SMALL_BATCHES):
+        attempts = materialize(collection.collect(worklist, inputs.read("offer_pages"), offers.read(), root))
     succeeded = F.col("status") == collection.STORED
     new, failed = attempts.where(succeeded), attempts.where(~succeeded)
     concurrently(

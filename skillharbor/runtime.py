@@ -29,6 +29,8 @@ UNKNOWN_BYTES = 2**56
 NARROW_NODES = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Generate", "Union"}
 # Shuffle files are freed as soon as their action ends.
 EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Python gets small batches even of long texts.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def shared_folder(spark: SparkSession) -> str:
