@@ -7,17 +7,25 @@ is taken to be named ``<slug>-<id>.html``, and its modification time stands for
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillharbor.functions.batches import slices
 from skillharbor.functions.links import BOARD_ROOT, OFFER_PATH
 from skillharbor.operators.skew import lookup_join
-from skillharbor.runtime import hadoop_path
+from skillharbor.runtime import hadoop_path, local_table, materialize
 from skillharbor.sources.store import Store
 
+# Files are dealt to so many subfolders, which tasks can fill and list side by side.
+SUBFOLDERS = 256
+READ_BYTES_PER_TASK = 128 * 2**20
+READ_BYTES_AT_ONCE = 4 * 2**20
+
+_ENTRY_SCHEMA = "place string, is_folder boolean, length bigint, modified bigint"
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file string, n_bytes int, fetch_id bigint, url string, fetched_at timestamp_ntz"
 
@@ -31,34 +39,104 @@ def write_offer_pages(pages: DataFrame, folder: str) -> DataFrame:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(address)
         for batch in batches:
-            for name, html in zip(batch["file"].to_pylist(), batch["html"], strict=True):
-                with file_system.open_output_stream(f"{base}/{name}") as stream:
+            subfolders = batch["subfolder"].to_pylist()
+            for subfolder in set(subfolders):
+                file_system.create_dir(f"{base}/{subfolder}")
+            for subfolder, name, html in zip(subfolders, batch["file"].to_pylist(), batch["html"], strict=True):
+                with file_system.open_output_stream(f"{base}/{subfolder}/{name}") as stream:
                     stream.write(html.as_buffer())
-            yield batch.drop_columns("html")
+            yield batch.drop_columns(["html", "subfolder"])
 
     named = pages.where(F.isnotnull("html")).selectExpr(
         "concat(fetch_id, '.html') as file", "octet_length(html) as n_bytes", "fetch_id", "url", "fetched_at", "html"
     )
-    manifest = named.dropDuplicates(["fetch_id"]).mapInArrow(write_files, _MANIFEST_SCHEMA)
+    dealt = named.withColumn("subfolder", F.pmod(F.xxhash64("fetch_id"), F.lit(SUBFOLDERS)))
+    manifest = dealt.dropDuplicates(["subfolder", "fetch_id"]).mapInArrow(write_files, _MANIFEST_SCHEMA)
     return Store(pages.sparkSession, folder).replace(_MANIFEST, manifest)
 
 
+def _opens_in_tasks(address: str) -> bool:
+    try:
+        file_system, base = FileSystem.from_uri(address)
+        return file_system.get_file_info(base).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _is_listed(entry: FileInfo) -> bool:
+    """Whether an entry is a folder or a page. As in Spark's own listing, hidden names and empty files are neither."""
+    name = entry.base_name
+    is_hidden = name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+    return not is_hidden and (entry.type == FileType.Directory or (name.endswith(".html") and bool(entry.size)))
+
+
+def _list_in_tasks(spark: SparkSession, address: str) -> DataFrame:
+    """The ``place`` of each page below a folder, found level by level, with its ``length`` and ``modificationTime``."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(address)
+        for folder in (place for batch in batches for place in batch["place"].to_pylist()):
+            if entries := list(filter(_is_listed, file_system.get_file_info(FileSelector(base + folder)))):
+                yield pa.record_batch(
+                    {
+                        "place": [f"{folder}/{entry.base_name}" for entry in entries],
+                        "is_folder": [not entry.is_file for entry in entries],
+                        "length": [entry.size or 0 for entry in entries],
+                        "modified": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
+                    }
+                )
+
+    folders, count, levels = local_table(spark, [("",)], "place string"), 1, []
+    while count:
+        dealt = folders.select("place").repartition(min(count, spark.sparkContext.defaultParallelism))
+        levels.append(materialize(dealt.mapInArrow(list_folders, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder")
+        count = folders.count()
+    files = reduce(DataFrame.union, levels).where("not is_folder")
+    return files.select("place", "length", F.timestamp_millis("modified").alias("modificationTime"))
+
+
+def _with_content(files: DataFrame, address: str, total_bytes: int) -> DataFrame:
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(address)
+        for some in (part for batch in batches for part in slices(batch, batch["length"], READ_BYTES_AT_ONCE)):
+            contents = []
+            for place in some["place"].to_pylist():
+                with file_system.open_input_file(base + place) as stream:
+                    contents.append(stream.read())
+            yield some.append_column("content", pa.array(contents, pa.binary()))
+
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // READ_BYTES_PER_TASK)
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return files.repartition(tasks, "place").mapInArrow(read_files, schema)
+
+
 def read_offer_pages(spark: SparkSession, folder: str, root: str = BOARD_ROOT) -> DataFrame:
-    """The HTML files anywhere below a folder, as rows of ``offer_pages``."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
-    pages, store = files.withColumn("file", F.substring_index("path", "/", -1)), Store(spark, folder)
+    """The HTML files anywhere below a folder, as rows of ``offer_pages``.
+
+    Tasks list and read the files. Where only Spark's readers can open the folder, Spark keeps their list in one place.
+    """
+    hadoop_files, path = hadoop_path(spark, folder)
+    path, store = hadoop_files.makeQualified(path), Store(spark, folder)
+    address = path.toUri().toASCIIString()
+    if in_tasks := _opens_in_tasks(address):
+        files = _list_in_tasks(spark, address).withColumn("path", F.concat(F.lit(path.toString()), "place"))
+    else:
+        files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
+    pages, empty = files.withColumn("file", F.substring_index("path", "/", -1)), []
     columns = {
         "fetch_id": F.xxhash64("path", "modificationTime"),
         "url": F.concat(F.lit(f"{root}/{OFFER_PATH}"), F.regexp_replace("file", r"\.html$", "")),
         "html": F.make_valid_utf8(F.col("content").cast("string")),
         "fetched_at": F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
     }
-    if not store.has(_MANIFEST):
-        return pages.withColumns(columns).select(*columns)
-    manifest = store.read(_MANIFEST, _MANIFEST_SCHEMA)
-    for name in columns.keys() & manifest.columns:
-        columns[name] = F.coalesce(name, columns[name])
-    # Spark does not list empty files.
-    empty = manifest.where("n_bytes = 0").withColumn("html", F.lit(""))
-    listed = lookup_join(pages, manifest, "file", "left").withColumns(columns)
-    return listed.select(*columns).union(empty.select(*columns))
+    if store.has(_MANIFEST):
+        manifest = store.read(_MANIFEST, _MANIFEST_SCHEMA)
+        for name in columns.keys() & manifest.columns:
+            columns[name] = F.coalesce(name, columns[name])
+        # Empty files are not listed.
+        empty.append(manifest.where("n_bytes = 0").withColumn("html", F.lit("")).select(*columns))
+        pages = lookup_join(pages, manifest, "file", "left")
+    if in_tasks:
+        pages = _with_content(pages, address, files.agg(F.sum("length")).first()[0] or 0)
+    return reduce(DataFrame.union, empty, pages.withColumns(columns).select(*columns))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from skillharbor import runtime
 from skillharbor.functions.text import flag_column, flagged_name
 from skillharbor.plans import audits, collection, databases, extraction
+from skillharbor.sources import page_files
 from skillharbor.sources.csv_files import read_csv, write_csv
 from skillharbor.sources.database import Database
 from skillharbor.sources.monthly import MonthlyTable
@@ -61,6 +62,18 @@ def test_page_files_are_imported_once(spark, tmp_path):
     assert headers.collect() == [("/pl/job/dev-ab12", "ab12", "Inżynier")]
 
 
+def test_tasks_find_the_page_files_that_spark_would_list(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "saved pages"
+    for name in ("a-1.html", "x/b 2.html", "x/y/c-3.html", "_x/d-4.html", "x/.e-5.html", "_day=1/f-6.html", "g.txt"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(offer_html(name), encoding="utf-8")
+    (folder / "empty-7.html").touch()
+    found = page_files.read_offer_pages(spark, str(folder))
+    assert found.count() == 4 and not [name for name in found.inputFiles() if name.endswith(".html")]
+    monkeypatch.setattr(page_files, "_opens_in_tasks", lambda address: False)
+    assert_same_rows(records(found), records(page_files.read_offer_pages(spark, str(folder))))
+
+
 @pytest.fixture
 def monthly(spark, tmp_path):
     table = MonthlyTable(Store(spark, str(tmp_path)), "letters", "key string, value int")
