@@ -277,3 +277,10 @@ def test_many_trees_share_copies_or_take_turns(toy, monkeypatch, task_cells, shu
     monkeypatch.setattr(regions, "by_region", lambda *given: placed.append(given) or place(*given))
     assert trees.held_out_scores(rows, questions.owners, trials, 200) == expected
     assert len(placed) == shuffles
+
+
+def test_distributed_boosting_keeps_the_least_split_size(toy):
+    questions, settings = Questions.about_skills(VOCABULARY), TreeSettings(1, 3, min_split=200, learning_rate=0.5)
+    rows, trials = training_rows(toy, questions, F.col("fold")), [Fit(settings, held_out=fold) for fold in (1, 2)]
+    in_task, spread = (np.array(trees.held_out_scores(rows, questions.owners, trials, n)) for n in (10_000, 1))
+    assert spread == pytest.approx(in_task, rel=1e-9)
