@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillharbor.functions.hashing import GOLDEN, poisson, subkeys
 from skillharbor.functions.vocabulary import Vocabulary
-from skillharbor.models import packing, regions, trees
+from skillharbor.models import boosting, packing, regions, trees
 from skillharbor.models.questions import Questions, training_rows
 from skillharbor.models.splitting import TreeSettings, leaves
 from skillharbor.models.trunks import Fit
@@ -284,3 +284,12 @@ def test_distributed_boosting_keeps_the_least_split_size(toy):
     rows, trials = training_rows(toy, questions, F.col("fold")), [Fit(settings, held_out=fold) for fold in (1, 2)]
     in_task, spread = (np.array(trees.held_out_scores(rows, questions.owners, trials, n)) for n in (10_000, 1))
     assert spread == pytest.approx(in_task, rel=1e-9)
+
+
+def test_boosted_fits_take_turns_when_their_predictions_would_not_fit(toy, monkeypatch):
+    monkeypatch.setattr(boosting, "PREDICTIONS_PER_CORE", 1)
+    questions, settings = Questions.about_skills(VOCABULARY), TreeSettings(2, 3, learning_rate=0.1)
+    rows = training_rows(toy, questions, F.col("fold"))
+    trials = [Fit(settings, held_out=1, features=tuple(range(k))) for k in (1, 4)]
+    in_task, spread = (np.array(trees.held_out_scores(rows, questions.owners, trials, n)) for n in (10_000, 1))
+    assert spread == pytest.approx(in_task, rel=1e-9)
