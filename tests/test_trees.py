@@ -293,3 +293,14 @@ def test_boosted_fits_take_turns_when_their_predictions_would_not_fit(toy, monke
     trials = [Fit(settings, held_out=1, features=tuple(range(k))) for k in (1, 4)]
     in_task, spread = (np.array(trees.held_out_scores(rows, questions.owners, trials, n)) for n in (10_000, 1))
     assert spread == pytest.approx(in_task, rel=1e-9)
+
+
+def test_distributed_boosting_stops_at_the_same_stage_across_checkpoints(toy, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "STAGE_BYTES_PER_WRITE", 2000)
+    questions, settings = Questions.about_skills(VOCABULARY), TreeSettings(40, 4, learning_rate=1.0)
+    rows, fits = training_rows(toy, questions, F.col("fold")), [Fit(replace(settings, trees=1), 2), Fit(settings, 1)]
+    in_task, spread = (boosting.boost(rows, questions.owners, fits, 3, n) for n in (10_000, 1))
+    assert 4 < in_task.count() < settings.trees
+    kept = "fit", "tree", "improves", "values"
+    assert sorted(spread.select(*kept).collect()) == sorted(in_task.select(*kept).collect())
