@@ -304,3 +304,12 @@ def test_distributed_boosting_stops_at_the_same_stage_across_checkpoints(toy, mo
     assert 4 < in_task.count() < settings.trees
     kept = "fit", "tree", "improves", "values"
     assert sorted(spread.select(*kept).collect()) == sorted(in_task.select(*kept).collect())
+
+
+def test_a_large_forest_scores_equal_offers_once(toy, request, monkeypatch):
+    model, sent, place = trees.fit_forest(toy, VOCABULARY, TreeSettings(trees=3, max_depth=4)), [], regions.place
+    expected = predictions(model, toy)
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(regions, "place", lambda rows, *given: sent.append(rows.count()) or place(rows, *given))
+    assert np.array_equal(predictions(model, toy), expected)
+    assert sent == [toy.select(Questions.about_skills(VOCABULARY).yes).distinct().count()]
