@@ -274,7 +274,7 @@ def test_many_trees_share_copies_or_take_turns(toy, monkeypatch, task_cells, shu
     expected = trees.held_out_scores(rows, questions.owners, trials)
     monkeypatch.setattr(regions, "SHUFFLED_CELLS", 1)
     monkeypatch.setattr(regions, "TASK_CELLS", task_cells)
-    monkeypatch.setattr(regions, "by_region", lambda *given: placed.append(given) or place(*given))
+    monkeypatch.setattr(regions, "by_region", lambda *given: placed.append(len(given)) or place(*given))
     assert trees.held_out_scores(rows, questions.owners, trials, 200) == expected
     assert len(placed) == shuffles
 
@@ -302,7 +302,8 @@ def test_distributed_boosting_stops_at_the_same_stage_across_checkpoints(toy, mo
     rows, fits = training_rows(toy, questions, F.col("fold")), [Fit(replace(settings, trees=1), 2), Fit(settings, 1)]
     in_task, spread = (boosting.boost(rows, questions.owners, fits, 3, n) for n in (10_000, 1))
     assert 4 < in_task.count() < settings.trees
-    kept = "fit", "tree", "improves", "values"
+    # The two routes lay out the nodes of a level in different orders.
+    kept = "fit", "tree", "improves", F.sort_array(F.arrays_zip("values", F.transform("children", lambda at: at > 0)))
     assert sorted(spread.select(*kept).collect()) == sorted(in_task.select(*kept).collect())
 
 
