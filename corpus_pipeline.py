@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given, whatever these are named. Null and letterless texts go
 in the first stage, repeated rows in the second, and an empty table passes through all five.
+
+Stages that send whole texts to Python store their result inside a ``workspace``. Left to the caller's action, they
+would run in Spark's far larger default batches, whose buffers executors and workers keep for all later stages.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillharbor.llm import credentials, decontamination, jaccard, jobs, language, mixing
-from skillharbor.llm.frames import read_table
+from skillharbor.llm.frames import read_table, workspace
 from skillharbor.runtime import Scratch
 
 
@@ -21,7 +24,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     If no document has a usable ``lang`` to learn from, none can be judged and all stay.
     """
     model = jobs.fit_language_model(docs)
-    return language.drop_unidentified(docs, model) if model.dictionaries else docs
+    with workspace(spark) as scratch:
+        return scratch.keep(language.drop_unidentified(docs, model)) if model.dictionaries else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +40,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and count ``n_chars`` anew. No document goes, and null texts stay null."""
-    redacted = credentials.redact_secrets(docs, credentials.SecretTagger.fit(docs))
+    with workspace(spark) as scratch:
+        redacted = scratch.keep(credentials.redact_secrets(docs, credentials.SecretTagger.fit(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from skillharbor.llm import arrays, credentials, language
 from skillharbor.llm.frames import read_table
 from skillharbor.runtime import materialize
 from tests.llm.corpora import SYLLABLES, documents, edited, prose, table
@@ -50,3 +51,17 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, folder):
 def test_every_stage_takes_an_empty_or_blank_table(spark, folder, rows):
     docs = documents(spark, rows)
     assert [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES] == [len(rows)] * 4 + [0]
+
+
+@pytest.mark.parametrize("name, operator", [("language_id", language), ("secret_scan", credentials)])
+def test_python_gets_small_batches_whoever_runs_the_stage(spark, folder, monkeypatch, name, operator):
+    strings, text = arrays.strings, prose(random.Random(2), 20_000)[:50_000]
+
+    def checked(column):
+        if column.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch of {column.nbytes} bytes")
+        return strings(column)
+
+    monkeypatch.setattr(operator, "strings", checked)
+    docs = materialize(documents(spark, [(doc_id, text, "aa", "aa") for doc_id in range(200)]).coalesce(1))
+    assert materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)).count() == 200
