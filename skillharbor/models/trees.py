@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from skillharbor.models.questions import Questions, training_rows
 from skillharbor.models.regions import Region
 from skillharbor.models.splitting import TREE_SCHEMA, TreeSettings, leaves
 from skillharbor.models.trunks import NODE, SEED, Fit, ends_of
-from skillharbor.operators.skew import hot_keys, lookup_join, salt_both
+from skillharbor.operators.skew import Sliced, hot_keys, in_tiles, lookup_join, salt_both
 from skillharbor.runtime import collect_bounded, concurrently, estimated_bytes, local_table, materialize
 from skillharbor.sources.store import Store
 
@@ -35,6 +36,9 @@ BOOSTED_RIVAL = TreeSettings(trees=1200, max_depth=13, split_features=14, min_le
 PATIENCE = 30
 BROADCAST_MODEL_BYTES = 32 * 2**20
 SCORED_ROWS_PER_TASK = 100_000
+# A task that scores with whole trees gets about so many bytes of them, and so many packed rows.
+GROVE_BYTES = 32 * 2**20
+GROVE_ROWS = 5_000_000
 # Walks of a row down a tree that are taken together; their arrays should stay in the processor's cache.
 WALKS_AT_ONCE = 16_000
 # Leaf values are added as whole numbers of this fraction, so the order of adding cannot change a sum.
@@ -77,11 +81,11 @@ class TreeModel:
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with a ``seniority`` and ``skills``.
 
-        A small model is broadcast. A large one stays distributed, and rows are shuffled to their regions.
+        A small model is broadcast. A large one stays distributed, and rows are shuffled to its parts.
         """
         questions = Questions.about_skills(self.vocabulary)
         is_small = estimated_bytes(self.branches) <= BROADCAST_MODEL_BYTES
-        score = self._score_in_place if is_small else self._score_by_region
+        score = self._score_in_place if is_small else self._score_by_shuffle
         scored = score(frame.withColumn("yes", questions.yes), len(questions.owners))
         lowest, highest = (F.lit(end).cast("double") for end in self.salary_range)
         predicted = F.least(F.greatest(F.col("score") / SCORE_STEPS, lowest), highest)
@@ -119,16 +123,12 @@ class TreeModel:
 
         return rows.withColumn("score", score("yes"))
 
-    def _score_by_region(self, rows: DataFrame, width: int) -> DataFrame:
-        """Rows that answer alike are scored once. They travel to their regions and back in packed runs."""
+    def _score_by_shuffle(self, rows: DataFrame, width: int) -> DataFrame:
+        """Rows that answer alike are scored once. They travel to the trees and back in packed runs."""
         rows = materialize(rows)
         kinds = rows.select("yes").repartition(partitions_for(rows, rows.count()), "yes").distinct()
         kinds = materialize(kinds.withColumn("row", F.monotonically_increasing_id()))
-        sent, returned = regions.record_kind(kinds, width), np.dtype([PLACE, ("score", "i8")])
-
-        def score(runs: pa.Table, branches: pa.Table) -> pa.Table:
-            (trees,), part = _by_region(branches).values(), unpack(runs, sent)
-            return pa.table(by_span(part["row"], {"score": _sum_of_leaves(trees, regions.answers_of(part, width))}))
+        returned = np.dtype([PLACE, ("score", "i8")])
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores, is_used = np.zeros(SPAN_ROWS, np.int64), np.zeros(SPAN_ROWS, bool)
@@ -139,27 +139,68 @@ class TreeModel:
             numbers = batch["span"][0].as_py() * SPAN_ROWS + np.flatnonzero(is_used)
             yield pa.record_batch({"row": numbers, "score": scores[is_used]})
 
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        groves = cores * (estimated_bytes(self.branches) // (cores * GROVE_BYTES) + 1)
+        if self.trunk["child"].any() and groves < (self.trunk["depth"] == 0).sum():
+            shares = self._shares_of_groves(kinds, width, groves)
+        else:
+            shares = self._shares_of_regions(kinds, width)
+        scores = shares.groupBy("span").applyInArrow(add_up, "row bigint, score bigint")
+        return lookup_join(rows, materialize(kinds.join(scores, "row").drop("row")), "yes")
+
+    def _shares_of_groves(self, kinds: DataFrame, width: int, groves: int) -> DataFrame:
+        """Where a task can hold several whole trees, a *grove*, one copy of a row serves them all."""
+        trunk, sent = self.trunk, regions.record_kind(kinds, width)
+
+        def score(runs: pa.Table, branches: pa.Table) -> pa.Table:
+            trees, nothing = _whole_trees(trunk, branches), np.zeros(0, np.int64)
+            shares = [by_span(nothing, {"score": nothing})]
+            for run in each_run(runs, sent):
+                shares.append(by_span(run["row"], {"score": _sum_of_leaves(trees, regions.answers_of(run, width))}))
+            return pa.concat_tables(map(pa.table, shares))
+
+        runs, slices = regions.place(kinds, np.zeros(1, NODE), width), max(ceil(kinds.count() / GROVE_ROWS), 1)
+        trees = Sliced(self.branches.drop("gains"), F.col("tree"), groves)
+        return in_tiles(Sliced(runs, F.xxhash64("packed"), slices), trees, score, SPAN_SCHEMA)
+
+    def _shares_of_regions(self, kinds: DataFrame, width: int) -> DataFrame:
+        """Every trunk sends its own copy of a row to the region that it ends in."""
+        sent = regions.record_kind(kinds, width)
+
+        def score(runs: pa.Table, branches: pa.Table) -> pa.Table:
+            (trees,), part = _by_region(branches).values(), unpack(runs, sent)
+            return pa.table(by_span(part["row"], {"score": _sum_of_leaves(trees, regions.answers_of(part, width))}))
+
         sizes = regions.region_sizes(kinds, self.trunk, width)
         crowded = materialize(hot_keys(sizes, ["region"], SCORED_ROWS_PER_TASK, "size"))
         sides = salt_both(regions.place(kinds, self.trunk, width), self.branches.drop("gains"), crowded, "slice")
         parts, branches = (side.groupBy("region", "slice") for side in sides)
-        partial = parts.cogroup(branches).applyInArrow(score, SPAN_SCHEMA)
-        scores = partial.groupBy("span").applyInArrow(add_up, "row bigint, score bigint")
-        return lookup_join(rows, materialize(kinds.join(scores, "row").drop("row")), "yes")
+        return parts.cogroup(branches).applyInArrow(score, SPAN_SCHEMA)
+
+
+def _end_to_end(branches: pa.Table) -> tuple[np.ndarray, ...]:
+    """The branches laid end to end: their roots, then questions, children and whole-numbered values."""
+    lists = branches.select(["questions", "children", "values"]).columns
+    questions, children, values = (pc.list_flatten(column).to_numpy() for column in lists)
+    sizes = pc.list_value_length(branches["values"]).to_numpy()
+    roots = np.cumsum(sizes) - sizes
+    children = np.where(children > 0, children + np.repeat(roots, sizes), 0)
+    return roots, questions, children, np.rint(values * SCORE_STEPS).astype(np.int64)
 
 
 def _by_region(branches: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
-    """Each region's trees laid end to end: their roots, then questions, children and whole-numbered values."""
-    regions_held, laid_out = branches["region"].to_numpy(), {}
-    for region in np.unique(regions_held).tolist():
-        own = branches.filter(regions_held == region)
-        lists = own.select(["questions", "children", "values"]).columns
-        questions, children, values = (pc.list_flatten(column).to_numpy() for column in lists)
-        sizes = pc.list_value_length(own["values"]).to_numpy()
-        roots = np.cumsum(sizes) - sizes
-        children = np.where(children > 0, children + np.repeat(roots, sizes), 0)
-        laid_out[region] = roots, questions, children, np.rint(values * SCORE_STEPS).astype(np.int64)
-    return laid_out
+    held = branches["region"].to_numpy()
+    return {region: _end_to_end(branches.filter(held == region)) for region in np.unique(held).tolist()}
+
+
+def _whole_trees(trunk: np.ndarray, branches: pa.Table) -> tuple[np.ndarray, ...]:
+    """``_end_to_end`` for all branches of some trees, each with its own trunk, whose ends become their roots."""
+    (starts, *below), ends = _end_to_end(branches), branches["region"].to_numpy()
+    first, children = len(below[0]), trunk["child"].astype(np.int64)
+    above = trunk["question"].copy(), np.where(children > 0, children + first, 0), np.zeros(len(trunk), np.int64)
+    for of_trunk, of_branches in zip(above, below, strict=True):
+        of_trunk[ends] = of_branches[starts]
+    return first + np.unique(trunk["fit"][ends]).astype(np.int64), *map(np.concatenate, zip(below, above, strict=True))
 
 
 def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.ndarray:

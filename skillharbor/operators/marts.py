@@ -78,9 +78,14 @@ def skill_mart(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame)
 
 
 def mart_tags(raw_skills: DataFrame, offers: DataFrame, dim_skills: DataFrame) -> DataFrame:
-    """Just the link, tag and skill of each ``skill_mart`` row, which need no numbering."""
-    in_mart = lookup_join(tags.deduplicate(raw_skills), offers.select("job_link"), "job_link", "left_semi")
-    return tags.with_skill(tags.keyed(in_mart), dim_skills).select("job_link", "tag", "skill")
+    """Just the tag and skill of each ``skill_mart`` row, with the ``offer_id`` that the offer mart has for its link.
+
+    Links are by far the widest column, so they are looked up first and pass through no later shuffle.
+    """
+    owners = offers.groupBy("job_link").agg(F.collect_set(F.struct(F.col("job_id").alias("offer_id"))).alias("owners"))
+    owned = lookup_join(tags.filled(raw_skills), owners, "job_link", "left").drop("job_link")
+    in_mart = tags.deduplicate(owned).select("tag", F.inline("owners"))
+    return tags.with_skill(tags.keyed(in_mart), dim_skills).select("offer_id", "tag", "skill")
 
 
 def first_seen_tags(arrived: DataFrame, seen: DataFrame) -> DataFrame:

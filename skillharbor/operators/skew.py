@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skillharbor.functions.literals import constant
@@ -105,6 +107,26 @@ def tiled_join(left: DataFrame, keys: Sequence[str], tile_rows: int) -> Callable
     return join
 
 
+class Sliced(NamedTuple):
+    """A frame whose rows are dealt to so many ``slices`` by the remainder of an integer ``key``."""
+
+    frame: DataFrame
+    key: Column
+    slices: int
+
+
+def in_tiles(left: Sliced, right: Sliced, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to every slice of one side with every slice of the other, in a task each. One may be empty."""
+
+    def dealt(side: Sliced, step: int, other: Sliced, other_step: int) -> GroupedData:
+        first = F.pmod(side.key, F.lit(side.slices)).cast("int") * step
+        tiles = F.sequence(first, first + (other.slices - 1) * other_step, F.lit(other_step))
+        copies = side.frame.withColumn("_tile", F.explode(tiles))
+        return copies.repartitionById(left.slices * right.slices, "_tile").groupBy("_tile")
+
+    return dealt(left, right.slices, right, 1).cogroup(dealt(right, 1, left, right.slices)).applyInArrow(work, schema)
+
+
 def probably_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """All ``rows`` whose key is among ``others``, and few whose key is not, without shuffling the rows.
 

@@ -25,11 +25,13 @@ OFFER_COLUMNS = ("job_id", "category", "segment", "seniority", "salary_mean", "s
 def build_star(offer_mart: DataFrame, skill_mart: DataFrame, dim_categories: DataFrame) -> Star:
     """Reshape the marts into a star with new keys. An id with several links takes the values of the first.
 
-    Segments are copied from the stored ``dim_categories``, whose names are matched ignoring case.
+    Segments are copied from the stored ``dim_categories``, whose names are matched ignoring case. Tags that
+    come with the ``offer_id`` of their link need not bring the link.
     """
     first_link = F.min(F.struct("job_link", "salary_low", "salary_high", "seniority_label", "category"))
     jobs = materialize(offer_mart.groupBy("job_id").agg(first_link.alias("first")).select("job_id", "first.*"))
-    tagged = tags.keyed(skill_mart).select("job_link", F.col("tag_key").alias("tag"), "skill")
+    owner = F.col("offer_id").alias("job_id") if "offer_id" in skill_mart.columns else "job_link"
+    tagged = tags.keyed(skill_mart).select(owner, F.col("tag_key").alias("tag"), "skill")
     skills, levels, categories = concurrently(
         jobs.sparkSession,
         lambda: number_rows(tagged.select("tag", "skill").distinct(), ["tag"], "skill_key"),
@@ -38,8 +40,9 @@ def build_star(offer_mart: DataFrame, skill_mart: DataFrame, dim_categories: Dat
     )
     name = F.upper("category").alias("name")
     segments = dim_categories.groupBy(name).agg(F.min_by("segment", "category_key").alias("segment"))
-    keyed = lookup_join(tagged, skills.drop("skill"), "tag")
-    facts = lookup_join(keyed, offer_mart.select("job_link", "job_id"), "job_link")
+    facts = lookup_join(tagged, skills.drop("skill"), "tag")
+    if "job_id" not in facts.columns:
+        facts = lookup_join(facts, offer_mart.select("job_link", "job_id"), "job_link")
     keyed_tables = Star(
         fact_skills=facts.select("job_id", "skill_key").distinct(),
         dim_jobs=lookup_join(lookup_join(jobs, levels, "seniority_label", "left"), categories, "category", "left"),

@@ -64,3 +64,14 @@ def test_the_skill_mart_leaves_no_scratch_table_on_its_hot_route(spark, odd_data
     before = set(Path(shared_folder(spark)).iterdir())
     jobs()["build_skill_mart"](spark, odd_data, str(tmp_path))
     assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_the_collected_star_shuffles_no_links_after_looking_them_up(spark, odd_data):
+    store = Store(spark, odd_data)
+    offers, categories = marts.offer_mart(store.read("raw_offers")), store.read("dim_categories")
+    sources = store.read("raw_skills"), offers, store.read("dim_skills")
+    tags = marts.mart_tags(*sources)
+    assert "job_link" not in tags.columns
+    assert not [line for line in plan_of(tags).splitlines() if "min_by" in line and "job_link" in line]
+    direct, by_link = (star.build_star(offers, rows, categories) for rows in (tags, marts.skill_mart(*sources)))
+    assert sorted(direct.fact_skills.collect()) == sorted(by_link.fact_skills.collect()) != []

@@ -314,3 +314,20 @@ def test_a_large_forest_scores_equal_offers_once(toy, request, monkeypatch):
     monkeypatch.setattr(regions, "place", lambda rows, *given: sent.append(rows.count()) or place(rows, *given))
     assert np.array_equal(predictions(model, toy), expected)
     assert sent == [toy.select(Questions.about_skills(VOCABULARY).yes).distinct().count()]
+
+
+@pytest.mark.parametrize("grove_bytes, trunks_dealing", [(2**25, 1), (1, 70)])
+def test_trees_that_fit_in_a_task_share_one_copy_of_the_scored_rows(toy, monkeypatch, grove_bytes, trunks_dealing):
+    model = trees.fit_forest(toy, VOCABULARY, TreeSettings(trees=70, max_depth=5, split_features=3), region_rows=60)
+    expected, roots, place = predictions(model, toy), [], regions.place
+
+    def counted(rows, trunk, width):
+        roots.append((trunk["depth"] == 0).sum())
+        return place(rows, trunk, width)
+
+    monkeypatch.setattr(trees, "BROADCAST_MODEL_BYTES", -1)
+    monkeypatch.setattr(trees, "GROVE_BYTES", grove_bytes)
+    monkeypatch.setattr(trees, "GROVE_ROWS", 50)
+    monkeypatch.setattr(regions, "place", counted)
+    assert np.array_equal(predictions(model, toy), expected)
+    assert roots == [trunks_dealing]
