@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillharbor.advice.coverage import kind_blocks, with_fitting
 from skillharbor.advice.index import MarketIndex
-from skillharbor.advice.overlap import OverlapJoin
-from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice, tasks_for
+from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice
 from skillharbor.advice.reach import share, skill_gains
 from skillharbor.advice.salaries import single_skill_salaries, with_salary
 from skillharbor.functions.literals import constant
@@ -122,38 +122,14 @@ def _ranked_by_value(options: DataFrame, tie_breaker: str) -> DataFrame:
     return valued.withColumn("value_potential", F.expr("salary * reach")).withColumn("rank", F.row_number().over(order))
 
 
-def _gaps(index: MarketIndex, choices: DataFrame, size: int) -> DataFrame:
-    """Each choice's ``offers`` within ``size`` more skills, by how many it is ``short`` and which it lacks.
-
-    A choice meets a kind only once here, however many bundles it has.
-    """
-    lacking = F.expr("if(short > 0, array_except(offer_ids, skill_ids), array()) as lacking_ids")
-    near = index.near_offers(choices, slack=size).groupBy("choice", F.expr("greatest(short, 0) as short"), lacking)
-    return materialize(index.overlap.with_bits(near.agg(F.sum("weight").alias("offers")), "lacking"))
-
-
-def _with_fitting(options: DataFrame, gaps: DataFrame, overlap: OverlapJoin) -> DataFrame:
-    """Add the offers ``fitting`` each choice with its ``bundle``. A gap meets a bundle at their first shared skill."""
-    placed = options.select("choice", "bundle", F.posexplode("bundle").alias("place", "key"))
-    placed = placed.withColumns({"bundle_ids": F.col("bundle"), "earlier_ids": F.slice("bundle", 1, "place")})
-    probes = overlap.with_bits(overlap.with_bits(placed, "bundle"), "earlier").drop("bundle_ids", "earlier_ids")
-    listed = gaps.withColumn("key", F.expr("explode(slice(lacking_ids, 1, size(lacking_ids) - int(short) + 1))"))
-    closes = (overlap.in_all("lacking", "earlier") == 0) & (overlap.in_all("lacking", "bundle") >= F.col("short"))
-    closed = listed.join(probes.hint("merge"), ["choice", "key"]).where(closes)
-    won = closed.groupBy("choice", "bundle").agg(F.sum("offers").alias("won"))
-    own = gaps.where("short = 0").select("choice", "offers")
-    reached = options.join(won, ["choice", "bundle"], "left").join(own, "choice", "left")
-    return reached.withColumn("fitting", F.expr("coalesce(offers, 0) + coalesce(won, 0)"))
-
-
 def rank_bundles(index: MarketIndex, candidates: DataFrame, model: SalaryModel, draw: BundleDraw) -> DataFrame:
     """Score each candidate's skills plus each of their bundles, with the exact reach."""
 
     def answer(choices: DataFrame) -> DataFrame:
-        steps = partial(draw.with_bundles, choices), partial(_gaps, index, choices, draw.size)
-        drawn, gaps = concurrently(choices.sparkSession, *steps)
-        options = drawn.withColumn("bundle", F.explode("bundles")).drop("bundles")
-        reached = _with_fitting(options, gaps, index.overlap).repartition(tasks_for(choices), "choice")
+        drawn, blocks = concurrently(
+            choices.sparkSession, partial(draw.with_bundles, choices), partial(kind_blocks, index)
+        )
+        reached = with_fitting(index, blocks, drawn, draw.size)
         priced = with_salary(reached, model, index.vocabulary, F.concat("skill_ids", "bundle"))
         return _ranked_by_value(priced, "bundle")
 

@@ -7,7 +7,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from skillharbor.advice import bundles, paths, reach
+from skillharbor.advice import bundles, coverage, paths, reach
 from skillharbor.advice.index import MarketIndex
 from skillharbor.models.trees import fit_forest
 from skillharbor.operators.features import FeatureSet
@@ -263,3 +263,18 @@ def test_a_high_reach_is_estimated_well_in_many_sampled_segments(spark):
     answers = (sorted(reach.reach(index, index.candidates(asking)).collect()) for index in indexes)
     exact, *estimates = ([row.reach for row in rows] for rows in answers)
     assert estimates == [pytest.approx(exact, abs=0.012)] * 3
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_bundle_reach_is_exact_across_tiles_and_lists_no_pairs(spark, odd_board, monkeypatch, size):
+    index = MarketIndex.of(inputs.serving_market(spark, odd_board.folder))
+    monkeypatch.setattr(MarketIndex, "near_offers", None)
+    monkeypatch.setattr(coverage, "BLOCK_KINDS", 70)
+    monkeypatch.setattr(coverage, "TILE_ENTRIES", index.entries // 2)
+    candidates = index.candidates(spark.read.parquet(f"{odd_board.folder}/user_profiles.parquet"))
+    draw = bundles.BundleDraw(bundles.uniform_weights(index.vocabulary), size, count=5)
+    ranked = records(bundles.rank_bundles(index, candidates, odd_board.forest, draw))
+    with_market = [profile for profile in odd_board.profiles.values() if profile["size"]]
+    assert len(ranked) == sum(min(5, comb(len(profile["lacking"]), size)) for profile in with_market)
+    known = {profile_id: profile["known"] for profile_id, profile in odd_board.profiles.items()}
+    assert_ranked_by_value(odd_board, ranked, "bundle", lambda row: known[row["profile_id"]] | set(row["bundle"]))
