@@ -8,6 +8,8 @@ from functools import partial, reduce
 from math import comb
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from skillharbor.advice.index import MarketIndex
 from skillharbor.advice.profiles import CHOICE, LEVEL_AND_SKILLS, per_choice
 from skillharbor.advice.reach import share, skill_gains
 from skillharbor.advice.salaries import single_skill_salaries, with_salary
+from skillharbor.functions.batches import IdLists
+from skillharbor.functions.hashing import xxhash64
 from skillharbor.functions.literals import constant
 from skillharbor.functions.seniority import LEVELS
 from skillharbor.functions.vocabulary import Vocabulary
@@ -29,6 +33,8 @@ SEED = 10
 LEAST_CHANCE = 1e-3
 # The logarithms of race times are compared in so many steps to the unit.
 TIME_STEPS = 2**32
+# Race times that are worked out together; their arrays should stay in the processor's cache.
+TIMES_AT_ONCE = 16_000
 FIRST_DRAWS_PER_BUNDLE = 1.1
 
 
@@ -67,9 +73,10 @@ class BundleDraw:
         few = max((n for n in range(self.weights.shape[1] + 1) if comb(n, self.size) <= self.count), default=0)
         has_few, is_complete = F.size("lacking") <= few, F.size("bundles") >= self.count
         pending = choices.withColumn("lacking", F.array_except(every_id, "skill_ids"))
-        draws, done = int(self.count * FIRST_DRAWS_PER_BUNDLE), []
+        draws, done = max(int(self.count * FIRST_DRAWS_PER_BUNDLE), 1), []
+        entrants = F.when(has_few, F.array()).otherwise(F.col("lacking"))
         while True:
-            bundles = F.when(has_few, self._all_sets()).otherwise(self._distinct_draws(draws))
+            bundles = F.when(has_few, self._all_sets()).otherwise(self._distinct_draws(draws, entrants))
             drawn = materialize(pending.withColumn("bundles", bundles))
             done.append(drawn.where(has_few | is_complete))
             pending, draws = drawn.where(~has_few & ~is_complete), 4 * draws
@@ -84,20 +91,33 @@ class BundleDraw:
             f"aggregate(sequence(1, {self.size}), {start}, (sets, place) -> flatten(transform(sets, ids -> {longer})))"
         )
 
-    def _distinct_draws(self, draws: int) -> Column:
-        width = self.weights.shape[1]
-        log_weights = constant(np.log(self.weights).tolist(), "array<array<double>>")[F.col("seniority") - LEVELS[0]]
-
-        def winners(key: Column) -> Column:
-            def time_and_id(skill: Column) -> Column:
-                uniform = (F.shiftrightunsigned(F.xxhash64(key, skill), 12) + 0.5) / 2**52
-                return F.floor((F.log(-F.log(uniform)) - log_weights[skill]) * TIME_STEPS) * width + skill
-
-            fastest = F.slice(F.sort_array(F.transform("lacking", time_and_id)), 1, self.size)
-            return F.sort_array(F.transform(fastest, lambda packed: F.pmod(packed, F.lit(width)).cast("int")))
-
-        keys = F.expr(f"transform(sequence(1, {draws}), draw -> xxhash64({self.seed}, seniority, skill_ids, -draw))")
-        return F.slice(F.array_distinct(F.transform(keys, winners)), 1, self.count)
+    def _distinct_draws(self, draws: int, entrants: Column) -> Column:
+        size, log_weights = self.size, np.log(self.weights)
+
+        @F.arrow_udf("array<array<int>>")
+        def winners(seeds: pa.Array, levels: pa.Array, skills: pa.Array) -> pa.Array:
+            seeds, levels = pc.list_flatten(seeds).to_numpy().view(np.uint64), levels.to_numpy() - LEVELS[0]
+            skills = IdLists(skills, log_weights.shape[1])
+            handicaps, has_race = np.where(skills.dense(), -log_weights[levels], np.inf), skills.lengths > size
+            races = np.flatnonzero(np.repeat(has_race, draws))
+            heats = np.array_split(races, len(races) * skills.width // TIMES_AT_ONCE + 1)
+            ids = np.concatenate([_fastest(seeds[heat], handicaps[heat // draws], size).ravel() for heat in heats])
+            sets = pa.ListArray.from_arrays(np.arange(len(races) + 1) * size, ids)
+            return pa.ListArray.from_arrays(np.append(0, has_race.cumsum()) * draws, sets)
+
+        key = f"xxhash64({self.seed}, seniority, skill_ids, -draw)"
+        seeds = F.expr(f"transform(sequence(1, {draws}), draw -> xxhash64({key}))")
+        return F.slice(F.array_distinct(winners(seeds, "seniority", entrants)), 1, self.count)
+
+
+def _fastest(seeds: np.ndarray, handicaps: np.ndarray, size: int) -> np.ndarray:
+    """The sorted ids of the ``size`` winners of each seed's race. ``handicaps`` add to the logarithms of the times."""
+    uniform = ((xxhash64(seeds[:, None], np.arange(handicaps.shape[1])) >> np.uint64(12)) + 0.5) / 2**52
+    times, ids = np.floor((np.log(-np.log(uniform)) + handicaps) * TIME_STEPS), np.zeros((len(seeds), size), np.int32)
+    for place in range(size if len(seeds) else 0):
+        ids[:, place] = times.argmin(axis=1)
+        times[np.arange(len(seeds)), ids[:, place]] = np.inf
+    return np.sort(ids, axis=1)
 
 
 def with_must_haves(candidates: DataFrame, vocabulary: Vocabulary, must_haves: Sequence[str]) -> DataFrame:

@@ -31,21 +31,24 @@ BLOCK_KINDS = 2**14
 TILE_ENTRIES = 8_000_000
 TILE_BUNDLES = 400_000
 
-_BLOCKS = "segments array<int>, levels array<int>, weights array<double>, majorities binary, bits binary"
+_BLOCKS = "segments array<int>, levels array<int>, weights array<double>, needs binary, bits binary"
 
 
 class _Block(NamedTuple):
-    """Kinds in words of one segment, level and weight each, with a line of ``bits`` for every skill."""
+    """Kinds in words of one segment, level and weight each, with a line of ``bits`` for every skill.
+
+    Line n of ``needs`` holds the kinds that fit with n of their skills. The last line holds them all.
+    """
 
     segments: np.ndarray
     levels: np.ndarray
     weights: np.ndarray
-    majorities: np.ndarray
+    needs: np.ndarray
     bits: np.ndarray
 
     @classmethod
     def of_kinds(cls, kinds: pa.Table, width: int) -> _Block:
-        """A kind takes a place for each power of two in its weight. Spare places ask for more skills than exist."""
+        """A kind takes a place for each power of two in its weight. Spare places never fit."""
         skills, (owners, powers) = IdLists(kinds["offer_ids"], width), _powers_of_two(kinds["weight"].to_numpy())
         labels = np.array([powers, *(kinds[name].to_numpy()[owners] for name in ("offer_level", "segment_id"))])
         order = np.lexsort(labels)
@@ -54,21 +57,23 @@ class _Block(NamedTuple):
         sizes = np.diff(starts, append=len(owners))
         words = -(-sizes // WORD_BITS)
         places = np.arange(len(owners)) + np.repeat((words.cumsum() - words) * WORD_BITS - starts, sizes)
-        majorities = np.full((words.sum(), WORD_BITS), width + 1, np.min_scalar_type(width + 1))
-        majorities.ravel()[places] = skills.lengths[owners] // 2 + 1
+        lines = skills.lengths.max() // 2 + 2
+        majorities = np.full(words.sum() * WORD_BITS, lines)
+        majorities[places] = skills.lengths[owners] // 2 + 1
         (ids, entries), asks = skills.entries(owners), np.zeros((width, majorities.size), bool)
         asks[ids, places[entries]] = True
         weights, levels, segments = np.repeat(labels[:, starts], words, axis=1)
-        return cls(segments.astype(np.int32), levels.astype(np.int32), weights, majorities, _as_words(asks))
+        needs = _as_words(majorities <= np.arange(lines)[:, None])
+        return cls(segments.astype(np.int32), levels.astype(np.int32), weights, needs, _as_words(asks))
 
     @classmethod
-    def of_row(cls, row: dict, width: int) -> _Block:
+    def of_row(cls, row: dict) -> _Block:
         labels = [np.array(row[name]) for name in cls._fields[:3]]
-        majorities = np.frombuffer(row["majorities"], np.min_scalar_type(width + 1)).reshape(-1, WORD_BITS)
-        return cls(*labels, majorities, np.frombuffer(row["bits"], np.uint64).reshape(width, len(majorities)))
+        lines = [np.frombuffer(row[name], np.uint64).reshape(-1, len(row["weights"])) for name in cls._fields[3:]]
+        return cls(*labels, *lines)
 
     def as_row(self) -> pa.RecordBatch:
-        values = *self[:3], self.majorities.tobytes(), self.bits.tobytes()
+        values = *self[:3], self.needs.tobytes(), self.bits.tobytes()
         return pa.record_batch({name: [value] for name, value in zip(self._fields, values, strict=True)})
 
     def fitting(self, level: int, skill_ids: list[int], is_chosen: np.ndarray, bundles: np.ndarray) -> np.ndarray:
@@ -76,15 +81,15 @@ class _Block(NamedTuple):
         words = np.flatnonzero(is_chosen[self.segments] & (self.levels <= level))
         if not len(words):
             return np.zeros(len(bundles))
-        bits, majorities = self.bits.take(words, axis=1), self.majorities.take(words, axis=0).ravel()
-        shared = np.unpackbits(bits[skill_ids].view(np.uint8), axis=1).sum(axis=0, dtype=majorities.dtype)
-        # Line n holds the kinds that are at most n skills short; each skill learnt moves its kinds up a line.
-        to_learn = np.arange(bundles.shape[1] + 1).astype(shared.dtype)
-        within = _as_words(shared + to_learn[:, None] >= majorities)[:, None]
-        for learnt in bundles.T:
-            closer = within[1:] & bits.take(learnt, axis=0)
+        if words[-1] - words[0] < len(words):
+            words = slice(words[0], words[-1] + 1)
+        needs, bits = (np.ascontiguousarray(lines[:, words]) for lines in (self.needs, self.bits))
+        # Line n holds the kinds that are at most n skills short; each skill held or learnt moves its kinds up a line.
+        within = needs.take(np.arange(len(skill_ids) + bundles.shape[1] + 1), axis=0, mode="clip")[:, None]
+        for skills in (*skill_ids, *bundles.T):
+            closer = within[1:] & bits.take(skills, axis=0)
             within = np.bitwise_or(closer, within[:-1], out=closer)
-        return np.bitwise_count(within[0]) @ self.weights.take(words)
+        return np.bitwise_count(within[0]) @ self.weights[words]
 
 
 def _as_words(flags: np.ndarray) -> np.ndarray:
@@ -114,10 +119,10 @@ def kind_blocks(index: MarketIndex) -> DataFrame:
 
 def with_fitting(index: MarketIndex, blocks: DataFrame, choices: DataFrame, size: int) -> DataFrame:
     """One row for each of the stored choices' ``bundles`` of ``size`` ids: the ``bundle`` and its ``fitting``."""
-    width, segments = len(index.vocabulary), np.arange(len(index.segments.names))
+    segments = np.arange(len(index.segments.names))
 
     def count(market: pa.Table, asking: pa.Table) -> pa.Table:
-        own_blocks = [_Block.of_row(row, width) for row in market.to_pylist()]
+        own_blocks = [_Block.of_row(row) for row in market.to_pylist()]
         offsets = np.append(0, pc.list_value_length(asking["bundles"]).to_numpy().cumsum())
         bundles = pc.list_flatten(asking["bundles"], recursive=True).to_numpy().reshape(offsets[-1], size)
         fitting = np.zeros(len(bundles))

@@ -16,6 +16,11 @@ from skillharbor.functions.vocabulary import Vocabulary
 Featurizer = Callable[[pa.RecordBatch], np.ndarray]
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take`` for places that are known to exist. Checking them would cost more than reading them."""
+    return values.take(places, mode="wrap")
+
+
 class IdLists:
     """An Arrow column of lists of small integers, read as the rows of a sparse 0/1 matrix."""
 
@@ -42,17 +47,13 @@ class IdLists:
         offsets = np.append(0, np.bincount(self.ids, minlength=self.width).cumsum())
         return IdLists(pa.ListArray.from_arrays(offsets, rows), len(self.lengths))
 
-    def flattened(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the given rows in one new array, and how many each row has."""
-        lengths = self.lengths[rows]
-        places = np.repeat(self.ends[rows] - np.cumsum(lengths), lengths)
-        places += np.arange(len(places))
-        return self.ids[places], lengths
-
     def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given rows in one array, and each id's position in ``rows``."""
-        ids, lengths = self.flattened(rows)
-        return ids, np.repeat(np.arange(len(rows)), lengths)
+        lengths = self.lengths[rows]
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        places = gather(self.ends[rows] - np.cumsum(lengths), owners)
+        places += np.arange(len(places))
+        return gather(self.ids, places), owners
 
 
 def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:

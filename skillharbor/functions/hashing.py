@@ -7,6 +7,7 @@ import numpy as np
 # The increment and the two multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+XXH64_PRIMES = np.uint64([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5])
 # From this mean on, a Poisson count is drawn as a rounded normal one.
 NEARLY_NORMAL = 32
 
@@ -23,6 +24,16 @@ def subkeys(keys: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
     return scramble(keys + (np.array(numbers, ndmin=1).astype(np.uint64) + np.uint64(1)) * GOLDEN)
 
 
+def xxhash64(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """XXH64 of four-byte numbers, broadcast. The seed ``F.xxhash64(key)`` gives ``F.xxhash64(key, number)``."""
+    first, second, third, fifth = XXH64_PRIMES
+    values = (seeds + fifth + np.uint64(4)) ^ (numbers.astype(np.uint32) * first)
+    values = ((values << np.uint64(23)) | (values >> np.uint64(41))) * second + third
+    values = (values ^ (values >> np.uint64(33))) * second
+    values = (values ^ (values >> np.uint64(29))) * third
+    return values ^ (values >> np.uint64(32))
+
+
 def uniform(keys: np.ndarray) -> np.ndarray:
     """A number strictly between 0 and 1 for each key."""
     return ((keys >> np.uint64(24)) + 0.5) / 2**40

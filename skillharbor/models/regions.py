@@ -141,9 +141,12 @@ def _trunks(rows: DataFrame, count: int, owners: np.ndarray, fits: Sequence[Fit]
         weight, total = fits[fit].row_sums(columns, fits[fit].first_tree)[:, 0]
         return weight, total, np.ones(len(weight))
 
+    # Without bootstrap samples, trees that hold out the same part count every row alike.
+    firsts = {}
+    twins = [at if fit.settings.bootstrap else firsts.setdefault(fit.held_out, at) for at, fit in enumerate(fits)]
     blocks = as_blocks(rows.drop("row"), count, len(owners)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return grow_trunks(blocks, roots_of(fits, count), owners, fits, row_sums, region_rows)
+        return grow_trunks(blocks, roots_of(fits, count), owners, fits, row_sums, region_rows, twins)
     finally:
         blocks.unpersist()
 

@@ -14,11 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from skillharbor.functions.batches import IdLists
+from skillharbor.functions.batches import IdLists, gather
 from skillharbor.functions.hashing import GOLDEN, subkeys
 
 MIN_GAIN = 1e-6
 SIDES = np.arange(2)
+# Setting finished walks aside costs more than a step, so it is done once in so many steps.
+STEPS_AT_ONCE = 5
+# Rows are summed so many at a time, which keeps their answers in the processor's cache.
+SUMMED_ROWS = 4096
 TREE_SCHEMA = "questions array<int>, children array<int>, values array<double>, gains array<double>"
 
 
@@ -76,15 +80,20 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
 
 
 def leaves(questions: np.ndarray, children: np.ndarray, answers: np.ndarray, starts: Sequence) -> np.ndarray:
-    """The leaf that each row of answers ends in, for each start: one node for all rows, or one for each row."""
-    starts = np.asarray(starts)
+    """The leaf that each row of answers ends in, for each start: one node for all rows, or one for each row.
+
+    Children must come after their parents. A step from a leaf then leads backwards, and is not taken.
+    """
+    starts = np.asarray(starts, np.intp)
     reached, cells = np.repeat(starts, len(answers)) if starts.ndim == 1 else starts.flatten(), answers.ravel()
-    moving = np.flatnonzero(children[reached])
-    node, row_start = reached[moving], moving % max(len(answers), 1) * answers.shape[1]
+    moving = np.flatnonzero(children.take(reached) > 0)
+    node, row_start = reached.take(moving), np.tile(np.arange(len(answers)) * answers.shape[1], len(starts))[moving]
     while len(moving):
-        reached[moving] = node = children[node] + cells[row_start + questions[node]]
-        inner = np.flatnonzero(children[node] > 0)
-        moving, node, row_start = moving[inner], node[inner], row_start[inner]
+        for _ in range(STEPS_AT_ONCE):
+            np.maximum(node, gather(children, node) + gather(cells, row_start + gather(questions, node)), out=node)
+        reached[moving] = node
+        inner = np.flatnonzero(gather(children, node) > 0)
+        moving, node, row_start = (gather(values, inner) for values in (moving, node, row_start))
     return reached.reshape(len(starts), len(answers))
 
 
@@ -104,7 +113,7 @@ class Splitter:
             return self._allowed[None]
         tickets = keys[:, None] * self._multipliers
         chosen = tickets < np.partition(tickets, drawn, axis=1)[:, drawn, None]
-        return chosen[:, self._columns] & self._allowed
+        return chosen.take(self._columns, axis=1) & self._allowed
 
     def choose(self, keys: np.ndarray, sums: np.ndarray, yes_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best question and the error that it removes, which is 0 if none is allowed.
@@ -122,59 +131,95 @@ class Splitter:
         return best, gain * (gain > MIN_GAIN)
 
 
+class _Groups:
+    """The rows that count in some trees, in one numbered group per node. At first, each tree is a group."""
+
+    def __init__(self, yes: IdLists, answers: np.ndarray, row_sums: np.ndarray):
+        entries, octets = np.flatnonzero(row_sums[0] != 0), np.packbits(answers, axis=1)
+        # A row has a bit for every "no", then one for every "yes".
+        self._yes, self._octets, self.count = yes, np.hstack([~octets, octets]), row_sums.shape[1]
+        self._groups, self._rows = np.divmod(entries, max(len(answers), 1))
+        self._starts = self._rows * self._octets.shape[1]
+        # The view restores NumPy's own float type; with an unpickled copy of it, ``add.at`` is many times slower.
+        self._sums = row_sums.reshape(2, -1).take(entries, axis=1).astype(float, copy=False).view(float)
+
+    def split_off(self, groups: np.ndarray, questions: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move the rows on one side of each group's question to a new group; the others are left as they are.
+
+        Returns the places of the rows moved, and for each the place in ``groups`` of the group that it has left.
+        """
+        (octet, pair), bit = np.zeros((2, self.count), np.intp), np.zeros(self.count, np.uint8)
+        octet[groups] = (questions >> 3) + sides * (self._octets.shape[1] // 2)
+        bit[groups], pair[groups] = 128 >> (questions & 7), np.arange(len(groups))
+        found = gather(self._octets, self._starts + gather(octet, self._groups)) & gather(bit, self._groups)
+        moved = np.flatnonzero(found > 0)
+        pairs = gather(pair, gather(self._groups, moved))
+        self._groups[moved], self.count = self.count + pairs, self.count + len(groups)
+        return moved, pairs
+
+    def narrow_to(self, groups: np.ndarray, size: int) -> None:
+        """Forget the rows outside the groups, which hold ``size`` rows, once that is worth a copy."""
+        if 3 * size < 2 * len(self._rows):
+            kept = np.flatnonzero((np.bincount(groups, minlength=self.count) > 0).take(self._groups))
+            self._groups, self._rows, self._starts, self._sums = (
+                values.take(kept, axis=-1) for values in (self._groups, self._rows, self._starts, self._sums)
+            )
+
+    def every_row(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the group of each row."""
+        return np.arange(len(self._rows)), self._groups
+
+    def add_up(self, places: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
+        """For each of ``count`` slots and each question, the weight and total of the given rows that say yes."""
+        sums = np.zeros((2, count, self._yes.width))
+        for first in range(0, len(places), SUMMED_ROWS):
+            some = places[first : first + SUMMED_ROWS]
+            cells, owners = self._yes.entries(self._rows.take(some))
+            cells += gather(slots[first : first + SUMMED_ROWS] * self._yes.width, owners)
+            for into, line in zip(sums, self._sums, strict=True):
+                np.add.at(into.ravel(), cells, gather(gather(line, some), owners))
+        return sums
+
+
 def grow(
     yes: IdLists, answers: np.ndarray, row_sums: np.ndarray, keys: np.ndarray, splitter: Splitter, depth: int
 ) -> Nodes:
     """Grow one tree per key, side by side. ``row_sums`` holds weight and total for each tree and row.
 
-    Of two children, only the one with fewer rows is summed again; the other's sums are what is left of its parent's.
+    Of two children, only the lighter one's rows are moved and summed again; the other has what is left of its parent.
     """
-    node, rows = np.nonzero(row_sums[0])
-    entries, row_sums, sums = node * len(answers) + rows, row_sums.reshape(2, -1), row_sums.sum(axis=2)
-
-    def add_up(into: np.ndarray, slots: np.ndarray) -> None:
-        """Add each row's sums to the slot of its node, for the nodes that have one."""
-        chosen = np.flatnonzero((slots >= 0)[node])
-        cells, lengths = yes.flattened(rows[chosen])
-        cells += np.repeat(slots[node[chosen]] * yes.width, lengths)
-        for totals, part in zip(into, row_sums, strict=True):
-            np.add.at(totals.ravel(), cells, np.repeat(part[entries[chosen]], lengths))
-
-    roots = growing = np.arange(len(keys))
-    yes_sums, levels, first = np.zeros((2, len(keys), yes.width)), [], 0
-    add_up(yes_sums, roots)
+    rows, sums, levels, first = _Groups(yes, answers, row_sums), row_sums.sum(axis=2), [], 0
+    roots = growing = groups = np.arange(len(keys))
+    yes_sums, sizes = rows.add_up(*rows.every_row(), len(keys)), np.count_nonzero(row_sums[0], axis=1)
     while len(roots):
         questions, gains = np.zeros(len(roots), np.intp), np.zeros(len(roots))
         if len(levels) < depth:
-            questions[growing], gains[growing] = splitter.choose(keys[growing], sums[:, growing], yes_sums)
+            questions[growing], gains[growing] = splitter.choose(keys[growing], sums.take(growing, axis=1), yes_sums)
         splitting = np.flatnonzero(gains[growing])
-        split, first, no_child = growing[splitting], first + len(roots), np.full(len(roots), -1)
-        no_child[split] = np.arange(0, 2 * len(split), 2)
-        children, values = (first + no_child) * (no_child >= 0), sums[1] / np.maximum(sums[0], 1)
+        split, first, children = growing[splitting], first + len(roots), np.zeros(len(roots), np.intp)
+        children[split], values = np.arange(first, first + 2 * len(split), 2), sums[1] / np.maximum(sums[0], 1)
         levels.append((roots, np.full(len(roots), len(levels)), questions, children, values, gains))
 
         yes_children = yes_sums[:, splitting, questions[split]]
-        sums = np.repeat(sums[:, split] - yes_children, 2, axis=1)
+        sums = np.repeat(sums.take(split, axis=1) - yes_children, 2, axis=1)
         sums[:, 1::2], roots, keys = yes_children, np.repeat(roots[split], 2), child_keys(keys[split])
         if len(levels) >= depth or not len(split):
             growing = growing[:0]
             continue
-        node = no_child[node]
-        if len(split) < len(no_child):
-            going_on = np.flatnonzero(node >= 0)
-            rows, node, entries = rows[going_on], node[going_on], entries[going_on]
-        node += answers.ravel()[rows * yes.width + np.repeat(questions[split], 2)[node]]
-
-        sizes = np.bincount(node, minlength=len(roots))
-        can_grow = (sums[0] >= splitter.settings.least_split) & (sizes > 1)
-        smaller = no_child[split] + (sizes[1::2] <= sizes[::2])
-        direct, derived = smaller[can_grow[smaller]], np.flatnonzero(can_grow[smaller ^ 1])
-        summed = np.concatenate([direct, smaller[can_grow[smaller ^ 1] & ~can_grow[smaller]]])
-        growing, slots = np.concatenate([smaller[derived] ^ 1, direct]), np.full(len(roots), -1)
-        slots[summed] = len(derived) + np.arange(len(summed))
-        parents, yes_sums = yes_sums, np.zeros((2, len(derived) + len(summed), yes.width))
-        add_up(yes_sums, slots)
+        sides, first_new = sums[0, 1::2] <= sums[0, ::2], rows.count
+        moved, pairs = rows.split_off(groups[splitting], questions[split], sides)
+        lighter, moved_sizes = np.arange(0, len(roots), 2) + sides, np.bincount(pairs, minlength=len(split))
+        is_heavy, left_sizes = sums[0] >= splitter.settings.least_split, sizes[splitting] - moved_sizes
+        goes_on = is_heavy[lighter] & (moved_sizes > 1)
+        direct, derived = np.flatnonzero(goes_on), np.flatnonzero(is_heavy[lighter ^ 1] & (left_sizes > 1))
+
+        slots = np.empty(len(split), np.intp)
+        slots[np.concatenate([direct, np.flatnonzero(~goes_on)])] = len(derived) + np.arange(len(split))
+        parents, yes_sums = yes_sums, rows.add_up(moved, slots.take(pairs), len(derived) + len(split))
         for parent, own in zip(parents, yes_sums, strict=True):
-            np.subtract(parent[splitting[derived]], own[slots[smaller[derived]]], out=own[: len(derived)])
-        yes_sums = yes_sums[:, : len(growing)]
+            np.subtract(parent.take(splitting[derived], 0), own.take(slots[derived], 0), out=own[: len(derived)])
+        growing = np.concatenate([lighter[derived] ^ 1, lighter[direct]])
+        groups = np.concatenate([groups[splitting[derived]], first_new + direct])
+        sizes, yes_sums = np.concatenate([left_sizes[derived], moved_sizes[direct]]), yes_sums[:, : len(growing)]
+        rows.narrow_to(groups, sizes.sum())
     return Nodes(*map(np.concatenate, zip(*levels, strict=True)))

@@ -178,12 +178,12 @@ class TreeModel:
         return parts.cogroup(branches).applyInArrow(score, SPAN_SCHEMA)
 
 
-def _end_to_end(branches: pa.Table) -> tuple[np.ndarray, ...]:
-    """The branches laid end to end: their roots, then questions, children and whole-numbered values."""
+def _end_to_end(branches: pa.Table, first: int = 0) -> tuple[np.ndarray, ...]:
+    """The branches laid end to end from node ``first``: their roots, then questions, children and whole-numbered values."""
     lists = branches.select(["questions", "children", "values"]).columns
     questions, children, values = (pc.list_flatten(column).to_numpy() for column in lists)
     sizes = pc.list_value_length(branches["values"]).to_numpy()
-    roots = np.cumsum(sizes) - sizes
+    roots = first + np.cumsum(sizes) - sizes
     children = np.where(children > 0, children + np.repeat(roots, sizes), 0)
     return roots, questions, children, np.rint(values * SCORE_STEPS).astype(np.int64)
 
@@ -195,12 +195,11 @@ def _by_region(branches: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
 
 def _whole_trees(trunk: np.ndarray, branches: pa.Table) -> tuple[np.ndarray, ...]:
     """``_end_to_end`` for all branches of some trees, each with its own trunk, whose ends become their roots."""
-    (starts, *below), ends = _end_to_end(branches), branches["region"].to_numpy()
-    first, children = len(below[0]), trunk["child"].astype(np.int64)
-    above = trunk["question"].copy(), np.where(children > 0, children + first, 0), np.zeros(len(trunk), np.int64)
+    (starts, *below), ends = _end_to_end(branches, len(trunk)), branches["region"].to_numpy()
+    above = trunk["question"].copy(), trunk["child"].astype(np.int64), np.zeros(len(trunk), np.int64)
     for of_trunk, of_branches in zip(above, below, strict=True):
-        of_trunk[ends] = of_branches[starts]
-    return first + np.unique(trunk["fit"][ends]).astype(np.int64), *map(np.concatenate, zip(below, above, strict=True))
+        of_trunk[ends] = of_branches[starts - len(trunk)]
+    return np.unique(trunk["fit"][ends]), *map(np.concatenate, zip(above, below, strict=True))
 
 
 def _sum_of_leaves(trees: tuple[np.ndarray, ...], answers: np.ndarray) -> np.ndarray:
